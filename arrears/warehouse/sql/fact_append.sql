@@ -1,0 +1,9 @@
+SELECT (SELECT count(*) FROM fact) + row_number() OVER (ORDER BY src_pos, score_pos, link_pos) AS id_divida_ativa,
+       num_cda_nk, id_devedor_sk, id_natureza_sk, id_situacao_sk, id_tempo_cadastro_sk,
+       ano_inscricao, valor_saldo, prob_recuperacao, cod_fase_cobranca, flag_saldo_negativo
+FROM pairing
+WHERE is_update AND anoinscricao IS NOT NULL AND NOT overflows
+  AND src_pos IN (SELECT min(src_pos)
+                  FROM certificate_updates ANTI JOIN certificates USING (numcda)
+                  WHERE numcda IS NOT NULL
+                  GROUP BY numcda)
