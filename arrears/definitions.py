@@ -10,7 +10,7 @@ _PACKAGE = files("arrears")
 _FOLDERS = ("warehouse/sql", "plans/sql", "streaming/sql")
 
 # Named subqueries that every statement may use.
-_SHARED = ("sources/sql/resolved_extracts.sql", "warehouse/sql/star_schema.sql")
+_SHARED = ("sources/sql/resolved_extracts.sql", "sources/sql/star_schema.sql")
 
 
 def with_shared_relations(statement: str) -> str:
@@ -19,10 +19,15 @@ def with_shared_relations(statement: str) -> str:
     return f"WITH\n{relations}\nSELECT * FROM (\n{statement.strip()}\n)"
 
 
+def _statements() -> dict:
+    return {path.name.removesuffix(".sql"): path for folder in _FOLDERS for path in (_PACKAGE / folder).iterdir()}
+
+
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a definition."""
+    return sorted(_statements())
+
+
 def sql_definition(job: str) -> str:
     """The runnable statement that defines a job's result."""
-    for folder in _FOLDERS:
-        path = _PACKAGE / folder / f"{job}.sql"
-        if path.is_file():
-            return with_shared_relations(path.read_text("utf-8"))
-    raise KeyError(f"{job} has no SQL definition.")
+    return with_shared_relations(_statements()[job].read_text("utf-8"))

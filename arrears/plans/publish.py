@@ -22,6 +22,10 @@ class PublishedReport:
     compute: Callable[[ReportSource], DataFrame]
     fields: str
 
+    def records(self, source: ReportSource) -> DataFrame:
+        """The report under its published field names."""
+        return self.compute(source).toDF(*StructType.fromDDL(self.fields).names)
+
 
 # Each report's JSON fields, spelled as their consumers expect, in the order of the report's columns.
 PUBLISHED = {
@@ -43,8 +47,7 @@ def publish_reports(warehouse: Warehouse, location: str) -> None:
     source = WarehouseSource(warehouse.read())
 
     def publish(name: str) -> None:
-        report = PUBLISHED[name]
-        write_json_records(report.compute(source).toDF(*StructType.fromDDL(report.fields).names), location, name)
+        write_json_records(PUBLISHED[name].records(source), location, name)
 
     map_concurrently(warehouse.spark, publish, PUBLISHED)
 

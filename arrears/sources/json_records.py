@@ -7,14 +7,18 @@ from pyspark.sql.types import StructType
 from arrears.functions.numbers import finite_or_null
 
 
-def write_json_records(rows: DataFrame, location: str, name: str) -> None:
-    """Replace ``<location>/<name>`` with one UTF-8 object per row, every field present.
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as the text of one JSON object, with every field present.
 
-    JSON has no NaN or infinity, so those are written as null.
+    JSON has no NaN or infinity, so those become null.
     """
-    doubles = {column: finite_or_null(rows[column]) for column, kind in rows.dtypes if kind == "double"}
-    writer = rows.withColumns(doubles).write.mode("overwrite").option("ignoreNullFields", False)
-    writer.json(f"{location}/{name}")
+    fields = [finite_or_null(rows[name]).alias(name) if kind == "double" else rows[name] for name, kind in rows.dtypes]
+    return rows.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def write_json_records(rows: DataFrame, location: str, name: str) -> None:
+    """Replace ``<location>/<name>`` with the rows' :func:`json_lines`, in UTF-8."""
+    json_lines(rows).write.mode("overwrite").text(f"{location}/{name}")
 
 
 def read_json_records(spark: SparkSession, location: str, name: str, schema: StructType) -> DataFrame:

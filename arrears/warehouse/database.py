@@ -1,5 +1,7 @@
 """The warehouse in a relational database, through JDBC."""
 
+import math
+import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -22,13 +24,15 @@ URL_SETTING = "spark.arrears.jdbc.url"
 class Database:
     """A database named by a JDBC URL. ``options`` are passed to Spark's JDBC source, such as ``user``.
 
-    ``connections`` caps how many tasks talk to one table at a time.
+    ``connections`` caps how many tasks talk to one table at a time. For a database whose doubles can't be infinite,
+    set ``has_infinity`` to false, and the largest finite double stands in for infinity there.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    has_infinity: bool = True
 
     def replace(self, star: Star) -> None:
         """Replace the content of the five tables, creating those that don't exist.
@@ -50,7 +54,8 @@ class Database:
         return {"batchsize": "10000", "fetchsize": "10000", **self.options, "url": self.url, "dbtable": table.name}
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        writer = table.conform(rows).write.format("jdbc").options(**self._options(table))
+        rows = self._swap(table.conform(rows), math.inf, sys.float_info.max)
+        writer = rows.write.format("jdbc").options(**self._options(table))
         writer.option("numPartitions", self.connections).mode("append").save()
 
     def _read(self, table: Table) -> DataFrame:
@@ -65,7 +70,13 @@ class Database:
             upperBound=highest or 0,
             numPartitions=self.connections,
         )
-        return table.conform(rows)
+        return self._swap(table.conform(rows), sys.float_info.max, math.inf)
+
+    def _swap(self, rows: DataFrame, extreme: float, stand_in: float) -> DataFrame:
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        if self.has_infinity or not doubles:
+            return rows
+        return rows.replace({extreme: stand_in, -extreme: -stand_in}, subset=doubles)
 
 
 @contextmanager
@@ -83,7 +94,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
     url = f"jdbc:derby:memory:arrears{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{url};create=true", connections=2)
+        yield Database(spark, f"{url};create=true", connections=2, has_infinity=False)
     finally:
         # Derby reports a successful drop by throwing.
         with suppress(Py4JJavaError):

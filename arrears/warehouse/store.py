@@ -25,10 +25,13 @@ class Warehouse:
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
         return BatchTable(self.spark, f"{self.location}/{table.name}", table.columns, options)
 
+    def is_loaded(self) -> bool:
+        return bool(self.table(FACT).batches())
+
     def read(self) -> Star:
         """The stored tables; typed and empty if nothing was ever loaded."""
         tables = [self.table(table) for table in TABLES]
-        if not self.table(FACT).batches() and any(table.exists() for table in tables):
+        if not self.is_loaded() and any(table.exists() for table in tables):
             raise IncompleteLoad(f"The last load into {self.location} has not finished.")
         return Star(*[table.read() for table in tables])
 
