@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from arrears.definitions import with_shared_relations
 from arrears.sources.extracts import SCHEMAS
 
 
@@ -49,3 +50,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert row == wanted or all(map(_same, row, wanted)), f"{row} instead of {wanted}"
+
+
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared subqueries of the SQL definitions."""
+    return connect(folder).sql(with_shared_relations(statement)).fetchall()
