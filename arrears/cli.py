@@ -16,12 +16,14 @@ from arrears.plans.report_sources import WarehouseSource
 from arrears.plans.search import SORT_COLUMNS, SORT_ORDERS, Search, one_page
 from arrears.session import build_session
 from arrears.sources.csv_extracts import ExtractError
+from arrears.sources.extracts import Extracts
 from arrears.sources.json_records import json_lines
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import release_scratch
+from arrears.warehouse.append import append_new_certificates
 from arrears.warehouse.database import Database, content_totals
 from arrears.warehouse.refresh import LoadRefused, refresh
-from arrears.warehouse.store import IncompleteLoad, Warehouse
+from arrears.warehouse.store import Warehouse
 
 
 class CommandError(Exception):
@@ -42,7 +44,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command. A failure that the user can put right is explained, and gives status 1."""
     try:
         arguments.command(spark, arguments)
-    except (CommandError, ExtractError, IncompleteLoad, LoadRefused) as failure:
+    except (CommandError, ExtractError, LoadRefused) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -64,6 +66,7 @@ def parser() -> argparse.ArgumentParser:
     load.add_argument("--input", required=True, help="the folder of the seven CSV extracts")
     load.add_argument("--reports", help="a folder to publish the summary reports to afterwards")
 
+    on_warehouse("append", _append).add_argument("--input", required=True, help="the folder of the Parquet extracts")
     on_warehouse("report", _report).add_argument("name", choices=PUBLISHED)
     on_warehouse("debtor", _debtor).add_argument("number", type=int, help="the certificate number")
     on_warehouse("to-database", _to_database).add_argument("--url", required=True, help="a JDBC URL")
@@ -84,7 +87,7 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalogue(), metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of the Parquet extracts")
     run.add_argument("--output", help="a folder to store the result in; without it, the first rows are shown")
-    run.add_argument("--location", help="where a job keeps its own tables, models and checkpoints")
+    run.add_argument("--location", help="where a job keeps its own tables and checkpoints; by default the output")
     run.add_argument("--as-of-year", type=int, help="the year that a job reports on")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day that a job measures to")
     run.set_defaults(command=_run)
@@ -112,17 +115,22 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _print(refresh(warehouse, arguments.input).summary())
 
 
-def _stored(spark: SparkSession, arguments: argparse.Namespace):
+def _loaded(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, arguments.warehouse)
-    star = warehouse.read()
     if not warehouse.is_loaded():
-        raise CommandError(f"Nothing has been loaded into {arguments.warehouse}.")
-    return star
+        raise CommandError(f"No load into {arguments.warehouse} has finished.")
+    return warehouse
+
+
+def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the update feed's new certificates to the warehouse."""
+    appended = append_new_certificates(_loaded(spark, arguments), Extracts.from_parquet(spark, arguments.input))
+    _print(appended.selectExpr("count(*) AS appended_facts"))
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print one of the summary reports."""
-    _print(PUBLISHED[arguments.name].records(WarehouseSource(_stored(spark, arguments))))
+    _print(PUBLISHED[arguments.name].records(WarehouseSource(_loaded(spark, arguments).read())))
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -131,19 +139,19 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
         search = Search(**_given(arguments, [field.name for field in fields(Search)]))
     except ValueError as problem:
         raise CommandError(problem) from problem
-    _print(one_page(WarehouseSource(_stored(spark, arguments)), search, arguments.as_of_year))
+    _print(one_page(WarehouseSource(_loaded(spark, arguments).read()), search, arguments.as_of_year))
 
 
 def _debtor(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the first-listed debtor of a certificate."""
-    if not _print(first_debtors(_stored(spark, arguments), arguments.number)):
+    if not _print(first_debtors(_loaded(spark, arguments).read(), arguments.number)):
         raise CommandError(f"Certificate {arguments.number} is unknown or has no debtor.")
 
 
 def _to_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy the warehouse into a relational database, and print the totals of what arrived."""
     database = Database(spark, arguments.url)
-    database.replace(_stored(spark, arguments))
+    database.replace(_loaded(spark, arguments).read())
     _print(content_totals(database.read()))
 
 
@@ -151,7 +159,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job on Parquet extracts; 'run --help' lists the jobs."""
     job = catalogue()[arguments.job]
     options = _given(arguments, ["location", "as_of_year", "as_of"])
-    unknown = sorted(set(options) - set(inspect.signature(job).parameters))
+    accepted = inspect.signature(job).parameters
+    if "location" in accepted:
+        options.setdefault("location", arguments.output)
+    unknown = sorted(set(options) - set(accepted))
     if unknown:
         raise CommandError(f"{arguments.job} takes no {' or '.join(unknown)}.")
     result = job(spark, arguments.input, **options)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 from arrears.functions.numbers import finite_or_null
 
@@ -41,3 +41,10 @@ def strict_value(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast(data_type)))
     return text.try_cast(data_type)
+
+
+def lenient_value(text: Column, data_type: DataType) -> Column:
+    """The value of a text, also accepting infinity, and ``123.0`` from tools that lack nullable integers."""
+    if isinstance(data_type, IntegralType):
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(data_type)

@@ -15,6 +15,10 @@ def to_money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def to_cents(money: Column) -> Column:
+    return (money * 100).cast("bigint")
+
+
 def overflows_money(amount: Column) -> Column:
     """Whether an amount is too large to store. False for null and NaN, which are merely missing."""
     return F.coalesce(~F.isnan(amount) & (F.abs(amount) >= MONEY_LIMIT), F.lit(False))

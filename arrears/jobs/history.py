@@ -25,6 +25,11 @@ def status_history(spark: SparkSession, data_dir: str, location: str | None = No
     return replace_table(periods, location_or_scratch(spark, location), "status_history")
 
 
+def certificate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that an update changed, with its old and new value."""
+    return history.field_changes(Extracts.from_parquet(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How certificates move from one status to another."""
     return history.status_transitions(Extracts.from_parquet(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.jobs.defaults import EXTRACT_DAY, REPORTING_YEAR
-from arrears.plans import estimates, portfolio, recovery
+from arrears.plans import enforcement, estimates, portfolio, recovery
 from arrears.plans.ledger import Ledger
 from arrears.plans.report_sources import ExtractSource
 
@@ -35,6 +35,11 @@ def balance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.outliers(Ledger.from_parquet(spark, data_dir))
 
 
+def balance_first_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nature's leading balance digits against Benford's law."""
+    return portfolio.first_digits(Ledger.from_parquet(spark, data_dir))
+
+
 def days_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long certificates take from registration to payment or cancellation."""
     return portfolio.resolution_times(Ledger.from_parquet(spark, data_dir))
@@ -55,6 +60,16 @@ def collection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.worklist(Ledger.from_parquet(spark, data_dir))
 
 
+def limitation_schedule(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The debt in collection by the year in which it becomes time-barred."""
+    return enforcement.limitation_schedule(Ledger.from_parquet(spark, data_dir), as_of)
+
+
+def court_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certificates of each debtor worth suing, bundled into filings."""
+    return enforcement.court_filings(Ledger.from_parquet(spark, data_dir))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share really paid in each band of recovery scores."""
     return recovery.calibration(Ledger.from_parquet(spark, data_dir))

@@ -45,14 +45,14 @@ def _centres(debtors: DataFrame, point: list[Column], segments: int) -> list[lis
         return materialize(debtors.groupBy(F.array(*cell).alias("cell")).agg(centre.alias("features"), F.count("*").alias("debtors")))
 
     cells = pooled([F.floor(axis * _GRID) for axis in point])
-    if cells.count() < segments:
+    if cells.count() <= segments:
         cells = pooled(point)
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+        if cells.count() <= segments:
+            return sorted(cell.features.tolist() for cell in cells.collect()) or [[0.0] * len(point)]
 
     # k-means can settle in a poor optimum, so it is started several times.
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="debtors", seed=seed, maxIter=50, tol=5e-3).fit(cells)
+        return KMeans(k=segments, weightCol="debtors", seed=seed, initSteps=3, maxIter=50, tol=5e-3, solver="row").fit(cells)
 
     models = map_concurrently(debtors.sparkSession, attempt, range(_ATTEMPTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -117,7 +117,7 @@ class _Neighbourhoods:
     @staticmethod
     def _neighbours_outside_home(memberships: DataFrame, crowd: DataFrame, homes: DataFrame) -> DataFrame:
         housed = look_up(memberships, homes, "node", spread_by="group", how="left")
-        elsewhere = housed.where(~F.col("group").eqNullSafe(F.col("home")))
+        elsewhere = materialize(housed.where(~F.col("group").eqNullSafe(F.col("home"))))
         pairs = with_partners(elsewhere, memberships, "group", "node").drop("group").distinct()
         residents = crowd.select(F.col("group").alias("home"), F.col("node").alias("partner"))
         hubs = find_hot_keys(memberships, "node").named("partner").spread("node")

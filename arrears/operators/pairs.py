@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import ceil_div
+from arrears.operators.frames import union_all
 from arrears.operators.joins import look_up
 from arrears.settings import PAIR_BLOCK, SHUFFLE_PARTITIONS
 from arrears.sources.scratch import materialize
@@ -12,26 +13,29 @@ from arrears.sources.scratch import materialize
 def with_partners(rows: DataFrame, members: DataFrame, group: str, member: str) -> DataFrame:
     """Repeat each row for every other member of its group, named in ``partner``.
 
-    Both frames have the ``group`` and ``member`` columns; ``members`` is stored and has no repeats. The result
-    grows with the square of a group's size, so a large group is cut into blocks and each pair of blocks is a unit
-    of work of its own. No pair is left out.
+    Both frames are stored and have the ``group`` and ``member`` columns; ``members`` has no repeats. A group's
+    result is the product of its two sides, so each large side is cut into blocks, and every block of rows meets
+    every block of partners as a unit of work of its own. No pair is left out.
     """
     spark = rows.sparkSession
-    block_count = ceil_div(F.count("*"), PAIR_BLOCK.of(spark)).cast("int").alias("_blocks")
-    large = materialize(members.groupBy(group).agg(block_count).where(F.col("_blocks") > 1))
-    blocks = F.coalesce("_blocks", F.lit(1))
+    sides = {"_row": rows, "_partner": members.select(group, member)}
+    mentions = union_all(side.select(group, F.lit(True).alias(name)) for name, side in sides.items())
+    block_counts = [ceil_div(F.count(name), PAIR_BLOCK.of(spark)).alias(f"{name}_blocks") for name in sides]
+    large = materialize(mentions.groupBy(group).agg(*block_counts).where("_row_blocks > 1 OR _partner_blocks > 1"))
     tile = [group, "_row_block", "_partner_block"]
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(own: str, other: str) -> DataFrame:
         return (
-            look_up(side, large, group, spread_by=member, how="left")
-            .withColumn(own, F.pmod(F.hash(member), blocks))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .drop("_blocks")
+            look_up(sides[own], large, group, spread_by=member, how="left")
+            .fillna(1, ["_row_blocks", "_partner_blocks"])
+            .where(F.col(f"{other}_blocks") > 0)
+            .withColumn(f"{own}_block", F.pmod(F.hash(member), f"{own}_blocks"))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .drop("_row_blocks", "_partner_blocks")
             # A stated number of partitions stops Spark from merging tiles that are small only before the join.
             .repartition(SHUFFLE_PARTITIONS.of(spark), *tile)
         )
 
-    partners = tiled(members.select(group, member), "_partner_block", "_row_block").withColumnRenamed(member, "partner")
-    pairs = tiled(rows, "_row_block", "_partner_block").join(partners.hint("merge"), tile)
+    partners = tiled("_partner", "_row").withColumnRenamed(member, "partner")
+    pairs = tiled("_row", "_partner").join(partners.hint("merge"), tile)
     return pairs.where(F.col(member) != F.col("partner")).drop("_row_block", "_partner_block")

@@ -1,6 +1,6 @@
 """Window functions over ordered groups, including groups that are too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,29 +10,34 @@ from arrears.operators.skew import HotKeys
 from arrears.settings import SHUFFLE_PARTITIONS
 from arrears.sources.scratch import materialize
 
+Amounts = Mapping[str, Column]
+
 _SLICE = "_slice"
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class GroupWindows:
-    """Adds window columns to rows whose groups each fit in one task. Amounts must not be null."""
+    """Adds window columns to rows whose groups each fit in one task."""
 
     def __init__(self, keys: Sequence[str], order: Sequence[Column | str]):
         self._within = Window.partitionBy(*keys).orderBy(*order)
 
-    def running(self, rows: DataFrame, **amounts: Column) -> DataFrame:
-        """The sums over the group's rows up to and including this one."""
-        frame = self._within.rowsBetween(_FIRST, Window.currentRow)
-        return rows.withColumns({name: F.sum(amount).over(frame) for name, amount in amounts.items()})
-
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        """The row's place in its group, from 1."""
-        return self.running(rows, **{name: F.lit(1)})
+    def sums(self, rows: DataFrame, running: Amounts, total: Amounts | None = None) -> DataFrame:
+        """Sums of non-null amounts: ``running`` up to and including this row, ``total`` over the whole group."""
+        columns = {name: F.sum(amount).over(_so_far(self._within)) for name, amount in running.items()}
+        columns |= {name: F.sum(amount).over(_whole(self._within)) for name, amount in (total or {}).items()}
+        return rows.withColumns(columns)
 
-    def total(self, rows: DataFrame, **amounts: Column) -> DataFrame:
-        """The sums over the whole group."""
-        frame = self._within.rowsBetween(_FIRST, _LAST)
-        return rows.withColumns({name: F.sum(amount).over(frame) for name, amount in amounts.items()})
+    def numbered(self, rows: DataFrame, name: str, out_of: str | None = None) -> DataFrame:
+        """The row's place in its group, from 1, and optionally the group's size."""
+        return self.sums(rows, {name: F.lit(1)}, {out_of: F.lit(1)} if out_of else None)
 
     def previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
         """A struct of the preceding row's columns; null in a group's first row."""
@@ -51,47 +56,43 @@ class _SlicedWindows(GroupWindows):
     two rows per shuffle partition.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[Column | str]):
+    def __init__(self, sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         super().__init__([_SLICE, *keys], order)
-        self._piece = [_SLICE, *keys]
-        self._position = F.struct(*order)
+        self._sliced, self._piece, self._position = sliced, [_SLICE, *keys], F.struct(*order)
         self._across = Window.partitionBy(*keys).orderBy(_SLICE)
 
-    def running(self, rows: DataFrame, **amounts: Column) -> DataFrame:
-        return self._add_other_slices(super().running(rows, **amounts), rows, amounts, Window.currentRow)
-
-    def total(self, rows: DataFrame, **amounts: Column) -> DataFrame:
-        return self._add_other_slices(super().total(rows, **amounts), rows, amounts, _LAST)
+    def sums(self, rows: DataFrame, running: Amounts, total: Amounts | None = None) -> DataFrame:
+        amounts = {**running, **(total or {})}
+        frames = {name: _so_far(self._across) if name in running else _whole(self._across) for name in amounts}
+        elsewhere = F.struct(*[(F.sum(name).over(frame) - F.col(name)).alias(name) for name, frame in frames.items()])
+        carries = self._carries(rows, [F.sum(amount).alias(name) for name, amount in amounts.items()], elsewhere)
+        corrected = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in amounts}
+        return self._correct(super().sums(self._placed(rows), running, total), carries, corrected)
 
     def previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        last_row = F.max_by(F.struct(*columns), self._position)
-        return self._fill_edge(super().previous(rows, name, *columns), rows, name, last_row, F.lag)
+        last_row = F.max_by(F.struct(*columns), self._position).alias(name)
+        carries = self._carries(rows, [last_row], F.lag(name).over(self._across))
+        local = super().previous(self._placed(rows), name, *columns)
+        return self._correct(local, carries, {name: F.coalesce(name, "_carry")})
 
     def following(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        first_row = F.min_by(F.struct(*columns), self._position)
-        return self._fill_edge(super().following(rows, name, *columns), rows, name, first_row, F.lead)
-
-    def _add_other_slices(self, local, rows, amounts: dict[str, Column], through: int) -> DataFrame:
-        frame = self._across.rowsBetween(_FIRST, through)
-        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        others = [(F.sum(name).over(frame) - F.col(name)).alias(name) for name in amounts]
-        added = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in amounts}
-        return self._with_carry(local, rows, sums, F.struct(*others)).withColumns(added).drop("_carry")
-
-    def _fill_edge(self, local, rows, name: str, edge_row: Column, shift: Callable[[str], Column]) -> DataFrame:
-        carried = self._with_carry(local, rows, [edge_row.alias(name)], shift(name).over(self._across))
-        return carried.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-
-    def _with_carry(self, local, rows, summary: list[Column], carry: Column) -> DataFrame:
-        slice_count = F.count("*").over(self._across.rowsBetween(_FIRST, _LAST))
-        carries = (
-            rows.groupBy(*self._piece)
-            .agg(*summary)
-            .select(*self._piece, carry.alias("_carry"), slice_count.alias("_slice_count"))
-            .where(F.col("_slice_count") > 1)
-            .drop("_slice_count")
-        )
-        return null_safe_join(local, F.broadcast(carries), self._piece, "left")
+        first_row = F.min_by(F.struct(*columns), self._position).alias(name)
+        carries = self._carries(rows, [first_row], F.lead(name).over(self._across))
+        local = super().following(self._placed(rows), name, *columns)
+        return self._correct(local, carries, {name: F.coalesce(name, "_carry")})
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Give each slice a task of its own, where hashing would put several together. Later windows reuse it."""
+        partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+        return rows.repartitionById(partitions, _SLICE) if rows is self._sliced else rows
+
+    def _carries(self, rows: DataFrame, summary: list[Column], carry: Column) -> DataFrame:
+        continued = (F.count("*").over(_whole(self._across)) > 1).alias("_continued")
+        pieces = rows.groupBy(*self._piece).agg(*summary).select(*self._piece, carry.alias("_carry"), continued)
+        return pieces.where("_continued").drop("_continued")
+
+    def _correct(self, local: DataFrame, carries: DataFrame, corrected: dict[str, Column]) -> DataFrame:
+        return null_safe_join(local, F.broadcast(carries), self._piece, "left").withColumns(corrected).drop("_carry")
 
 
 WindowLogic = Callable[[DataFrame, GroupWindows], DataFrame]
@@ -106,8 +107,7 @@ def over_large_groups(
     table is one group. ``logic`` may add columns and drop rows, but must keep the columns it is given.
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    one_per_task = sliced.repartitionById(SHUFFLE_PARTITIONS.of(rows.sparkSession), _SLICE)
-    return logic(one_per_task, _SlicedWindows(keys, order)).drop(_SLICE)
+    return logic(sliced, _SlicedWindows(sliced, keys, order)).drop(_SLICE)
 
 
 def over_groups(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], logic: WindowLogic) -> DataFrame:

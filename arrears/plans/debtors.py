@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.labels import debtor_name
-from arrears.functions.numbers import MONEY_TOTAL, money_sum, ratio, whole_div
+from arrears.functions.numbers import MONEY_TOTAL, money_sum, ratio, to_cents, whole_div
 from arrears.operators.joins import KeyFilter, look_up, salted_join
 from arrears.operators.ranking import top_rows
 from arrears.operators.windows import GroupWindows, over_groups, over_large_groups
-from arrears.plans.ledger import Ledger
+from arrears.plans.ledger import Ledger, oldest_first
 from arrears.sources.scratch import materialize
 from arrears.warehouse import dimensions
 
@@ -23,11 +23,11 @@ def exposure(ledger: Ledger) -> DataFrame:
     """
 
     def place_debtors(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        return windows.total(windows.numbered(rows, "place"), debtors=F.lit(1))
+        return windows.numbered(rows, "place", out_of="debtors")
 
     liabilities = ledger.with_debtors(ledger.outstanding.select("numcda", "balance"))
     placed = over_groups(liabilities, ledger.crowded_certificates, ["idpessoa"], place_debtors)
-    cents, debtors = (F.col("balance") * 100).cast("bigint"), F.col("debtors")
+    cents, debtors = to_cents(F.col("balance")), F.col("debtors")
     share = whole_div(cents, debtors) + (F.col("place") <= cents % debtors).cast("int")
     return placed.groupBy("idpessoa").agg(
         F.count("*").alias("certificate_count"),
@@ -61,7 +61,7 @@ def concentration(ledger: Ledger) -> DataFrame:
     owed = F.col("total_balance")
 
     def accumulate(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        return windows.total(windows.running(rows, debtor_rank=F.lit(1), running=owed), overall=owed)
+        return windows.sums(rows, running={"debtor_rank": F.lit(1), "running": owed}, total={"overall": owed})
 
     totals = ledger.with_debtors(ledger.outstanding).groupBy("idpessoa").agg(money_sum("balance").alias("total_balance"))
     return over_large_groups(totals, [], [-owed, "idpessoa"], accumulate).select(
@@ -73,11 +73,10 @@ def statements(ledger: Ledger) -> DataFrame:
     """Every debtor's certificates, oldest enrolment first, with a running balance."""
 
     def accumulate(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        return windows.running(rows, line_no=F.lit(1), running_balance=F.coalesce("balance", F.lit(0)))
+        return windows.sums(rows, running={"line_no": F.lit(1), "running_balance": F.coalesce("balance", F.lit(0))})
 
     lines = ledger.with_debtors(ledger.certificates.select("numcda", "anoinscricao", "balance"))
-    oldest_first = [F.col("anoinscricao").isNull(), "anoinscricao", "numcda"]
-    return over_groups(lines, ledger.busy_debtors, oldest_first, accumulate).select(
+    return over_groups(lines, ledger.busy_debtors, oldest_first(), accumulate).select(
         "idpessoa", "numcda", "line_no", "anoinscricao", "balance", F.col("running_balance").cast(MONEY_TOTAL)
     )
 

@@ -1,6 +1,6 @@
 """How certificates change over time, rebuilt from their versions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import month_number, month_start
@@ -25,7 +25,7 @@ def status_periods(extracts: Extracts) -> DataFrame:
     code = F.col("codsituacaocda")
 
     def find_periods(versions: DataFrame, windows: GroupWindows) -> DataFrame:
-        versions = windows.total(windows.numbered(versions, "place"), versions=F.lit(1))
+        versions = windows.numbered(versions, "place", out_of="versions")
         versions = windows.previous(versions, "before", "codsituacaocda")
         starts = versions.where(F.col("before").isNull() | ~code.eqNullSafe(F.col("before.codsituacaocda")))
         return windows.following(windows.numbered(starts, "period_no"), "next", "place", "status_time")
@@ -41,6 +41,24 @@ def status_periods(extracts: Extracts) -> DataFrame:
     )
 
 
+def field_changes(extracts: Extracts) -> DataFrame:
+    """An audit trail: each field that an update changed from the version before it, with both values as text."""
+    tracked = ["anoinscricao", "idnaturezadivida", "codsituacaocda", "datcadastramento", "codfasecobranca"]
+    versions = all_versions(extracts, *tracked, to_money(F.col("valsaldo")).alias("balance"))
+    fields = [*tracked, "balance"]
+
+    def change(field: str) -> Column:
+        old, new = F.col("before")[field], F.col(field)
+        texts = [old.cast("string").alias("old_value"), new.cast("string").alias("new_value")]
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(field).alias("column_name"), *texts))
+
+    steps = _along_versions(extracts, versions, lambda rows, windows: windows.previous(rows, "before", *fields))
+    changes = F.inline(F.array_compact(F.array(*map(change, fields))))
+    return steps.where(F.col("before").isNotNull()).select(
+        "numcda", "src_pos", F.col("status_time").alias("changed_at"), changes
+    )
+
+
 def status_transitions(extracts: Extracts) -> DataFrame:
     """How often certificates move from one status code to another. Versions without a code are skipped."""
     coded = all_versions(extracts, "codsituacaocda").where(F.col("codsituacaocda").isNotNull())

@@ -61,7 +61,7 @@ def similar_names(ledger: Ledger) -> DataFrame:
     index = NameIndex.of(ledger.persons.select("idpessoa", "descnome"))
     equal = index.bearers.where(F.col("namesakes") > 1).select("idpessoa", "name_id", F.lit(0).alias("edit_distance"))
     close = index.bearers_of(index.typos.withColumnRenamed("a", "name_id")).select("idpessoa", "b", F.lit(1))
-    pairs = with_partners(equal.union(close), index.bearers, "name_id", "idpessoa")
+    pairs = with_partners(materialize(equal.union(close)), index.bearers, "name_id", "idpessoa")
     return pairs.where((F.col("edit_distance") == 1) | (F.col("idpessoa") < F.col("partner"))).select(
         F.least("idpessoa", "partner").alias("person_a"),
         F.greatest("idpessoa", "partner").alias("person_b"),

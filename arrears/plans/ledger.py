@@ -5,11 +5,11 @@ Unlike the warehouse's facts, the ledger holds each certificate once, so its bal
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import parse_day
-from arrears.functions.labels import OTHER_CATEGORY, tax_category
+from arrears.functions.labels import IN_COLLECTION, OTHER_CATEGORY, tax_category
 from arrears.functions.numbers import to_money
 from arrears.operators.joins import null_safe_join, salted_join
 from arrears.operators.ranking import keep_first
@@ -18,6 +18,11 @@ from arrears.sources.extracts import Extracts
 from arrears.warehouse import dimensions
 
 
+def oldest_first() -> list[Column | str]:
+    """The order of certificates by year of enrolment, those without one last, and then by number."""
+    return [F.col("anoinscricao").isNull(), "anoinscricao", "numcda"]
+
+
 class Ledger:
     """Lazy views of the extracts. Wherever a key is repeated, its first row in file order counts."""
 
@@ -30,7 +35,7 @@ class Ledger:
 
     @cached_property
     def certificates(self) -> DataFrame:
-        """One row per number, with ``balance`` in cents and the valid ``registered_on`` and ``status_on``."""
+        """One row per number, with ``balance`` to the cent and the valid ``registered_on`` and ``status_on``."""
         rows = self.extracts["certificates"].where(F.col("numcda").isNotNull()).select(
             "src_pos",
             "numcda",
@@ -49,6 +54,11 @@ class Ledger:
         """The certificates with a positive balance, whatever their status."""
         return self.certificates.where(F.col("balance") > 0)
 
+    @property
+    def in_collection(self) -> DataFrame:
+        """The outstanding certificates that are being collected."""
+        return self.with_status(self.outstanding).where(F.col("status_name") == IN_COLLECTION)
+
     @cached_property
     def persons(self) -> DataFrame:
         """One row per person id, from the individuals or else the companies."""

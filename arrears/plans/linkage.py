@@ -1,14 +1,13 @@
 """Deciding which persons without a tax number are the same taxpayer.
 
-Two persons of the same kind match when their names are equal or one typo apart, and either the name is too
-distinctive for that to be chance, or they also have a co-debtor in common. Matches carry through chains.
+Two persons of the same kind match when their names are equal or one typo apart, and that is unlikely to be chance:
+either the name is distinctive, or they also have a co-debtor in common whom few people have. A landlord or builder
+who is liable together with half the town is therefore no evidence. Matches carry through chains.
 
-No pairs of persons are formed. Each piece of evidence is a clue, and everyone who has the same clue is tied
-together, so the work stays linear even when one name is borne by a large part of the register.
+No pairs of namesakes are formed. Each piece of evidence is a clue, and everyone with the same clue is tied together,
+so the work stays linear even when one name is borne by a large part of the register.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,10 @@ from arrears.plans.ledger import Ledger
 from arrears.sources.scratch import materialize
 
 
-def link_undocumented(ledger: Ledger, chance_namesakes: float = 0.01) -> DataFrame:
+def link_undocumented(ledger: Ledger, coincidence: float = 0.01) -> DataFrame:
     """Each person without a positive tax number, with the master record of their taxpayer.
 
-    A name is distinctive when fewer than ``chance_namesakes`` other persons are expected to bear it by chance.
+    A clue counts when fewer than ``coincidence`` other persons are expected to have it by chance.
 
     ``master_id`` and ``id_count`` are the lowest and the number of the taxpayer's ids without a tax number, and
     ``master_name`` is the name of that lowest id. ``master_document`` is the tax number of the documented persons
@@ -33,64 +32,77 @@ def link_undocumented(ledger: Ledger, chance_namesakes: float = 0.01) -> DataFra
     ``name``, or null for a person who matches nobody.
     """
     number = F.coalesce("numcpf", "numcnpj")
-    persons = ledger.persons.select("idpessoa", "is_company", "descnome", F.when(number > 0, number).alias("document"))
-    persons = materialize(persons)
-    clues = _shared(materialize(_clues(ledger, persons, chance_namesakes)), "clue")
+    document = F.when(number > 0, number).alias("document")
+    persons = materialize(ledger.persons.select("idpessoa", "is_company", "descnome", document))
+    clues = _shared(materialize(_clues(ledger, persons, coincidence)), "clue")
     matched = materialize(clues.where(F.col("document").isNull()))
 
     findings = matched.groupBy("idpessoa").agg(
-        F.min("evidence").alias("evidence"), F.min("lowest_document").alias("low"), F.max("highest_document").alias("high")
+        F.min("evidence").alias("evidence"),
+        F.min("lowest_document").alias("lowest_document"),
+        F.max("highest_document").alias("highest_document"),
     )
     undocumented = persons.where(F.col("document").isNull()).join(findings, "idpessoa", "left")
+    agreed = F.when(F.min("lowest_document") == F.max("highest_document"), F.min("lowest_document"))
     master_record = [
         F.min("idpessoa").alias("master_id"),
         F.count("*").alias("id_count"),
         F.min_by("descnome", "idpessoa").alias("master_name"),
-        F.when(F.min("low") == F.max("high"), F.min("low").cast("string")).alias("master_document"),
+        agreed.cast("string").alias("master_document"),
     ]
-    linked = with_component_summary(undocumented, "idpessoa", spanning_edges(matched, "clue", "idpessoa"), master_record)
-    return linked.select("idpessoa", "master_id", "id_count", "master_name", "master_document", "is_company", "evidence")
+    ties = spanning_edges(matched, "clue", "idpessoa")
+    return with_component_summary(undocumented, "idpessoa", ties, master_record).select(
+        "idpessoa", "master_id", "id_count", "master_name", "master_document", "is_company", "evidence"
+    )
 
 
-def _clues(ledger: Ledger, persons: DataFrame, chance_namesakes: float) -> DataFrame:
+def _clues(ledger: Ledger, persons: DataFrame, coincidence: float) -> DataFrame:
     """Each person's clues: a distinctive block of names, or a block together with a co-debtor."""
-    index = NameIndex.of(persons)
+    index, population = NameIndex.of(persons), max(persons.count(), 1)
     # A block is one name, or two that are a typo apart.
     own = index.bearers.where(F.col("namesakes") > 1).withColumns({"a": F.col("name_id"), "b": F.col("name_id")})
     close = index.bearers_of(index.typos.withColumn("name_id", F.explode(F.array("a", "b"))))
-    blocks = union_all([own, close]).withColumn("block", F.concat_ws("/", "is_company", "a", "b"))
-    candidates = _shared(materialize(blocks.select("idpessoa", "document", "text", "block")), "block")
-
-    rarity = _expected_namesakes(index.bearers).select("idpessoa", F.col("log_expected") < math.log(chance_namesakes))
-    candidates = materialize(candidates.join(rarity.toDF("idpessoa", "distinctive"), "idpessoa"))
-    by_name = candidates.where("distinctive").select("idpessoa", "document", "block", F.lit("name"))
-    by_codebtor = _with_codebtors(ledger, candidates.where("NOT distinctive")).select(
+    block = F.concat_ws("/", "is_company", "a", "b").alias("block")
+    members = materialize(union_all([own, close]).select("idpessoa", "document", "text", block))
+    candidates = materialize(_shared(members, "block").join(_name_chances(members, index.bearers, population), "idpessoa"))
+
+    distinctive = F.col("name_chance") * population < coincidence
+    by_name = candidates.where(distinctive).select("idpessoa", "document", "block", F.lit("name"))
+    # A co-debtor tied to this many persons would be shared with a namesake by chance too often.
+    doubtful = candidates.where(~distinctive).withColumn("tie_limit", coincidence * population / F.col("holders"))
+    by_codebtor = _with_telling_codebtors(ledger, doubtful.select("idpessoa", "document", "block", "tie_limit")).select(
         "idpessoa", "document", F.concat_ws("/", "block", "partner"), F.lit("co-debtor")
     )
     return by_name.union(by_codebtor).toDF("idpessoa", "document", "clue", "evidence").distinct()
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key several persons have, not all documented, with the range of their documents."""
+    """The stored rows whose key has several ``holders``, not all documented, with the range of their documents."""
     keys = rows.groupBy(key).agg(
-        ((F.count("*") > 1) & (F.count("document") < F.count("*"))).alias("useful"),
+        F.count("*").alias("holders"),
+        F.count("document").alias("documented"),
         F.min("document").alias("lowest_document"),
         F.max("document").alias("highest_document"),
     )
-    return salted_join(rows, keys.where("useful"), key, left_hot=find_hot_keys(rows, key).spread("idpessoa"))
+    useful = keys.where("holders > 1 AND documented < holders")
+    return salted_join(rows, useful, key, left_hot=find_hot_keys(rows, key).spread("idpessoa"))
+
 
+def _name_chances(persons: DataFrame, everyone: DataFrame, population: int) -> DataFrame:
+    """Per person, ``name_chance``: how likely a name is to hold all their words, were words combined at random."""
+    word = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
+    shares = materialize(everyone.select(word).groupBy("word").agg((F.count("*") / population).alias("share")))
+    words = look_up(persons.select("idpessoa", word).distinct(), shares, "word", spread_by="idpessoa")
+    return words.groupBy("idpessoa").agg(F.product("share").alias("name_chance"))
 
-def _expected_namesakes(bearers: DataFrame) -> DataFrame:
-    """Per person, the logarithm of how many would bear their name if words were combined at random."""
-    population = max(bearers.count(), 1)
-    words = bearers.select("idpessoa", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    shares = materialize(words.groupBy("word").agg(F.log(F.count("*") / population).alias("log_share")))
-    expected = F.sum("log_share") + math.log(population)
-    return look_up(words, shares, "word", spread_by="idpessoa").groupBy("idpessoa").agg(expected.alias("log_expected"))
 
+def _with_telling_codebtors(ledger: Ledger, candidates: DataFrame) -> DataFrame:
+    """Candidates with each ``partner`` on their certificates who has fewer ties than their ``tie_limit``."""
+    sizes = ledger.links.groupBy("numcda").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
+    shared = materialize(ledger.with_debtors(sizes))
+    ties = shared.groupBy(F.col("idpessoa").alias("partner")).agg(F.sum("others").alias("ties"))
 
-def _with_codebtors(ledger: Ledger, candidates: DataFrame) -> DataFrame:
-    """Candidates with each ``partner`` they share a certificate with."""
-    links = materialize(ledger.links)
-    liable = salted_join(links, candidates.select("idpessoa", "document", "block"), "idpessoa", left_hot=ledger.busy_debtors)
-    return with_partners(liable, links, "numcda", "idpessoa")
+    # Everyone on a certificate is tied to all its others, so one that is too large holds no such partner.
+    liable = salted_join(shared, candidates, "idpessoa", left_hot=ledger.busy_debtors).where("others < tie_limit")
+    pairs = with_partners(materialize(liable), shared, "numcda", "idpessoa")
+    return salted_join(pairs, ties, "partner", left_hot=ledger.busy_debtors.named("partner")).where("ties < tie_limit")

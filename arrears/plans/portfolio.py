@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import month_number, month_start
-from arrears.functions.labels import IN_COLLECTION, is_settled
-from arrears.functions.numbers import MONEY_TOTAL, ceil_div, money_sum, ratio, whole_div
+from arrears.functions.labels import is_settled
+from arrears.functions.numbers import MONEY_TOTAL, ceil_div, money_sum, ratio, to_cents, whole_div
 from arrears.operators.joins import look_up
 from arrears.operators.quantiles import places_within, quantile, ranked_values
 from arrears.operators.windows import GroupWindows, over_large_groups
@@ -38,10 +38,9 @@ def cube(ledger: Ledger) -> DataFrame:
 def aging(ledger: Ledger, as_of_year: int) -> DataFrame:
     """The debt in collection per nature name and age band, with each band's share of the name's balance."""
     bands = [F.when(F.col("anoinscricao") <= as_of_year - age, band) for band, age in AGE_BANDS.items()]
-    collected = ledger.with_status(ledger.outstanding).where(F.col("status_name") == IN_COLLECTION)
     name_total = F.sum("total_balance").over(Window.partitionBy("name"))
     return (
-        ledger.with_nature(collected)
+        ledger.with_nature(ledger.in_collection)
         .groupBy("name", F.coalesce(*bands, F.lit("unknown")).alias("age_band"))
         .agg(*_count_and_balance())
         .withColumn("balance_share", ratio(F.col("total_balance"), name_total))
@@ -96,6 +95,30 @@ def outliers(ledger: Ledger, spreads: int = 3) -> DataFrame:
     return compared.where(F.col("balance") > F.col("q3") + (F.col("q3") - F.col("q1")) * spreads)
 
 
+def first_digits(ledger: Ledger) -> DataFrame:
+    """Per nature name, how often each digit leads a balance, against the share that Benford's law expects.
+
+    Assessed amounts roughly follow that law. A large ``z_score`` points to flat rates, caps or invented figures.
+    """
+    leading = F.left(to_cents(F.col("balance")).cast("string"), F.lit(1)).cast("int")
+    tallies = (
+        ledger.with_nature(ledger.outstanding, known_only=True)
+        .withColumn("leading", leading)
+        .groupBy("name")
+        .agg(F.count("*").alias("size"), F.array(*[F.count_if(F.col("leading") == d) for d in range(1, 10)]).alias("tally"))
+    )
+    digit, count = F.col("index") + 1, F.col("certificate_count")
+    observed, expected = count / F.col("size"), F.log10(1 + 1 / digit)
+    return tallies.select("*", F.posexplode("tally").alias("index", "certificate_count")).select(
+        "name",
+        digit.alias("digit"),
+        count,
+        observed.alias("observed_share"),
+        expected.alias("expected_share"),
+        ((observed - expected) / F.sqrt(expected * (1 - expected) / F.col("size"))).alias("z_score"),
+    )
+
+
 def resolution_times(ledger: Ledger) -> DataFrame:
     """Days from registration to payment or cancellation, per nature name: mean, median and 90th percentile."""
     settled = ledger.with_status(ledger.certificates).where(is_settled(F.col("status_name")))
@@ -118,7 +141,7 @@ def audit_sample(ledger: Ledger, points: int = 500) -> DataFrame:
     balance, running, total = F.col("balance"), F.col("running_balance"), F.col("total")
 
     def accumulate(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        return windows.total(windows.running(rows, running_balance=balance), total=balance)
+        return windows.sums(rows, running={"running_balance": balance}, total={"total": balance})
 
     def points_up_to(amount: Column) -> Column:
         return whole_div(amount * (2 * points) + total, total * 2)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.labels import IN_COLLECTION, is_paid, is_settled
+from arrears.functions.labels import is_paid, is_settled
 from arrears.functions.numbers import money_sum, money_sum_or_zero, ratio, whole_div
 from arrears.operators.ranking import top_rows
 from arrears.operators.windows import over_large_groups
@@ -15,9 +15,9 @@ SCORE_BANDS = 10
 UNSCORED_BAND = -1
 
 
-def _in_collection(ledger: Ledger) -> DataFrame:
-    collected = ledger.with_status(ledger.with_score(ledger.outstanding)).where(F.col("status_name") == IN_COLLECTION)
-    return collected.withColumn("expected_amount", F.col("balance").cast("double") * F.col("score"))
+def _valued(ledger: Ledger) -> DataFrame:
+    expected_amount = F.col("balance").cast("double") * F.col("score")
+    return ledger.with_score(ledger.in_collection).withColumn("expected_amount", expected_amount)
 
 
 def _outcomes(ledger: Ledger) -> DataFrame:
@@ -27,7 +27,7 @@ def _outcomes(ledger: Ledger) -> DataFrame:
 def expected_recovery(ledger: Ledger) -> DataFrame:
     """The debt in collection per nature name, and its value with each balance weighted by its score."""
     scored, balance = F.col("score").isNotNull(), F.col("balance")
-    return ledger.with_nature(_in_collection(ledger)).groupBy("name").agg(
+    return ledger.with_nature(_valued(ledger)).groupBy("name").agg(
         F.count("*").alias("certificate_count"),
         money_sum(balance).alias("total_balance"),
         money_sum_or_zero(F.when(~scored, balance)).alias("unscored_balance"),
@@ -38,7 +38,7 @@ def expected_recovery(ledger: Ledger) -> DataFrame:
 
 def worklist(ledger: Ledger, limit: int = 100) -> DataFrame:
     """For each collection phase, the scored certificates in collection that promise the most money."""
-    scored = _in_collection(ledger).where(F.col("score").isNotNull())
+    scored = _valued(ledger).where(F.col("score").isNotNull())
     best = top_rows(scored, ["codfasecobranca"], [F.desc("expected_amount"), "numcda"], limit, "work_rank")
     return best.select("codfasecobranca", "work_rank", "numcda", "balance", "score", "expected_amount")
 
@@ -64,8 +64,10 @@ def ranking_quality(ledger: Ledger) -> DataFrame:
         .groupBy(F.col("anoinscricao").alias("ano"), "score")
         .agg(F.count_if(paid).alias("paid"), F.count_if(~paid).alias("unpaid"))
     )
-    ranked = over_large_groups(by_score, ["ano"], ["score"], lambda rows, windows: windows.running(rows, so_far=unpaid))
-    wins = F.sum(paid * (F.col("so_far") - unpaid / 2))
+    ranked = over_large_groups(
+        by_score, ["ano"], ["score"], lambda rows, windows: windows.sums(rows, running={"unpaid_so_far": unpaid})
+    )
+    wins = F.sum(paid * (F.col("unpaid_so_far") - unpaid / 2))
     return ranked.groupBy("ano").agg(
         F.sum(paid).alias("paid_count"),
         F.sum(unpaid).alias("unpaid_count"),

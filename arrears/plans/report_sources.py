@@ -15,7 +15,6 @@ from arrears.operators.frames import union_all
 from arrears.operators.joins import KeyFilter, null_safe_join, salted_join
 from arrears.operators.ranking import keep_first
 from arrears.sources.extracts import Extracts
-from arrears.sources.scratch import materialize
 from arrears.warehouse.facts import FACT_ORDER, pair_with_scores_and_links
 from arrears.warehouse.schema import Star
 
@@ -43,7 +42,7 @@ class ReportSource(ABC):
 
     @abstractmethod
     def facts(self, debts: DataFrame, few: bool = False) -> DataFrame:
-        """The facts of some of the debts, with ``prob_recuperacao``. ``few`` says that they are a small part."""
+        """The facts of some of the debts, with ``prob_recuperacao``. ``few`` marks a small, stored selection."""
 
     def with_nature(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``name`` and ``category``; by default, rows of an unknown nature are left out."""
@@ -115,7 +114,6 @@ class ExtractSource(ReportSource):
         return salted_join(debts, multiplied, "numcda", "left", left_hot=hot).fillna(1, "fact_count")
 
     def facts(self, debts: DataFrame, few: bool = False) -> DataFrame:
-        debts = materialize(debts) if few else debts
         hot = self._extracts.hot_keys("certificates", "numcda")
         only = KeyFilter(debts, "numcda") if few else None
         return pair_with_scores_and_links(debts, hot, self._extracts, only=only).drop("idpessoa")

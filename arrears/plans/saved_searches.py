@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.numbers import to_cents
 from arrears.functions.text import contains_pattern
 from arrears.operators.joins import look_up
 from arrears.operators.windows import over_large_groups
@@ -13,8 +14,10 @@ from arrears.plans.report_sources import ReportSource
 from arrears.plans.search import MAX_PAGE_SIZE, SORT_COLUMNS, SORT_ORDERS, Search, as_records, searchable_debts
 from arrears.sources.scratch import materialize
 
-# Above every balance and year, so it can stand for null in a sort key.
-_LARGEST = 10**17
+# Above every year and every balance in cents, so it can stand for null in a sort key.
+_LARGEST = 10**18
+
+_SAMPLE_SCALE = 4
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
@@ -22,30 +25,45 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return _parsed(requests).where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
-def answer_requests(source: ReportSource, requests: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def answer_requests(
+    source: ReportSource, requests: DataFrame, as_of_year: int | None = None, margin: float = 4
+) -> DataFrame:
     """The page of every valid request, as :func:`arrears.plans.search.one_page` would return it.
 
-    Sorting each request's matches would sort the portfolio once per request. Instead the requests are first run
-    on a sample. A page can't end later among all debts than it does in the sample, so that end is a safe cutoff,
-    and one scan keeps just the debts before it. The sample decides how many are kept, never the answer.
+    Sorting each request's matches would sort the portfolio once per request. Instead a sample shows roughly where
+    each page ends, and one scan keeps only the debts up to ``margin`` standard errors beyond that. The kept debts
+    are counted, and a cutoff that proves too tight is lifted. So the sample decides the cost, never the answer.
     """
     valid = _parsed(requests).where(F.col("reason").isNull()).drop("reason")
-    debts = searchable_debts(source)
-    targets = materialize(_with_natures(valid, source.natures))
+    debts, targets = searchable_debts(source), materialize(_with_natures(valid, source.natures))
 
-    # This fraction makes the sample about as large as what a full page's cutoff lets through.
-    fraction = math.sqrt(MAX_PAGE_SIZE / max(source.debts.count(), MAX_PAGE_SIZE))
-    sampled = _ranked(_matches(debts.sample(fraction, seed=0), targets), ["src_pos"])
-    position = F.struct("sort_key", "src_pos")
-    cutoffs = sampled.where(F.col("row_no") == F.col("page_end")).select("request_id", position.alias("cutoff"))
+    # This fraction makes the sample about as large as what its margin lets through.
+    fraction = min(1.0, _SAMPLE_SCALE / math.sqrt(source.debts.count() + 1))
+    cutoffs = materialize(_estimated_cutoffs(_matches(debts.sample(fraction, seed=0), targets), fraction, margin))
+    candidates = _up_to(cutoffs, debts, targets)
+    enough = candidates.groupBy("request_id", "page_end").count().where(F.col("count") >= F.col("page_end"))
+    if not cutoffs.join(enough, "request_id", "left_anti").isEmpty():
+        candidates = _up_to(cutoffs.join(enough, "request_id", "left_semi"), debts, targets)
 
-    candidates = _matches(debts, materialize(targets.join(cutoffs, "request_id", "left")))
-    candidates = candidates.where(F.col("cutoff").isNull() | (position <= F.col("cutoff"))).drop("cutoff")
     ranked = _ranked(source.facts(candidates, few=True), source.fact_order)
     pages = ranked.where((F.col("row_no") > F.col("page_offset")) & (F.col("row_no") <= F.col("page_end")))
     return as_records(source, pages, as_of_year, "request_id", "row_no")
 
 
+def _estimated_cutoffs(sampled: DataFrame, fraction: float, margin: float) -> DataFrame:
+    """Per request, the sampled match that most likely lies past its page. One with few matches gets none."""
+    expected = F.col("page_end") * fraction
+    place = F.ceil(expected + margin * F.sqrt(expected) + margin**2)
+    at_cutoff = _ranked(sampled, ["src_pos"]).where(F.col("row_no") == place)
+    return at_cutoff.select("request_id", F.col("sort_key").alias("last_key"), F.col("src_pos").alias("last_pos"))
+
+
+def _up_to(cutoffs: DataFrame, debts: DataFrame, targets: DataFrame) -> DataFrame:
+    matches = _matches(debts, materialize(targets.join(cutoffs, "request_id", "left")))
+    leading = matches.where("last_key IS NULL OR sort_key < last_key OR (sort_key = last_key AND src_pos <= last_pos)")
+    return materialize(leading.drop("last_key", "last_pos"))
+
+
 def _parsed(requests: DataFrame) -> DataFrame:
     default = Search()
     filled = requests.fillna(
@@ -85,15 +103,22 @@ def _with_natures(requests: DataFrame, natures: DataFrame) -> DataFrame:
 
 
 def _matches(debts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Debts with the requests they satisfy, joined by number where a request gives one and otherwise by nature."""
+    """Debts with the requests they satisfy, joined by number where a request gives one and otherwise by nature.
+
+    ``sort_key`` is one ascending number that puts a request's matches in the order it asks for.
+    """
+    # A debt meets many requests, so its decimal is turned into machine numbers once, before the join.
+    debts = debts.withColumns({"amount": debts.valor_saldo.cast("double"), "cents": to_cents(debts.valor_saldo)})
     broad = targets.where(F.col("numcda").isNull()).drop("numcda")
     exact = targets.where(F.col("numcda").isNotNull())
+    sorted_on = F.when(F.col("sort_by") == "ano", F.col("ano_inscricao")).otherwise(F.col("cents"))
+    direction = F.when(F.col("sort_order") == "asc", 1).otherwise(-1)
     return (
         look_up(debts, broad, "nature_key", spread_by="src_pos")
         .unionByName(look_up(debts, exact, ["numcda", "nature_key"], spread_by="src_pos"))
-        .where(_within("valor_saldo", "minsaldo", "maxsaldo") & _within("ano_inscricao", "minano", "maxano"))
-        .withColumn("sort_key", _sort_key())
-        .drop("minsaldo", "maxsaldo", "minano", "maxano", "sort_by", "sort_order")
+        .where(_within("amount", "minsaldo", "maxsaldo") & _within("ano_inscricao", "minano", "maxano"))
+        .withColumn("sort_key", F.coalesce(sorted_on, F.lit(_LARGEST)) * direction)
+        .drop("amount", "cents", "minsaldo", "maxsaldo", "minano", "maxano", "sort_by", "sort_order")
     )
 
 
@@ -102,13 +127,6 @@ def _within(value: str, lowest: str, highest: str) -> Column:
     return above & (F.col(highest).isNull() | (F.col(value) <= F.col(highest)))
 
 
-def _sort_key() -> Column:
-    """One ascending number that puts a request's matches in the order it asks for."""
-    choices = [F.when(F.col("sort_by") == name, F.col(column)) for name, column in SORT_COLUMNS.items()]
-    value = F.coalesce(*choices, F.lit(_LARGEST))
-    return F.when(F.col("sort_order") == "asc", value).otherwise(-value)
-
-
 def _ranked(matches: DataFrame, tie_order: Sequence[str]) -> DataFrame:
     return over_large_groups(
         matches, ["request_id"], ["sort_key", *tie_order], lambda rows, windows: windows.numbered(rows, "row_no")

@@ -1,10 +1,10 @@
 """Reading the seven CSV extracts of a full load. Anything unreadable stops the load."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from arrears.functions.csv_fields import leaves_quote_open, split_line, unless_null_token
+from arrears.functions.csv_fields import leaves_quote_open, lenient_value, split_line, unless_null_token
 from arrears.session import map_concurrently
 from arrears.sources import filesystem
 from arrears.sources.extracts import SCHEMAS, Extracts
@@ -21,6 +21,12 @@ FILE_NUMBERS = {
     "companies": 7,
 }
 
+# A load needs only the code and the name from the two code lists.
+_NEEDED = SCHEMAS | {
+    "debt_natures": "src_pos bigint, idnaturezadivida bigint, nomnaturezadivida string",
+    "debt_statuses": "src_pos bigint, codsituacaocda bigint, nomsituacaocda string",
+}
+
 
 class ExtractError(Exception):
     """An extract is missing, lacks a column or holds a record that can't be read."""
@@ -32,7 +38,7 @@ def read_csv_extracts(spark: SparkSession, folder: str) -> Extracts:
     missing = [f"{name}.csv" for name, path in paths.items() if path is None]
     if missing:
         raise ExtractError(f"{folder} lacks {', '.join(missing)}.")
-    tables = map_concurrently(spark, lambda name: read_csv_table(spark, paths[name], SCHEMAS[name]), paths)
+    tables = map_concurrently(spark, lambda name: read_csv_table(spark, paths[name], _NEEDED[name]), paths)
     return Extracts.from_frames(spark, dict(zip(paths, tables)))
 
 
@@ -44,20 +50,22 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if absent:
         raise ExtractError(f"{path} has no column {', '.join(sorted(absent))}.")
 
-    header_width = len(records.columns) - 1
-    problems = [F.when(F.size(split_line(F.col("_uneven"))) > header_width, "more fields than the header")]
-    values = []
-    for field in fields:
-        text = unless_null_token(F.col(field.name))
-        value = _typed(text, field)
-        values.append(value.alias(field.name))
-        problems.append(F.when(text.isNotNull() & value.isNull(), f"{field.name} is not a number of its type"))
-    table = with_file_order(records.select(*values, F.coalesce(*problems).alias("problem")))
+    texts = {field.name: f"{field.name}_text" for field in fields}
+    overlong = F.size(split_line(F.col("_uneven"))) > len(records.drop("_uneven").columns)
+    problems = [F.when(overlong, "more fields than the header")] + [
+        F.when(F.col(text).isNotNull() & F.col(name).isNull(), f"{name} is not a number of its type")
+        for name, text in texts.items()
+    ]
+    table = with_file_order(
+        records.withColumns({text: unless_null_token(F.col(name)) for name, text in texts.items()})
+        .withColumns({field.name: lenient_value(F.col(texts[field.name]), field.dataType) for field in fields})
+        .select(*texts, F.coalesce(*problems).alias("problem"))
+    )
 
     unreadable = table.where(F.col("problem").isNotNull()).orderBy("src_pos").first()
     if unreadable:
         raise ExtractError(f"{unreadable.file_path}, record {unreadable.line_no}: {unreadable.problem}.")
-    return table.select("src_pos", *[field.name for field in fields])
+    return table.select("src_pos", *texts)
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -73,11 +81,3 @@ def _text_records(spark: SparkSession, path: str) -> DataFrame:
     columns = [StructField(name, StringType()) for name in [*reader.csv(path).columns, "_uneven"]]
     reader = reader.options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="_uneven")
     return reader.schema(StructType(columns)).csv(path)
-
-
-def _typed(text: Column, field: StructField) -> Column:
-    value = text.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        # Tools without nullable integers write whole numbers as "123.0".
-        return F.coalesce(value, F.regexp_replace(text, r"\.0*\z", "").try_cast(field.dataType))
-    return value

@@ -13,25 +13,20 @@ def with_file_order(scan: DataFrame) -> DataFrame:
     ``scan`` is a file source, at most projected and filtered. It is parsed once, in parallel splits. The rows
     of a split get consecutive ids, so one offset per split turns those into positions without a sort.
     """
-    split = ["file_path", "_split_start"]
-    staged = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_row_id"),
-        )
-    )
-    splits = staged.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_row_id").alias("last_id"))
-    through_file = F.sum("rows").over(Window.partitionBy("file_path").orderBy("_split_start"))
-    through_all = F.sum("rows").over(Window.orderBy(*split))
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    origin = [path.alias("file_path"), start.alias("_start"), F.xxhash64(path, start).alias("_split")]
+    staged = materialize(scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id")))
+
+    # There is one row per split from here on, so about as many as the scan had tasks.
+    splits = staged.groupBy("_split", "file_path", "_start").agg(F.count("*").alias("size"), F.max("_row_id").alias("last"))
+    in_file, overall = Window.partitionBy("file_path").orderBy("_start"), Window.orderBy("file_path", "_start")
     offsets = splits.select(
-        *split,
-        (through_file - F.col("last_id")).alias("line_no"),
-        (through_all - F.col("last_id")).alias("src_pos"),
+        "_split",
+        (F.sum("size").over(in_file) - F.col("last")).alias("line_no"),
+        (F.sum("size").over(overall) - F.col("last")).alias("src_pos"),
     )
     return (
-        staged.join(broadcast_if_small(materialize(offsets)), split)
+        staged.join(broadcast_if_small(materialize(offsets)), "_split")
         .withColumns({name: F.col(name) + F.col("_row_id") for name in ("line_no", "src_pos")})
-        .drop("_split_start", "_row_id")
+        .drop("_split", "_start", "_row_id")
     )

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Everything this process writes lies under one folder with a name that no other run can have.
 _RUN_FOLDER = f"arrears-{uuid.uuid4().hex}"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
@@ -31,7 +36,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,6 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables made within the block when it ends, so that repeated work doesn't pile them up."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        filesystem.remove(spark, folder)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Delete the scratch tables of this run. DataFrames that read them are unusable afterwards."""
     filesystem.remove(spark, _run_folder(spark))

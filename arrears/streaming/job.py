@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from arrears.sources.batch_tables import BatchTable, KeyedTable
+from arrears.sources.scratch import temporary_scratch
 
 # No row is ever too late to count, so state has no watermark and grows with the keys. It belongs on disk.
 _STATE_ON_DISK = {
@@ -45,7 +46,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume where the last run stopped: at an interval such as ``"1 minute"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_and_tidy)
         with _defaults(stream.sparkSession, _STATE_ON_DISK):
             checkpoint = f"{self.location}/checkpoints/{type(self).__name__}"
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
@@ -55,6 +56,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with temporary_scratch(self.spark):
+            self.store(rows, batch)
+
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.location}/{name}", schema)
 

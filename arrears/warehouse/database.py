@@ -2,13 +2,13 @@
 
 import math
 import sys
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from tempfile import TemporaryDirectory
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import MONEY, money_sum
@@ -58,13 +58,20 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.option("numPartitions", self.connections).mode("append").save()
 
+        # An executor that is lost just after its commit has its rows inserted a second time.
+        expected, (stored,) = rows.count(), self._aggregate(table, "COUNT(*) AS stored")
+        if stored != expected:
+            raise RuntimeError(f"{table.name} holds {stored} rows instead of {expected}; load it again.")
+
+    def _aggregate(self, table: Table, expressions: str) -> Row:
+        reader = self.spark.read.format("jdbc").options(**self._options(table))
+        return reader.load(dbtable=f"(SELECT {expressions} FROM {table.name}) totals").first()
+
     def _read(self, table: Table) -> DataFrame:
         key = f'"{table.primary_key}"'
-        key_range = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.name}) key_range"
-        reader = self.spark.read.format("jdbc").options(**self._options(table))
-        lowest, highest = reader.load(dbtable=key_range).first()
-        rows = reader.load(
-            dbtable=table.name,
+        lowest, highest = self._aggregate(table, f"MIN({key}) AS lowest, MAX({key}) AS highest")
+        rows = self.spark.read.format("jdbc").load(
+            **self._options(table),
             partitionColumn=table.primary_key,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
@@ -83,7 +90,7 @@ class Database:
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database that ``spark.arrears.jdbc.url`` names.
 
-    Without that setting a local session gets an embedded, in-memory Derby database for the duration of the block.
+    Without that setting a local session gets an embedded Derby database for the duration of the block.
     It needs no server, but only this process can see it, so on a cluster the setting is required.
     """
     url = spark.conf.get(URL_SETTING, None)
@@ -92,13 +99,15 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         return
     if not runs_locally(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    url = f"jdbc:derby:memory:arrears{uuid.uuid4().hex}"
-    try:
-        yield Database(spark, f"{url};create=true", connections=2, has_infinity=False)
-    finally:
-        # Derby reports a successful drop by throwing.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+    with TemporaryDirectory(prefix="arrears-") as folder:
+        url = f"jdbc:derby:{folder}/warehouse"
+        try:
+            # Writers to one Derby table only slow each other down.
+            yield Database(spark, f"{url};create=true", connections=1, has_infinity=False)
+        finally:
+            # Derby reports a successful shutdown by throwing.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
 def content_totals(star: Star) -> DataFrame:

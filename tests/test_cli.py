@@ -3,7 +3,7 @@ import json
 import pytest
 
 from arrears import cli
-from tests.made_up import certificate, individual, links, natures, statuses, write_csv_extracts
+from tests.made_up import certificate, individual, links, natures, statuses, update, write_csv_extracts
 
 
 @pytest.fixture
@@ -18,7 +18,7 @@ def arrears(spark, capsys):
     return run
 
 
-def test_load_then_report_search_and_look_up(arrears, tmp_path):
+def test_load_then_report_search_and_look_up(arrears, extracts_dir, tmp_path):
     # The person and their tax number are made up for the test.
     folder = write_csv_extracts(
         tmp_path / "csv",
@@ -29,7 +29,7 @@ def test_load_then_report_search_and_look_up(arrears, tmp_path):
         debt_statuses=statuses("Paga"),
     )
     warehouse = ["--warehouse", tmp_path / "warehouse"]
-    assert "Nothing has been loaded" in arrears("report", "count_by_nature", *warehouse)[1]
+    assert "No load into" in arrears("report", "count_by_nature", *warehouse)[1]
 
     status, summary = arrears("load", "--input", folder, *warehouse)
     assert status == 0 and [table["published"] for table in summary] == [True] * 5
@@ -41,6 +41,9 @@ def test_load_then_report_search_and_look_up(arrears, tmp_path):
     assert (record["num_cda_nk"], record["qtde_anos_idade_cda"], record["score"]) == (2, 10, None)
     assert "limit must be" in arrears("search", "--limit", 0, *warehouse)[1]
 
+    feed = extracts_dir(certificate_updates=[update(1, 3, "2020-03-02")])
+    assert arrears("append", "--input", feed, *warehouse) == (0, [{"appended_facts": 1}])
+
 
 def test_a_failed_load_gives_a_failing_status(arrears, tmp_path):
     status, complaint = arrears("load", "--input", tmp_path, "--warehouse", tmp_path / "warehouse")

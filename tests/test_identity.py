@@ -38,10 +38,12 @@ def test_every_undocumented_person_gets_one_consistent_master_record(spark, data
         assert len({(row.master_name, row.master_document, row.is_company) for row in members}) == 1
 
 
-def test_common_names_need_a_codebtor_and_distinctive_ones_do_not(spark, extracts_dir):
+def test_common_names_need_a_rare_codebtor_and_distinctive_ones_do_not(spark, extracts_dir):
+    with_a_landlord = [(tenant, 60) for tenant in (103, 104, *range(1000, 1500))]
     folder = extracts_dir(
         individuals=[
-            *[individual(person, "Ana Silva") for person in range(100, 300)],
+            *[individual(person, f"Ana {person}{person} Silva", person) for person in range(1000, 4000)],
+            *[individual(person, "Ana Silva") for person in range(100, 105)],
             individual(300, "Ana Sylva"),
             individual(1, "Zébulo Quintanar Vrax"),
             individual(2, "ZEBULO QUINTANAR  VRAZ", 0),
@@ -53,7 +55,11 @@ def test_common_names_need_a_codebtor_and_distinctive_ones_do_not(spark, extract
             individual(8, None),
         ],
         companies=[company(9, "Zebulo Quintanar Vrax")],
-        debtor_links=links((1, 100), (1, 50), (2, 101), (2, 50), (3, 300), (3, 50), (4, 102), (4, 51)),
+        debtor_links=[
+            link
+            for number, pair in enumerate([(100, 50), (101, 50), (300, 50), (102, 51), *with_a_landlord])
+            for link in links((number, pair[0]), (number, pair[1]))
+        ],
     )
     result = {row.idpessoa: row for row in jobs.debtor_record_linkage(spark, folder).collect()}
     assert {person: row.master_id for person, row in result.items() if row.master_id != person} == {2: 1, 101: 100, 300: 100}

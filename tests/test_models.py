@@ -93,6 +93,12 @@ def test_one_outlier_does_not_collapse_the_other_segments(spark, extracts_dir):
     check_segments(rows(jobs.debtor_segments(spark, folder)))
 
 
+def test_fewer_distinct_debtors_than_segments_each_get_their_own(spark, extracts_dir):
+    certificates = [certificate(1, None), certificate(2, 50.0)]
+    folder = extracts_dir(certificates=certificates, debtor_links=links((1, 1), (1, 2), (2, 3)))
+    assert row_set(jobs.debtor_segments(spark, folder), "idpessoa", "segment") == {(1, 0), (2, 0), (3, 1)}
+
+
 def test_forecast_counts_the_year_and_beats_a_flat_one(spark, data_dir, sample_dir):
     statement = "SELECT category, registration_day FROM certificate WHERE category NOT NULL AND registration_day NOT NULL"
     days = grouped(fetch(data_dir, statement))

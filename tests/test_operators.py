@@ -73,7 +73,7 @@ def test_row_numbers_are_gap_free_and_in_order(spark, size):
 
 
 def every_window_function(table, windows):
-    table = windows.total(windows.running(table, so_far=F.col("position")), size=F.lit(1))
+    table = windows.sums(table, running={"so_far": F.col("position")}, total={"size": F.lit(1)})
     table = windows.previous(table, "before", "position")
     # Emptying whole slices makes the next function look further than the neighbouring one.
     ends = table.where(~F.col("position").between(50, 850))

@@ -42,8 +42,10 @@ def test_report_from_the_stored_tables(star, awkward_dir, name):
     assert_same_rows(STORED_REPORTS[name](WarehouseSource(star)), query(awkward_dir, sql_definition(name)))
 
 
-def test_saved_searches_from_the_stored_tables(spark, star, awkward_dir):
-    answers = answer_requests(WarehouseSource(star), Extracts.from_parquet(spark, awkward_dir)["search_requests"], 2025)
+@pytest.mark.parametrize("margin", [4, 0])
+def test_saved_searches_from_the_stored_tables_however_tight_the_cutoffs(spark, star, awkward_dir, margin):
+    requests = Extracts.from_parquet(spark, awkward_dir)["search_requests"]
+    answers = answer_requests(WarehouseSource(star), requests, 2025, margin)
     assert_same_rows(answers, query(awkward_dir, sql_definition("search_request_batch")))
 
 

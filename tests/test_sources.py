@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from arrears.sources import csv_lines, scratch
+from arrears.session import map_concurrently
+from arrears.sources import csv_lines, filesystem, scratch
 from arrears.sources.batch_tables import BatchTable, KeyedTable
 from arrears.sources.csv_extracts import FILE_NUMBERS, ExtractError, read_csv_extracts, read_csv_table
 from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
@@ -98,6 +99,13 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert stored.inputFiles() and all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_temporary_scratch_removes_only_its_own_tables(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.temporary_scratch(spark):
+        (passing,) = map_concurrently(spark, scratch.materialize, [spark.range(3)])
+    assert kept.count() == 3 and not filesystem.exists(spark, passing.inputFiles()[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.arrears.test.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
