@@ -52,9 +52,10 @@ def rank_unusual(ledger: Ledger, as_of_year: int) -> DataFrame:
         judged = look_up(judged, table, [trait, *given], spread_by="numcda")
 
     bits = {trait: F.col(f"{trait}_bits") for trait in JUDGED_GIVEN}
-    strongest = F.greatest(*[F.struct(value.alias("bits"), F.lit(trait).alias("trait")) for trait, value in bits.items()])
+    strongest = F.greatest(*[F.struct(bits[name].alias("bits"), F.lit(name).alias("trait")) for name in bits])
     shown = ["nature", "anoinscricao", "phase", "status", "balance", "score"]
-    scored = judged.select("numcda", sum(bits.values()).alias("surprise"), strongest["trait"].alias("oddest_trait"), *shown)
+    verdict = [sum(bits.values()).alias("surprise"), strongest["trait"].alias("oddest_trait")]
+    scored = judged.select("numcda", *verdict, *shown)
     return number_rows(scored, [F.desc("surprise"), "numcda"], "unusual_rank").select("unusual_rank", *scored.columns)
 
 

@@ -42,7 +42,8 @@ def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
 def _centres(debtors: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
     def pooled(cell: list[Column]) -> DataFrame:
         centre = array_to_vector(F.array(*[F.avg(axis) for axis in point]))
-        return materialize(debtors.groupBy(F.array(*cell).alias("cell")).agg(centre.alias("features"), F.count("*").alias("debtors")))
+        grouped = debtors.groupBy(F.array(*cell).alias("cell"))
+        return materialize(grouped.agg(centre.alias("features"), F.count("*").alias("debtors")))
 
     cells = pooled([F.floor(axis * _GRID) for axis in point])
     if cells.count() <= segments:
@@ -52,7 +53,8 @@ def _centres(debtors: DataFrame, point: list[Column], segments: int) -> list[lis
 
     # k-means can settle in a poor optimum, so it is started several times.
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="debtors", seed=seed, initSteps=3, maxIter=50, tol=5e-3, solver="row").fit(cells)
+        kmeans = KMeans(k=segments, weightCol="debtors", seed=seed, initSteps=3, maxIter=50, tol=5e-3, solver="row")
+        return kmeans.fit(cells)
 
     models = map_concurrently(debtors.sparkSession, attempt, range(_ATTEMPTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -82,7 +82,8 @@ class _Neighbourhoods:
         loops = self._edges(self.nodes, "node", "node")
 
         if large.isEmpty():
-            edges = [self._edges(with_partners(memberships, memberships, "group", "node"), "partner", "node").distinct()]
+            pairs = with_partners(memberships, memberships, "group", "node")
+            edges = [self._edges(pairs, "partner", "node").distinct()]
             self._homeward = None
         else:
             crowd = materialize(look_up(memberships, large, "group", spread_by="node"))
@@ -121,5 +122,6 @@ class _Neighbourhoods:
         pairs = with_partners(elsewhere, memberships, "group", "node").drop("group").distinct()
         residents = crowd.select(F.col("group").alias("home"), F.col("node").alias("partner"))
         hubs = find_hot_keys(memberships, "node").named("partner").spread("node")
-        marked = salted_join(pairs, residents.withColumn("at_home", F.lit(True)), ["partner", "home"], "left", left_hot=hubs)
+        residents = residents.withColumn("at_home", F.lit(True))
+        marked = salted_join(pairs, residents, ["partner", "home"], "left", left_hot=hubs)
         return marked.where(F.col("at_home").isNull())

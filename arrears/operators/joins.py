@@ -66,7 +66,9 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def look_up(rows: DataFrame, stored: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, stored: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """A null-safe join to a stored table that is usually small, from rows whose keys may be very uneven.
 
     The table is broadcast if its row count allows. Otherwise ``rows`` is probed for hot values of the first key,

@@ -47,6 +47,7 @@ class CurrentCertificates:
     def _store_newer(self, updates: DataFrame) -> None:
         incoming = materialize(latest_versions(update_versions(updates)))
         place = F.struct(*VERSION_ORDER)
-        stored = self.table.read(only=KeyFilter(incoming, "numcda")).select("numcda", "in_extract", place.alias("stored"))
+        current = self.table.read(only=KeyFilter(incoming, "numcda"))
+        stored = current.select("numcda", "in_extract", place.alias("stored"))
         newer = incoming.join(stored, "numcda", "left").where(F.col("stored").isNull() | (place > F.col("stored")))
         self.table.append_if_any(newer.fillna(False, "in_extract"))

@@ -63,7 +63,8 @@ def concentration(ledger: Ledger) -> DataFrame:
     def accumulate(rows: DataFrame, windows: GroupWindows) -> DataFrame:
         return windows.sums(rows, running={"debtor_rank": F.lit(1), "running": owed}, total={"overall": owed})
 
-    totals = ledger.with_debtors(ledger.outstanding).groupBy("idpessoa").agg(money_sum("balance").alias("total_balance"))
+    liabilities = ledger.with_debtors(ledger.outstanding)
+    totals = liabilities.groupBy("idpessoa").agg(money_sum("balance").alias("total_balance"))
     return over_large_groups(totals, [], [-owed, "idpessoa"], accumulate).select(
         "idpessoa", "total_balance", "debtor_rank", ratio(F.col("running"), F.col("overall")).alias("cumulative_share")
     )

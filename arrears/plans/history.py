@@ -65,7 +65,7 @@ def status_transitions(extracts: Extracts) -> DataFrame:
     steps = _along_versions(extracts, coded, lambda rows, windows: windows.previous(rows, "before", "codsituacaocda"))
     moves_out = F.sum("move_count").over(Window.partitionBy("from_code"))
     return (
-        steps.select("numcda", F.col("before.codsituacaocda").alias("from_code"), F.col("codsituacaocda").alias("to_code"))
+        steps.withColumns({"from_code": F.col("before.codsituacaocda"), "to_code": F.col("codsituacaocda")})
         .where(F.col("from_code") != F.col("to_code"))
         .groupBy("from_code", "to_code")
         .agg(F.count("*").alias("move_count"), F.count_distinct("numcda").alias("certificate_count"))
@@ -117,7 +117,8 @@ def balance_rollforward(extracts: Extracts) -> DataFrame:
     balance = F.coalesce(to_money(F.col("valsaldo")), F.lit(0)).alias("balance")
     version = F.struct(*VERSION_ORDER, "idnaturezadivida", balance)
     openings = opening_versions(extracts["certificates"]).select("numcda", version.alias("opening"))
-    updates = latest_versions(update_versions(extracts["certificate_updates"])).select("numcda", version.alias("update"))
+    latest_updates = latest_versions(update_versions(extracts["certificate_updates"]))
+    updates = latest_updates.select("numcda", version.alias("update"))
     certificates = openings.join(updates, "numcda", "full").withColumn("last", F.greatest("opening", "update"))
 
     opening, closing = F.col("opening.balance"), F.col("last.balance")

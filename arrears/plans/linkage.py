@@ -64,7 +64,8 @@ def _clues(ledger: Ledger, persons: DataFrame, coincidence: float) -> DataFrame:
     close = index.bearers_of(index.typos.withColumn("name_id", F.explode(F.array("a", "b"))))
     block = F.concat_ws("/", "is_company", "a", "b").alias("block")
     members = materialize(union_all([own, close]).select("idpessoa", "document", "text", block))
-    candidates = materialize(_shared(members, "block").join(_name_chances(members, index.bearers, population), "idpessoa"))
+    chances = _name_chances(members, index.bearers, population)
+    candidates = materialize(_shared(members, "block").join(chances, "idpessoa"))
 
     distinctive = F.col("name_chance") * population < coincidence
     by_name = candidates.where(distinctive).select("idpessoa", "document", "block", F.lit("name"))

@@ -105,7 +105,10 @@ def first_digits(ledger: Ledger) -> DataFrame:
         ledger.with_nature(ledger.outstanding, known_only=True)
         .withColumn("leading", leading)
         .groupBy("name")
-        .agg(F.count("*").alias("size"), F.array(*[F.count_if(F.col("leading") == d) for d in range(1, 10)]).alias("tally"))
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*[F.count_if(F.col("leading") == digit) for digit in range(1, 10)]).alias("tally"),
+        )
     )
     digit, count = F.col("index") + 1, F.col("certificate_count")
     observed, expected = count / F.col("size"), F.log10(1 + 1 / digit)

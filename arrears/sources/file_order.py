@@ -18,7 +18,8 @@ def with_file_order(scan: DataFrame) -> DataFrame:
     staged = materialize(scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id")))
 
     # There is one row per split from here on, so about as many as the scan had tasks.
-    splits = staged.groupBy("_split", "file_path", "_start").agg(F.count("*").alias("size"), F.max("_row_id").alias("last"))
+    by_split = staged.groupBy("_split", "file_path", "_start")
+    splits = by_split.agg(F.count("*").alias("size"), F.max("_row_id").alias("last"))
     in_file, overall = Window.partitionBy("file_path").orderBy("_start"), Window.orderBy("file_path", "_start")
     offsets = splits.select(
         "_split",

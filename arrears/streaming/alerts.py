@@ -33,7 +33,8 @@ class DebtorAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         raised = materialize(self._raised_amounts(rows, batch))
         totals = materialize(self._new_totals(raised, batch))
-        crossed = totals.where((F.col("balance_before") < self._threshold) & (F.col("total_balance") >= self._threshold))
+        was_below = F.col("balance_before") < self._threshold
+        crossed = totals.where(was_below & (F.col("total_balance") >= self._threshold))
         writes = [(self.amounts, raised), (self.totals, totals), (self.alerts, crossed)]
         map_concurrently(self.spark, lambda write: write[0].write(write[1], batch), writes)
 

@@ -61,7 +61,8 @@ class NatureTotals(StreamJob):
     def __init__(self, extracts: Extracts, location: str):
         super().__init__(extracts.spark, location)
         self._extracts = extracts
-        self.totals = self._keyed_table("nature_totals", "name string, quantidade bigint, saldo decimal(28,2)", ["name"])
+        schema = "name string, quantidade bigint, saldo decimal(28,2)"
+        self.totals = self._keyed_table("nature_totals", schema, ["name"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = KeyFilter(rows, "numcda")

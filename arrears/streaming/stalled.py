@@ -51,7 +51,8 @@ class StalledCertificates(StreamJob):
         may_stall = ~F.col("last.settled") & (resumed.isNull() | (F.datediff(resumed, since) > self._idle_days))
         # The range of valid dates bounds a certificate's spans, and with them this list.
         silences = F.collect_list(F.when(may_stall, F.struct(since.alias("idle_since"), resumed)))
-        followed = spans.withColumn("resumed_on", F.lead("first_day").over(Window.partitionBy("numcda").orderBy("span")))
+        timeline = Window.partitionBy("numcda").orderBy("span")
+        followed = spans.withColumn("resumed_on", F.lead("first_day").over(timeline))
         self.flags.write(followed.groupBy("numcda").agg(silences.alias("silences")), batch)
 
     def result(self) -> DataFrame:

@@ -60,7 +60,8 @@ class CurrentStatus(StreamJob):
         super().__init__(spark, location)
         self.current = self._keyed_table(
             "current_status",
-            "numcda bigint, codsituacaocda bigint, balance decimal(18,2), status_time timestamp_ntz, update_count bigint",
+            "numcda bigint, codsituacaocda bigint, balance decimal(18,2), "
+            "status_time timestamp_ntz, update_count bigint",
             ["numcda"],
         )
 

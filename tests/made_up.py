@@ -55,7 +55,7 @@ def certificate(number: int | None, balance: float | None = 100.0, **columns) ->
 
 
 def update(position: int, number: int | None, day: str | None, **columns) -> dict:
-    return certificate(number, **{"src_pos": position, "datsituacao": day, "received_at": datetime(2026, 1, 1), **columns})
+    return certificate(number, src_pos=position, datsituacao=day, received_at=datetime(2026, 1, 1), **columns)
 
 
 def links(*pairs: tuple[int | None, int | None]) -> list[dict]:
@@ -94,7 +94,8 @@ _ODD_NAMES = [
 _CSV_FILES = {
     "plain.csv": [
         '"numCDA","anoInscricao","ValSaldo","DatSituacao"', "1,2020,10.5,2020-01-01", "", "2,2020", "3,2020,1,x,extra",
-        '"4","NA","1e3","a, ""b"" \\"', "5,20.5,1,x", "6,3000000000,1,x", "7,2020,1d,x", "8,2020,inf,x", "9,2020,1e999,",
+        '"4","NA","1e3","a, ""b"" \\"', "5,20.5,1,x", "6,3000000000,1,x",
+        "7,2020,1d,x", "8,2020,inf,x", "9,2020,1e999,",
         "+10,-1,.5,null", ",,,", '"numCDA","anoInscricao","ValSaldo","DatSituacao"', "9223372036854775808,1,1,x",
     ],
     "more + reversed.csv": ["", '"Nota","VALSALDO","numcda"', f'"{"long, " * 2000}",1.,11', *["x,2,12"] * 40],
@@ -109,7 +110,8 @@ _REQUESTS = [
     {"minsaldo": -INFINITY, "maxsaldo": 1.005},
     {"page_offset": 2**31 - 1},
     *[{"numcda": text} for text in ("1", " 002 ", "", " ", "1.0", "abc", "9" * 20)],
-    *[{"natureza": text, "page_limit": 5} for text in ("", "%", "_", "i_s", "ÇÃO", "cao", "\\iptu", "1\\%", "a\\\\b", ".*")],
+    *[{"natureza": text, "page_limit": 5} for text in ("", "%", "_", "i_s", "ÇÃO", "cao", ".*")],
+    *[{"natureza": escaped, "page_limit": 5} for escaped in ("\\iptu", "1\\%", "a\\\\b")],
     *[{"page_limit": 0}, {"page_limit": 501}, {"page_offset": -1}, {"sort_by": ""}, {"sort_order": "DESC"}],
 ]
 
@@ -162,10 +164,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "IPTU", "iss - Multa", "ITBI Multa", "ITBI", "Taxa de Inspeção", " IPTU", "IPTU", None, "Juros 1%", "a\\b", "",
     ]
     return {
-        "certificates": positioned([certificate_row(n, 2023) for n in [*chain, *(number(*[1] * 5, 4) for _ in range(700))]]),
+        "certificates": positioned(
+            [certificate_row(numcda, 2023) for numcda in [*chain, *(number(1, 1, 1, 1, 1, 4) for _ in range(700))]]
+        ),
         "recovery_scores": positioned(scores(*[(number(3, 3, 3, 3, 4), chance) for chance in chances], (331, 0.5))),
         "debtor_links": positioned(
-            links(*[(number(2, 2, 2, 2, 4), person) for person in people], (1, 8), (1, 9), (331, 7), (331, 8), (1000, 7))
+            links(*[(number(2, 2, 2, 2, 4), person) for person in people])
+            + links((1, 8), (1, 9), (331, 7), (331, 8), (1000, 7))
             + links(*[(link, link + step) for link in chain for step in (0, 1)])
         ),
         "individuals": positioned([person_row(individual) for _ in range(160)]),

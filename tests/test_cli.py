@@ -34,7 +34,8 @@ def test_load_then_report_search_and_look_up(arrears, extracts_dir, tmp_path):
     status, summary = arrears("load", "--input", folder, *warehouse)
     assert status == 0 and [table["published"] for table in summary] == [True] * 5
     assert arrears("report", "balance_by_nature", *warehouse) == (0, [{"name": "IPTU", "Saldo": 30.5}])
-    assert arrears("debtor", 1, *warehouse) == (0, [{"num_cda_nk": 1, "name": "Inês", "tipo_pessoa": "PF", "documento": "123"}])
+    debtor = {"num_cda_nk": 1, "name": "Inês", "tipo_pessoa": "PF", "documento": "123"}
+    assert arrears("debtor", 1, *warehouse) == (0, [debtor])
     assert arrears("debtor", 2, *warehouse)[0] == 1
 
     _, (record,) = arrears("search", "--sort-by", "valor", "--limit", 1, "--as-of-year", 2030, *warehouse)

@@ -41,7 +41,9 @@ def test_distinct_debtors(spark, data_dir):
 
 
 def test_balance_quantiles(spark, data_dir):
-    statement = "SELECT name, list_sort(list(balance)) FROM certificate WHERE balance > 0 AND category NOT NULL GROUP BY 1"
+    statement = """
+        SELECT name, list_sort(list(balance)) FROM certificate WHERE balance > 0 AND category NOT NULL GROUP BY name
+    """
     exact = dict(fetch(data_dir, statement))
     for name, estimates in curves(portfolio.approx_balance_quantiles(spark, data_dir), exact).items():
         for percentile, estimate in estimates.items():
@@ -56,7 +58,8 @@ def check_curve(spark, folder: str) -> None:
         balances = exact[category]
         assert estimates[100] == 100
         for percentile, estimate in estimates.items():
-            low, high = (float(sum(balances[:n]) / sum(balances)) * 100 for n in places_around(percentile, len(balances)))
+            places = places_around(percentile, len(balances))
+            low, high = (float(sum(balances[:place]) / sum(balances)) * 100 for place in places)
             assert low - 1e-6 <= estimate <= high + 1e-6
 
 

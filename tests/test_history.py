@@ -66,4 +66,5 @@ def test_a_closed_loop_is_never_paid_and_a_reopened_payment_still_counts(spark,
         for step, code in enumerate(path)
     ]
     folder = extracts_dir(certificate_updates=updates, debt_statuses=statuses("Paga", "Cancelada"))
-    assert dict(rows(jobs.status_outlook(spark, folder), "codsituacaocda", "p_paid")) == {1: 1, 2: 0, 3: 0.5, 4: 0, 5: 0}
+    chances = dict(rows(jobs.status_outlook(spark, folder), "codsituacaocda", "p_paid"))
+    assert chances == {1: 1, 2: 0, 3: 0.5, 4: 0, 5: 0}

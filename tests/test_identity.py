@@ -29,7 +29,8 @@ def test_similar_names_are_exactly_the_close_pairs(spark, data_dir):
 
 
 def test_every_undocumented_person_gets_one_consistent_master_record(spark, data_dir):
-    expected = fetch(data_dir, "SELECT idpessoa FROM person WHERE idpessoa NOT NULL AND coalesce(numcpf, numcnpj, 0) <= 0")
+    statement = "SELECT idpessoa FROM person WHERE idpessoa NOT NULL AND coalesce(numcpf, numcnpj, 0) <= 0"
+    expected = fetch(data_dir, statement)
     result = jobs.debtor_record_linkage(spark, data_dir).collect()
     assert sorted((row.idpessoa,) for row in result) == sorted(expected)
     for master, members in brute_force.grouped((row.master_id, row) for row in result).items():
@@ -62,7 +63,8 @@ def test_common_names_need_a_rare_codebtor_and_distinctive_ones_do_not(spark, ex
         ],
     )
     result = {row.idpessoa: row for row in jobs.debtor_record_linkage(spark, folder).collect()}
-    assert {person: row.master_id for person, row in result.items() if row.master_id != person} == {2: 1, 101: 100, 300: 100}
+    merged = {person: row.master_id for person, row in result.items() if row.master_id != person}
+    assert merged == {2: 1, 101: 100, 300: 100}
     assert (result[2].master_name, result[2].master_document) == ("Zébulo Quintanar Vrax", "111")
     assert result[4].master_document is None
     assert [result[person].evidence for person in (2, 101, 102, 9)] == ["name", "co-debtor", None, None]

@@ -44,13 +44,15 @@ def test_saved_payment_model_scores_alike_without_seeing_outcomes(spark, sample_
     trained = dict(rows(jobs.payment_model(spark, sample_dir, str(tmp_path)).where("held_out"), "numcda", "p_paid"))
     extracts = Extracts.from_parquet(spark, sample_dir)
     blanked = {"codsituacaocda": F.lit(0), "datsituacao": F.lit(""), "valsaldo": F.lit(0.0)}
-    later = Ledger(extracts.replacing(certificates=extracts["certificates"].where("numcda % 5 = 0").withColumns(blanked)))
+    unseen = extracts["certificates"].where("numcda % 5 = 0").withColumns(blanked)
+    later = Ledger(extracts.replacing(certificates=unseen))
     assert dict(rows(payment.PaymentModel.load(spark, str(tmp_path)).score(later))) == pytest.approx(trained)
 
 
 def test_imputation_fills_every_gap_and_beats_the_baseline(spark, data_dir, sample_dir):
     result = rows(jobs.score_imputation(spark, data_dir))
-    assert sorted(row[:3] for row in result) == sorted(fetch(data_dir, "SELECT numcda, score, numcda % 5 = 0 FROM certificate"))
+    expected = fetch(data_dir, "SELECT numcda, score, numcda % 5 = 0 FROM certificate")
+    assert sorted(row[:3] for row in result) == sorted(expected)
     assert all(0 <= guess <= 1 and final == (guess if score is None else score) for _, score, _, guess, final in result)
     if data_dir == sample_dir:
         nature = nature_of(data_dir)
@@ -100,7 +102,9 @@ def test_fewer_distinct_debtors_than_segments_each_get_their_own(spark, extracts
 
 
 def test_forecast_counts_the_year_and_beats_a_flat_one(spark, data_dir, sample_dir):
-    statement = "SELECT category, registration_day FROM certificate WHERE category NOT NULL AND registration_day NOT NULL"
+    statement = """
+        SELECT category, registration_day FROM certificate WHERE category NOT NULL AND registration_day NOT NULL
+    """
     days = grouped(fetch(data_dir, statement))
     result = row_set(jobs.registration_forecast(spark, data_dir))
     expected = {

@@ -18,7 +18,8 @@ def codebtors(folder: str) -> dict[int, set[int]]:
 def test_groups_match_a_plain_search(spark, data_dir):
     group_of = brute_force.components(codebtors(data_dir))
     sizes = Counter(group_of.values())
-    owed = fetch(data_dir, "SELECT min(idpessoa), balance FROM liability WHERE balance NOT NULL GROUP BY numcda, balance")
+    statement = "SELECT min(idpessoa), balance FROM liability WHERE balance NOT NULL GROUP BY numcda, balance"
+    owed = fetch(data_dir, statement)
     balances = brute_force.grouped((group_of[person], balance) for person, balance in owed)
     totals = {group: sum(amounts) for group, amounts in balances.items()}
     expected = {(person, group, sizes[group], totals.get(group)) for person, group in group_of.items()}

@@ -94,7 +94,8 @@ def test_one_group_is_spread_over_all_tasks(spark):
 
 def test_buckets_equal_ntile_for_every_group_size(spark):
     rng = random.Random(1)
-    values = [(size, rng.choice([5, rng.randrange(50)]), rng.randrange(1, 3)) for size in range(160) for _ in range(size)]
+    sizes = [size for size in range(160) for _ in range(size)]
+    values = [(size, rng.choice([5, rng.randrange(50)]), rng.randrange(1, 3)) for size in sizes]
     table = frame(spark, "size int, value bigint, weight bigint", values)
     bucket = F.ntile(100).over(Window.partitionBy("size").orderBy("value")).alias("bucket_no")
     repeated = table.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight"))).select("size", "value", bucket)

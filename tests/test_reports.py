@@ -86,7 +86,8 @@ def small(spark, extracts_dir) -> ExtractSource:
         certificate(3, 2.0, idnaturezadivida=3),
         certificate(4, 0.0, idnaturezadivida=3, anoinscricao=2001),
     ]
-    folder = extracts_dir(certificates=certificates, debt_natures=natures("A", "B", "C"), debt_statuses=statuses("Paga"))
+    code_lists = {"debt_natures": natures("A", "B", "C"), "debt_statuses": statuses("Paga")}
+    folder = extracts_dir(certificates=certificates, **code_lists)
     return ExtractSource.from_parquet(spark, folder)
 
 
@@ -113,7 +114,8 @@ def test_search_filters_and_sorts_nulls_as_largest(small, search, numbers):
 
 
 @pytest.mark.parametrize(
-    "arguments", [{"limit": 0}, {"limit": 501}, {"offset": -1}, {"sort_by": "score"}, {"sort_order": "DESC"}, {"number": 2**63}]
+    "arguments",
+    [{"limit": 0}, {"limit": 501}, {"offset": -1}, {"sort_by": "score"}, {"sort_order": "DESC"}, {"number": 2**63}],
 )
 def test_invalid_search_arguments_are_rejected(arguments):
     with pytest.raises(ValueError):
@@ -121,7 +123,8 @@ def test_invalid_search_arguments_are_rejected(arguments):
 
 
 def test_invalid_saved_searches_get_a_reason(spark, extracts_dir):
-    requests = [{"request_id": 1, "numcda": " 12 "}, {"request_id": 2, "numcda": "12/3"}, {"request_id": 3, "page_limit": 0}]
+    asked = [{"numcda": " 12 "}, {"numcda": "12/3"}, {"page_limit": 0}]
+    requests = [{"request_id": number, **request} for number, request in enumerate(asked, 1)]
     found = invalid_requests(Extracts.from_parquet(spark, extracts_dir(search_requests=requests))["search_requests"])
     assert row_set(found) == {(2, "numcda is not a 64-bit integer"), (3, "page_limit is outside 1..500")}
 

@@ -22,7 +22,8 @@ def read_people(spark, path) -> list[tuple]:
 
 def test_columns_are_bound_by_header_and_tokens_read_as_null(spark, tmp_path):
     path = tmp_path / "people.csv"
-    path.write_text('"Name","extra","ID"\r\n"a ""b"", c\\",x,007\r\nNA,x,12.0\r\n\r\n padded \r\n', encoding="utf-8-sig")
+    lines = ['"Name","extra","ID"', '"a ""b"", c\\",x,007', "NA,x,12.0", "", " padded ", ""]
+    path.write_text("\r\n".join(lines), encoding="utf-8-sig")
     assert read_people(spark, path) == [(1, 7, 'a "b", c\\'), (2, 12, None), (3, None, " padded ")]
 
 
@@ -61,7 +62,8 @@ def test_extracts_may_be_named_by_number(spark, tmp_path):
 def test_a_folder_of_files_parses_like_their_landed_lines(spark, awkward_dir, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
-    for name, lines in grouped((row["file_name"], row["raw_line"]) for row in awkward_tables()["certificate_csv"]).items():
+    files = grouped((row["file_name"], row["raw_line"]) for row in awkward_tables()["certificate_csv"])
+    for name, lines in files.items():
         (folder / name).write_text("\r\n".join(lines), encoding="utf-8-sig")
     from_files = csv_lines.scan_folder(spark, str(folder), CERTIFICATE_FIELDS)
     landed = Extracts.from_parquet(spark, awkward_dir)["certificate_csv"]

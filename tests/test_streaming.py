@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,7 +30,7 @@ JOBS = {
     "stream_update_intake": ("certificate_updates", lambda extracts, at: UpdateIntake(extracts.spark, at)),
     "stream_current_status": ("certificate_updates", lambda extracts, at: CurrentStatus(extracts.spark, at)),
     "stream_daily_status_totals": ("certificate_updates", DailyStatusTotals),
-    "stream_stalled_certificates": ("certificate_updates", lambda extracts, at: StalledCertificates(extracts, at, YEAR_END)),
+    "stream_stalled_certificates": ("certificate_updates", partial(StalledCertificates, as_of=YEAR_END)),
 }
 
 
@@ -96,7 +97,8 @@ def test_streamed_debtors_equal_the_dimension_but_for_their_keys(spark, data_dir
 
 def test_debtors_survive_interruptions(spark, awkward_dir, tmp_path):
     extracts = Extracts.from_parquet(spark, awkward_dir)
-    job = run_with_interruptions(spark, tmp_path, "debtor_links", lambda: DebtorDimension(extracts, str(tmp_path / "job")))
+    make_job = partial(DebtorDimension, extracts, str(tmp_path / "job"))
+    job = run_with_interruptions(spark, tmp_path, "debtor_links", make_job)
     check_debtors(job.result(), awkward_dir)
 
 
@@ -112,7 +114,8 @@ def test_a_debtor_keeps_their_key_when_an_earlier_link_arrives(spark, empty_dir,
 
 def test_a_late_update_withdraws_a_flag(spark, extracts_dir, tmp_path):
     extracts = Extracts.from_parquet(spark, extracts_dir(debt_statuses=statuses("Cobrança", "Paga")))
-    feed, job = Feed(spark, tmp_path, "certificate_updates"), StalledCertificates(extracts, str(tmp_path / "job"), YEAR_END)
+    feed = Feed(spark, tmp_path, "certificate_updates")
+    job = StalledCertificates(extracts, str(tmp_path / "job"), YEAR_END)
     feed.deliver(update(1, 1, "2025-01-01"), update(2, 1, "2025-06-30", codsituacaocda=2))
     assert rows(job.catch_up(feed.stream)) == [(1, date(2025, 1, 1), date(2025, 6, 30), 180)]
     feed.deliver(update(3, 1, "2025-04-01"))
