@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.frames import as_one_group
 from arrears.operators.joins import salted_join
 from arrears.operators.skew import HotKeys, find_hot_keys
 from arrears.settings import TASK_EDGES
@@ -59,9 +60,8 @@ def _choose_merges(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
     hubs = find_hot_keys(arcs, "node")
 
     def priority(column: str) -> Column:
-        return F.when(hubs.named(column).matches(), F.hash(column) - F.lit(2**31)).otherwise(
-            F.shiftrightunsigned(F.xxhash64(column, F.lit(seed)), 1)
-        )
+        shuffled = F.shiftrightunsigned(F.xxhash64(column, F.lit(seed)), 1)
+        return F.when(hubs.named(column).matches(), -shuffled).otherwise(shuffled)
 
     leading = F.when(priority("neighbour") < priority("node"), F.col("neighbour")).otherwise(F.col("node"))
     into = F.min_by(leading, F.least(priority("neighbour"), priority("node")))
@@ -86,5 +86,4 @@ def _label_small_graph(edges: DataFrame) -> DataFrame:
                 root = root[root]
         return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    whole = edges.withColumn("graph", F.lit(True)).groupBy("graph")
-    return whole.applyInPandas(label, "node bigint, component bigint")
+    return as_one_group(edges).applyInPandas(label, "node bigint, component bigint")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,11 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
 
+def as_one_group(small: DataFrame) -> GroupedData:
+    """All rows as one group, for handing to a single task. Only for rows that have been counted and are few."""
+    return small.withColumn("_whole", F.lit(True)).groupBy("_whole")
+
+
 def sum_or_zero(count: Column | str) -> Column:
     """The sum of a group's counts; zero without values."""
     return F.coalesce(F.sum(count), F.lit(0))

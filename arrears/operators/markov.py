@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.adjacency import Adjacency
-from arrears.operators.frames import union_all
+from arrears.operators.frames import as_one_group, union_all
 from arrears.settings import TASK_EDGES
 from arrears.sources.scratch import materialize
 
@@ -42,10 +42,7 @@ def _solved_in_one_task(moves: DataFrame, states: DataFrame) -> DataFrame:
         chance[hopeful] = np.linalg.solve(system, chance[hopeful])
         return pd.DataFrame({"state": index, "chance": chance.clip(0, 1)})
 
-    def whole(rows: DataFrame):
-        return rows.withColumn("chain", F.lit(True)).groupBy("chain")
-
-    return whole(moves).cogroup(whole(states)).applyInPandas(solve, "state bigint, chance double")
+    return as_one_group(moves).cogroup(as_one_group(states)).applyInPandas(solve, "state bigint, chance double")
 
 
 def _summed_by_steps(moves: DataFrame, states: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ _PLACE_BITS = 33
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
     """Each group's first ``limit`` rows, numbered from 1 in the column ``rank``. Null is a key like any other.
 
@@ -24,7 +24,7 @@ def top_rows(
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key; later rows never fill in its nulls."""
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.adjacency import Adjacency
 from arrears.operators.components import connected_components, spanning_edges
-from arrears.operators.frames import union_all
+from arrears.operators.frames import as_one_group, union_all
 from arrears.operators.joins import look_up
 from arrears.settings import TASK_EDGES
 from arrears.sources.scratch import materialize
@@ -73,8 +73,5 @@ def _finish_in_one_task(memberships: DataFrame, frontier: DataFrame) -> DataFram
                 heapq.heappush(queue, (hops + 1, origin, member))
         return pd.DataFrame(reached, columns=["node", "hops", "origin"])
 
-    def whole(rows: DataFrame):
-        return rows.withColumn("graph", F.lit(True)).groupBy("graph")
-
-    starts = frontier.join(memberships, "node", "left_semi")
-    return whole(memberships).cogroup(whole(starts)).applyInPandas(search, "node bigint, hops int, origin bigint")
+    starts = as_one_group(frontier.join(memberships, "node", "left_semi"))
+    return as_one_group(memberships).cogroup(starts).applyInPandas(search, "node bigint, hops int, origin bigint")

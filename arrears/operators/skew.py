@@ -44,6 +44,10 @@ class HotKeys:
         """The same keys, found in another column."""
         return replace(self, column=column)
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by the key, so that one shuffle serves several steps; unless that would overload a task."""
+        return rows if self else rows.repartition(self.column)
+
     def matches(self) -> Column:
         """Whether a row's key is hot; never null."""
         key = F.col(self.column)

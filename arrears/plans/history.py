@@ -10,14 +10,20 @@ from arrears.operators.frames import sum_or_zero, union_all
 from arrears.operators.markov import absorption_chances
 from arrears.operators.windows import GroupWindows, WindowLogic, over_groups
 from arrears.plans.ledger import Ledger
-from arrears.plans.versions import VERSION_ORDER, all_versions, latest_versions, opening_versions, update_versions
+from arrears.plans.versions import (
+    VERSION_ORDER,
+    all_versions,
+    latest_versions,
+    often_updated,
+    opening_versions,
+    update_versions,
+)
 from arrears.sources.extracts import Extracts
 from arrears.sources.scratch import materialize
 
 
 def _along_versions(extracts: Extracts, versions: DataFrame, logic: WindowLogic) -> DataFrame:
-    often_updated = extracts.hot_keys("certificate_updates", "numcda").without_null()
-    return over_groups(versions, often_updated, VERSION_ORDER, logic)
+    return over_groups(versions, often_updated(extracts), VERSION_ORDER, logic)
 
 
 def status_periods(extracts: Extracts) -> DataFrame:

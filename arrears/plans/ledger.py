@@ -69,8 +69,7 @@ class Ledger:
     def links(self) -> DataFrame:
         """The distinct pairs of ``numcda`` and ``idpessoa``, whether or not the certificate exists."""
         pairs = self.extracts["debtor_links"].select("numcda", "idpessoa").dropna()
-        # Unless a certificate is hot, one shuffle by number serves both this and the join that follows.
-        return (pairs if self.crowded_certificates else pairs.repartition("numcda")).distinct()
+        return self.crowded_certificates.colocate(pairs).distinct()
 
     @property
     def busy_debtors(self) -> HotKeys:
@@ -96,7 +95,7 @@ class Ledger:
     def with_nature(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add the nature's ``name`` and ``category``. An unknown nature has no name, unless it is left out."""
         name = F.col("nomnaturezadivida")
-        natures = keep_first(self.extracts["debt_natures"], ["idnaturezadivida"], ["src_pos"]).select(
+        natures = self.extracts.code_list("debt_natures", "idnaturezadivida").select(
             "idnaturezadivida", name.alias("name"), tax_category(name).alias("category")
         )
         named = null_safe_join(rows, natures, "idnaturezadivida", "inner" if known_only else "left")
@@ -104,6 +103,6 @@ class Ledger:
 
     def with_status(self, rows: DataFrame) -> DataFrame:
         """Add ``status_name``, null for an unknown code."""
-        statuses = keep_first(self.extracts["debt_statuses"], ["codsituacaocda"], ["src_pos"])
+        statuses = self.extracts.code_list("debt_statuses", "codsituacaocda")
         names = statuses.select("codsituacaocda", F.col("nomsituacaocda").alias("status_name"))
         return null_safe_join(rows, names, "codsituacaocda", "left")

@@ -7,6 +7,7 @@ from arrears.functions.dates import parse_day
 from arrears.functions.numbers import overflows_money
 from arrears.operators.frames import sum_or_zero, union_all
 from arrears.operators.integrity import dangling_values
+from arrears.session import map_concurrently
 from arrears.sources.extracts import Extracts
 from arrears.warehouse.dimensions import person_rows
 from arrears.warehouse.schema import CODE_NAME_LENGTH, PERSON_NAME_LENGTH
@@ -81,8 +82,9 @@ def missing_values(extracts: Extracts) -> DataFrame:
 def repeated_keys(extracts: Extracts) -> DataFrame:
     """Natural keys held by several rows. One variant means harmless copies; more means that the rows conflict."""
 
-    def repeats(table: str, key: str) -> DataFrame:
-        rows = extracts[table].where(F.col(key).isNotNull())
+    def repeats(table: str) -> DataFrame:
+        key = NATURAL_KEYS[table]
+        rows = extracts.hot_keys(table, key).without_null().colocate(extracts[table].where(F.col(key).isNotNull()))
         variants = rows.groupBy(*rows.drop("src_pos").columns).agg(
             F.count("*").alias("copies"), F.min("src_pos").alias("src_pos")
         )
@@ -91,7 +93,7 @@ def repeated_keys(extracts: Extracts) -> DataFrame:
         )
         return keys.where(F.col("row_count") > 1).select(F.lit(table).alias("table_name"), "*")
 
-    return union_all(repeats(table, key) for table, key in NATURAL_KEYS.items())
+    return union_all(map_concurrently(extracts.spark, repeats, NATURAL_KEYS))
 
 
 def unmatched_keys(extracts: Extracts) -> DataFrame:

@@ -5,6 +5,7 @@ needs them apart, so totals never pay for the fan-out over scores and debtors.
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +13,19 @@ from pyspark.sql import functions as F
 from arrears.functions.labels import tax_category
 from arrears.functions.numbers import to_money
 from arrears.operators.frames import union_all
-from arrears.operators.joins import KeyFilter, null_safe_join, salted_join
-from arrears.operators.ranking import keep_first
+from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join
 from arrears.sources.extracts import Extracts
-from arrears.warehouse.facts import FACT_ORDER, pair_with_scores_and_links
+from arrears.warehouse.facts import FACT_ORDER, Attachments
 from arrears.warehouse.schema import Star
 
 
 class ReportSource(ABC):
-    """Debts with their natures and statuses. A debt is one or more facts that differ in score and debtor.
+    """Debts with their natures and statuses. A debt is one or more facts that differ in score and debtor."""
 
-    ``debts``     src_pos, numcda, nature_key, status_key, ano_inscricao, valor_saldo
-    ``natures``   nature_key, name
-    ``statuses``  status_key, status_code, status_name
-
-    ``fact_order`` names the columns that order the facts of :meth:`facts` as their ids do.
-    """
-
-    fact_order: tuple[str, ...]
-
-    def __init__(self, debts: DataFrame, natures: DataFrame, statuses: DataFrame):
-        self.debts = debts
-        self.natures = natures.toDF("nature_key", "name")
-        self.statuses = statuses.toDF("status_key", "status_code", "status_name")
+    debts: DataFrame  # src_pos, numcda, nature_key, status_key, ano_inscricao, valor_saldo
+    natures: DataFrame  # nature_key, name
+    statuses: DataFrame  # status_key, status_code, status_name
+    fact_order: tuple[str, ...]  # the columns that put facts in the order of their ids
 
     @abstractmethod
     def counted(self, debts: DataFrame) -> DataFrame:
@@ -55,22 +46,24 @@ class ReportSource(ABC):
 
 
 class WarehouseSource(ReportSource):
-    """Reads the five tables alone. Every debt is one fact."""
+    """Reads the stored tables alone. Every debt is one fact."""
 
     fact_order = ("src_pos",)
 
     def __init__(self, star: Star):
-        keys = {
-            "id_divida_ativa": "src_pos",
-            "num_cda_nk": "numcda",
-            "id_natureza_sk": "nature_key",
-            "id_situacao_sk": "status_key",
-        }
-        super().__init__(
-            star.fact.select(*keys, "ano_inscricao", "valor_saldo", "prob_recuperacao").withColumnsRenamed(keys),
-            star.nature.select("id_natureza_sk", "nome_natureza"),
-            star.status.select("id_situacao_sk", "cod_situacao_nk", "nome_situacao"),
+        self.debts = star.fact.select(
+            F.col("id_divida_ativa").alias("src_pos"),
+            F.col("num_cda_nk").alias("numcda"),
+            F.col("id_natureza_sk").alias("nature_key"),
+            F.col("id_situacao_sk").alias("status_key"),
+            "ano_inscricao",
+            "valor_saldo",
+            "prob_recuperacao",
         )
+        natures = star.nature.select("id_natureza_sk", "nome_natureza")
+        statuses = star.status.select("id_situacao_sk", "cod_situacao_nk", "nome_situacao")
+        self.natures = broadcast_if_small(natures).toDF("nature_key", "name")
+        self.statuses = broadcast_if_small(statuses).toDF("status_key", "status_code", "status_name")
 
     def counted(self, debts: DataFrame) -> DataFrame:
         return debts.withColumn("fact_count", F.lit(1))
@@ -86,25 +79,32 @@ class ExtractSource(ReportSource):
 
     def __init__(self, extracts: Extracts):
         self._extracts = extracts
-        natures = keep_first(extracts["debt_natures"], ["idnaturezadivida"], ["src_pos"])
-        statuses = keep_first(extracts["debt_statuses"], ["codsituacaocda"], ["src_pos"])
-        super().__init__(
-            extracts["certificates"].select(
-                "src_pos",
-                "numcda",
-                F.col("idnaturezadivida").alias("nature_key"),
-                F.col("codsituacaocda").alias("status_key"),
-                F.col("anoinscricao").alias("ano_inscricao"),
-                to_money(F.col("valsaldo")).alias("valor_saldo"),
-            ),
-            natures.select("idnaturezadivida", "nomnaturezadivida"),
-            statuses.select("codsituacaocda", "codsituacaocda", "nomsituacaocda"),
+        self.debts = extracts["certificates"].select(
+            "src_pos",
+            "numcda",
+            F.col("idnaturezadivida").alias("nature_key"),
+            F.col("codsituacaocda").alias("status_key"),
+            F.col("anoinscricao").alias("ano_inscricao"),
+            to_money(F.col("valsaldo")).alias("valor_saldo"),
         )
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "ExtractSource":
         return cls(Extracts.from_parquet(spark, folder))
 
+    @cached_property
+    def natures(self) -> DataFrame:
+        natures = self._extracts.code_list("debt_natures", "idnaturezadivida")
+        return natures.select("idnaturezadivida", "nomnaturezadivida").toDF("nature_key", "name")
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        return self._extracts.code_list("debt_statuses", "codsituacaocda").select(
+            F.col("codsituacaocda").alias("status_key"),
+            F.col("codsituacaocda").alias("status_code"),
+            F.col("nomsituacaocda").alias("status_name"),
+        )
+
     def counted(self, debts: DataFrame) -> DataFrame:
         sides = ("recovery_scores", "debtor_links")
         mentions = union_all(self._extracts[side].select("numcda", F.lit(True).alias(side)) for side in sides)
@@ -114,6 +114,5 @@ class ExtractSource(ReportSource):
         return salted_join(debts, multiplied, "numcda", "left", left_hot=hot).fillna(1, "fact_count")
 
     def facts(self, debts: DataFrame, few: bool = False) -> DataFrame:
-        hot = self._extracts.hot_keys("certificates", "numcda")
-        only = KeyFilter(debts, "numcda") if few else None
-        return pair_with_scores_and_links(debts, hot, self._extracts, only=only).drop("idpessoa")
+        attachments = Attachments.of(self._extracts, KeyFilter(debts, "numcda") if few else None)
+        return attachments.pair(debts, self._extracts.hot_keys("certificates", "numcda")).drop("idpessoa")

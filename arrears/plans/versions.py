@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import parse_time
+from arrears.operators.frames import union_all
 from arrears.operators.ranking import keep_first
+from arrears.operators.skew import HotKeys
 from arrears.sources.extracts import Extracts
 
 # An extract row without a valid time comes first; at equal times an update follows the extract.
@@ -35,11 +37,19 @@ def update_versions(updates: DataFrame) -> DataFrame:
     return _as_versions(updates, is_update=True).where(F.col("status_time").isNotNull())
 
 
+def often_updated(extracts: Extracts) -> HotKeys:
+    """The numbers with too many updates for one task."""
+    return extracts.hot_keys("certificate_updates", "numcda").without_null()
+
+
 def all_versions(extracts: Extracts, *columns: Column | str) -> DataFrame:
     """Every version once, with ``numcda``, the :data:`VERSION_ORDER` and the given columns."""
-    kept = ["numcda", *VERSION_ORDER, *columns]
-    updates = update_versions(extracts["certificate_updates"]).select(*kept).distinct()
-    return opening_versions(extracts["certificates"]).select(*kept).unionByName(updates)
+    extracted = _as_versions(extracts["certificates"], is_update=False)
+    rows = union_all([extracted, update_versions(extracts["certificate_updates"])])
+    hot = often_updated(extracts) | extracts.hot_keys("certificates", "numcda").without_null()
+    rows = hot.colocate(rows.select("numcda", *VERSION_ORDER, *columns))
+    # A number's rows in the extract are one version, and so are the deliveries of one update.
+    return keep_first(rows, ["numcda", F.when(F.col("is_update"), F.col("src_pos"))], ["src_pos"])
 
 
 def latest_versions(versions: DataFrame, *within: str) -> DataFrame:

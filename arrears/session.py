@@ -15,6 +15,7 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -36,3 +37,8 @@ def map_concurrently(
     with ThreadPoolExecutor() as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like :func:`map_concurrently`, for different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.operators.frames import conform, empty_frame
-from arrears.operators.joins import KeyFilter
+from arrears.operators.joins import KeyFilter, null_safe_join
 from arrears.operators.ranking import keep_first
 from arrears.sources import filesystem
 from arrears.sources.scratch import materialize
@@ -84,23 +84,21 @@ class KeyedTable(BatchTable):
 
     def read(self, before: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, as of the batches below ``before``; ``only`` narrows the scan to some keys."""
-        versions = self._versions(before)
-        return self._latest(only.narrow(versions) if only else versions)
+        batches = [n for n in self.batches() if before is None or n < before]
+        start = max(set(self._marked("_SNAPSHOT")) & set(batches), default=0)
+        batches = [n for n in batches if n >= start]
+        base, changes = (only.narrow(rows) if only else rows for rows in map(self._scan, (batches[:1], batches[1:])))
+        return self._overlaid(base, keep_first(changes, self._keys, [F.desc("batch")])).drop("batch")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store at most one new version per key as a batch, and return what the batch holds."""
         if batch == 0 or batch % self._snapshot_every:
             return super().write(rows, batch)
-        versions = self._versions(batch)
-        changes = rows.withColumn("batch", F.lit(batch)).select(*versions.columns)
-        snapshot = super().write(self._latest(versions.unionByName(changes)), batch)
+        changes = materialize(conform(rows, self.schema))
+        snapshot = super().write(self._overlaid(self.read(before=batch), changes), batch)
         filesystem.touch(self.spark, f"{self._folder(batch)}/_SNAPSHOT")
         return snapshot
 
-    def _versions(self, before: int | None) -> DataFrame:
-        batches = [n for n in self.batches() if before is None or n < before]
-        start = max(set(self._marked("_SNAPSHOT")) & set(batches), default=0)
-        return self._scan([n for n in batches if n >= start])
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self._keys, [F.desc("batch")]).drop("batch")
+    def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """An anti join, unlike a window over both, leaves the base unshuffled while the changes are small."""
+        return null_safe_join(base, changes.select(*self._keys), self._keys, "left_anti").unionByName(changes)

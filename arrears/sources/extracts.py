@@ -7,7 +7,10 @@ Any other value may be missing, repeated or unmatched.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arrears.operators.joins import fits_broadcast
+from arrears.operators.ranking import keep_first
 from arrears.operators.skew import HotKeys, find_hot_keys
 
 CERTIFICATE_FIELDS = (
@@ -63,6 +66,11 @@ class Extracts:
         """These extracts, with some tables swapped for others."""
         return Extracts(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def code_list(self, name: str, code: str) -> DataFrame:
+        """The first row of each code, ready to be joined: it is broadcast if the list's row count allows."""
+        first = keep_first(self[name], [code], ["src_pos"])
+        return F.broadcast(first) if fits_broadcast(self[name]) else first
+
     def hot_keys(self, name: str, column: str) -> HotKeys:
         """The overloaded values of one table's column, split by position unless spread otherwise."""
         if (name, column) not in self._hot_keys:

@@ -46,7 +46,8 @@ class DebtorAlerts(StreamJob):
         """The certificates that are new or whose amount has grown, with their ``amount_before``."""
         balances = rows.select("numcda", to_money(F.col("valsaldo")).alias("balance")).dropna()
         arrived = balances.where(F.col("balance") > 0).groupBy("numcda").agg(F.max("balance").alias("amount"))
-        stored = self.amounts.read(before=batch, only=KeyFilter(rows, "numcda")).toDF("numcda", "amount_before")
+        arrived = materialize(arrived)
+        stored = self.amounts.read(before=batch, only=KeyFilter(arrived, "numcda")).toDF("numcda", "amount_before")
         return arrived.join(stored, "numcda", "left").where(F.col("amount") > F.coalesce("amount_before", F.lit(0)))
 
     def _new_totals(self, raised: DataFrame, batch: int) -> DataFrame:

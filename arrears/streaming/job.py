@@ -28,6 +28,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Set by jobs that use a batch more than once, so that it is fetched from the source only once.
+    caches_batch = False
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
 
@@ -57,8 +60,11 @@ class StreamJob(ABC):
         return self.result()
 
     def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
-        with temporary_scratch(self.spark):
-            self.store(rows, batch)
+        try:
+            with temporary_scratch(self.spark):
+                self.store(rows.persist() if self.caches_batch else rows, batch)
+        finally:
+            rows.unpersist()
 
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.location}/{name}", schema)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from arrears.functions.numbers import money_sum
 from arrears.operators.joins import KeyFilter
-from arrears.operators.skew import find_hot_keys
 from arrears.plans.report_sources import ExtractSource
 from arrears.plans.reports import nature_totals
 from arrears.sources.extracts import SCHEMAS, Extracts
@@ -21,6 +20,8 @@ class FactLoad(StreamJob):
     The other extracts are static. Streamed facts have no id; they keep their certificate row's position.
     """
 
+    caches_batch = True
+
     def __init__(self, extracts: Extracts, location: str):
         super().__init__(extracts.spark, location)
         self._extracts, self._keys = extracts, DimensionKeys.assign(extracts)
@@ -31,8 +32,7 @@ class FactLoad(StreamJob):
         rows = rows.withColumn("reason", unloadable_reason())
         self.quarantine.write(rows.where(F.col("reason").isNotNull()), batch)
         accepted = rows.where(F.col("reason").isNull())
-        hot = find_hot_keys(accepted, "numcda")
-        self.facts.write(build_facts(accepted, hot, self._extracts, self._keys, KeyFilter(accepted, "numcda")), batch)
+        self.facts.write(build_facts(accepted, self._extracts, self._keys, KeyFilter(accepted, "numcda")), batch)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -58,6 +58,8 @@ class DebtorDimension(StreamJob):
 class NatureTotals(StreamJob):
     """Keeps the count and balance reports current by adding each batch's own report to the stored one."""
 
+    caches_batch = True
+
     def __init__(self, extracts: Extracts, location: str):
         super().__init__(extracts.spark, location)
         self._extracts = extracts

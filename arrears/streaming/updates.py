@@ -1,5 +1,9 @@
 """Jobs on the update feed, whose rows come late, repeated and out of order."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +12,22 @@ from arrears.functions.numbers import money_sum, overflows_money, to_money
 from arrears.plans.ledger import Ledger
 from arrears.plans.versions import update_versions
 from arrears.sources.extracts import SCHEMAS, Extracts
-from arrears.sources.scratch import materialize
 from arrears.streaming.job import StreamJob
 
 
 def _first_deliveries(updates: DataFrame) -> DataFrame:
-    """A redelivery repeats its row's position, however much later it comes."""
-    return updates.dropDuplicates(["src_pos"])
+    """Drop redeliveries, which repeat their row's position however much later they come.
+
+    Spark's streaming deduplication shuffles every copy to one task. Copies are therefore thinned out within each
+    Arrow batch first, so that a sender stuck on one row can't overload it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["src_pos"], return_index=True)
+            yield batch.take(firsts)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["src_pos"])
 
 
 def _delay_days(status_day: Column) -> Column:
@@ -24,6 +37,8 @@ def _delay_days(status_day: Column) -> Column:
 class UpdateIntake(StreamJob):
     """Stores each row of the feed once, with how late it came: as accepted, or in quarantine with the reason."""
 
+    caches_batch = True
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = f"{SCHEMAS['certificate_updates']}, outcome string, delay_days int"
@@ -42,7 +57,6 @@ class UpdateIntake(StreamJob):
         return _first_deliveries(stream).withColumns({"outcome": outcome, "delay_days": _delay_days(status_day)})
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
         self.accepted.write(rows.where(F.col("outcome") == "accepted"), batch)
         self.quarantine.write(rows.where(F.col("outcome") != "accepted"), batch)
 

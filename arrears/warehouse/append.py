@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.joins import KeyFilter
 from arrears.operators.ranking import keep_first
-from arrears.operators.skew import HotKeys
-from arrears.session import map_concurrently
+from arrears.session import run_concurrently
 from arrears.sources.batch_tables import BatchTable
 from arrears.sources.extracts import SCHEMAS, Extracts
 from arrears.sources.scratch import materialize
@@ -38,17 +37,17 @@ def append_new_certificates(warehouse: Warehouse, extracts: Extracts) -> DataFra
     accepted = unseen.where(F.col("reason").isNull())
     only_accepted = KeyFilter(accepted, "numcda")
 
-    steps = [
+    run_concurrently(
+        warehouse.spark,
         lambda: _quarantine(warehouse, unseen.where(F.col("reason").isNotNull())),
         lambda: _extend_calendar(warehouse, accepted),
         lambda: _extend_debtors(warehouse, extracts),
-    ]
-    map_concurrently(warehouse.spark, lambda step: step(), steps)
+    )
     if accepted.isEmpty():
         return stored.fact.limit(0)
 
     keys = DimensionKeys(warehouse.table(DEBTOR).read(), stored.nature, stored.status)
-    facts = build_facts(accepted, HotKeys("numcda"), extracts, keys, only_accepted)
+    facts = build_facts(accepted, extracts, keys, only_accepted)
     last_id = stored.fact.agg(F.max("id_divida_ativa")).first()[0] or 0
     return warehouse.table(FACT).append(number_facts(facts, after=last_id))
 

@@ -4,18 +4,19 @@ A fact is one pairing of a certificate row with one of its scores and one of its
 whole balance. A certificate with two scores and three debtors therefore gives six facts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import day_key, parse_day
 from arrears.functions.numbers import nan_to_null, overflows_money, to_money
-from arrears.operators.joins import KeyFilter, null_safe_join, salted_join
+from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join
 from arrears.operators.ranking import number_rows
-from arrears.operators.skew import HotKeys
-from arrears.session import map_concurrently
+from arrears.operators.skew import HotKeys, find_hot_keys
+from arrears.session import map_concurrently, run_concurrently
 from arrears.sources.extracts import Extracts
+from arrears.sources.scratch import materialize
 from arrears.warehouse import dimensions
 from arrears.warehouse.schema import Star
 
@@ -49,42 +50,69 @@ def unloadable_reason() -> Column:
     )
 
 
-def pair_with_scores_and_links(
-    rows: DataFrame,
-    hot: HotKeys,
-    extracts: Extracts,
-    *,
-    links: DataFrame | None = None,
-    only: KeyFilter | None = None,
-) -> DataFrame:
-    """One row per pairing of a row's scores and links, by ``numcda``; a side without any gives nulls once.
+@dataclass(frozen=True)
+class Attachments:
+    """The scores and links that certificate rows are paired with, and the numbers that are hot in each."""
 
-    ``hot`` holds the overloaded numbers of ``rows``. ``links`` is the link extract with further columns.
-    """
-    links = extracts["debtor_links"] if links is None else links
-    sides = {
-        "recovery_scores": extracts["recovery_scores"].withColumnRenamed("src_pos", "score_pos"),
-        "debtor_links": links.withColumnRenamed("src_pos", "link_pos"),
-    }
-    crowded = map_concurrently(extracts.spark, lambda name: extracts.hot_keys(name, "numcda"), sides)
-    for step, (side, side_hot) in enumerate(zip(sides.values(), crowded), start=1):
-        side_hot = side_hot.without_null().spread(FACT_ORDER[step])
-        side = only.narrow(side) if only else side
-        rows = salted_join(rows, side, "numcda", "left", left_hot=hot.spread(*FACT_ORDER[:step]), right_hot=side_hot)
-        hot = hot | side_hot
-    return rows.withColumn("prob_recuperacao", nan_to_null(F.col("probrecuperacao"))).drop("probrecuperacao")
+    scores: DataFrame
+    links: DataFrame
+    hot_in_scores: HotKeys
+    hot_in_links: HotKeys
+
+    @classmethod
+    def of(cls, extracts: Extracts, only: KeyFilter | None = None) -> "Attachments":
+        """All of them, or with ``only`` at least those of some certificates."""
+        names = ("recovery_scores", "debtor_links")
+        scores, links = (only.narrow(extracts[name]) if only else extracts[name] for name in names)
+        score = nan_to_null(F.col("probrecuperacao")).alias("prob_recuperacao")
+        return cls(
+            scores.select("numcda", F.col("src_pos").alias("score_pos"), score),
+            links.withColumnRenamed("src_pos", "link_pos"),
+            *map_concurrently(extracts.spark, lambda name: extracts.hot_keys(name, "numcda").without_null(), names),
+        )
+
+    def pair(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """One row per pairing of a row's scores and links; a side without any gives nulls once.
+
+        ``hot`` holds the overloaded values of ``numcda`` in ``rows``.
+        """
+        left_hot, right_hot = hot.spread("src_pos"), self.hot_in_scores.spread("score_pos")
+        scored = salted_join(rows, self.scores, "numcda", "left", left_hot=left_hot, right_hot=right_hot)
+        left_hot, right_hot = (hot | right_hot).spread("src_pos", "score_pos"), self.hot_in_links.spread("link_pos")
+        return salted_join(scored, self.links, "numcda", "left", left_hot=left_hot, right_hot=right_hot)
 
 
 def build_facts(
-    certificates: DataFrame, hot: HotKeys, extracts: Extracts, keys: DimensionKeys, only: KeyFilter | None = None
+    certificates: DataFrame, extracts: Extracts, keys: DimensionKeys, only: KeyFilter | None = None
 ) -> DataFrame:
-    """The facts of certificate rows, without ids but with their :data:`FACT_ORDER` and ``balance_overflows``.
+    """The facts of stored certificate rows, without ids but with their :data:`FACT_ORDER` and ``balance_overflows``.
 
     An unknown code gives a null key and keeps the fact. A null code matches a dimension's null member, so a
     certificate without links goes to the null person if some link names one.
     """
+    debtors = keys.debtor.select(F.col("id_pessoa_nk").alias("idpessoa"), "id_devedor_sk")
+    attachments, hot_numbers, busy_debtors, null_person, natures, statuses = run_concurrently(
+        extracts.spark,
+        lambda: Attachments.of(extracts, only),
+        lambda: find_hot_keys(certificates, "numcda"),
+        lambda: extracts.hot_keys("debtor_links", "idpessoa").spread("link_pos"),
+        lambda: debtors.where(F.col("idpessoa").isNull()).agg(F.min("id_devedor_sk")).first()[0],
+        lambda: broadcast_if_small(keys.nature.select("id_natureza_nk", "id_natureza_sk")),
+        lambda: broadcast_if_small(keys.status.select("cod_situacao_nk", "id_situacao_sk")),
+    )
+    rows = null_safe_join(_measures(certificates), natures, "id_natureza_nk", "left").drop("id_natureza_nk")
+    rows = null_safe_join(rows, statuses, "cod_situacao_nk", "left").drop("cod_situacao_nk")
+
+    # Debtor keys are attached to the narrow links, so the wide facts are never shuffled by person.
+    links = salted_join(attachments.links, debtors, "idpessoa", "left", left_hot=busy_debtors, null_safe=True)
+    facts = replace(attachments, links=links.drop("idpessoa")).pair(rows, hot_numbers)
+    debtor_key = F.when(F.col("link_pos").isNull(), null_person).otherwise(F.col("id_devedor_sk"))
+    return facts.withColumn("id_devedor_sk", debtor_key).withColumnRenamed("numcda", "num_cda_nk")
+
+
+def _measures(certificates: DataFrame) -> DataFrame:
     balance = F.col("valsaldo")
-    rows = certificates.select(
+    return certificates.select(
         "src_pos",
         "numcda",
         F.col("idnaturezadivida").alias("id_natureza_nk"),
@@ -93,26 +121,10 @@ def build_facts(
         F.col("anoinscricao").alias("ano_inscricao"),
         to_money(balance).alias("valor_saldo"),
         F.col("codfasecobranca").alias("cod_fase_cobranca"),
+        # The flag looks at the balance before rounding, so -0.004 is stored as 0.00 and still flagged.
         F.coalesce(balance < 0, F.lit(False)).alias("flag_saldo_negativo"),
         overflows_money(balance).alias("balance_overflows"),
     )
-    rows = null_safe_join(rows, keys.nature.select("id_natureza_nk", "id_natureza_sk"), "id_natureza_nk", "left")
-    rows = null_safe_join(rows, keys.status.select("cod_situacao_nk", "id_situacao_sk"), "cod_situacao_nk", "left")
-
-    # Debtor keys are attached to the narrow links, so the wide facts are never shuffled by person.
-    debtors = keys.debtor.select(F.col("id_pessoa_nk").alias("idpessoa"), "id_devedor_sk")
-    links = only.narrow(extracts["debtor_links"]) if only else extracts["debtor_links"]
-    busy_debtors = extracts.hot_keys("debtor_links", "idpessoa")
-    links = salted_join(links, debtors, "idpessoa", "left", left_hot=busy_debtors, null_safe=True)
-    facts = pair_with_scores_and_links(rows, hot, extracts, links=links.drop("idpessoa"), only=only)
-
-    null_person = debtors.where(F.col("idpessoa").isNull()).agg(F.min("id_devedor_sk")).first()[0]
-    debtor_key = F.when(F.col("link_pos").isNull(), null_person).otherwise(F.col("id_devedor_sk"))
-    return (
-        facts.withColumn("id_devedor_sk", debtor_key)
-        .withColumnRenamed("numcda", "num_cda_nk")
-        .drop("id_natureza_nk", "cod_situacao_nk")
-    )
 
 
 def number_facts(facts: DataFrame, after: int = 0) -> DataFrame:
@@ -122,17 +134,19 @@ def number_facts(facts: DataFrame, after: int = 0) -> DataFrame:
 
 def fact_table(extracts: Extracts, keys: DimensionKeys) -> DataFrame:
     """The numbered facts of all certificates, still with ``balance_overflows`` for validation."""
-    hot = extracts.hot_keys("certificates", "numcda")
-    return number_facts(build_facts(extracts["certificates"], hot, extracts, keys))
+    return number_facts(build_facts(extracts["certificates"], extracts, keys))
 
 
 def build_star(extracts: Extracts) -> Star:
-    """All five tables from the extracts, not yet validated."""
+    """All five tables from the extracts, computed side by side into scratch space and not yet validated."""
     keys = DimensionKeys.assign(extracts)
-    return Star(
-        debtor=dimensions.debtor_dimension(extracts, keys.debtor),
-        nature=keys.nature,
-        status=keys.status,
-        calendar=dimensions.calendar_dimension(dimensions.certificate_days(extracts["certificates"])),
-        fact=fact_table(extracts, keys),
+    days = dimensions.certificate_days(extracts["certificates"])
+    tables = run_concurrently(
+        extracts.spark,
+        lambda: materialize(dimensions.debtor_dimension(extracts, keys.debtor)),
+        lambda: materialize(keys.nature),
+        lambda: materialize(keys.status),
+        lambda: materialize(dimensions.calendar_dimension(days)),
+        lambda: fact_table(extracts, keys),
     )
+    return Star(*tables)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.frames import union_all
-from arrears.session import map_concurrently
 from arrears.sources.csv_extracts import read_csv_extracts
 from arrears.sources.extracts import Extracts
 from arrears.sources.scratch import materialize
@@ -54,9 +53,7 @@ def reload(warehouse: Warehouse, extracts: Extracts) -> LoadResult:
 
     The same extracts always give the same tables, so a load that was cut short is repaired by running it again.
     """
-    planned = build_star(extracts)
-    dimensions = map_concurrently(warehouse.spark, materialize, [rows for _, rows in planned.dimensions()])
-    star = Star(*dimensions, planned.fact)
+    star = build_star(extracts)
     violations = materialize(find_violations(star))
     if not violations.isEmpty():
         raise LoadRefused(LoadResult(warehouse, star, violations, published=False))

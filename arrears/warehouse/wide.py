@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.labels import tax_category
-from arrears.operators.joins import salted_join
+from arrears.operators.joins import broadcast_if_small, salted_join
 from arrears.operators.skew import find_hot_keys
 from arrears.warehouse.schema import Star
 
@@ -16,7 +16,7 @@ WIDE_COLUMNS = (
 
 def flatten(star: Star) -> DataFrame:
     """Every fact with its dimensions' attributes; a null key gives nulls."""
-    natures = star.nature.withColumn("category", tax_category(F.col("nome_natureza")))
+    natures = broadcast_if_small(star.nature).withColumn("category", tax_category(F.col("nome_natureza")))
     days = star.calendar.select(
         F.col("id_tempo_sk").alias("id_tempo_cadastro_sk"), F.col("data_completa").alias("data_cadastro")
     )
@@ -24,7 +24,7 @@ def flatten(star: Star) -> DataFrame:
     return (
         salted_join(star.fact, star.debtor, "id_devedor_sk", "left", left_hot=busy_debtors)
         .join(natures, "id_natureza_sk", "left")
-        .join(star.status, "id_situacao_sk", "left")
+        .join(broadcast_if_small(star.status), "id_situacao_sk", "left")
         # The range of valid dates bounds the calendar at about 214,000 rows.
         .join(F.broadcast(days), "id_tempo_cadastro_sk", "left")
         .select(*WIDE_COLUMNS)
