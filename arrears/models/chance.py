@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.frames import union_all
+from arrears.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**13
 
+# Numeric inputs are pooled for training in this many cells per unit.
+_GRID = 10
+
 # The penalty on coefficients, in rows of evidence: it tames rare codes and fades as the data grows.
 _PENALTY_ROWS = 5
 
@@ -31,19 +35,25 @@ def enrolment_decades() -> Column:
 def fit_chance(rows: DataFrame, target: Column, codes: Sequence[str], numbers: Sequence[str]) -> PipelineModel:
     """Learn ``target``, an outcome or a probability, from stored rows.
 
-    ``codes`` are categories. They are hashed, so there is no vocabulary to collect and an unseen one has no effect.
+    ``codes`` are categories. They are hashed, so there is no vocabulary to collect and an unseen one does no harm.
+    Rows with equal codes and nearly equal ``numbers`` are pooled, so the iterations run on far fewer, weighted rows.
     """
     examples = rows.select(*codes, *numbers, target.cast("double").alias("target"))
     # One undecided example keeps the fit defined when there are no rows, or only one outcome.
     examples = union_all([examples, rows.sparkSession.range(1, numPartitions=1).select(F.lit(0.5).alias("target"))])
-    outcomes = F.posexplode(F.array(1 - F.col("target"), F.col("target"))).alias("label", "weight")
+    pooled = examples.groupBy(*codes, *[F.floor(F.col(name) * _GRID).alias(f"{name}_cell") for name in numbers]).agg(
+        *[F.avg(name).alias(name) for name in numbers],
+        F.array(F.sum(1 - F.col("target")), F.sum("target")).alias("outcomes"),
+    )
+    weighted = pooled.select(*codes, *numbers, F.posexplode("outcomes").alias("label", "weight"))
+
     hasher = FeatureHasher(
         inputCols=[*codes, *numbers], categoricalCols=list(codes), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
         weightCol="weight", regParam=_PENALTY_ROWS / (rows.count() + 1), standardization=False, maxIter=30, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples.select("*", outcomes).where(F.col("weight") > 0))
+    return Pipeline(stages=[hasher, regression]).fit(materialize(weighted.where(F.col("weight") > 0)))
 
 
 def with_chance(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

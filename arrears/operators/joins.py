@@ -83,13 +83,14 @@ def look_up(
 class KeyFilter:
     """Spares a large table its shuffle when it is about to be joined to a few stored rows.
 
-    With few keys, :meth:`narrow` keeps only the table's rows that have one of them. With many it keeps every
-    row, and leaves the selection to the join that follows.
+    With few keys, :meth:`narrow` drops the table's rows that can't match any of them. With many it keeps every
+    row. Either way the exact selection is left to the join that follows. The key is an integer column.
     """
 
     def __init__(self, stored: DataFrame, column: str):
-        self._column = column
-        self._keys = F.broadcast(stored.select(column)) if fits_broadcast(stored) else None
+        # Treating null as 0 lets it match, while keeping Spark's fast lookup on a single integer.
+        self._key = F.coalesce(column, F.lit(0))
+        self._wanted = F.broadcast(stored.select(self._key.alias("_wanted"))) if fits_broadcast(stored) else None
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        return table if self._keys is None else null_safe_join(table, self._keys, self._column, "left_semi")
+        return table if self._wanted is None else table.join(self._wanted, self._key == F.col("_wanted"), "left_semi")

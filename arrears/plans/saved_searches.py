@@ -39,7 +39,8 @@ def answer_requests(
 
     # This fraction makes the sample about as large as what its margin lets through.
     fraction = min(1.0, _SAMPLE_SCALE / math.sqrt(source.debts.count() + 1))
-    cutoffs = materialize(_estimated_cutoffs(_matches(debts.sample(fraction, seed=0), targets), fraction, margin))
+    sample = materialize(debts.sample(fraction, seed=0))
+    cutoffs = materialize(_estimated_cutoffs(_matches(sample, targets), fraction, margin))
     candidates = _up_to(cutoffs, debts, targets)
     enough = candidates.groupBy("request_id", "page_end").count().where(F.col("count") >= F.col("page_end"))
     if not cutoffs.join(enough, "request_id", "left_anti").isEmpty():

@@ -1,24 +1,27 @@
 """JSON Lines for consumers outside the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arrears.functions.numbers import finite_or_null
 
+_SPELL_OUT_NULLS = {"ignoreNullFields": "false"}
 
-def json_lines(rows: DataFrame) -> DataFrame:
-    """Each row as the text of one JSON object, with every field present.
 
-    JSON has no NaN or infinity, so those become null.
-    """
-    fields = [finite_or_null(rows[name]).alias(name) if kind == "double" else rows[name] for name, kind in rows.dtypes]
-    return rows.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+def _fields(rows: DataFrame) -> list[Column]:
+    """JSON has no NaN or infinity, so those become null."""
+    return [finite_or_null(rows[name]).alias(name) if kind == "double" else rows[name] for name, kind in rows.dtypes]
+
+
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as the text of one JSON object, with every field present."""
+    return rows.select(F.to_json(F.struct(*_fields(rows)), _SPELL_OUT_NULLS).alias("value"))
 
 
 def write_json_records(rows: DataFrame, location: str, name: str) -> None:
-    """Replace ``<location>/<name>`` with the rows' :func:`json_lines`, in UTF-8."""
-    json_lines(rows).write.mode("overwrite").text(f"{location}/{name}")
+    """Replace ``<location>/<name>`` with one UTF-8 object per line, with every field present."""
+    rows.select(*_fields(rows)).write.mode("overwrite").options(**_SPELL_OUT_NULLS).json(f"{location}/{name}")
 
 
 def read_json_records(spark: SparkSession, location: str, name: str, schema: StructType) -> DataFrame:

@@ -66,6 +66,9 @@ class NatureTotals(StreamJob):
         schema = "name string, quantidade bigint, saldo decimal(28,2)"
         self.totals = self._keyed_table("nature_totals", schema, ["name"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("datsituacao", "datcadastramento")
+
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = KeyFilter(rows, "numcda")
         sides = {name: arrived.narrow(self._extracts[name]) for name in ("recovery_scores", "debtor_links")}

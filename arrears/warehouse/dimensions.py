@@ -1,6 +1,6 @@
 """Building the four dimensions. Where an extract repeats a key, its first row in file order wins."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import UNKNOWN_DAY_KEY, day_key, days_from, parse_day, weekday_name
@@ -71,9 +71,8 @@ def new_debtors(links: DataFrame, stored: DataFrame, persons: DataFrame) -> Data
 
 
 def _code_dimension(codes: DataFrame, code: str, name: str) -> DataFrame:
-    # Code lists are kept by hand and don't grow with the debt, so one task numbers them.
-    key = F.row_number().over(Window.orderBy("src_pos"))
-    return keep_first(codes, [code], ["src_pos"]).select(key, code, name)
+    first = keep_first(codes.select("src_pos", code, name), [code], ["src_pos"])
+    return number_rows(first, ["src_pos"], "key").select(F.col("key").cast("int"), code, name)
 
 
 def nature_dimension(extracts: Extracts) -> DataFrame:

@@ -34,11 +34,13 @@ class DimensionKeys:
 
     @classmethod
     def assign(cls, extracts: Extracts) -> "DimensionKeys":
-        return cls(
-            dimensions.debtor_keys(dimensions.linked_persons(extracts["debtor_links"])),
-            dimensions.nature_dimension(extracts),
-            dimensions.status_dimension(extracts),
+        keys = run_concurrently(
+            extracts.spark,
+            lambda: dimensions.debtor_keys(dimensions.linked_persons(extracts["debtor_links"])),
+            lambda: dimensions.nature_dimension(extracts),
+            lambda: dimensions.status_dimension(extracts),
         )
+        return cls(*keys)
 
 
 def unloadable_reason() -> Column:
@@ -141,12 +143,10 @@ def build_star(extracts: Extracts) -> Star:
     """All five tables from the extracts, computed side by side into scratch space and not yet validated."""
     keys = DimensionKeys.assign(extracts)
     days = dimensions.certificate_days(extracts["certificates"])
-    tables = run_concurrently(
+    debtor, calendar, fact = run_concurrently(
         extracts.spark,
         lambda: materialize(dimensions.debtor_dimension(extracts, keys.debtor)),
-        lambda: materialize(keys.nature),
-        lambda: materialize(keys.status),
         lambda: materialize(dimensions.calendar_dimension(days)),
         lambda: fact_table(extracts, keys),
     )
-    return Star(*tables)
+    return Star(debtor, keys.nature, keys.status, calendar, fact)
