@@ -16,7 +16,8 @@ from arrears.plans.report_sources import WarehouseSource
 from arrears.plans.search import SORT_COLUMNS, SORT_ORDERS, Search, one_page
 from arrears.session import build_session
 from arrears.sources.csv_extracts import ExtractError
-from arrears.sources.extracts import Extracts
+from arrears.sources.csv_lines import quarantine_rejected, scan_folder
+from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
 from arrears.sources.json_records import json_lines
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import release_scratch
@@ -80,6 +81,11 @@ def parser() -> argparse.ArgumentParser:
     search.add_argument("--sort-by", choices=SORT_COLUMNS)
     search.add_argument("--sort-order", choices=SORT_ORDERS)
 
+    scan = commands.add_parser("scan-csv", help=_scan_csv.__doc__, description=_scan_csv.__doc__)
+    scan.add_argument("--input", required=True, help="the folder of the CSV files")
+    scan.add_argument("--output", required=True, help="the folder for the records and the rejected lines")
+    scan.set_defaults(command=_scan_csv)
+
     jobs = "\n".join(f"  {name:30}{job.__doc__}" for name, job in catalogue().items())
     run = commands.add_parser(
         "run", help=_run.__doc__, epilog=f"jobs:\n{jobs}", formatter_class=argparse.RawDescriptionHelpFormatter
@@ -87,7 +93,7 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalogue(), metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of the Parquet extracts")
     run.add_argument("--output", help="a folder to store the result in; without it, the first rows are shown")
-    run.add_argument("--location", help="where a job keeps its own tables and checkpoints; by default the output")
+    run.add_argument("--location", help="where a job keeps its own tables and checkpoints; by default OUTPUT/JOB")
     run.add_argument("--as-of-year", type=int, help="the year that a job reports on")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day that a job measures to")
     run.set_defaults(command=_run)
@@ -155,13 +161,20 @@ def _to_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _print(content_totals(database.read()))
 
 
+def _scan_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Parse certificate files that differ in layout, setting bad lines aside."""
+    scanned = scan_folder(spark, arguments.input, CERTIFICATE_FIELDS)
+    records = replace_table(quarantine_rejected(scanned, arguments.output), arguments.output, "records")
+    _print(records.selectExpr("count(*) AS records", "count_if(rejected) AS rejected"))
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job on Parquet extracts; 'run --help' lists the jobs."""
     job = catalogue()[arguments.job]
     options = _given(arguments, ["location", "as_of_year", "as_of"])
     accepted = inspect.signature(job).parameters
-    if "location" in accepted:
-        options.setdefault("location", arguments.output)
+    if "location" in accepted and arguments.output:
+        options.setdefault("location", f"{arguments.output}/{arguments.job}")
     unknown = sorted(set(options) - set(accepted))
     if unknown:
         raise CommandError(f"{arguments.job} takes no {' or '.join(unknown)}.")

@@ -11,8 +11,8 @@ from arrears.plans.ledger import Ledger
 from arrears.session import map_concurrently
 from arrears.sources.scratch import materialize
 
-# Each trait, with the traits in whose light it is judged.
-JUDGED_GIVEN = {
+# Each trait, with the traits that decide what is usual for it.
+DEPENDS_ON = {
     "nature": ("category",),
     "age_band": ("category",),
     "phase": ("age_band",),
@@ -46,20 +46,20 @@ def rank_unusual(ledger: Ledger, as_of_year: int) -> DataFrame:
             F.floor(F.col("score") * 10).alias("score_band"),
         )
     )
-    tables = map_concurrently(profiles.sparkSession, lambda trait: _surprises(profiles, trait), JUDGED_GIVEN)
-    judged = profiles
-    for (trait, given), table in zip(JUDGED_GIVEN.items(), tables):
-        judged = look_up(judged, table, [trait, *given], spread_by="numcda")
+    tables = map_concurrently(profiles.sparkSession, lambda trait: _surprises(profiles, trait), DEPENDS_ON)
+    assessed = profiles
+    for (trait, given), table in zip(DEPENDS_ON.items(), tables):
+        assessed = look_up(assessed, table, [trait, *given], spread_by="numcda")
 
-    bits = {trait: F.col(f"{trait}_bits") for trait in JUDGED_GIVEN}
+    bits = {trait: F.col(f"{trait}_bits") for trait in DEPENDS_ON}
     strongest = F.greatest(*[F.struct(bits[name].alias("bits"), F.lit(name).alias("trait")) for name in bits])
     shown = ["nature", "anoinscricao", "phase", "status", "balance", "score"]
     verdict = [sum(bits.values()).alias("surprise"), strongest["trait"].alias("oddest_trait")]
-    scored = judged.select("numcda", *verdict, *shown)
+    scored = assessed.select("numcda", *verdict, *shown)
     return number_rows(scored, [F.desc("surprise"), "numcda"], "unusual_rank").select("unusual_rank", *scored.columns)
 
 
 def _surprises(profiles: DataFrame, trait: str) -> DataFrame:
-    given = JUDGED_GIVEN[trait]
+    given = DEPENDS_ON[trait]
     bits = F.log2(F.sum("count").over(Window.partitionBy(*given)) / F.col("count"))
     return materialize(profiles.groupBy(trait, *given).count().select(trait, *given, bits.alias(f"{trait}_bits")))

@@ -59,6 +59,13 @@ class Ledger:
         """The outstanding certificates that are being collected."""
         return self.with_status(self.outstanding).where(F.col("status_name") == IN_COLLECTION)
 
+    @cached_property
+    def scores(self) -> DataFrame:
+        """Each number's first recovery ``score``; null unless it lies within 0..1."""
+        score = F.col("probrecuperacao")
+        first = keep_first(self.extracts["recovery_scores"], ["numcda"], ["src_pos"])
+        return first.select("numcda", F.when(score.between(0, 1), score).alias("score"))
+
     @cached_property
     def persons(self) -> DataFrame:
         """One row per person id, from the individuals or else the companies."""
@@ -86,11 +93,8 @@ class Ledger:
         return salted_join(self.links, certificates, "numcda", left_hot=self.crowded_certificates)
 
     def with_score(self, certificates: DataFrame) -> DataFrame:
-        """Add ``score``: the certificate's first recovery score, or null unless that lies within 0..1."""
-        first = keep_first(self.extracts["recovery_scores"], ["numcda"], ["src_pos"])
-        score = F.col("probrecuperacao")
-        scores = first.select("numcda", F.when(score.between(0, 1), score).alias("score"))
-        return certificates.join(scores, "numcda", "left")
+        """Add ``score``, null for a certificate without a usable one."""
+        return certificates.join(self.scores, "numcda", "left")
 
     def with_nature(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add the nature's ``name`` and ``category``. An unknown nature has no name, unless it is left out."""

@@ -17,6 +17,7 @@ from arrears.sources.scratch import materialize
 # Above every year and every balance in cents, so it can stand for null in a sort key.
 _LARGEST = 10**18
 
+# Sampling this many times the square root of the debts makes the sample about as large as what its margin lets in.
 _SAMPLE_SCALE = 4
 
 
@@ -36,8 +37,6 @@ def answer_requests(
     """
     valid = _parsed(requests).where(F.col("reason").isNull()).drop("reason")
     debts, targets = searchable_debts(source), materialize(_with_natures(valid, source.natures))
-
-    # This fraction makes the sample about as large as what its margin lets through.
     fraction = min(1.0, _SAMPLE_SCALE / math.sqrt(source.debts.count() + 1))
     sample = materialize(debts.sample(fraction, seed=0))
     cutoffs = materialize(_estimated_cutoffs(_matches(sample, targets), fraction, margin))

@@ -10,15 +10,15 @@ from arrears.sources import filesystem
 from arrears.sources.extracts import SCHEMAS, Extracts
 from arrears.sources.file_order import with_file_order
 
-# The number that the tax system gives each extract's file, which may stand in place of its name.
-FILE_NUMBERS = {
-    "certificates": 1,
-    "debt_natures": 2,
-    "debt_statuses": 3,
-    "recovery_scores": 4,
-    "debtor_links": 5,
-    "individuals": 6,
-    "companies": 7,
+# The numbered file name that the tax system gives each extract, accepted in place of the extract's own name.
+NUMBERED_FILES = {
+    "certificates": "001.csv",
+    "debt_natures": "002.csv",
+    "debt_statuses": "003.csv",
+    "recovery_scores": "004.csv",
+    "debtor_links": "005.csv",
+    "individuals": "006.csv",
+    "companies": "007.csv",
 }
 
 # A load needs only the code and the name from the two code lists.
@@ -34,7 +34,7 @@ class ExtractError(Exception):
 
 def read_csv_extracts(spark: SparkSession, folder: str) -> Extracts:
     """Read ``<folder>/<name>.csv`` for all seven extracts; each is a file, or a folder of parts in name order."""
-    paths = {name: _locate(spark, folder, name) for name in FILE_NUMBERS}
+    paths = {name: _locate(spark, folder, name) for name in NUMBERED_FILES}
     missing = [f"{name}.csv" for name, path in paths.items() if path is None]
     if missing:
         raise ExtractError(f"{folder} lacks {', '.join(missing)}.")
@@ -69,7 +69,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
-    candidates = (f"{folder}/{name}.csv", f"{folder}/{FILE_NUMBERS[name]:03}.csv")
+    candidates = (f"{folder}/{name}.csv", f"{folder}/{NUMBERED_FILES[name]}")
     return next((path for path in candidates if filesystem.exists(spark, path)), None)
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from arrears.sources import filesystem
 from arrears.sources.batch_tables import BatchTable, KeyedTable
 from arrears.sources.scratch import temporary_scratch
 
@@ -33,6 +34,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
+        self._checkpoint = f"{location}/checkpoints/{type(self).__name__}"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps whose state Spark keeps."""
@@ -48,17 +50,24 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume where the last run stopped: at an interval such as ``"1 minute"``, or else until caught up."""
+        self._refuse_foreign_tables()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_and_tidy)
         with _defaults(stream.sparkSession, _STATE_ON_DISK):
-            checkpoint = f"{self.location}/checkpoints/{type(self).__name__}"
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the :meth:`result`."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _refuse_foreign_tables(self) -> None:
+        """Without a checkpoint, batches are numbered from 0 again and would overwrite what is there."""
+        if not filesystem.exists(self.spark, self._checkpoint):
+            for table in vars(self).values():
+                if isinstance(table, BatchTable) and table.batches():
+                    raise RuntimeError(f"{table.path} was not written under {self._checkpoint}; use a new location.")
+
     def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
         try:
             with temporary_scratch(self.spark):

@@ -26,7 +26,7 @@ class FactLoad(StreamJob):
         super().__init__(extracts.spark, location)
         self._extracts, self._keys = extracts, DimensionKeys.assign(extracts)
         self.facts = self._table("facts", f"src_pos bigint, {FACT_FIELDS}")
-        self.quarantine = self._table("quarantined_certificates", f"{SCHEMAS['certificates']}, reason string")
+        self.quarantine = self._table("refused_certificates", f"{SCHEMAS['certificates']}, reason string")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         rows = rows.withColumn("reason", unloadable_reason())

@@ -43,7 +43,7 @@ class UpdateIntake(StreamJob):
         super().__init__(spark, location)
         schema = f"{SCHEMAS['certificate_updates']}, outcome string, delay_days int"
         self.accepted = self._table("accepted_updates", schema)
-        self.quarantine = self._table("quarantined_updates", schema)
+        self.quarantine = self._table("refused_updates", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         status_day = parse_day(F.col("datsituacao"))

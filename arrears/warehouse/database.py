@@ -34,17 +34,21 @@ class Database:
     connections: int = 8
     has_infinity: bool = True
 
-    def replace(self, star: Star) -> None:
+    def replace(self, star: Star, attempts: int = 3) -> None:
         """Replace the content of the five tables, creating those that don't exist.
 
         Existing tables are truncated, which keeps their constraints and grants. The facts are cleared first and
-        loaded last, so that foreign keys hold throughout.
+        loaded last, so that foreign keys hold throughout. An executor that is lost just after its commit has its
+        rows inserted twice, so the rows are counted afterwards, and the load starts over if the counts differ.
         """
-        for table in reversed(TABLES):
-            writer = empty_frame(self.spark, table.columns).write.format("jdbc").options(**self._options(table))
-            writer.options(truncate=True, cascadeTruncate=True).mode("overwrite").save()
-        map_concurrently(self.spark, lambda built: self._insert(*built), star.dimensions())
-        self._insert(FACT, star.fact)
+        for _ in range(attempts):
+            for table in reversed(TABLES):
+                self._clear(table)
+            map_concurrently(self.spark, lambda built: self._insert(*built), star.dimensions())
+            self._insert(FACT, star.fact)
+            if all(map_concurrently(self.spark, lambda built: self._holds_as_many(*built), star)):
+                return
+        raise RuntimeError(f"The database's row counts were still wrong after {attempts} loads.")
 
     def read(self) -> Star:
         """The five tables, each read in parallel ranges of its primary key."""
@@ -53,15 +57,17 @@ class Database:
     def _options(self, table: Table) -> dict[str, str]:
         return {"batchsize": "10000", "fetchsize": "10000", **self.options, "url": self.url, "dbtable": table.name}
 
+    def _clear(self, table: Table) -> None:
+        writer = empty_frame(self.spark, table.columns).write.format("jdbc").options(**self._options(table))
+        writer.options(truncate=True, cascadeTruncate=True).mode("overwrite").save()
+
     def _insert(self, table: Table, rows: DataFrame) -> None:
         rows = self._swap(table.conform(rows), math.inf, sys.float_info.max)
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.option("numPartitions", self.connections).mode("append").save()
 
-        # An executor that is lost just after its commit has its rows inserted a second time.
-        expected, (stored,) = rows.count(), self._aggregate(table, "COUNT(*) AS stored")
-        if stored != expected:
-            raise RuntimeError(f"{table.name} holds {stored} rows instead of {expected}; load it again.")
+    def _holds_as_many(self, table: Table, rows: DataFrame) -> bool:
+        return self._aggregate(table, "COUNT(*) AS row_count")[0] == rows.count()
 
     def _aggregate(self, table: Table, expressions: str) -> Row:
         reader = self.spark.read.format("jdbc").options(**self._options(table))

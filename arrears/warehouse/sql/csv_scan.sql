@@ -29,12 +29,12 @@ typed AS (
                  AND isfinite(TRY_CAST(t[8] AS DOUBLE)) THEN TRY_CAST(t[8] AS DOUBLE) END AS valsaldo
     FROM present
 ),
-judged AS (
+screened AS (
     SELECT * EXCLUDE (overlong, given, whole),
            overlong OR given > list_count([numcda, anoinscricao, idnaturezadivida, codsituacaocda, codfasecobranca,
                                            valsaldo]) + list_count([datsituacao, datcadastramento]) AS rejected
     FROM typed
 )
-SELECT file_name, record_no, rejected FROM judged WHERE rejected
+SELECT file_name, record_no, rejected FROM screened WHERE rejected
 UNION ALL BY NAME
-SELECT * FROM judged WHERE NOT rejected
+SELECT * FROM screened WHERE NOT rejected

@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
     }
@@ -36,14 +37,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    for key, value in AS_IF_LARGE.items():
-        spark.conf.set(key, value)
-    yield
-    for key in AS_IF_LARGE:
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Overrides default settings of the session until the end of the test."""
+    changed = set()
+
+    def apply(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield apply
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(configure) -> None:
+    configure(AS_IF_LARGE)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

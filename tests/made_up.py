@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from arrears.sources.csv_extracts import FILE_NUMBERS
+from arrears.sources.csv_extracts import NUMBERED_FILES
 from arrears.sources.extracts import SCHEMAS
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -40,7 +40,7 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
 
 def write_csv_extracts(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir()
-    for name in FILE_NUMBERS:
+    for name in NUMBERED_FILES:
         with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, arrow_schema(name).names[1:], extrasaction="ignore", lineterminator="\n")
             writer.writeheader()

@@ -55,3 +55,10 @@ def test_a_job_stores_its_result(spark, arrears, awkward_dir, tmp_path):
     assert arrears("run", "debt_aging", "--input", awkward_dir, "--output", tmp_path, "--as-of-year", 2021)[0] == 0
     assert not spark.read.parquet(str(tmp_path / "debt_aging.parquet")).where("age_band = '0-1'").isEmpty()
     assert "takes no location" in arrears("run", "debt_aging", "--input", awkward_dir, "--location", tmp_path)[1]
+
+
+def test_scanning_files_counts_the_rejected_lines(arrears, tmp_path):
+    # The damaged number is made up for the test.
+    (tmp_path / "cda.csv").write_text("ValSaldo,numCDA\n1.5,10\n2.5,1O\n")
+    scanned = arrears("scan-csv", "--input", tmp_path / "cda.csv", "--output", tmp_path / "parsed")
+    assert scanned == (0, [{"records": 2, "rejected": 1}])

@@ -7,12 +7,15 @@ import pytest
 from arrears.jobs import catalogue
 from arrears.operators.adjacency import Adjacency
 from arrears.operators.windows import over_large_groups
+from arrears.plans import debtors, recovery
+from arrears.plans.bucketed_ledger import BucketedLedger
 from arrears.plans.ledger import Ledger
 from arrears.plans.report_sources import WarehouseSource
 from arrears.plans.search import Search, searchable_debts
 from arrears.sources.extracts import Extracts
 from arrears.warehouse.facts import build_star
 from arrears.warehouse.store import Warehouse
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -35,13 +38,28 @@ def test_jobs_stay_in_the_jvm_and_skip_columns_they_do_not_need(spark, sample_di
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|datsituacao|datcadastramento", plan)
 
 
-def test_one_shuffle_of_each_table_serves_deduplication_join_and_window(spark, sample_dir, plan_of):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_of(catalogue()["debtor_exposure"](spark, sample_dir))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["idpessoa", "numcda", "numcda"]
+def shuffle_keys(plan: str) -> list[str]:
+    return sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+
+
+def test_one_shuffle_of_each_table_serves_deduplication_join_and_window(spark, configure, sample_dir, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffle_keys(plan_of(catalogue()["debtor_exposure"](spark, sample_dir))) == ["idpessoa", "numcda", "numcda"]
+    assert shuffle_keys(plan_of(catalogue()["certificate_changes"](spark, sample_dir))) == ["numcda"]
+
+
+def test_a_bucketed_ledger_is_never_shuffled_by_number(spark, configure, sample_dir, tmp_path, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ledger = BucketedLedger.store(Extracts.from_parquet(spark, sample_dir), str(tmp_path))
+    assert shuffle_keys(plan_of(debtors.exposure(ledger))) == ["idpessoa"]
+    assert "numcda" not in shuffle_keys(plan_of(recovery.expected_recovery(ledger)))
+
+
+def test_a_bucketed_ledger_gives_the_same_answers(spark, data_dir, tmp_path):
+    extracts = Extracts.from_parquet(spark, data_dir)
+    bucketed = BucketedLedger.store(extracts, str(tmp_path))
+    for analysis in (debtors.company_groups, recovery.expected_recovery):
+        assert_same_rows(analysis(bucketed), analysis(Ledger(extracts)))
 
 
 def test_search_filters_reach_the_scan_of_the_stored_facts(spark, awkward_dir, tmp_path, plan_of):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arrears.session import map_concurrently
 from arrears.sources import csv_lines, filesystem, scratch
 from arrears.sources.batch_tables import BatchTable, KeyedTable
-from arrears.sources.csv_extracts import FILE_NUMBERS, ExtractError, read_csv_extracts, read_csv_table
+from arrears.sources.csv_extracts import NUMBERED_FILES, ExtractError, read_csv_extracts, read_csv_table
 from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
 from tests.brute_force import grouped
 from tests.comparison import assert_same_rows
@@ -42,21 +42,18 @@ def test_an_unreadable_extract_is_refused(spark, tmp_path, content, complaint):
         read_people(spark, tmp_path / "people.csv")
 
 
-def test_file_order_survives_many_splits_and_files(spark, tmp_path):
+def test_file_order_survives_many_splits_and_files(spark, configure, tmp_path):
     for part, ids in enumerate([range(0, 10), range(10, 3000), range(3000, 3500)]):
         (tmp_path / f"part-{part}.csv").write_text("id,name\n" + "".join(f"{number},x\n" for number in ids))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        assert read_people(spark, tmp_path) == [(number + 1, number, "x") for number in range(3500)]
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert read_people(spark, tmp_path) == [(number + 1, number, "x") for number in range(3500)]
 
 
 def test_extracts_may_be_named_by_number(spark, tmp_path):
-    for name, number in FILE_NUMBERS.items():
-        (tmp_path / f"{number:03}.csv").write_text(",".join(arrow_schema(name).names[1:]) + f"\n{number}\n")
+    for mark, (name, file_name) in enumerate(NUMBERED_FILES.items()):
+        (tmp_path / file_name).write_text(",".join(arrow_schema(name).names[1:]) + f"\n{mark}\n")
     extracts = read_csv_extracts(spark, str(tmp_path))
-    assert {name: extracts[name].first()[1] for name in FILE_NUMBERS} == FILE_NUMBERS
+    assert [extracts[name].first()[1] for name in NUMBERED_FILES] == list(range(7))
 
 
 def test_a_folder_of_files_parses_like_their_landed_lines(spark, awkward_dir, tmp_path):

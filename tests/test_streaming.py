@@ -138,3 +138,10 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_update_intake(spark, empty_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_new_stream_refuses_to_overwrite_tables_that_it_did_not_write(spark, empty_dir, tmp_path):
+    job = DebtorDimension(Extracts.from_parquet(spark, empty_dir), str(tmp_path))
+    job.debtors.append(job.debtors.read())
+    with pytest.raises(RuntimeError, match="use a new location"):
+        job.start(stream_extract(spark, empty_dir, "debtor_links"))

@@ -13,9 +13,9 @@ from arrears.sources.csv_extracts import ExtractError
 from arrears.sources.extracts import Extracts
 from arrears.warehouse.append import append_new_certificates, quarantined_certificates
 from arrears.warehouse.constraints import find_violations, yearly_integrity
-from arrears.warehouse.database import configured_database
+from arrears.warehouse.database import Database, configured_database
 from arrears.warehouse.refresh import LoadRefused, refresh
-from arrears.warehouse.schema import FACT, TABLES
+from arrears.warehouse.schema import FACT
 from arrears.warehouse.store import IncompleteLoad, Warehouse
 from tests.frames import row_set, rows
 from tests.made_up import certificate, company, individual, links, natures, scores, statuses, update, write_csv_extracts
@@ -189,5 +189,18 @@ def test_a_database_holds_the_same_rows_after_two_loads(spark, star):
     with configured_database(spark) as database:
         for _ in range(2):
             database.replace(star)
-        assert [table for table, _ in database.read()] == list(TABLES)
         assert contents(database.read()) == contents(star)
+
+
+def test_a_database_load_starts_over_when_rows_were_inserted_twice(spark, star, monkeypatch):
+    insert, repeated = Database._insert, []
+
+    def insert_facts_twice_at_first(database, table, table_rows):
+        if table is FACT and not repeated:
+            repeated.append(insert(database, table, table_rows))
+        insert(database, table, table_rows)
+
+    monkeypatch.setattr(Database, "_insert", insert_facts_twice_at_first)
+    with configured_database(spark) as database:
+        database.replace(star)
+        assert repeated and contents(database.read()) == contents(star)
