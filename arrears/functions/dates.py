@@ -28,7 +28,7 @@ def parse_day(text: Column) -> Column:
 
 def day_key(day: Column) -> Column:
     """A day as the number ``yyyyMMdd``, or the unknown day's key."""
-    return F.coalesce(F.replace(day.cast("string"), F.lit("-")).cast("int"), F.lit(UNKNOWN_DAY_KEY))
+    return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), F.lit(UNKNOWN_DAY_KEY))
 
 
 def weekday_name(day: Column) -> Column:

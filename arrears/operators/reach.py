@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.adjacency import Adjacency
-from arrears.operators.components import connected_components, spanning_edges
-from arrears.operators.frames import as_one_group, union_all
+from arrears.operators.components import spanning_edges, with_component_summary
+from arrears.operators.frames import union_all
 from arrears.operators.joins import look_up
 from arrears.settings import TASK_EDGES
 from arrears.sources.scratch import materialize
@@ -20,14 +20,16 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame, levels_per_leg:
 
     ``memberships`` is stored and has distinct ``node``, ``group`` pairs. The search goes level by level from nodes
     to groups and back, so a group costs its size and not its pairs. A search that outlasts a leg is crawling along
-    chains: the graph is then cut down to what can still be reached, and finished in one task once that is small.
+    chains. What it can still reach then falls apart into separate components: the small ones are each finished
+    within a task, however deep they are, and only the large ones go on level by level.
     """
     levels = [materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
-    while _advance(memberships, levels, levels_per_leg):
-        memberships = _still_reachable(memberships, levels)
-        if memberships.count() <= TASK_EDGES.of(memberships.sparkSession):
-            return union_all([*levels, _finish_in_one_task(memberships, levels[-1])])
-    return union_all(levels)
+    tails, fits_in_task = [], F.col("size") <= TASK_EDGES.of(memberships.sparkSession)
+    while not memberships.isEmpty() and _advance(memberships, levels, levels_per_leg):
+        ahead = _still_reachable(memberships, levels)
+        tails.append(_finish_in_tasks(ahead.where(fits_in_task), levels[-1]))
+        memberships = ahead.where(~fits_in_task).select("node", "group")
+    return union_all([*levels, *tails])
 
 
 def _advance(memberships: DataFrame, levels: list[DataFrame], steps: int) -> bool:
@@ -47,16 +49,17 @@ def _advance(memberships: DataFrame, levels: list[DataFrame], steps: int) -> boo
 
 
 def _still_reachable(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The memberships of the frontier and of the unvisited nodes connected to it."""
+    """The memberships of the frontier and of unvisited nodes connected to it, with ``component`` and its ``size``."""
     passed = look_up(memberships, union_all(levels[:-1]), "node", spread_by="group", how="left")
     ahead = materialize(passed.where(F.col("hops").isNull()).select("node", "group"))
-    labels = materialize(connected_components(spanning_edges(ahead, "group", "node")))
-    entered = materialize(labels.join(levels[-1], "node").select("component").distinct())
-    nodes = materialize(look_up(labels, entered, "component", spread_by="node").select("node"))
-    return materialize(look_up(ahead, nodes, "node", spread_by="group"))
+    nodes = ahead.groupBy("node").count().join(levels[-1], "node", "left")
+    summary = [F.min("node").alias("lowest"), F.sum("count").alias("size"), F.count("hops").alias("entrances")]
+    nodes = with_component_summary(nodes, "node", spanning_edges(ahead, "group", "node"), summary)
+    reachable = nodes.where(F.col("entrances") > 0).select("node", F.col("lowest").alias("component"), "size")
+    return materialize(look_up(ahead, materialize(reachable), "node", spread_by="group"))
 
 
-def _finish_in_one_task(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+def _finish_in_tasks(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
     def search(pairs: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         groups_of, members_of = defaultdict(list), defaultdict(list)
         for node, group in zip(pairs["node"], pairs["group"]):
@@ -73,5 +76,8 @@ def _finish_in_one_task(memberships: DataFrame, frontier: DataFrame) -> DataFram
                 heapq.heappush(queue, (hops + 1, origin, member))
         return pd.DataFrame(reached, columns=["node", "hops", "origin"])
 
-    starts = as_one_group(frontier.join(memberships, "node", "left_semi"))
-    return as_one_group(memberships).cogroup(starts).applyInPandas(search, "node bigint, hops int, origin bigint")
+    # Components are packed together, so that a million short chains don't cost a million calls.
+    packs = memberships.count() // TASK_EDGES.of(memberships.sparkSession) + 1
+    packed = memberships.select("node", "group", F.pmod(F.hash("component"), F.lit(packs)).alias("pack"))
+    starts = materialize(frontier.join(packed.select("node", "pack").distinct(), "node")).groupBy("pack")
+    return packed.groupBy("pack").cogroup(starts).applyInPandas(search, "node bigint, hops int, origin bigint")

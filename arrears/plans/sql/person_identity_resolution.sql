@@ -1,11 +1,15 @@
 WITH RECURSIVE same AS (
-    SELECT x.idpessoa AS a, y.idpessoa AS b FROM individuals x JOIN individuals y USING (numcpf) WHERE numcpf > 0
-    UNION
-    SELECT x.idpessoa, y.idpessoa FROM companies x JOIN companies y USING (numcnpj) WHERE numcnpj > 0
+    SELECT idpessoa AS a, min(idpessoa) OVER (PARTITION BY numcpf, numcnpj) AS b
+    FROM person_row
+    WHERE idpessoa IS NOT NULL AND coalesce(numcpf, numcnpj) > 0
 ),
-reached AS (
-    SELECT DISTINCT idpessoa, idpessoa AS other FROM person_row WHERE idpessoa IS NOT NULL
-    UNION
-    SELECT idpessoa, b FROM reached JOIN same ON a = other WHERE b IS NOT NULL
+label(idpessoa, master_id) USING KEY (idpessoa) AS (
+    SELECT DISTINCT idpessoa, idpessoa FROM person_row WHERE idpessoa IS NOT NULL
+    UNION ALL
+    SELECT b, min(label.master_id)
+    FROM label
+    JOIN (SELECT a, b FROM same UNION ALL SELECT b, a FROM same) ON a = label.idpessoa
+    JOIN recurring.label known ON known.idpessoa = b AND known.master_id > label.master_id
+    GROUP BY b
 )
-SELECT idpessoa, min(other) AS master_id, count(*) AS id_count FROM reached GROUP BY idpessoa
+SELECT *, count(*) OVER (PARTITION BY master_id) AS id_count FROM label

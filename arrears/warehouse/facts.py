@@ -114,12 +114,12 @@ def build_facts(
 
 def _measures(certificates: DataFrame) -> DataFrame:
     balance = F.col("valsaldo")
-    return certificates.select(
+    return certificates.withColumn("registered_on", parse_day(F.col("datcadastramento"))).select(
         "src_pos",
         "numcda",
         F.col("idnaturezadivida").alias("id_natureza_nk"),
         F.col("codsituacaocda").alias("cod_situacao_nk"),
-        day_key(parse_day(F.col("datcadastramento"))).alias("id_tempo_cadastro_sk"),
+        day_key(F.col("registered_on")).alias("id_tempo_cadastro_sk"),
         F.col("anoinscricao").alias("ano_inscricao"),
         to_money(balance).alias("valor_saldo"),
         F.col("codfasecobranca").alias("cod_fase_cobranca"),

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -15,21 +16,22 @@ def codebtors(folder: str) -> dict[int, set[int]]:
     return brute_force.neighbours(fetch(folder, "SELECT numcda, idpessoa FROM liability"))
 
 
-def test_groups_match_a_plain_search(spark, data_dir):
-    group_of = brute_force.components(codebtors(data_dir))
+def test_groups_match_a_plain_search(spark, awkward_dir):
+    group_of = brute_force.components(codebtors(awkward_dir))
     sizes = Counter(group_of.values())
     statement = "SELECT min(idpessoa), balance FROM liability WHERE balance NOT NULL GROUP BY numcda, balance"
-    owed = fetch(data_dir, statement)
+    owed = fetch(awkward_dir, statement)
     balances = brute_force.grouped((group_of[person], balance) for person, balance in owed)
     totals = {group: sum(amounts) for group, amounts in balances.items()}
     expected = {(person, group, sizes[group], totals.get(group)) for person, group in group_of.items()}
-    assert row_set(jobs.codebtor_groups(spark, data_dir)) == expected
+    assert row_set(jobs.codebtor_groups(spark, awkward_dir)) == expected
 
 
-def test_reach_matches_a_plain_search(spark, data_dir):
-    origins = fetch(data_dir, "SELECT idpessoa FROM liability GROUP BY ALL ORDER BY count(*) DESC, idpessoa LIMIT 10")
-    expected = brute_force.nearest(codebtors(data_dir), [origin for (origin,) in origins])
-    assert row_set(jobs.codebtor_reach(spark, data_dir)) == {(node, *found) for node, found in expected.items()}
+def test_reach_matches_a_plain_search(spark, awkward_dir):
+    statement = "SELECT idpessoa FROM liability GROUP BY ALL ORDER BY count(*) DESC, idpessoa LIMIT 10"
+    origins = fetch(awkward_dir, statement)
+    expected = brute_force.nearest(codebtors(awkward_dir), [origin for (origin,) in origins])
+    assert row_set(jobs.codebtor_reach(spark, awkward_dir)) == {(node, *found) for node, found in expected.items()}
 
 
 def test_influence_is_within_one_percent_of_the_exact_solution(spark, data_dir):
@@ -54,3 +56,13 @@ def test_origins_at_both_ends_of_a_chain_meet_in_the_middle(spark, length):
     origins = frame(spark, "node bigint", [(0,), (length - 1,)])
     reached = nearest_origins(frame(spark, "node bigint, group bigint", memberships), origins, levels_per_leg=3)
     assert row_set(reached) == {(node, *min((node, 0), (length - 1 - node, length - 1))) for node in range(length)}
+
+
+def test_short_branches_finish_in_tasks_while_a_large_one_goes_on(spark, as_if_large):
+    branches = [[0, *range(start, start + 12)] for start in range(100, 900, 100)]
+    memberships = [(node, link[1]) for branch in branches for link in pairwise(branch) for node in link]
+    memberships += [(node, -1) for node in (104, *range(1000, 1040))]
+    origins = frame(spark, "node bigint", [(0,)])
+    reached = nearest_origins(frame(spark, "node bigint, group bigint", memberships), origins, levels_per_leg=3)
+    expected = brute_force.nearest(brute_force.neighbours((group, node) for node, group in memberships), [0])
+    assert row_set(reached) == {(node, *found) for node, found in expected.items()}
