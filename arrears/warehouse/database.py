@@ -3,18 +3,16 @@
 import math
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from tempfile import TemporaryDirectory
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import MONEY, money_sum
 from arrears.operators.frames import empty_frame, sum_or_zero, union_all
 from arrears.session import map_concurrently
-from arrears.sources.scratch import runs_locally
+from arrears.sources.embedded_database import embedded_database
 from arrears.warehouse.schema import FACT, TABLES, Star, Table
 
 URL_SETTING = "spark.arrears.jdbc.url"
@@ -94,26 +92,13 @@ class Database:
 
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that ``spark.arrears.jdbc.url`` names.
-
-    Without that setting a local session gets an embedded Derby database for the duration of the block.
-    It needs no server, but only this process can see it, so on a cluster the setting is required.
-    """
+    """The database that ``spark.arrears.jdbc.url`` names or, in a local session without it, an embedded one."""
     url = spark.conf.get(URL_SETTING, None)
     if url:
         yield Database(spark, url)
-        return
-    if not runs_locally(spark):
-        raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    with TemporaryDirectory(prefix="arrears-") as folder:
-        url = f"jdbc:derby:{folder}/warehouse"
-        try:
-            # Writers to one Derby table only slow each other down.
-            yield Database(spark, f"{url};create=true", connections=1, has_infinity=False)
-        finally:
-            # Derby reports a successful shutdown by throwing.
-            with suppress(Py4JJavaError):
-                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+    else:
+        with embedded_database(spark) as url:
+            yield Database(spark, url, has_infinity=False)
 
 
 def content_totals(star: Star) -> DataFrame:

@@ -23,12 +23,10 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
