@@ -17,7 +17,8 @@ from arrears.operators.skew import find_hot_keys
 from arrears.settings import PAIR_BLOCK
 from arrears.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 6
+# The most steps that are chained into one plan before the state is stored and its error checked.
+_STEPS_PER_CHECK = 8
 
 
 def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -27,26 +28,34 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
     The graph is undirected, so the iteration's eigenvalues are real and Chebyshev acceleration applies (Golub and
     Varga, 1961). It needs under a third of the steps of plain power iteration.
     """
-    rank, degree = F.col("rank"), F.col("degree")
+    shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
     with ExitStack() as caches:
         graph = _Neighbourhoods(memberships, caches)
         degrees = graph.sum_over_neighbours(graph.nodes, F.lit(1)).withColumnRenamed("inflow", "degree")
         state = degrees.withColumns({"rank": F.lit(1.0), "earlier": F.lit(1.0)})
-        weights = _chebyshev_weights(damping)
+        weights, steps = _chebyshev_weights(damping), _STEPS_PER_CHECK
         while True:
-            for weight in islice(weights, _STEPS_PER_CHECK):
-                plain = 1 - damping + damping * F.col("inflow")
-                state = graph.sum_over_neighbours(state.drop("residual"), rank / degree).select(
-                    "node",
-                    degree,
-                    (F.col("earlier") + weight * (plain - F.col("earlier"))).alias("rank"),
-                    rank.alias("earlier"),
-                    (F.abs(plain - rank) / F.greatest(rank, F.lit(1 - damping))).alias("residual"),
-                )
+            for weight in islice(weights, steps):
+                state = _step(graph, state, damping, weight)
             state = materialize(state)
-            worst = state.agg(F.max("residual"), F.max(degree)).first()
-            if worst[0] is None or worst[0] * _error_growth(worst[1], damping) * (1 + tolerance) < tolerance:
-                return state.select("node", degree, F.col("earlier").alias("rank"))
+            residual, max_degree = state.agg(F.max("residual"), F.max("degree")).first()
+            error = residual * _error_growth(max_degree, damping) * (1 + tolerance) if max_degree else 0
+            if error <= tolerance:
+                return state.select("node", "degree", F.col("earlier").alias("rank"))
+            steps = min(_STEPS_PER_CHECK, math.ceil(math.log(tolerance / error, shrink_per_step)))
+
+
+def _step(graph: "_Neighbourhoods", state: DataFrame, damping: float, weight: float) -> DataFrame:
+    """The next ``rank``, with the present one as ``earlier`` and that one's relative ``residual``."""
+    rank, earlier = F.col("rank"), F.col("earlier")
+    unaccelerated = 1 - damping + damping * F.col("inflow")
+    return graph.sum_over_neighbours(state.drop("residual"), rank / F.col("degree")).select(
+        "node",
+        "degree",
+        (earlier + weight * (unaccelerated - earlier)).alias("rank"),
+        rank.alias("earlier"),
+        (F.abs(unaccelerated - rank) / F.greatest(rank, F.lit(1 - damping))).alias("residual"),
+    )
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -78,22 +87,22 @@ class _Neighbourhoods:
         sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
         large = materialize(sizes.where(F.col("size") > PAIR_BLOCK.of(memberships.sparkSession)))
         self.nodes = memberships.select("node").distinct()
-        # Each node's edge to itself carries its own columns along, so a step reads the state only once.
-        loops = self._edges(self.nodes, "node", "node")
+
+        def cached(start: list[str], *edges: DataFrame) -> Adjacency:
+            # Each node's edge to itself carries its own columns along, so a step reads the state only once.
+            stored = materialize(union_all([_edges(self.nodes, "node", "node"), *edges]))
+            return caches.enter_context(Adjacency(stored, start, spread_by="target"))
 
         if large.isEmpty():
             pairs = with_partners(memberships, memberships, "group", "node")
-            edges = [self._edges(pairs, "partner", "node").distinct()]
-            self._homeward = None
-        else:
-            crowd = materialize(look_up(memberships, large, "group", spread_by="node"))
-            homes = keep_first(crowd, ["node"], [F.desc("size"), "group"]).select("node", F.col("group").alias("home"))
-            homes = materialize(homes)
-            outside = self._edges(self._neighbours_outside_home(memberships, crowd, homes), "partner", "node")
-            edges = [outside, self._edges(crowd, "node", "group", of_group=True)]
-            homeward = materialize(union_all([loops, self._edges(homes, "home", "node", of_group=True)]))
-            self._homeward = caches.enter_context(Adjacency(homeward, ["node", "of_group"], "target"))
-        self._outward = caches.enter_context(Adjacency(materialize(union_all([loops, *edges])), ["node"], "target"))
+            self._outward, self._homeward = cached(["node"], _edges(pairs, "partner", "node").distinct()), None
+            return
+        crowd = materialize(look_up(memberships, large, "group", spread_by="node"))
+        largest = keep_first(crowd, ["node"], [F.desc("size"), "group"])
+        homes = materialize(largest.select("node", F.col("group").alias("home")))
+        outside = _edges(_neighbours_outside_home(memberships, crowd, homes), "partner", "node")
+        self._outward = cached(["node"], outside, _edges(crowd, "node", "group", of_group=True))
+        self._homeward = cached(["node", "of_group"], _edges(homes, "home", "node", of_group=True))
 
     def sum_over_neighbours(self, state: DataFrame, value: Column) -> DataFrame:
         """``state``, which has one row per node, with ``inflow``: the sum of the neighbours' ``value``."""
@@ -111,17 +120,16 @@ class _Neighbourhoods:
         counted_itself = F.when(F.col("of_group"), value).otherwise(0)
         return totals.withColumn("inflow", F.col("inflow") - counted_itself).drop("of_group")
 
-    @staticmethod
-    def _edges(rows: DataFrame, start: str, end: str, of_group: bool = False) -> DataFrame:
-        return rows.select(F.col(start).alias("node"), F.col(end).alias("target"), F.lit(of_group).alias("of_group"))
-
-    @staticmethod
-    def _neighbours_outside_home(memberships: DataFrame, crowd: DataFrame, homes: DataFrame) -> DataFrame:
-        housed = look_up(memberships, homes, "node", spread_by="group", how="left")
-        elsewhere = materialize(housed.where(~F.col("group").eqNullSafe(F.col("home"))))
-        pairs = with_partners(elsewhere, memberships, "group", "node").drop("group").distinct()
-        residents = crowd.select(F.col("group").alias("home"), F.col("node").alias("partner"))
-        hubs = find_hot_keys(memberships, "node").named("partner").spread("node")
-        residents = residents.withColumn("at_home", F.lit(True))
-        marked = salted_join(pairs, residents, ["partner", "home"], "left", left_hot=hubs)
-        return marked.where(F.col("at_home").isNull())
+
+def _edges(rows: DataFrame, start: str, end: str, of_group: bool = False) -> DataFrame:
+    """Edges from ``node`` to ``target``. ``of_group`` marks those that lead into a group's total or out of it."""
+    return rows.select(F.col(start).alias("node"), F.col(end).alias("target"), F.lit(of_group).alias("of_group"))
+
+
+def _neighbours_outside_home(memberships: DataFrame, crowd: DataFrame, homes: DataFrame) -> DataFrame:
+    housed = look_up(memberships, homes, "node", spread_by="group", how="left")
+    elsewhere = materialize(housed.where(~F.col("group").eqNullSafe(F.col("home"))))
+    pairs = with_partners(elsewhere, memberships, "group", "node").drop("group").distinct()
+    residents = crowd.select("node", "group", F.lit(True)).toDF("partner", "home", "at_home")
+    hubs = find_hot_keys(memberships, "node").named("partner").spread("node")
+    return salted_join(pairs, residents, ["partner", "home"], "left", left_hot=hubs).where(F.col("at_home").isNull())
