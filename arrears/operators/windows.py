@@ -106,7 +106,8 @@ def over_large_groups(
     ``order`` is ascending with nulls first, and must have no ties within a group. Without keys the whole
     table is one group. ``logic`` may add columns and drop rows, but must keep the columns it is given.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), *keys, *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return logic(sliced, _SlicedWindows(sliced, keys, order)).drop(_SLICE)
 
 
