@@ -15,16 +15,16 @@ from arrears.plans.publish import PUBLISHED, load_and_publish
 from arrears.plans.report_sources import WarehouseSource
 from arrears.plans.search import SORT_COLUMNS, SORT_ORDERS, Search, one_page
 from arrears.session import build_session
-from arrears.sources.csv_extracts import ExtractError
+from arrears.sources.csv_extracts import ExtractError, read_csv_extracts
 from arrears.sources.csv_lines import quarantine_rejected, scan_folder
 from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
-from arrears.sources.json_records import json_lines
+from arrears.sources.json_records import json_lines, write_json_records
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import release_scratch
 from arrears.warehouse.append import append_new_certificates
 from arrears.warehouse.database import Database, content_totals
-from arrears.warehouse.refresh import LoadRefused, refresh
-from arrears.warehouse.store import Warehouse
+from arrears.warehouse.refresh import LoadRefused, refresh, validate
+from arrears.warehouse.store import IncompleteLoad, Warehouse
 
 
 class CommandError(Exception):
@@ -45,7 +45,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command. A failure that the user can put right is explained, and gives status 1."""
     try:
         arguments.command(spark, arguments)
-    except (CommandError, ExtractError, LoadRefused) as failure:
+    except (CommandError, ExtractError, IncompleteLoad, LoadRefused) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -66,6 +66,8 @@ def parser() -> argparse.ArgumentParser:
     load = on_warehouse("load", _load)
     load.add_argument("--input", required=True, help="the folder of the seven CSV extracts")
     load.add_argument("--reports", help="a folder to publish the summary reports to afterwards")
+    load.add_argument("--violations", help="a folder to write the offending rows to if the load is refused")
+    load.add_argument("--dry-run", action="store_true", help="only validate; store and publish nothing")
 
     on_warehouse("append", _append).add_argument("--input", required=True, help="the folder of the Parquet extracts")
     on_warehouse("report", _report).add_argument("name", choices=PUBLISHED)
@@ -115,10 +117,18 @@ def _print(rows: DataFrame) -> int:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Validate the CSV extracts and replace the warehouse with them."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    if arguments.reports:
-        _print(load_and_publish(warehouse, arguments.input, arguments.reports).summary())
-    else:
-        _print(refresh(warehouse, arguments.input).summary())
+    try:
+        if arguments.dry_run:
+            result = validate(warehouse, read_csv_extracts(spark, arguments.input))
+        elif arguments.reports:
+            result = load_and_publish(warehouse, arguments.input, arguments.reports)
+        else:
+            result = refresh(warehouse, arguments.input)
+    except LoadRefused as refusal:
+        if arguments.violations:
+            write_json_records(refusal.result.violations, arguments.violations, "violations")
+        raise
+    _print(result.summary())
 
 
 def _loaded(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:

@@ -52,11 +52,18 @@ class BatchTable:
             self.append(rows)
 
     def truncate(self) -> None:
-        """Overwrite the table with no rows."""
+        """Overwrite the table with no rows, having made sure that its folder holds nothing else."""
         if self.exists():
+            self.refuse_foreign_files()
             writer = self._scan([]).write.partitionBy("batch").option("partitionOverwriteMode", "static")
             writer.mode("overwrite").parquet(self.path)
 
+    def refuse_foreign_files(self) -> None:
+        """Raise if the folder holds anything but batches and Spark's markers, as when a location is mistyped."""
+        for path in filesystem.glob(self.spark, f"{self.path}/*"):
+            if not path.split("/")[-1].startswith(("batch=", "_SUCCESS", "_temporary", ".")):
+                raise FileExistsError(f"{path} is not part of the table; refusing to overwrite it.")
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 

@@ -1,6 +1,6 @@
 """The full reload: build the star schema, validate all of it, and only then replace the stored tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +26,14 @@ class LoadResult:
 
     def summary(self) -> DataFrame:
         """Per table: the rows built, how many of them are violations, and the rows stored now."""
-        stages = []
+        tables = []
         for (table, built), (_, stored) in zip(self.built, self.warehouse.read()):
             violating = self.violations.where(F.col("table_name") == table.name)
             counted = {"row_count": built, "violations": violating, "stored_rows": stored}
             marks = union_all(rows.select(F.lit(True).alias(name)) for name, rows in counted.items())
             counts = [F.count(name).alias(name) for name in counted]
-            stages.append(marks.agg(F.lit(table.name).alias("table_name"), *counts))
-        return union_all(stages).select(
+            tables.append(marks.agg(F.lit(table.name).alias("table_name"), *counts))
+        return union_all(tables).select(
             "table_name", "row_count", "violations", F.lit(self.published).alias("published"), "stored_rows"
         )
 
@@ -48,17 +48,23 @@ class LoadRefused(Exception):
         self.result = result
 
 
+def validate(warehouse: Warehouse, extracts: Extracts) -> LoadResult:
+    """Build the five tables without storing them, and raise :class:`LoadRefused` if they break a constraint."""
+    star = build_star(extracts)
+    result = LoadResult(warehouse, star, materialize(find_violations(star)), published=False)
+    if not result.violations.isEmpty():
+        raise LoadRefused(result)
+    return result
+
+
 def reload(warehouse: Warehouse, extracts: Extracts) -> LoadResult:
     """Replace all five tables, keys restarting at 1, or raise :class:`LoadRefused` and change nothing.
 
     The same extracts always give the same tables, so a load that was cut short is repaired by running it again.
     """
-    star = build_star(extracts)
-    violations = materialize(find_violations(star))
-    if not violations.isEmpty():
-        raise LoadRefused(LoadResult(warehouse, star, violations, published=False))
-    warehouse.replace(star)
-    return LoadResult(warehouse, star, violations, published=True)
+    result = validate(warehouse, extracts)
+    warehouse.replace(result.built)
+    return replace(result, published=True)
 
 
 def refresh(warehouse: Warehouse, csv_folder: str) -> LoadResult:

@@ -37,6 +37,8 @@ class Warehouse:
 
     def replace(self, star: Star) -> None:
         """Store ``star`` in place of everything loaded before."""
+        for table in TABLES:
+            self.table(table).refuse_foreign_files()
         for table in reversed(TABLES):
             self.table(table).truncate()
         map_concurrently(self.spark, lambda built: self.table(built[0]).append(built[1]), star.dimensions())

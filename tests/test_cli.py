@@ -51,6 +51,18 @@ def test_a_failed_load_gives_a_failing_status(arrears, tmp_path):
     assert status == 1 and "certificates.csv" in complaint
 
 
+def test_a_dry_run_stores_nothing_and_can_show_the_offending_rows(spark, arrears, tmp_path):
+    options = ["--warehouse", tmp_path / "warehouse", "--dry-run", "--violations", tmp_path]
+    good = write_csv_extracts(tmp_path / "good", certificates=[certificate(41)])
+    assert arrears("load", "--input", good, *options)[0] == 0
+    assert not (tmp_path / "warehouse").exists()
+
+    bad = write_csv_extracts(tmp_path / "bad", certificates=[certificate(42, anoinscricao=None)])
+    assert arrears("load", "--input", bad, *options)[0] == 1
+    (violation,) = spark.read.json(str(tmp_path / "violations")).collect()
+    assert violation.complaints == ["ano_inscricao is null"] and json.loads(violation.record)["num_cda_nk"] == 42
+
+
 def test_a_job_stores_its_result(spark, arrears, awkward_dir, tmp_path):
     assert arrears("run", "debt_aging", "--input", awkward_dir, "--output", tmp_path, "--as-of-year", 2021)[0] == 0
     assert not spark.read.parquet(str(tmp_path / "debt_aging.parquet")).where("age_band = '0-1'").isEmpty()

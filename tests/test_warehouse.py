@@ -101,7 +101,7 @@ def test_a_refused_load_says_why_and_changes_nothing(star, filled, tmp_path):
         load_and_publish(filled, write_csv_extracts(tmp_path / "bad", **bad), str(tmp_path / "reports"))
 
     result = refusal.value.result
-    assert sorted(rows(result.violations)) == [
+    assert sorted(rows(result.violations.drop("record"))) == [
         ("dim_divida_natureza", 1, ["nome_natureza is longer than 100"]),
         ("fact_divida_ativa", 1, ["num_cda_nk is null", "valor_saldo overflows"]),
         ("fact_divida_ativa", 2, ["ano_inscricao is null"]),
@@ -125,6 +125,14 @@ def test_an_accepted_load_leaves_nothing_of_earlier_ones(star, filled, tmp_path)
     assert filled.read().debtor.isEmpty()
 
 
+def test_a_load_never_overwrites_files_that_are_not_its_own(star, filled, tmp_path):
+    notes = tmp_path / "warehouse" / "dim_tempo" / "notes.txt"
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        filled.replace(star)
+    assert notes.exists() and contents(filled.read()) == contents(star)
+
+
 def test_a_stopped_load_is_noticed_and_repaired_by_running_it_again(star, filled, csv_folder, monkeypatch):
     write = BatchTable.write
 
@@ -146,7 +154,7 @@ def test_repeated_and_dangling_keys_are_violations(star):
     broken = replace(star, status=star.status.union(star.status), debtor=star.debtor.where("id_devedor_sk <> 3"))
     repeated = ("dim_cda_situacao", 1, ["id_situacao_sk is repeated", "cod_situacao_nk is repeated"])
     dangling = ("fact_divida_ativa", 6, ["id_devedor_sk is not in dim_devedor"])
-    assert sorted(rows(find_violations(broken))) == [repeated, repeated, dangling]
+    assert sorted(rows(find_violations(broken).drop("record"))) == [repeated, repeated, dangling]
     assert row_set(yearly_integrity(broken)) == {(2020, 5, 400, 1, 5, 0), (2021, 1, None, 6, 6, 1)}
 
 
