@@ -89,6 +89,11 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     if not counts:
         return HotKeys(column)
     total, *largest = counts
-    slice_hits = total.hits / (2 * partitions)
-    hot = [key for key in largest if key.hits > max(slice_hits, floor * fraction)]
-    return HotKeys(column, {key[column]: math.ceil(4 * key.hits / slice_hits) for key in hot})
+    hits = {key[column]: key.hits for key in largest}
+    return HotKeys(column, _slices_needed(hits, half_partition=total.hits / (2 * partitions), floor=floor * fraction))
+
+
+def _slices_needed(hits: Mapping[object, int], half_partition: float, floor: float) -> dict[object, int]:
+    """Slices are an eighth of a partition each, so that it hardly matters when hashing puts a few together."""
+    threshold = max(half_partition, floor)
+    return {key: math.ceil(4 * count / half_partition) for key, count in hits.items() if count > threshold}

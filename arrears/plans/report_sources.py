@@ -72,13 +72,24 @@ class WarehouseSource(ReportSource):
         return debts
 
 
+def fact_counts(extracts: Extracts) -> DataFrame:
+    """Each ``numcda`` whose rows give more than one fact, with that ``fact_count``."""
+    sides = ("recovery_scores", "debtor_links")
+    mentions = union_all(extracts[side].select("numcda", F.lit(True).alias(side)) for side in sides)
+    scores, links = (F.greatest(F.count(side), F.lit(1)) for side in sides)
+    return mentions.groupBy("numcda").agg((scores * links).alias("fact_count")).where(F.col("fact_count") > 1)
+
+
 class ExtractSource(ReportSource):
-    """Reads the extracts as a load would, without building or validating the warehouse."""
+    """Reads the extracts as a load would, without building or validating the warehouse.
+
+    Pass ``counts`` to reuse :func:`fact_counts` that were computed before.
+    """
 
     fact_order = FACT_ORDER
 
-    def __init__(self, extracts: Extracts):
-        self._extracts = extracts
+    def __init__(self, extracts: Extracts, counts: DataFrame | None = None):
+        self._extracts, self._counts = extracts, counts
         self.debts = extracts["certificates"].select(
             "src_pos",
             "numcda",
@@ -106,12 +117,9 @@ class ExtractSource(ReportSource):
         )
 
     def counted(self, debts: DataFrame) -> DataFrame:
-        sides = ("recovery_scores", "debtor_links")
-        mentions = union_all(self._extracts[side].select("numcda", F.lit(True).alias(side)) for side in sides)
-        scores, links = (F.greatest(F.count(side), F.lit(1)) for side in sides)
-        multiplied = mentions.groupBy("numcda").agg((scores * links).alias("fact_count")).where("fact_count > 1")
+        counts = fact_counts(self._extracts) if self._counts is None else self._counts
         hot = self._extracts.hot_keys("certificates", "numcda")
-        return salted_join(debts, multiplied, "numcda", "left", left_hot=hot).fillna(1, "fact_count")
+        return salted_join(debts, counts, "numcda", "left", left_hot=hot).fillna(1, "fact_count")
 
     def facts(self, debts: DataFrame, few: bool = False) -> DataFrame:
         attachments = Attachments.of(self._extracts, KeyFilter(debts, "numcda") if few else None)

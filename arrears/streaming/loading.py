@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from arrears.functions.numbers import money_sum
 from arrears.operators.joins import KeyFilter
-from arrears.plans.report_sources import ExtractSource
+from arrears.plans.report_sources import ExtractSource, fact_counts
 from arrears.plans.reports import nature_totals
 from arrears.sources.extracts import SCHEMAS, Extracts
+from arrears.sources.scratch import materialize
 from arrears.streaming.job import StreamJob
 from arrears.warehouse import dimensions
 from arrears.warehouse.facts import DimensionKeys, build_facts, unloadable_reason
@@ -62,7 +63,7 @@ class NatureTotals(StreamJob):
 
     def __init__(self, extracts: Extracts, location: str):
         super().__init__(extracts.spark, location)
-        self._extracts = extracts
+        self._extracts, self._fact_counts = extracts, materialize(fact_counts(extracts))
         schema = "name string, quantidade bigint, saldo decimal(28,2)"
         self.totals = self._keyed_table("nature_totals", schema, ["name"])
 
@@ -70,9 +71,8 @@ class NatureTotals(StreamJob):
         return stream.drop("datsituacao", "datcadastramento")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = KeyFilter(rows, "numcda")
-        sides = {name: arrived.narrow(self._extracts[name]) for name in ("recovery_scores", "debtor_links")}
-        added = nature_totals(ExtractSource(self._extracts.replacing(certificates=rows, **sides)))
+        counts = KeyFilter(rows, "numcda").narrow(self._fact_counts)
+        added = nature_totals(ExtractSource(self._extracts.replacing(certificates=rows), counts))
         names = self.totals.read(before=batch).unionByName(added).groupBy("name")
         self.totals.write(names.agg(F.sum("quantidade").alias("quantidade"), money_sum("saldo").alias("saldo")), batch)
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from arrears.operators import skew
 from arrears.session import build_session
 from arrears.sources.scratch import release_scratch
 from tests.made_up import awkward_tables, write_extracts
@@ -70,10 +71,15 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    """Each set of extracts in turn. The awkward one is also processed as if it were large."""
+def data_dir(request, monkeypatch) -> str:
+    """Each set of extracts in turn.
+
+    The awkward one is processed as if it were large, with the commonest keys of every probed column split, so that
+    no salted path goes untested for lack of a hot key.
+    """
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(skew, "_slices_needed", lambda hits, **_: dict.fromkeys(list(hits)[:4], 3))
     return request.getfixturevalue(f"{request.param}_dir")
 
 

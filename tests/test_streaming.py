@@ -44,7 +44,9 @@ class Feed:
 
     def deliver(self, *delivered: dict) -> None:
         number = len(list(self._files.iterdir()))
-        pq.write_table(as_table(self._name, list(delivered)), self._files / f"part-{number}.parquet")
+        unfinished = self._files / f".part-{number}"
+        pq.write_table(as_table(self._name, list(delivered)), unfinished)
+        unfinished.rename(self._files / f"part-{number}.parquet")
 
 
 def run_with_interruptions(spark, folder: Path, table: str, make_job) -> StreamJob:
@@ -145,3 +147,15 @@ def test_a_new_stream_refuses_to_overwrite_tables_that_it_did_not_write(spark, e
     job.debtors.append(job.debtors.read())
     with pytest.raises(RuntimeError, match="use a new location"):
         job.start(stream_extract(spark, empty_dir, "debtor_links"))
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "certificate_updates"), CurrentStatus(spark, str(tmp_path / "job"))
+    running = job.start(feed.stream, every="1 second")
+    try:
+        for row in (update(2, 1, "2025-02-01", codsituacaocda=5), update(1, 1, "2025-01-01")):
+            feed.deliver(row, row)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.result(), "numcda", "codsituacaocda", "update_count") == [(1, 5, 2)]
