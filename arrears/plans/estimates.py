@@ -12,6 +12,9 @@ from arrears.plans.reports import PERCENTILES, positive_balances
 # 2**13 registers give a distinct count a standard error of about 1.2%.
 _SKETCH_BITS = 13
 
+# An estimated quantile is off by at most one place in this many.
+_QUANTILE_ACCURACY = 2000
+
 # Balances within one bin differ by at most 0.4%.
 _BINS_PER_E_FOLD = 256
 
@@ -39,10 +42,11 @@ def distinct_debtors(ledger: Ledger) -> DataFrame:
 
 
 def balance_quantiles(ledger: Ledger) -> DataFrame:
-    """Per nature name, one of its balances at each reported percentile, within 0.01% of the right place."""
+    """Per nature name, one of its balances at each reported percentile, at nearly the right place."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
     sketched = ledger.with_nature(ledger.outstanding, known_only=True).groupBy("name").agg(
-        F.count("*").alias("certificate_count"), F.percentile_approx("balance", fractions, 10_000).alias("estimates")
+        F.count("*").alias("certificate_count"),
+        F.percentile_approx("balance", fractions, _QUANTILE_ACCURACY).alias("estimates"),
     )
     return sketched.select("*", F.posexplode("estimates").alias("index", "balance_estimate")).select(
         "name", F.get(F.lit(list(PERCENTILES)), "index").alias("percentil"), "certificate_count", "balance_estimate"

@@ -48,7 +48,7 @@ def quarantine_rejected(records: DataFrame, location: str) -> DataFrame:
 
 def _parse(lines: DataFrame, headers: DataFrame, large_files: HotKeys, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
-    header_fields = split_line(F.ltrim(F.col("raw_line"), F.lit(_BYTE_ORDER_MARK)))
+    header_fields = split_line(F.replace("raw_line", F.lit(_BYTE_ORDER_MARK)))
     titles = F.transform(header_fields, lambda title: F.lower(unquote(title)))
     layouts = headers.select(
         "file_name",
