@@ -19,40 +19,40 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """
     suspects = materialize(_suspect_segments(texts))
     position = F.col("position")
-    shortened = F.concat(F.left("text", position), F.substr("text", position + 2))
+    shortened = F.concat(F.left("segment", position - 1), F.substr("segment", position + 1))
     deletions = (
-        suspects.where(F.col("end") > F.col("start"))
-        .withColumn("position", F.explode(F.sequence("start", F.col("end") - 1)))
-        .select("id", "text", "position", F.xxhash64(shortened).alias("digest"))
-    )
-    wholes = suspects.select("id", "text", F.xxhash64("text").alias("digest"))
-    other = {"id": "other_id", "text": "other_text"}
-    substituted = deletions.join(deletions.withColumnsRenamed(other), ["digest", "position"])
-    inserted = deletions.join(wholes.withColumnsRenamed(other), "digest")
-    return (
-        substituted.where(F.col("id") < F.col("other_id"))
-        .unionByName(inserted)
-        # Only a collision of digests can fail this.
-        .where(F.levenshtein("text", "other_text", 1) == 1)
-        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        .distinct()
+        suspects.where(F.col("segment") != "")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("segment"))))
+        .select("id", "position", F.xxhash64("rest", shortened).alias("digest"))
     )
+    wholes = suspects.select(F.col("id").alias("other"), F.xxhash64("rest", "segment").alias("digest"))
+    substituted = deletions.join(deletions.withColumnRenamed("id", "other"), ["digest", "position"]).where("id < other")
+    found = substituted.unionByName(deletions.join(wholes, "digest"))
+    pairs = found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+    # Only a collision of digests can fail this check.
+    spelled = texts.join(suspects, "id", "left_semi").select("id", "text")
+    compared = pairs.join(spelled.toDF("a", "text_a"), "a").join(spelled.toDF("b", "text_b"), "b")
+    return compared.where(F.levenshtein("text_a", "text_b", 1) == 1).select("a", "b")
 
 
 def _suspect_segments(texts: DataFrame) -> DataFrame:
-    """The ranges ``start`` to ``end`` of each text outside which it equals some other text.
+    """Each ``segment`` of a text outside which it equals some other text, with a digest of that ``rest``.
 
-    One edit touches one segment, so only these ranges can hold it. Segments are cut by the length of the shorter
-    text of a pair, so each text is cut twice: for its own length and for one less.
+    One edit touches one segment, so only these can hold it. Segments are cut by the length of the shorter text of
+    a pair, so each text is cut twice: for its own length and for one less.
     """
-    length, base, segment = F.length("text"), F.col("base"), F.col("segment")
-    start = whole_div(base * segment, _SEGMENTS).cast("int")
-    end = whole_div(base * (segment + 1), _SEGMENTS).cast("int") + length - base
+    length, base, index = F.length("text"), F.col("base"), F.col("index")
+    start = whole_div(base * index, _SEGMENTS).cast("int")
+    end = whole_div(base * (index + 1), _SEGMENTS).cast("int") + length - base
     segments = (
         texts.withColumn("base", F.explode(F.array(length, length - 1)))
-        .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
-        .withColumns({"start": start, "end": end})
-        .withColumn("rest", F.xxhash64(base, segment, F.left("text", "start"), F.substr("text", F.col("end") + 1)))
+        .withColumn("index", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .select(
+            "id",
+            F.substr("text", start + 1, end - start).alias("segment"),
+            F.xxhash64(base, index, F.left("text", start), F.substr("text", end + 1)).alias("rest"),
+        )
     )
     shared = materialize(segments.groupBy("rest").count().where(F.col("count") > 1).select("rest"))
-    return look_up(segments, shared, "rest", spread_by="id").select("id", "text", "start", "end")
+    return look_up(segments, shared, "rest", spread_by="id")

@@ -116,3 +116,10 @@ def test_every_pair_one_edit_apart_is_found(spark):
     texts = sorted({"".join(rng.choices("aé😀", k=rng.randrange(1, 8))) for _ in range(400)})
     expected = {(a, b) for (a, x), (b, y) in combinations(enumerate(texts), 2) if edit_distance(x, y) == 1}
     assert row_set(one_edit_pairs(frame(spark, "id bigint, text string", list(enumerate(texts))))) == expected
+
+
+def test_an_edit_is_found_anywhere_in_a_long_text(spark):
+    text = "".join(random.Random(3).choices("abc", k=20_000))
+    variants = [text, "x" + text, text[:-1], text[:10_000] + "y" + text[10_001:], text[:-2] + "zz"]
+    pairs = one_edit_pairs(frame(spark, "id bigint, text string", list(enumerate(variants))))
+    assert row_set(pairs) == {(0, 1), (0, 2), (0, 3)}
