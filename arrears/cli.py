@@ -21,7 +21,7 @@ from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
 from arrears.sources.json_records import json_lines, write_json_records
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import release_scratch
-from arrears.warehouse.append import append_new_certificates
+from arrears.warehouse.append import AppendRefused, append_new_certificates
 from arrears.warehouse.database import Database, content_totals
 from arrears.warehouse.refresh import LoadRefused, refresh, validate
 from arrears.warehouse.store import IncompleteLoad, Warehouse
@@ -45,7 +45,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command. A failure that the user can put right is explained, and gives status 1."""
     try:
         arguments.command(spark, arguments)
-    except (CommandError, ExtractError, IncompleteLoad, LoadRefused) as failure:
+    except (AppendRefused, CommandError, ExtractError, IncompleteLoad, LoadRefused) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
     return 0

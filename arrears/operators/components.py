@@ -76,6 +76,8 @@ def _contracted(edges: DataFrame, merges: DataFrame, hubs: HotKeys) -> DataFrame
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
+    """Hook each root onto its lowest neighbouring root and flatten the trees, until no edge joins two of them."""
+
     def label(graph: pd.DataFrame) -> pd.DataFrame:
         nodes, ends = np.unique(graph[["a", "b"]].to_numpy(), return_inverse=True)
         a, b = ends.reshape(-1, 2).T

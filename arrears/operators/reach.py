@@ -60,6 +60,8 @@ def _still_reachable(memberships: DataFrame, levels: list[DataFrame]) -> DataFra
 
 
 def _finish_in_tasks(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Carry the search on from the frontier through whole, small components."""
+
     def search(pairs: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         groups_of, members_of = defaultdict(list), defaultdict(list)
         for node, group in zip(pairs["node"], pairs["group"]):

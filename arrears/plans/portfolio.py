@@ -28,11 +28,13 @@ def cube(ledger: Ledger) -> DataFrame:
     axes = ["category", "status_name", "ano"]
     named = ledger.with_status(ledger.with_nature(ledger.certificates)).withColumnRenamed("anoinscricao", "ano")
     # Cubing the finest cells, not the certificates, spares each certificate eight copies.
-    return named.groupBy(*axes).agg(*_count_and_balance()).cube(*axes).agg(
+    cells = named.groupBy(*axes).agg(*_count_and_balance())
+    totals = cells.cube(*axes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("certificate_count").alias("certificate_count"),
         money_sum("total_balance").alias("total_balance"),
-    ).select("rolled_up", *axes, "certificate_count", "total_balance")
+    )
+    return totals.select("rolled_up", *axes, "certificate_count", "total_balance")
 
 
 def aging(ledger: Ledger, as_of_year: int) -> DataFrame:

@@ -18,7 +18,8 @@ from arrears.warehouse.schema import DEBTOR, FACT_FIELDS
 class FactLoad(StreamJob):
     """Turns arriving certificates into facts, and quarantines those that break a constraint.
 
-    The other extracts are static. Streamed facts have no id; they keep their certificate row's position.
+    The other extracts are static, and give the same surrogate keys as a full load. Streamed facts have no id; they
+    keep their certificate row's position.
     """
 
     caches_batch = True

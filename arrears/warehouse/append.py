@@ -10,11 +10,16 @@ from arrears.sources.batch_tables import BatchTable
 from arrears.sources.extracts import SCHEMAS, Extracts
 from arrears.sources.scratch import materialize
 from arrears.warehouse import dimensions
+from arrears.warehouse.constraints import row_violations
 from arrears.warehouse.facts import DimensionKeys, build_facts, number_facts, unloadable_reason
 from arrears.warehouse.schema import CALENDAR, DEBTOR, FACT
 from arrears.warehouse.store import Warehouse
 
 
+class AppendRefused(Exception):
+    """A newly linked debtor breaks a constraint, so nothing was appended."""
+
+
 def quarantined_certificates(warehouse: Warehouse) -> BatchTable:
     """The new certificates that broke a constraint, whole and with their ``reason``."""
     schema = f"{SCHEMAS['certificate_updates']}, reason string"
@@ -24,11 +29,12 @@ def quarantined_certificates(warehouse: Warehouse) -> BatchTable:
 def append_new_certificates(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
     """Append the facts of the feed's certificates that the warehouse lacks, and return them as stored.
 
-    A certificate enters with its first row in the feed, and its ids continue the stored ones. The calendar and
-    the debtors are extended first and the facts come last, in one batch. Each step adds only what is missing,
+    A certificate enters with its first row in the feed, and its ids continue the stored ones. The debtors and
+    the calendar are extended first and the facts come last, in one batch. Each step adds only what is missing,
     so a run that was cut short can be repeated, and repeating a finished one adds nothing.
     """
     stored = warehouse.read()
+    _extend_debtors(warehouse, extracts)
     feed = extracts["certificate_updates"].where(F.col("numcda").isNotNull())
     loaded = stored.fact.select(F.col("num_cda_nk").alias("numcda"))
     loaded = KeyFilter(feed, "numcda").narrow(loaded).distinct()
@@ -41,7 +47,6 @@ def append_new_certificates(warehouse: Warehouse, extracts: Extracts) -> DataFra
         warehouse.spark,
         lambda: _quarantine(warehouse, unseen.where(F.col("reason").isNotNull())),
         lambda: _extend_calendar(warehouse, accepted),
-        lambda: _extend_debtors(warehouse, extracts),
     )
     if accepted.isEmpty():
         return stored.fact.limit(0)
@@ -66,5 +71,9 @@ def _extend_calendar(warehouse: Warehouse, certificates: DataFrame) -> None:
 def _extend_debtors(warehouse: Warehouse, extracts: Extracts) -> None:
     table = warehouse.table(DEBTOR)
     newcomers = dimensions.new_debtors(extracts["debtor_links"], table.read(), dimensions.person_rows(extracts))
-    if newcomers is not None:
-        table.append(newcomers)
+    if newcomers is None:
+        return
+    violation = row_violations(DEBTOR, newcomers).first()
+    if violation:
+        raise AppendRefused(f"A new debtor's {' and '.join(violation.complaints)}: {violation.record}")
+    table.append(newcomers)

@@ -11,7 +11,7 @@ from arrears.plans.publish import load_and_publish, published_figures
 from arrears.sources.batch_tables import BatchTable
 from arrears.sources.csv_extracts import ExtractError
 from arrears.sources.extracts import Extracts
-from arrears.warehouse.append import append_new_certificates, quarantined_certificates
+from arrears.warehouse.append import AppendRefused, append_new_certificates, quarantined_certificates
 from arrears.warehouse.constraints import find_violations, yearly_integrity
 from arrears.warehouse.database import Database, configured_database
 from arrears.warehouse.refresh import LoadRefused, refresh
@@ -193,6 +193,17 @@ def test_appending_extends_the_dimensions_and_is_safe_to_repeat(spark, star, fil
     assert rows(quarantined_certificates(filled).read(), "numcda", "reason") == [(41, "no_year")]
 
 
+def test_appending_refuses_a_new_debtor_whose_name_does_not_fit(spark, star, filled, extracts_dir):
+    folder = extracts_dir(
+        certificate_updates=[update(1, 40, "2025-01-01")],
+        debtor_links=links((40, 5)),
+        individuals=[individual(5, "x" * 256)],
+    )
+    with pytest.raises(AppendRefused, match="nome is longer than 255"):
+        append_new_certificates(filled, Extracts.from_parquet(spark, folder))
+    assert contents(filled.read()) == contents(star)
+
+
 def test_a_database_holds_the_same_rows_after_two_loads(spark, star):
     with configured_database(spark) as database:
         for _ in range(2):
