@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.numbers import to_cents
 from arrears.functions.text import contains_pattern
-from arrears.operators.joins import look_up
+from arrears.operators.joins import fits_broadcast, look_up
 from arrears.operators.windows import over_large_groups
 from arrears.plans.report_sources import ReportSource
 from arrears.plans.search import MAX_PAGE_SIZE, SORT_COLUMNS, SORT_ORDERS, Search, as_records, searchable_debts
@@ -59,9 +59,14 @@ def _estimated_cutoffs(sampled: DataFrame, fraction: float, margin: float) -> Da
 
 
 def _up_to(cutoffs: DataFrame, debts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each request's debts up to its cutoff, or at least the first ``page_end`` of them."""
     matches = _matches(debts, materialize(targets.join(cutoffs, "request_id", "left")))
     leading = matches.where("last_key IS NULL OR sort_key < last_key OR (sort_key = last_key AND src_pos <= last_pos)")
-    return materialize(leading.drop("last_key", "last_pos"))
+    leading = materialize(leading.drop("last_key", "last_pos"))
+    if fits_broadcast(leading):
+        return leading
+    # Every debt has a fact, so later ones can't be on the page. Trimming them spares scores and links a shuffle.
+    return materialize(_ranked(leading, ["src_pos"]).where(F.col("row_no") <= F.col("page_end")).drop("row_no"))
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
