@@ -1,6 +1,6 @@
 """Array primitives for working on a batch of texts inside a task, without a Python loop over words."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -127,6 +127,11 @@ class Words:
         """The text that each of the given words is in."""
         return np.searchsorted(self.bounds, words, side="right") - 1
 
+    def code_points(self, row: int, places: Sequence) -> list:
+        """Turn offsets in ``data`` into offsets in the characters of one text."""
+        start, stop = self.offsets[row : row + 2]
+        return np.searchsorted(start + np.flatnonzero(self.data[start:stop] >> 6 != 0b10), places).tolist()
+
     def strings(self) -> pa.Array:
         words_and_gaps = strings_of(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import read_table
+from arrears.llm.corpus import held_out, read_table, text_or_empty
+from arrears.llm.decontamination import contamination_report
+from arrears.llm.language_id import LanguageModel
 from arrears.llm.packing import place_pieces, token_pieces
+from arrears.llm.substring_dedup import remove_repeats
 from arrears.llm.token_counts import count_tokens
 from arrears.llm.tokenizer import tokenizer_path
+from arrears.llm.toxicity import ToxicityModel
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -25,3 +29,29 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return model.score(docs).select("doc_id", held_out().alias("held_out"), "score", "predicted", "passages")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out documents."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = LanguageModel.fit(docs.where(~held_out())).predict(docs)
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of the words that it keeps."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace(text_or_empty(), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which items."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
