@@ -1,15 +1,30 @@
-"""Reading corpus tables, and telling their rows apart."""
+"""Reading and storing corpus tables, and telling their rows apart."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.sources.scratch import materialize
+
 FOLDS = 5
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write a scratch table, and have Spark free the shuffles behind it at once instead of at some later collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth of ``doc_id`` values that no model learns from; false without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from arrears.llm.corpus import held_out, read_table, text_or_empty
 from arrears.llm.decontamination import contamination_report
+from arrears.llm.html_extraction import extract_text
+from arrears.llm.jaccard_join import JaccardJoin
 from arrears.llm.language_id import LanguageModel
 from arrears.llm.packing import place_pieces, token_pieces
 from arrears.llm.substring_dedup import remove_repeats
@@ -27,7 +29,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return manifest_of(read_table(spark, data_dir, "documents"))
+
+
+def manifest_of(docs: DataFrame) -> DataFrame:
+    """The packing manifest of any documents. Their ids are summed up before the pieces are shuffled."""
+    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -55,3 +62,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which items."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, named by its smallest id."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()

@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first_length: in
     def cut(texts: pa.Array, cleared: pa.Array) -> pa.Array:
         return in_slices(partial(_cut, window=window), texts, cleared)
 
-    rows = rows.select("doc", cut("doc.text", "cleared").alias("cut"))
+    # Marked so that a later filter on the counts is not pushed below it, where it would run a second time.
+    rows = rows.select("doc", cut.asNondeterministic()("doc.text", "cleared").alias("cut"))
     result = F.col("doc").withField("text", F.coalesce("cut.text", "doc.text"))
     result = result.withField("n_words", F.col("cut.n_words")).withField("n_removed", F.col("cut.n_removed"))
     return rows.select(result.alias("doc")).select("doc.*")
