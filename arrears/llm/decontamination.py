@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.batches import bounds_of, over_windows, ragged, run_starts, small_batches
 from arrears.llm.corpus import document_key
+from arrears.llm.workers import ship_library
 from arrears.operators.frames import empty_frame, union_all
 from arrears.operators.joins import broadcast_if_small
 from arrears.sources.scratch import materialize
@@ -92,6 +93,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
+    ship_library(docs.sparkSession)
     passages = materialize(_passages(benchmark, tolerance))
     blocks = math.ceil(passages.count() * tolerance.passage_chars / block_chars)
     texts = docs.select(document_key().alias("key"), "text")

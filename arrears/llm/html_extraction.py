@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from arrears.llm.batches import small_batches
 from arrears.llm.corpus import text_or_empty
 from arrears.llm.dom import Block, outline, stable_hash
+from arrears.llm.workers import ship_library
 from arrears.operators.joins import fits_broadcast, salted_join
 from arrears.operators.skew import find_hot_keys
 from arrears.sources.scratch import materialize
@@ -76,6 +77,7 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Da
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """One row per ``host`` and ``node``: its ``pages`` out of ``host_pages``, and its three importances from 0 to 1."""
+    ship_library(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), F.col("html").alias("text")).dropna()
     features = hosted.mapInArrow(_features, "node long, kind long, feature long, weight long, times long")
     times = F.sum("times")

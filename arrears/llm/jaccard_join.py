@@ -30,6 +30,7 @@ from arrears.functions.numbers import ceil_div
 from arrears.llm.batches import bounds_of, in_slices, mix, ragged, small_batches, struct_of
 from arrears.llm.corpus import document_key, store
 from arrears.llm.shingles import SHINGLE_WORDS, shingle_sets
+from arrears.llm.workers import ship_library
 from arrears.operators.components import connected_components, with_component_summary
 from arrears.operators.frames import empty_frame
 from arrears.operators.joins import broadcast_if_small, salted_join
@@ -75,6 +76,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         self._docs, self._similarity, self._spark = docs, similarity, docs.sparkSession
+        ship_library(self._spark)
         texts = docs.select("doc_id", document_key().alias("key"), "text")
         self._members = store(_set_ids(texts, similarity))
         first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "key")).alias("first")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.batches import in_slices, run_starts, slices, struct_of, utf8
+from arrears.llm.workers import ship_library
 from arrears.operators.joins import broadcast_if_small
 from arrears.sources.scratch import materialize
 
@@ -93,6 +94,7 @@ class LanguageModel:
         """
         if not 0 <= order <= 6:
             raise ValueError("The order must be from 0 to 6.")
+        ship_library(docs.sparkSession)
         nodes = _commonest(materialize(_gram_counts(docs, order)), max_nodes).toArrow()
         languages = sorted(nodes["lang"].unique().to_pylist())
         return cls(order, {lang: ContextTree(nodes.filter(pc.field("lang") == lang), order) for lang in languages})
@@ -114,6 +116,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Equal
         code lengths go to the language that sorts first. Other columns are ignored.
         """
+        ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def shortest(texts: pa.Array) -> pa.Array:

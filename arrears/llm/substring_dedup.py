@@ -37,6 +37,7 @@ from arrears.llm.batches import (
     window_hashes,
 )
 from arrears.llm.corpus import document_key
+from arrears.llm.workers import ship_library
 
 WINDOW_WORDS = 35
 
@@ -51,6 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first_length: in
     A text that loses nothing stays as it is, null or not; otherwise the white space before each kept word stays.
     Repeated rows are repeats of each other, and ``doc_id`` may be null or shared.
     """
+    ship_library(docs.sparkSession)
     # All levels join the same rows on the same key, so Spark shuffles the texts once and reads them several times.
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
     rows = rows.withColumn("cleared", F.array().cast("array<long>"))

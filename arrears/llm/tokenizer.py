@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from arrears.llm.batches import NOT_SPACE, bounds_of, in_slices, slices, strings_of, utf8
+from arrears.llm.workers import ship_library
 
 # The text to encode at once: the more, the fewer times each distinct word is looked up.
 ENCODE_BYTES = 1 << 22
@@ -54,6 +55,7 @@ class SharedTokenizer:
     """A ``.json`` tokenizer file that is read where the application starts, so that executors don't need it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        ship_library(spark)
         self._definition = spark.sparkContext.broadcast(Tokenizer.from_file(path).to_str())
 
     def encoder(self) -> "Encoder":

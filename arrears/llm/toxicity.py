@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.batches import ALPHANUMERIC, Words, in_slices, mix, run_starts, small_batches
 from arrears.llm.shingles import shingle_sets
+from arrears.llm.workers import ship_library
 from arrears.sources.scratch import materialize
 
 # Every distinct word of a slice is normalised once, so slices are larger than usual.
@@ -138,6 +139,7 @@ class ToxicityModel:
         Null ids and labels are ignored, an id with both labels is toxic, and copies and near copies count once.
         Without examples of both classes no word is toxic, and so no document is.
         """
+        ship_library(docs.sparkSession)
         examples = _distinct_examples(docs.select("doc_id", "text"), labels, training.max_examples)
         odds = _count_words(examples, training)
         return cls(odds, _fit_law(_best_scores(examples, odds)))
@@ -149,6 +151,7 @@ class ToxicityModel:
         together, and reaches 0.5 just when there is one. A passage has its ``start`` and ``end`` in code points. A
         text that is null, empty or free of toxic words scores 0. The verdict depends on nothing but the text.
         """
+        ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT_TYPE)
