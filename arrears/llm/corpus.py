@@ -1,9 +1,11 @@
 """Reading and storing corpus tables, and telling their rows apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.sources.scratch import materialize
+from arrears.sources.scratch import materialize, scratch_path, temporary_scratch
 
 FOLDS = 5
 
@@ -25,6 +27,15 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` gives, and delete the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with temporary_scratch(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth of ``doc_id`` values that no model learns from; false without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))

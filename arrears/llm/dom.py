@@ -55,7 +55,8 @@ class Element:
     def child(self, tag: str, label: str, is_furniture: bool, is_main: bool) -> "Element":
         place = self.children[label] = 0 if tag in _PROSE else self.children.get(label, 0) + 1
         # An article's own header is part of it, and so is the main element of a page that a form wraps whole.
-        is_furniture = (self.is_furniture and tag != "main") or (is_furniture and not (self.is_main and tag == "header"))
+        is_furniture &= not (self.is_main and tag == "header")
+        is_furniture |= self.is_furniture and tag != "main"
         return Element(stable_hash(f"{label} {place}", self.node), tag, self, is_furniture, self.is_main or is_main)
 
 

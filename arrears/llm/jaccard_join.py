@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.numbers import ceil_div
 from arrears.llm.batches import bounds_of, in_slices, mix, ragged, small_batches, struct_of
-from arrears.llm.corpus import document_key, store
+from arrears.llm.corpus import document_key, store, store_only_result
 from arrears.llm.shingles import SHINGLE_WORDS, shingle_sets
 from arrears.llm.workers import ship_library
 from arrears.operators.components import connected_components, with_component_summary
@@ -67,6 +67,22 @@ class Similarity:
         return size - self.least_overlap(size) + self.screen_surplus(size)
 
 
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """:meth:`JaccardJoin.classes`, leaving none of the join's intermediate tables behind."""
+    return store_only_result(docs.sparkSession, lambda: JaccardJoin(docs, similarity).classes())
+
+
+def class_representatives(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each class with all its columns: the one with the smallest id, and that only once."""
+    surplus = store_only_result(docs.sparkSession, lambda: JaccardJoin(docs, similarity).surplus())
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    kept, repeated = rows.join(broadcast_if_small(surplus), "key", "left_anti"), surplus.where("stays")
+    if not repeated.isEmpty():
+        repeats = rows.join(broadcast_if_small(repeated), "key", "left_semi")
+        kept = kept.union(repeats.groupBy("key").agg(F.min_by("doc", F.to_json("doc"))))
+    return kept.select("doc.*")
+
+
 class JaccardJoin:
     """The shingle sets of the ``text`` of ``docs``, indexed for joining.
 
@@ -99,17 +115,11 @@ class JaccardJoin:
         component_id = F.coalesce("keeper.doc_id", "doc_id").alias("component_id")
         return self._with_keepers().select("doc_id", "n_shingles", component_id)
 
-    def representatives(self) -> DataFrame:
-        """One row of each class with all its columns: the one with the smallest id, and that only once."""
+    def surplus(self) -> DataFrame:
+        """Each document ``key`` with rows to spare, and whether one of them ``stays`` to represent its class."""
         linked = self._with_keepers().where(F.col("keeper").isNotNull())
         fates = linked.groupBy("key", (F.col("key") == F.col("keeper.key")).alias("stays")).count()
-        affected = store(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
-        rows = self._docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-        kept, repeated = rows.join(broadcast_if_small(affected), "key", "left_anti"), affected.where("stays")
-        if not repeated.isEmpty():
-            repeats = rows.join(broadcast_if_small(repeated), "key", "left_semi")
-            kept = kept.union(repeats.groupBy("key").agg(F.min_by("doc", F.to_json("doc"))))
-        return kept.select("doc.*")
+        return fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
 
     def _with_keepers(self) -> DataFrame:
         keeper = [F.min("first").alias("keeper")]
@@ -265,7 +275,8 @@ def _open_buckets(postings: DataFrame, pivot_rank: Column) -> DataFrame:
     # Stored, so that all slices of a bucket agree on its major component even after a retry.
     buckets = store(buckets.where("components > 1 AND most_reach >= least_size"))
     joined = salted_join(postings, buckets, "token", left_hot=find_hot_keys(postings, "token").spread("set_id"))
-    return store(joined.where("reach >= least_size AND size <= most_reach").drop("components", "least_size", "most_reach"))
+    hopeful = joined.where("reach >= least_size AND size <= most_reach")
+    return store(hopeful.drop("components", "least_size", "most_reach"))
 
 
 def _may_link(other: str) -> Column:

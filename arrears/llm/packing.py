@@ -89,7 +89,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
             yield pa.record_batch({"piece": batch["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    in_turn = dealt.repartition(SHUFFLE_PARTITIONS.of(pieces.sparkSession), "shard").sortWithinPartitions("shard", "turn")
+    by_shard = dealt.repartition(SHUFFLE_PARTITIONS.of(pieces.sparkSession), "shard")
+    in_turn = by_shard.sortWithinPartitions("shard", "turn")
     return in_turn.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arrears.llm.corpus import held_out, read_table, text_or_empty
 from arrears.llm.decontamination import contamination_report
 from arrears.llm.html_extraction import extract_text
-from arrears.llm.jaccard_join import JaccardJoin
+from arrears.llm.jaccard_join import similarity_classes
 from arrears.llm.language_id import LanguageModel
 from arrears.llm.packing import place_pieces, token_pieces
 from arrears.llm.substring_dedup import remove_repeats
@@ -71,4 +71,4 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, named by its smallest id."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+    return similarity_classes(read_table(spark, data_dir, "documents"))

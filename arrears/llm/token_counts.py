@@ -116,7 +116,8 @@ def _encode_chunk(tokenizer: Tokenizer, text: str, start: int, chunking: Chunkin
     first_tokens = run_starts(np.array(encoding.word_ids, np.int64)).tolist()
     places = {encoding.token_to_chars(token)[0]: token for token in reversed(first_tokens)}
     # Near the edge of an overlap, one of the two chunks may hold only a part of a special token or a pattern.
-    margin = _LOOKAHEAD + max((len(added.content) for added in tokenizer.get_added_tokens_decoder().values()), default=0)
+    special_tokens = tokenizer.get_added_tokens_decoder().values()
+    margin = _LOOKAHEAD + max((len(token.content) for token in special_tokens), default=0)
 
     def word_starts(edge: int) -> list[tuple[int, int]]:
         inner = range(edge + margin, edge + chunking.overlap - margin)

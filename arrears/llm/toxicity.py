@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from arrears.llm.batches import ALPHANUMERIC, Words, in_slices, mix, run_starts, small_batches
 from arrears.llm.shingles import shingle_sets
 from arrears.llm.workers import ship_library
-from arrears.sources.scratch import materialize
+from arrears.sources.scratch import materialize, temporary_scratch
 
 # Every distinct word of a slice is normalised once, so slices are larger than usual.
 _SLICE_BYTES = 1 << 22
@@ -33,8 +33,8 @@ _COPY_HASHES = 3
 # A passage is significant if it alone makes its document as likely toxic as not.
 _SIGNIFICANT = -math.log(math.log(2))
 
-_PASSAGE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64()), ("e_value", pa.float64())])
-_VERDICT = pa.struct([("score", pa.float64()), ("passages", pa.list_(_PASSAGE))])
+_PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()})
+_VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 _VERDICT_TYPE = "score double, passages array<struct<start: long, end: long, log_odds: double, e_value: double>>"
 
 
@@ -140,9 +140,10 @@ class ToxicityModel:
         Without examples of both classes no word is toxic, and so no document is.
         """
         ship_library(docs.sparkSession)
-        examples = _distinct_examples(docs.select("doc_id", "text"), labels, training.max_examples)
-        odds = _count_words(examples, training)
-        return cls(odds, _fit_law(_best_scores(examples, odds)))
+        with temporary_scratch(docs.sparkSession):
+            examples = _distinct_examples(docs.select("doc_id", "text"), labels, training.max_examples)
+            odds = _count_words(examples, training)
+            return cls(odds, _fit_law(_best_scores(examples, odds)))
 
     def verdict(self, docs: DataFrame) -> Column:
         """For each ``text`` of ``docs``, a ``score`` from 0 to 1 and the significant ``passages``.

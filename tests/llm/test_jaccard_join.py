@@ -2,9 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
-from arrears.llm.jaccard_join import JaccardJoin, Similarity
+from arrears.llm.jaccard_join import JaccardJoin, Similarity, class_representatives, similarity_classes
 from tests.frames import rows
 from tests.llm.made_up import ODD_ROWS, documents, prose, words
 
@@ -51,7 +49,7 @@ def corpus():
 
 def test_classes_are_those_of_comparing_all_pairs(spark):
     values = corpus()
-    found = rows(JaccardJoin(documents(spark, values)).classes())
+    found = rows(similarity_classes(documents(spark, values)))
     assert Counter(found) == Counter(brute_force_classes(values, Similarity()))
 
 
@@ -66,14 +64,19 @@ def test_no_link_is_lost_when_buckets_are_tiled_and_keys_split(spark, as_if_larg
 
 def test_one_row_stays_of_a_large_group_whose_pairs_are_never_formed(spark, monkeypatch):
     proposed, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: proposed.append(pairs.count()) or verify(join, pairs))
+
+    def count_and_verify(join, pairs):
+        proposed.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     values = [*enumerate([prose(5, 150)] * 200 + [f"{prose(5, 150)} signed {number}" for number in range(400)])]
     docs = documents(spark, [*values, values[0], *ODD_ROWS])
-    kept = JaccardJoin(docs).representatives()
+    kept = class_representatives(docs)
     assert kept.columns == docs.columns
     assert Counter(rows(kept, "doc_id", "text")) == Counter([values[0], *ODD_ROWS[:-1]])
     assert sum(proposed) <= 2 * 400
 
 
 def test_an_empty_table_has_no_classes(spark):
-    assert rows(JaccardJoin(documents(spark, [])).classes()) == []
+    assert rows(similarity_classes(documents(spark, []))) == []
