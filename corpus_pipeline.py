@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.corpus import held_out, read_table, store
 from arrears.llm.decontamination import drop_contaminated
-from arrears.llm.jaccard_join import JaccardJoin
+from arrears.llm.jaccard_join import class_representatives
 from arrears.llm.queries import manifest_of
 from arrears.llm.substring_dedup import remove_repeats
 from arrears.llm.toxicity import ToxicityModel
@@ -22,7 +22,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of repeated rows, copies and near copies, the smallest id stays. Texts without words all stay."""
-    return JaccardJoin(docs).representatives()
+    return class_representatives(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
