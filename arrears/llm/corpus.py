@@ -9,7 +9,11 @@ from arrears.sources.scratch import materialize, scratch_path, temporary_scratch
 
 FOLDS = 5
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as their result is stored, and rows of text reach Python in batches of modest size.
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,14 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a scratch table, and have Spark free the shuffles behind it at once instead of at some later collection."""
+    """Compute ``rows`` into a scratch table with as little disk and memory as Spark's settings allow."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: conf.get(key) for key in _FRUGAL}
+    for key, value in _FRUGAL.items():
+        conf.set(key, value)
     try:
         return materialize(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arrears.llm.batches import bounds_of, ragged, small_batches
+from arrears.llm.corpus import store
 from arrears.llm.tokenizer import ENCODE_BYTES, SharedTokenizer
 from arrears.settings import SHUFFLE_PARTITIONS
-from arrears.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 
@@ -71,7 +71,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
     A hash of the piece decides its shard and its turn, so a retried task or another partitioning gives the same
     sequences. Equally good levels go to the fullest. Sequence ids are unique, but not consecutive between shards.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = store(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
     dealt = pieces.select(F.struct("*").alias("piece"), F.xxhash64("*").alias("turn"))
     dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards)))

@@ -79,6 +79,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
+        # Arrow would otherwise hold on to the memory of every outgrown copy of the remembered words.
+        pa.default_memory_pool().release_unused()
         data, offsets = utf8(texts)
         is_cut = self._can_cut(data)
         is_cut[offsets] = True
