@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.models.convergence import MAX_ITERATIONS, warn_if_stopped
 from arrears.operators.frames import union_all
 from arrears.sources.scratch import materialize
 
@@ -32,7 +33,9 @@ def enrolment_decades() -> Column:
     return F.when(year.isNotNull(), (F.least(F.greatest(year, F.lit(1970)), F.lit(2060)) - 2015) / 10)
 
 
-def fit_chance(rows: DataFrame, target: Column, codes: Sequence[str], numbers: Sequence[str]) -> PipelineModel:
+def fit_chance(
+    rows: DataFrame, target: Column, codes: Sequence[str], numbers: Sequence[str], max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
     """Learn ``target``, an outcome or a probability, from stored rows.
 
     ``codes`` are categories. They are hashed, so there is no vocabulary to collect and an unseen one does no harm.
@@ -50,10 +53,13 @@ def fit_chance(rows: DataFrame, target: Column, codes: Sequence[str], numbers: S
     hasher = FeatureHasher(
         inputCols=[*codes, *numbers], categoricalCols=list(codes), outputCol="features", numFeatures=_HASHED_FEATURES
     )
+    penalty = _PENALTY_ROWS / (rows.count() + 1)
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY_ROWS / (rows.count() + 1), standardization=False, maxIter=30, tol=1e-5
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=max_iterations, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(materialize(weighted.where(F.col("weight") > 0)))
+    model = Pipeline(stages=[hasher, regression]).fit(materialize(weighted.where(F.col("weight") > 0)))
+    warn_if_stopped("logistic regression", model.stages[-1].summary.totalIterations, max_iterations)
+    return model
 
 
 def with_chance(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

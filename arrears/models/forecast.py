@@ -1,6 +1,6 @@
 """Forecasting a year of monthly registrations from the years before it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import ratio
@@ -11,11 +11,11 @@ from arrears.sources.scratch import materialize
 _SEASON_SMOOTHING = 500
 
 
-def forecast_registrations(ledger: Ledger, year: int, history_years: int = 6) -> DataFrame:
+def forecast_registrations(ledger: Ledger, year: int, decay: float = 0.7) -> DataFrame:
     """Per tax category and month of ``year``, the forecast and the actual number of registrations.
 
-    The forecast uses only earlier years: a straight line through a category's recent annual totals gives its
-    volume, which is spread over the months by their usual shares.
+    The forecast uses all earlier years, each weighing ``decay`` times as much as the one after it. A weighted
+    straight line through a category's annual totals gives its volume, which is spread by the months' usual shares.
     """
     registered = ledger.with_nature(ledger.certificates, known_only=True).where(F.year("registered_on") <= year)
     calendar = [F.year("registered_on").alias("year"), F.month("registered_on").alias("month")]
@@ -24,15 +24,21 @@ def forecast_registrations(ledger: Ledger, year: int, history_years: int = 6) ->
     # Months without registrations are evidence too, so the series is made whole.
     known = counts.where(F.col("year") < year).groupBy("category").agg(F.min("year").alias("since"))
     series = (
-        known.withColumn("year", F.explode(F.sequence(F.greatest("since", F.lit(year - history_years)), F.lit(year))))
+        known.withColumn("year", F.explode(F.sequence("since", F.lit(year))))
         .withColumn("month", F.explode(F.lit(list(range(1, 13)))))
         .join(counts, ["category", "year", "month"], "left")
         .fillna(0, "count")
     )
-    past = F.when(F.col("year") < year, F.col("count"))
+    age, count = year - F.col("year"), F.col("count")
+    weight = F.when(age > 0, F.pow(F.lit(decay), age - 1))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    slope = F.try_divide(mean(age * count) - mean(age) * mean(count), mean(age * age) - mean(age) * mean(age))
     months = series.groupBy("category", "month").agg(
-        F.sum(past).alias("past"),
-        F.coalesce(F.regr_intercept(past, F.col("year") - year), F.avg(past)).alias("trend"),
+        F.sum(weight * count).alias("past"),
+        (mean(count) - F.zeroifnull(slope) * mean(age)).alias("trend"),
         F.sum(F.when(F.col("year") == year, F.col("count"))).alias("actual_count"),
     )
 

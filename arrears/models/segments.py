@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.labels import is_paid
 from arrears.functions.numbers import money_sum_or_zero, ratio
+from arrears.models.convergence import MAX_ITERATIONS, warn_if_stopped
 from arrears.plans.ledger import Ledger
 from arrears.session import map_concurrently
 from arrears.sources.scratch import materialize
@@ -53,9 +54,10 @@ def _centres(debtors: DataFrame, point: list[Column], segments: int) -> list[lis
 
     # k-means can settle in a poor optimum, so it is started several times.
     def attempt(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, weightCol="debtors", seed=seed, initSteps=3, maxIter=50, tol=5e-3, solver="row")
-        return kmeans.fit(cells)
+        kmeans = KMeans(k=segments, weightCol="debtors", seed=seed, initSteps=3, tol=5e-3, solver="row")
+        return kmeans.setMaxIter(MAX_ITERATIONS).fit(cells)
 
     models = map_concurrently(debtors.sparkSession, attempt, range(_ATTEMPTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_if_stopped("clustering", best.summary.numIter, MAX_ITERATIONS)
     return sorted(centre.tolist() for centre in best.clusterCenters())

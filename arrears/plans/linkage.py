@@ -1,14 +1,15 @@
 """Deciding which persons without a tax number are the same taxpayer.
 
 Two persons of the same kind match when their names are equal or one typo apart, and that is unlikely to be chance:
-either the name is distinctive, or they also have a co-debtor in common whom few people have. A landlord or builder
-who is liable together with half the town is therefore no evidence. Matches carry through chains.
+either the name is distinctive, or they also have a telling co-debtor in common. Each co-debtor is weighed by the
+namesakes that chance would put among their ties to people of other names. One who has no such ties is proof in a
+register of any size; a landlord who is liable together with half the town is none. Matches carry through chains.
 
 No pairs of namesakes are formed. Each piece of evidence is a clue, and everyone with the same clue is tied together,
 so the work stays linear even when one name is borne by a large part of the register.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.components import spanning_edges, with_component_summary
@@ -20,6 +21,9 @@ from arrears.plans.identity import NameIndex
 from arrears.plans.ledger import Ledger
 from arrears.sources.scratch import materialize
 
+# Names run in families and neighbourhoods, so among one person's ties none is taken to be rarer than this.
+_LEAST_LOCAL_SHARE = 1e-4
+
 
 def link_undocumented(ledger: Ledger, coincidence: float = 0.01) -> DataFrame:
     """Each person without a positive tax number, with the master record of their taxpayer.
@@ -67,13 +71,13 @@ def _clues(ledger: Ledger, persons: DataFrame, coincidence: float) -> DataFrame:
     chances = _name_chances(members, index.bearers, population)
     candidates = materialize(_shared(members, "block").join(chances, "idpessoa"))
 
-    distinctive = F.col("name_chance") * population < coincidence
+    # A name that two tax numbers bear is known not to be distinctive.
+    one_taxpayer = F.col("lowest_document").eqNullSafe(F.col("highest_document"))
+    distinctive = one_taxpayer & (F.col("name_chance") * population < coincidence)
     by_name = candidates.where(distinctive).select("idpessoa", "document", "block", F.lit("name"))
-    # A co-debtor tied to this many persons would be shared with a namesake by chance too often.
-    doubtful = candidates.where(~distinctive).withColumn("tie_limit", coincidence * population / F.col("holders"))
-    by_codebtor = _with_telling_codebtors(ledger, doubtful.select("idpessoa", "document", "block", "tie_limit")).select(
-        "idpessoa", "document", F.concat_ws("/", "block", "partner"), F.lit("co-debtor")
-    )
+    local_share = F.greatest(F.col("holders") / population, F.lit(_LEAST_LOCAL_SHARE)).alias("local_share")
+    doubtful = candidates.where(~distinctive).select("idpessoa", "document", "block", local_share)
+    by_codebtor = _codebtor_clues(ledger, doubtful, coincidence).withColumn("evidence", F.lit("co-debtor"))
     return by_name.union(by_codebtor).toDF("idpessoa", "document", "clue", "evidence").distinct()
 
 
@@ -97,13 +101,36 @@ def _name_chances(persons: DataFrame, everyone: DataFrame, population: int) -> D
     return words.groupBy("idpessoa").agg(F.product("share").alias("name_chance"))
 
 
-def _with_telling_codebtors(ledger: Ledger, candidates: DataFrame) -> DataFrame:
-    """Candidates with each ``partner`` on their certificates who has fewer ties than their ``tie_limit``."""
+def _codebtor_clues(ledger: Ledger, candidates: DataFrame, coincidence: float) -> DataFrame:
+    """``idpessoa``, ``document`` and ``clue`` for the candidates whom a telling co-debtor ties to their block.
+
+    A block's namesakes on one certificate form a cell. Only the cell meets the certificate's other debtors, and its
+    first person stands for it, so a certificate full of namesakes costs its size.
+    """
     sizes = ledger.links.groupBy("numcda").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
     shared = materialize(ledger.with_debtors(sizes))
     ties = shared.groupBy(F.col("idpessoa").alias("partner")).agg(F.sum("others").alias("ties"))
-
-    # Everyone on a certificate is tied to all its others, so one that is too large holds no such partner.
-    liable = salted_join(shared, candidates, "idpessoa", left_hot=ledger.busy_debtors).where("others < tie_limit")
-    pairs = with_partners(materialize(liable), shared, "numcda", "idpessoa")
-    return salted_join(pairs, ties, "partner", left_hot=ledger.busy_debtors.named("partner")).where("ties < tie_limit")
+    liable = materialize(salted_join(shared, candidates, "idpessoa", left_hot=ledger.busy_debtors))
+    first = F.min(F.struct("document", "idpessoa")).alias("first")
+    cells = liable.groupBy("numcda", "block", "others", "local_share").agg(F.count("*").alias("namesakes"), first)
+
+    def is_telling(all_ties: str) -> Column:
+        return (F.col(all_ties) - F.col("namesakes")) * F.col("local_share") < coincidence
+
+    # Each debtor of a certificate has at least its strangers as ties, so skipping these cells changes no decision.
+    cells = materialize(cells.where(is_telling("others")).select("*", "first.*").drop("first"))
+    busy = ledger.busy_debtors.named("partner")
+    met = with_partners(cells, shared, "numcda", "idpessoa")
+    bearers = candidates.select(F.col("idpessoa").alias("partner"), "block", F.lit(True).alias("is_namesake"))
+    met = salted_join(met, bearers, ["partner", "block"], "left", left_hot=busy)
+    met = materialize(met.where(F.col("is_namesake").isNull()))
+    weighed = met.groupBy("partner", "block", "local_share").agg(F.sum("namesakes").alias("namesakes"))
+    telling = salted_join(weighed, ties, "partner", left_hot=busy.spread("block")).where(is_telling("ties"))
+    met = materialize(salted_join(met, telling.select("partner", "block"), ["partner", "block"], left_hot=busy))
+
+    told = met.select("numcda", "block").distinct()
+    in_cells = salted_join(liable, told, ["numcda", "block"], left_hot=ledger.crowded_certificates)
+    return union_all(
+        rows.select("idpessoa", "document", F.concat_ws("/", "block", F.lit(link), link).alias("clue"))
+        for rows, link in ((met, "partner"), (in_cells, "numcda"))
+    )

@@ -57,6 +57,8 @@ def as_if_large(configure) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -87,3 +89,20 @@ def data_dir(request, monkeypatch) -> str:
 def extracts_dir(tmp_path_factory) -> Callable[..., str]:
     """Writes the given tables to a new folder; the others are empty."""
     return lambda **tables: write_extracts(tmp_path_factory.mktemp("extracts"), **tables)
+
+
+@pytest.fixture
+def calls_of(monkeypatch) -> Callable[[object, str], list]:
+    """Watches a function, and gives the list to which each of its results is added."""
+
+    def watch(owner: object, name: str) -> list:
+        results, function = [], getattr(owner, name)
+
+        def watched(*arguments, **options):
+            results.append(result := function(*arguments, **options))
+            return result
+
+        monkeypatch.setattr(owner, name, watched)
+        return results
+
+    return watch

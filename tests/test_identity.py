@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from arrears.jobs import debtors as jobs
@@ -86,3 +87,16 @@ def test_linkage_recovers_the_taxpayers_whose_tax_numbers_were_hidden(spark, sam
 
     assert pairs_together(truth, guess) / pairs_together(truth) > 0.9
     assert pairs_together(truth, guess) / pairs_together(guess) > 0.9
+
+
+@pytest.mark.parametrize("others", [0, 100, 1000])
+def test_an_exclusive_codebtor_merges_namesakes_in_a_register_of_any_size(spark, extracts_dir, others):
+    # Every third of the others bears the same name, so it is as common as a name gets.
+    crowd = [individual(person, f"{person} {person}" if person % 3 else "Ana Silva") for person in range(10, others)]
+    proved_common = [individual(-number, "Orquídea Belmonte Fux", number // 3 * number) for number in range(1, 5)]
+    folder = extracts_dir(
+        individuals=[individual(1, "Ana Silva"), individual(2, "Ana Silva"), *crowd, *proved_common],
+        debtor_links=links((1, 1), (1, 3), (2, 2), (2, 3)),
+    )
+    linked = jobs.debtor_record_linkage(spark, folder).where("id_count > 1")
+    assert row_set(linked, "idpessoa", "master_id", "evidence") == {(1, 1, "co-debtor"), (2, 1, "co-debtor")}

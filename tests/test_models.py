@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrears.jobs import models as jobs
-from arrears.models import forecast, imputation, payment
+from arrears.models import chance, forecast, imputation, payment
+from arrears.models.convergence import NotConverged
 from arrears.plans.ledger import Ledger
 from arrears.sources.extracts import Extracts
 from tests.brute_force import grouped
@@ -145,3 +146,20 @@ def test_odd_combinations_of_ordinary_values_rank_first(spark, extracts_dir):
     )
     first = jobs.unusual_certificates(spark, folder).where("unusual_rank <= 2")
     assert row_set(first, "numcda", "oddest_trait") == {(900, "balance_band"), (901, "phase")}
+
+
+def test_even_a_distant_year_moves_the_forecast(spark, extracts_dir):
+    def total(in_2010: int) -> float:
+        years = [2010] * in_2010 + [*range(2009, 2024)] * 10
+        certificates = [certificate(number, datcadastramento=f"{year}-03-20") for number, year in enumerate(years)]
+        folder = extracts_dir(certificates=certificates, debt_natures=natures("ISS"))
+        return sum(count for (count,) in rows(jobs.registration_forecast(spark, folder), "forecast_count"))
+
+    assert total(0) == pytest.approx(10)
+    assert 8 < total(100) < 9.9
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    examples = spark.range(200).select((F.col("id") / 50).alias("size"), (F.col("id") % 7).alias("code"))
+    with pytest.warns(NotConverged, match="2 iterations"):
+        chance.fit_chance(examples, F.col("size") + F.col("code") > 5, ["code"], ["size"], max_iterations=2)
