@@ -14,6 +14,8 @@ NULL_TOKENS = (
 
 # Possessive quantifiers keep the match iterative, so a field of any length is safe.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -28,8 +30,8 @@ def unquote(field: Column) -> Column:
 
 
 def leaves_quote_open(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, as when a quoted field goes on in the next line."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    """Whether a line ends within a quoted field. A quote opens one only at the start of a field."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
 
 
 def unless_null_token(text: Column) -> Column:
@@ -47,4 +49,6 @@ def lenient_value(text: Column, data_type: DataType) -> Column:
     """The value of a text, also accepting infinity, and ``123.0`` from tools that lack nullable integers."""
     if isinstance(data_type, IntegralType):
         text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    if isinstance(data_type, DoubleType):
+        text = F.when(F.trim(text).rlike(f"{_DECIMAL_NUMBER}|{_INFINITY}"), text)
     return text.try_cast(data_type)

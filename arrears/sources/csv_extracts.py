@@ -1,14 +1,20 @@
 """Reading the seven CSV extracts of a full load. Anything unreadable stops the load."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from arrears.functions.csv_fields import leaves_quote_open, lenient_value, split_line, unless_null_token
 from arrears.session import map_concurrently
 from arrears.sources import filesystem
+from arrears.sources.csv_stitching import UnclosedQuote, is_blank, stitched_records
 from arrears.sources.extracts import SCHEMAS, Extracts
-from arrears.sources.file_order import with_file_order
+from arrears.sources.file_order import stage_splits, with_file_order
+from arrears.sources.scratch import materialize
 
 # The numbered file name that the tax system gives each extract, accepted in place of the extract's own name.
 NUMBERED_FILES = {
@@ -43,29 +49,37 @@ def read_csv_extracts(spark: SparkSession, folder: str) -> Extracts:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the columns of a DDL ``schema`` by header name, ignoring case; ``src_pos`` is the file order."""
+    """Read the columns of a DDL ``schema`` by header name, ignoring case; ``src_pos`` is the file order.
+
+    Every line is first taken as a record. Only if a quoted field runs on are the lines read again and stitched.
+    """
     fields = [field for field in StructType.fromDDL(schema) if field.name != "src_pos"]
-    records = _text_records(spark, path)
-    absent = {field.name for field in fields} - {name.lower() for name in records.columns}
+    lines = spark.read.text(path).where(~is_blank(F.col("value")))
+    first_line = lines.where(F.col("_metadata.file_block_start") == 0).first()
+    titles = [title.lower() for title in next(csv.reader(first_line or [""]))]
+    absent = {field.name for field in fields} - set(titles)
     if absent:
         raise ExtractError(f"{path} has no column {', '.join(sorted(absent))}.")
 
-    texts = {field.name: f"{field.name}_text" for field in fields}
-    overlong = F.size(split_line(F.col("_uneven"))) > len(records.drop("_uneven").columns)
-    problems = [F.when(overlong, "more fields than the header")] + [
-        F.when(F.col(text).isNotNull() & F.col(name).isNull(), f"{name} is not a number of its type")
-        for name, text in texts.items()
-    ]
-    table = with_file_order(
-        records.withColumns({text: unless_null_token(F.col(name)) for name, text in texts.items()})
-        .withColumns({field.name: lenient_value(F.col(texts[field.name]), field.dataType) for field in fields})
-        .select(*texts, F.coalesce(*problems).alias("problem"))
-    )
-
-    unreadable = table.where(F.col("problem").isNotNull()).orderBy("src_pos").first()
+    def first_problem(records: DataFrame) -> Row | None:
+        other_header = F.when(~F.col("is_header"), "the header differs from that of another part")
+        problem = F.when(F.col("line_no") == 0, other_header).otherwise(F.col("problem"))
+        suspect = records.withColumn("problem", problem).where("runs_on OR problem IS NOT NULL")
+        return suspect.drop(*[field.name for field in fields]).orderBy(F.desc("runs_on"), "src_pos").first()
+
+    flagged = lines.withColumn("runs_on", leaves_quote_open(F.col("value")))
+    table = with_file_order(stage_splits(_parsed(flagged, titles, fields)), header_rows=1)
+    unreadable = first_problem(table)
+    if unreadable and unreadable.runs_on:
+        try:
+            stitched = stitched_records(spark, path).withColumn("runs_on", F.lit(False))
+        except UnclosedQuote as error:
+            raise ExtractError(error) from error
+        table = with_file_order(materialize(_parsed(stitched, titles, fields)), header_rows=1)
+        unreadable = first_problem(table)
     if unreadable:
         raise ExtractError(f"{unreadable.file_path}, record {unreadable.line_no}: {unreadable.problem}.")
-    return table.select("src_pos", *texts)
+    return table.where(F.col("line_no") > 0).select("src_pos", *[field.name for field in fields])
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -73,11 +87,22 @@ def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in candidates if filesystem.exists(spark, path)), None)
 
 
-def _text_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, plus ``_uneven``: the raw record where its field count isn't the header's."""
-    # Files can be split among tasks only if no record spans lines, so that mode is used only when needed.
-    spans_lines = spark.read.text(path).where(leaves_quote_open(F.col("value"))).count() > 0
-    reader = spark.read.options(header=True, escape='"', multiLine=spans_lines)
-    columns = [StructField(name, StringType()) for name in [*reader.csv(path).columns, "_uneven"]]
-    reader = reader.options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="_uneven")
-    return reader.schema(StructType(columns)).csv(path)
+def _parsed(records: DataFrame, titles: list[str], fields: list[StructField]) -> DataFrame:
+    """Replace each record's ``value`` by its typed fields, its ``problem`` if any, and whether it ``is_header``."""
+    cells = [f"cell_{place}" for place in range(len(titles))]
+    layout = ", ".join(f"{name} string" for name in [*cells, "uneven"])
+    split = F.from_csv("value", layout, {"escape": '"', "columnNameOfCorruptRecord": "uneven"})
+    texts = {field.name: F.col("cells")[cells[titles.index(field.name)]] for field in fields}
+    overlong = F.size(split_line(F.col("cells.uneven"))) > len(titles)
+    problems = [F.when(overlong, "more fields than the header")] + [
+        F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"{name} is not a number of its type")
+        for name in texts
+    ]
+    is_header = reduce(and_, (F.lower(text).eqNullSafe(name) for name, text in texts.items()))
+    return (
+        records.withColumn("cells", split)
+        .withColumns({f"{name}_text": unless_null_token(text) for name, text in texts.items()})
+        .withColumns({field.name: lenient_value(F.col(f"{field.name}_text"), field.dataType) for field in fields})
+        .withColumns({"problem": F.coalesce(*problems), "is_header": is_header})
+        .drop("value", "cells", *[f"{name}_text" for name in texts])
+    )

@@ -9,7 +9,7 @@ from arrears.operators.joins import salted_join
 from arrears.operators.ranking import keep_first
 from arrears.operators.skew import HotKeys, find_hot_keys
 from arrears.operators.windows import over_groups
-from arrears.sources.file_order import with_file_order
+from arrears.sources.file_order import stage_splits, with_file_order
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import materialize
 
@@ -24,10 +24,20 @@ def scan_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     fields of a short line are null. A line is rejected, and its values null, when it has more fields than the
     header or a malformed number.
     """
-    text = spark.read.text(folder).where(F.col("value") != "")
+    return scan_text(named_lines(spark.read.text(folder)), schema)
+
+
+def named_lines(text: DataFrame) -> DataFrame:
+    """The non-empty lines of a text source, static or streaming, with their ``file_name`` and file metadata."""
     # The metadata holds the name percent-encoded, with a plus sign standing for itself.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = with_file_order(text.select(file_name.alias("file_name"), F.col("value").alias("raw_line")))
+    lines = text.select(file_name.alias("file_name"), F.col("value").alias("raw_line"), "_metadata")
+    return lines.where(F.col("raw_line") != "")
+
+
+def scan_text(named: DataFrame, schema: str) -> DataFrame:
+    """Like :func:`scan_folder`, for the :func:`named_lines` of whole files."""
+    lines = with_file_order(stage_splits(named))
     return _parse(lines, lines.where(F.col("line_no") == 1), find_hot_keys(lines, "file_name"), schema)
 
 

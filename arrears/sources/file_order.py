@@ -1,33 +1,48 @@
 """Recovering the order of rows in files, which a parallel scan loses."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.operators.joins import broadcast_if_small
 from arrears.sources.scratch import materialize
 
+# Up to this many offsets are written into the plan, which spares every reader of the result a broadcast.
+_INLINE_SPLITS = 32
 
-def with_file_order(scan: DataFrame) -> DataFrame:
-    """Add ``file_path``, ``line_no`` (from 1 in each file) and ``src_pos`` (from 1 over files in name order).
 
-    ``scan`` is a file source, at most projected and filtered. It is parsed once, in parallel splits. The rows
-    of a split get consecutive ids, so one offset per split turns those into positions without a sort.
+def stage_splits(scan: DataFrame) -> DataFrame:
+    """Store a file source, at most projected and filtered, parsing it once and in parallel splits.
+
+    Each row gets its ``file_path``, the ``_start`` and id ``_split`` of its split, and a ``_row_id`` that counts up
+    within the split.
     """
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     origin = [path.alias("file_path"), start.alias("_start"), F.xxhash64(path, start).alias("_split")]
-    staged = materialize(scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id")))
-
-    # There is one row per split from here on, so about as many as the scan had tasks.
-    by_split = staged.groupBy("_split", "file_path", "_start")
-    splits = by_split.agg(F.count("*").alias("size"), F.max("_row_id").alias("last"))
-    in_file, overall = Window.partitionBy("file_path").orderBy("_start"), Window.orderBy("file_path", "_start")
-    offsets = splits.select(
-        "_split",
-        (F.sum("size").over(in_file) - F.col("last")).alias("line_no"),
-        (F.sum("size").over(overall) - F.col("last")).alias("src_pos"),
-    )
-    return (
-        staged.join(broadcast_if_small(materialize(offsets)), "_split")
-        .withColumns({name: F.col(name) + F.col("_row_id") for name in ("line_no", "src_pos")})
-        .drop("_split", "_start", "_row_id")
-    )
+    return materialize(scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id")).drop("_metadata"))
+
+
+def with_file_order(staged: DataFrame, header_rows: int = 0) -> DataFrame:
+    """Give :func:`stage_splits` a ``line_no`` (from 1 in each file) and a ``src_pos`` (over files in name order).
+
+    Counting starts after each file's ``header_rows``. One offset per split turns row ids into positions without a
+    sort, so only one row per split is collected: about as many as the scan had tasks.
+    """
+    by_split = staged.groupBy("file_path", "_start", "_split")
+    offsets = {"_split": [], "line_no": [], "src_pos": []}
+    current, in_file, overall = None, 0, 0
+    for path, _, split, size, last in sorted(by_split.agg(F.count("*"), F.max("_row_id")).collect()):
+        if path != current:
+            current, in_file, overall = path, -header_rows, overall - header_rows
+        in_file, overall = in_file + size, overall + size
+        for column, value in zip(offsets.values(), (split, in_file - last, overall - last)):
+            column.append(value)
+
+    positions = ("line_no", "src_pos")
+    if len(offsets["_split"]) <= _INLINE_SPLITS:
+        arrays = {name: F.lit(values).cast("array<bigint>") for name, values in offsets.items()}
+        maps = {name: F.map_from_arrays(arrays["_split"], arrays[name]) for name in positions}
+        staged = staged.withColumns({name: F.element_at(by_id, F.col("_split")) for name, by_id in maps.items()})
+    else:
+        staged = staged.join(F.broadcast(staged.sparkSession.createDataFrame(pa.table(offsets))), "_split")
+    placed = staged.withColumns({name: F.col(name) + F.col("_row_id") for name in positions})
+    return placed.drop("_split", "_start", "_row_id")

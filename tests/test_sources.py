@@ -1,10 +1,13 @@
 """Files and stored tables. The damaged CSV lines are made up for the tests."""
 
+import csv
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from arrears.session import map_concurrently
-from arrears.sources import csv_lines, filesystem, scratch
+from arrears.sources import csv_extracts, csv_lines, csv_stitching, filesystem, scratch
 from arrears.sources.batch_tables import BatchTable, KeyedTable
 from arrears.sources.csv_extracts import NUMBERED_FILES, ExtractError, read_csv_extracts, read_csv_table
 from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
@@ -34,6 +37,8 @@ def test_columns_are_bound_by_header_and_tokens_read_as_null(spark, tmp_path):
         ("id,name,extra\n1,a,b,c\n", "record 1: more fields"),
         ("id\n1\n", "no column name"),
         ("", "no column id, name"),
+        ('id,name\n1,"a\nb"\n1x,c\n', "record 2: id is not a number"),
+        ('id,name\n1,"a\n2,b\n', "ends within a quoted field"),
     ],
 )
 def test_an_unreadable_extract_is_refused(spark, tmp_path, content, complaint):
@@ -49,6 +54,42 @@ def test_file_order_survives_many_splits_and_files(spark, configure, tmp_path):
     assert read_people(spark, tmp_path) == [(number + 1, number, "x") for number in range(3500)]
 
 
+def test_a_stray_quote_is_text_and_leaves_the_file_split(spark, configure, calls_of, tmp_path):
+    (tmp_path / "people.csv").write_text("id,name\n" + "".join(f'{number},Tubos 5" Ltda\n' for number in range(501)))
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    scans, stitchings = calls_of(csv_extracts, "stage_splits"), calls_of(csv_extracts, "stitched_records")
+    assert read_people(spark, tmp_path) == [(number + 1, number, 'Tubos 5" Ltda') for number in range(501)]
+    assert [len(scan.inputFiles()) for scan in scans] == [9] and not stitchings
+
+
+def test_quoted_line_breaks_are_kept_across_splits(spark, configure, calls_of, tmp_path):
+    rng = random.Random(0)
+    names = ["x" + "".join(rng.choices(["a", ",", '"', "\n", "\r\n", "\n\n"], k=rng.randrange(6))) for _ in range(400)]
+    names[100] = "1,not a record\r\n" * 40
+    for part, numbers in enumerate([range(300), range(300, 400)]):
+        with open(tmp_path / f"part-{part}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("id", "name"), (), *((number, names[number]) for number in numbers)])
+            file.write('400,5" pipe' * part)
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    scans = calls_of(csv_stitching, "stage_splits")
+    assert read_people(spark, tmp_path) == [(place + 1, place, name) for place, name in enumerate([*names, '5" pipe'])]
+    assert len(scans[0].inputFiles()) > 30
+
+
+@pytest.mark.parametrize("amount", ["12d", "7f", "0x1p4"])
+def test_a_malformed_amount_is_refused(spark, tmp_path, amount):
+    (tmp_path / "amounts.csv").write_text(f"amount\n1e3\n-Infinity\n{amount}\n")
+    with pytest.raises(ExtractError, match="record 3: amount is not a number"):
+        read_csv_table(spark, str(tmp_path), "amount double")
+
+
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("id,name\n1,2\n")
+    (tmp_path / "part-1.csv").write_text("name,id\n3,4\n")
+    with pytest.raises(ExtractError, match="header differs"):
+        read_people(spark, tmp_path)
+
+
 def test_extracts_may_be_named_by_number(spark, tmp_path):
     for mark, (name, file_name) in enumerate(NUMBERED_FILES.items()):
         (tmp_path / file_name).write_text(",".join(arrow_schema(name).names[1:]) + f"\n{mark}\n")
