@@ -65,9 +65,9 @@ def limitation_schedule(spark: SparkSession, data_dir: str, as_of: date = EXTRAC
     return enforcement.limitation_schedule(Ledger.from_parquet(spark, data_dir), as_of)
 
 
-def court_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The certificates of each debtor worth suing, bundled into filings."""
-    return enforcement.court_filings(Ledger.from_parquet(spark, data_dir))
+def court_filings(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The certificates of each debtor worth suing: the filing that each goes in, unless it is time-barred."""
+    return enforcement.court_filings(Ledger.from_parquet(spark, data_dir), as_of)
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

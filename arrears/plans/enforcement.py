@@ -3,21 +3,27 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.numbers import ceil_div, money_sum
+from arrears.functions.numbers import MONEY_TOTAL, ceil_div, money_sum
 from arrears.operators.windows import GroupWindows, over_groups
 from arrears.plans.ledger import Ledger, oldest_first
 
+LIMITATION_YEARS = 5
 
-def limitation_schedule(ledger: Ledger, as_of: date, years: int = 5) -> DataFrame:
+
+def _lapses_on(years: int) -> Column:
+    return F.add_months(F.greatest("status_on", "registered_on"), 12 * years)
+
+
+def limitation_schedule(ledger: Ledger, as_of: date, years: int = LIMITATION_YEARS) -> DataFrame:
     """The debt in collection by tax category and the year in which its limitation period runs out.
 
     The period is counted from the last known act: the change of status or the registration, whichever is later.
     ``lapsed`` says that it ran out before ``as_of``. Without a valid date, both are null.
     """
-    lapses_on = F.add_months(F.greatest("status_on", "registered_on"), 12 * years)
+    lapses_on = _lapses_on(years)
     return (
         ledger.with_nature(ledger.with_score(ledger.in_collection))
         .groupBy("category", F.year(lapses_on).alias("lapse_year"), (lapses_on < F.lit(as_of)).alias("lapsed"))
@@ -29,26 +35,34 @@ def limitation_schedule(ledger: Ledger, as_of: date, years: int = 5) -> DataFram
     )
 
 
-def court_filings(ledger: Ledger, worth_suing: Decimal = Decimal(10_000), per_filing: int = 50) -> DataFrame:
-    """Bundle each debtor's certificates in collection into filings, oldest enrolment first.
+def court_filings(
+    ledger: Ledger,
+    as_of: date,
+    worth_suing: Decimal = Decimal(10_000),
+    per_filing: int = 50,
+    years: int = LIMITATION_YEARS,
+) -> DataFrame:
+    """Every certificate in collection of each debtor worth suing, with the ``filing_no`` that it goes to court in.
 
-    Only debtors who owe at least ``worth_suing`` in all are sued. A filing holds up to ``per_filing`` certificates,
-    and a debtor gets as many filings as it takes to hold all of theirs.
+    A claim is ``time_barred`` if it has lapsed by the rule of :func:`limitation_schedule`; one without a valid date
+    has not. Such a claim is listed, but is in no filing and doesn't count towards the debtor's ``claimable_total``,
+    which must reach ``worth_suing``. A filing holds up to ``per_filing`` certificates, oldest enrolment first.
     """
+    claimable = ~F.col("time_barred")
 
     def place_and_total(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        return windows.sums(rows, running={"place": F.lit(1)}, total={"owed": F.col("balance")})
+        owed = F.when(claimable, F.col("balance")).otherwise(0)
+        return windows.sums(rows, running={"place": claimable.cast("int")}, total={"claimable_total": owed})
 
-    claims = ledger.with_debtors(ledger.in_collection.select("numcda", "anoinscricao", "balance"))
-    return (
-        over_groups(claims, ledger.busy_debtors, oldest_first(), place_and_total)
-        .where(F.col("owed") >= worth_suing)
-        .groupBy("idpessoa", ceil_div(F.col("place"), per_filing).alias("filing_no"))
-        .agg(
-            F.count("*").alias("certificate_count"),
-            money_sum("balance").alias("total_balance"),
-            F.min("anoinscricao").alias("oldest_year"),
-            F.min_by("numcda", "place").alias("first_numcda"),
-            F.max_by("numcda", "place").alias("last_numcda"),
-        )
+    time_barred = F.coalesce(_lapses_on(years) < F.lit(as_of), F.lit(False)).alias("time_barred")
+    claims = ledger.with_debtors(ledger.in_collection.select("numcda", "anoinscricao", "balance", time_barred))
+    placed = over_groups(claims, ledger.busy_debtors, oldest_first(), place_and_total)
+    return placed.where(F.col("claimable_total") >= worth_suing).select(
+        "idpessoa",
+        "numcda",
+        F.when(claimable, ceil_div(F.col("place"), per_filing)).alias("filing_no"),
+        "time_barred",
+        "anoinscricao",
+        "balance",
+        F.col("claimable_total").cast(MONEY_TOTAL),
     )

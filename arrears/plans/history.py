@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arrears.functions.dates import month_number, month_start
 from arrears.functions.labels import CANCELLED, PAID
@@ -18,7 +19,7 @@ from arrears.plans.versions import (
     opening_versions,
     update_versions,
 )
-from arrears.sources.extracts import Extracts
+from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
 from arrears.sources.scratch import materialize
 
 
@@ -48,19 +49,22 @@ def status_periods(extracts: Extracts) -> DataFrame:
 
 
 def field_changes(extracts: Extracts) -> DataFrame:
-    """An audit trail: each field that an update changed from the version before it, with both values as text."""
-    tracked = ["anoinscricao", "idnaturezadivida", "codsituacaocda", "datcadastramento", "codfasecobranca"]
-    versions = all_versions(extracts, *tracked, to_money(F.col("valsaldo")).alias("balance"))
-    fields = [*tracked, "balance"]
+    """An audit trail: each field that an update changed from the version before it, with both raw values as text.
+
+    Only updates are reported, so ``src_pos`` is a position in the feed. The extract's row is a version to compare
+    with, but never a change, not even after an update that is dated before it.
+    """
+    fields = [name for name in StructType.fromDDL(CERTIFICATE_FIELDS).names if name != "numcda"]
+    versions = all_versions(extracts, *fields)
 
     def change(field: str) -> Column:
-        old, new = F.col("before")[field], F.col(field)
-        texts = [old.cast("string").alias("old_value"), new.cast("string").alias("new_value")]
-        return F.when(~old.eqNullSafe(new), F.struct(F.lit(field).alias("column_name"), *texts))
+        old, new = F.col("before")[field].cast("string"), F.col(field).cast("string")
+        cell = F.struct(F.lit(field).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(~old.eqNullSafe(new), cell)
 
     steps = _along_versions(extracts, versions, lambda rows, windows: windows.previous(rows, "before", *fields))
     changes = F.inline(F.array_compact(F.array(*map(change, fields))))
-    return steps.where(F.col("before").isNotNull()).select(
+    return steps.where(F.col("is_update") & F.col("before").isNotNull()).select(
         "numcda", "src_pos", F.col("status_time").alias("changed_at"), changes
     )
 

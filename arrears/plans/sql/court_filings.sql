@@ -1,8 +1,9 @@
-SELECT idpessoa, (place - 1) // 50 + 1 AS filing_no, count(*) AS certificate_count,
-       sum(balance)::DECIMAL(28, 2) AS total_balance, min(anoinscricao) AS oldest_year,
-       first(numcda ORDER BY place) AS first_numcda, last(numcda ORDER BY place) AS last_numcda
-FROM (SELECT *, row_number() OVER (PARTITION BY idpessoa ORDER BY anoinscricao NULLS LAST, numcda) AS place
+SELECT idpessoa, numcda,
+       CASE WHEN NOT time_barred THEN (row_number() OVER in_order - 1) // 50 + 1 END AS filing_no,
+       time_barred, anoinscricao, balance,
+       (sum(balance) FILTER (NOT time_barred) OVER (PARTITION BY idpessoa))::DECIMAL(28, 2) AS claimable_total
+FROM (SELECT *, (greatest(status_day, registration_day) + INTERVAL 5 YEAR < DATE '2024-12-31') IS TRUE AS time_barred
       FROM liability
-      WHERE status_name = 'Cobrança' AND balance > 0
-      QUALIFY sum(balance) OVER (PARTITION BY idpessoa) >= 10000)
-GROUP BY ALL
+      WHERE status_name = 'Cobrança' AND balance > 0)
+WINDOW in_order AS (PARTITION BY idpessoa, time_barred ORDER BY anoinscricao NULLS LAST, numcda)
+QUALIFY claimable_total >= 10000

@@ -74,13 +74,19 @@ def test_likeness_of_enrolments_is_not_followed_through_a_third(ledger):
     assert row_set(debtors.duplicate_enrolments(book), "numcda", "duplicate_of") == {(2, 1), (3, 2)}
 
 
-def test_filings_hold_every_certificate_of_a_debtor_worth_suing(ledger):
+def test_filings_hold_every_claim_of_a_debtor_worth_suing_that_is_not_time_barred(ledger):
+    lapsed = certificate(9, 5000.0, anoinscricao=2010, datsituacao="2019-12-30", datcadastramento="2010-01-01")
     book = ledger(
-        certificates=[certificate(number, anoinscricao=2020 - number) for number in range(4)],
-        debtor_links=links((0, 7), (1, 7), (2, 7), (3, 8)),
+        certificates=[*(certificate(number, anoinscricao=2020 - number) for number in range(4)), lapsed],
+        debtor_links=links((0, 7), (1, 7), (2, 7), (3, 8), (9, 7), (9, 8)),
     )
-    filings = enforcement.court_filings(book, worth_suing=Decimal(300), per_filing=2)
-    assert row_set(filings) == {(7, 1, 2, 200, 2018, 2, 1), (7, 2, 1, 100, 2020, 0, 0)}
+    filings = enforcement.court_filings(book, date(2024, 12, 31), worth_suing=Decimal(300), per_filing=2)
+    assert row_set(filings) == {
+        (7, 9, None, True, 2010, 5000, 300),
+        (7, 2, 1, False, 2018, 100, 300),
+        (7, 1, 1, False, 2019, 100, 300),
+        (7, 0, 2, False, 2020, 100, 300),
+    }
 
 
 def test_a_debt_can_still_be_claimed_on_the_last_day_of_its_period(ledger):
