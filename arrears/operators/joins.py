@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.skew import HotKeys, find_hot_keys
-from arrears.settings import BROADCAST_ROWS
+from arrears.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -29,6 +29,7 @@ def salted_join(
     left_hot: HotKeys | None = None,
     right_hot: HotKeys | None = None,
     null_safe: bool = False,
+    fans_out: bool = False,
 ) -> DataFrame:
     """An inner or left join in which no task gets all rows of a hot key.
 
@@ -38,6 +39,9 @@ def salted_join(
 
     In a left join, every left row with a key in ``right_hot`` must have a match, as it has when the join is
     on that column alone and the keys were found in ``right``.
+
+    Set ``fans_out`` if hot keys give far more rows than they take. Their slices are then dealt over all tasks even
+    where Spark would keep so few rows together.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
@@ -50,6 +54,8 @@ def salted_join(
         left = left.withColumn("_right_slice", right_hot.every_slice())
         right = right.withColumns({"_right_slice": right_hot.own_slice(), "_matched": F.lit(True)})
         keys.append("_right_slice")
+    if fans_out and (left_hot or right_hot):
+        left = left.repartition(SHUFFLE_PARTITIONS.of(left.sparkSession), *keys)
     joined = null_safe_join(left, right, keys, how) if null_safe else left.join(right, keys, how)
     if right_hot and how == "left":
         joined = joined.where(F.col("_matched").isNotNull() | ~right_hot.matches())
@@ -92,5 +98,9 @@ class KeyFilter:
         self._key = F.coalesce(column, F.lit(0))
         self._wanted = F.broadcast(stored.select(self._key.alias("_wanted"))) if fits_broadcast(stored) else None
 
+    def __bool__(self) -> bool:
+        """Whether the keys are few enough to narrow by."""
+        return self._wanted is not None
+
     def narrow(self, table: DataFrame) -> DataFrame:
         return table if self._wanted is None else table.join(self._wanted, self._key == F.col("_wanted"), "left_semi")

@@ -1,17 +1,21 @@
 """Finding the keys that would overload one task, so that joins and windows can split them."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from arrears.operators.frames import union_all
 from arrears.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # How often the smallest hot key is expected in the sample; enough to size it within about a tenth.
 _SAMPLE_HITS = 100
 
+# By how much a table may be smaller than estimated before it has to be sampled again.
+_SAMPLE_SLACK = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -33,6 +37,11 @@ class HotKeys:
         larger = {key: max(count, self.slices.get(key, 1)) for key, count in other.slices.items()}
         return replace(self, slices={**self.slices, **larger})
 
+    def __mul__(self, other: "HotKeys") -> "HotKeys":
+        """The slices that the keys need once the rows of both have been paired."""
+        paired = {key: count * self.slices.get(key, 1) for key, count in other.slices.items()}
+        return replace(self, slices={**self.slices, **paired})
+
     def without_null(self) -> "HotKeys":
         return replace(self, slices={key: count for key, count in self.slices.items() if key is not None})
 
@@ -73,24 +82,61 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Estimate, from a sample of one column, which keys fill more than half an average shuffle partition.
 
-    There can be at most two such keys per partition, which bounds what is collected. Pass a stored table:
-    ``rows`` is evaluated once more for the estimate.
+    There can be at most two such keys per partition, which bounds what is collected. The sample is sized to tell just
+    those apart, so it grows with the partitions and not with the table. Pass a stored table: ``rows`` is evaluated
+    once more for the estimate.
     """
     floor, partitions = HOT_KEY_ROWS.of(rows.sparkSession), SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLE_HITS / floor)
-    counts = (
-        rows.select(column)
-        .sample(fraction, seed=0)
-        .rollup(column)
-        .agg(F.count("*").alias("hits"), F.grouping(column).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("hits"))
-        .take(2 * partitions + 1)
-    )
-    if not counts:
-        return HotKeys(column)
-    total, *largest = counts
-    hits = {key[column]: key.hits for key in largest}
-    return HotKeys(column, _slices_needed(hits, half_partition=total.hits / (2 * partitions), floor=floor * fraction))
+    keys, wanted = rows.select(column), 2 * partitions * _SAMPLE_HITS
+    densest = min(1.0, _SAMPLE_HITS / floor)
+    fraction = min(densest, _SAMPLE_SLACK * wanted / _estimated_rows(keys))
+    while True:
+        counts = (
+            keys.sample(fraction, seed=0)
+            .rollup(column)
+            .agg(F.count("*").alias("hits"), F.grouping(column).alias("is_total"))
+            .orderBy(F.desc("is_total"), F.desc("hits"))
+            .take(2 * partitions + 1)
+        )
+        total = counts[0].hits if counts else 0
+        if total >= wanted or fraction == densest:
+            break
+        fraction = min(densest, 2 * fraction * wanted / total) if total else densest
+    hits = {key[column]: key.hits for key in counts[1:]}
+    return HotKeys(column, _slices_needed(hits, half_partition=total / (2 * partitions), floor=floor * fraction))
+
+
+def find_hot_products(left: DataFrame, rights: Sequence[DataFrame], column: str) -> list[HotKeys]:
+    """How to slice each table of a chain of left joins, so that no key's *output* overloads a task.
+
+    A key's output is the product of its row counts, and can be huge though none of them would show in a sample. So
+    they are counted exactly, on the key column alone. The table with the most rows of a key is cut first.
+    """
+    spark, tables = left.sparkSession, [left, *(right.where(F.col(column).isNotNull()) for right in rights)]
+    floor, partitions = HOT_KEY_ROWS.of(spark), SHUFFLE_PARTITIONS.of(spark)
+    mentions = union_all(rows.select(column, F.lit(side).alias("side")) for side, rows in enumerate(tables))
+    first, *others = (F.count_if(F.col("side") == side) for side in range(len(tables)))
+    output = math.prod((F.greatest(count, F.lit(1)) for count in others), start=first.cast("double"))
+    overall = Observation()
+    per_key = mentions.groupBy(column).agg(F.array(first, *others).alias("counts"), output.alias("output"))
+    large = per_key.observe(overall, F.sum("output").alias("total")).where(F.col("output") > floor)
+    largest = {key[column]: key for key in large.orderBy(F.desc("output")).take(2 * partitions)}
+
+    slices: list[dict] = [{} for _ in tables]
+    if largest:
+        outputs = {key: row.output for key, row in largest.items()}
+        half_partition = overall.get["total"] / (2 * partitions)
+        for key, needed in _slices_needed(outputs, half_partition=half_partition, floor=floor).items():
+            for count, side in sorted(zip(largest[key].counts, range(len(tables))), reverse=True):
+                if min(count, needed) > 1:
+                    slices[side][key] = min(count, needed)
+                    needed = math.ceil(needed / count)
+    return [HotKeys(column, each) for each in slices]
+
+
+def _estimated_rows(keys: DataFrame) -> int:
+    """Spark's own guess, from file sizes and without a scan."""
+    return 1 + int(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // 8
 
 
 def _slices_needed(hits: Mapping[object, int], half_partition: float, floor: float) -> dict[object, int]:

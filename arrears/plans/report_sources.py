@@ -4,6 +4,7 @@ Both give the same answers. From the extracts, a certificate row stands for all
 needs them apart, so totals never pay for the fan-out over scores and debtors.
 """
 
+import math
 from abc import ABC, abstractmethod
 from functools import cached_property
 
@@ -35,6 +36,10 @@ class ReportSource(ABC):
     def facts(self, debts: DataFrame, few: bool = False) -> DataFrame:
         """The facts of some of the debts, with ``prob_recuperacao``. ``few`` marks a small, stored selection."""
 
+    def debts_around(self, least: float | None, most: float | None) -> DataFrame:
+        """At least the debts whose balance lies within the bounds, narrowed as far as the scan itself can."""
+        return self.debts
+
     def with_nature(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``name`` and ``category``; by default, rows of an unknown nature are left out."""
         natures = self.natures.withColumn("category", tax_category(F.col("name")))
@@ -90,7 +95,16 @@ class ExtractSource(ReportSource):
 
     def __init__(self, extracts: Extracts, counts: DataFrame | None = None):
         self._extracts, self._counts = extracts, counts
-        self.debts = extracts["certificates"].select(
+        self.debts = self.debts_around(None, None)
+
+    def debts_around(self, least: float | None, most: float | None) -> DataFrame:
+        # A bound on the rounded balance can't reach the scan, but one that is a cent wider on the raw balance can.
+        rows = self._extracts["certificates"]
+        if least is not None and math.isfinite(least):
+            rows = rows.where(F.col("valsaldo") >= least - 0.01)
+        if most is not None and math.isfinite(most):
+            rows = rows.where(F.col("valsaldo") <= most + 0.01)
+        return rows.select(
             "src_pos",
             "numcda",
             F.col("idnaturezadivida").alias("nature_key"),
@@ -122,5 +136,5 @@ class ExtractSource(ReportSource):
         return salted_join(debts, counts, "numcda", "left", left_hot=hot).fillna(1, "fact_count")
 
     def facts(self, debts: DataFrame, few: bool = False) -> DataFrame:
-        attachments = Attachments.of(self._extracts, KeyFilter(debts, "numcda") if few else None)
-        return attachments.pair(debts, self._extracts.hot_keys("certificates", "numcda")).drop("idpessoa")
+        attachments = Attachments.of(self._extracts, debts, KeyFilter(debts, "numcda") if few else None)
+        return attachments.pair(debts).drop("idpessoa")

@@ -1,12 +1,12 @@
 """Building the four dimensions. Where an extract repeats a key, its first row in file order wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import UNKNOWN_DAY_KEY, day_key, days_from, parse_day, weekday_name
 from arrears.functions.labels import debtor_name, document_text, person_type
 from arrears.operators.frames import union_all
-from arrears.operators.joins import KeyFilter, null_safe_join, salted_join
+from arrears.operators.joins import KeyFilter, fits_broadcast, null_safe_join, salted_join
 from arrears.operators.ranking import keep_first, number_rows
 from arrears.operators.skew import HotKeys
 from arrears.sources.extracts import Extracts
@@ -71,8 +71,14 @@ def new_debtors(links: DataFrame, stored: DataFrame, persons: DataFrame) -> Data
 
 
 def _code_dimension(codes: DataFrame, code: str, name: str) -> DataFrame:
-    first = keep_first(codes.select("src_pos", code, name), [code], ["src_pos"])
-    return number_rows(first, ["src_pos"], "key").select(F.col("key").cast("int"), code, name)
+    """A list that is short enough to be broadcast is also numbered in one task, without any shuffle."""
+    codes = codes.select("src_pos", code, name)
+    if fits_broadcast(codes):
+        first = keep_first(codes.coalesce(1), [code], ["src_pos"])
+        numbered = first.withColumn("key", F.row_number().over(Window.orderBy("src_pos")))
+    else:
+        numbered = number_rows(keep_first(codes, [code], ["src_pos"]), ["src_pos"], "key")
+    return numbered.select(F.col("key").cast("int"), code, name)
 
 
 def nature_dimension(extracts: Extracts) -> DataFrame:

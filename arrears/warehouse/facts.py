@@ -5,6 +5,7 @@ whole balance. A certificate with two scores and three debtors therefore gives s
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from arrears.functions.dates import day_key, parse_day
 from arrears.functions.numbers import nan_to_null, overflows_money, to_money
 from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join
 from arrears.operators.ranking import number_rows
-from arrears.operators.skew import HotKeys, find_hot_keys
+from arrears.operators.skew import HotKeys, find_hot_keys, find_hot_products
 from arrears.session import map_concurrently, run_concurrently
 from arrears.sources.extracts import Extracts
 from arrears.sources.scratch import materialize
@@ -37,8 +38,8 @@ class DimensionKeys:
         keys = run_concurrently(
             extracts.spark,
             lambda: dimensions.debtor_keys(dimensions.linked_persons(extracts["debtor_links"])),
-            lambda: dimensions.nature_dimension(extracts),
-            lambda: dimensions.status_dimension(extracts),
+            lambda: materialize(dimensions.nature_dimension(extracts)),
+            lambda: materialize(dimensions.status_dimension(extracts)),
         )
         return cls(*keys)
 
@@ -54,34 +55,34 @@ def unloadable_reason() -> Column:
 
 @dataclass(frozen=True)
 class Attachments:
-    """The scores and links that certificate rows are paired with, and the numbers that are hot in each."""
+    """The scores and links that some certificate rows are paired with, and how to slice all three."""
 
     scores: DataFrame
     links: DataFrame
+    hot_in_rows: HotKeys
     hot_in_scores: HotKeys
     hot_in_links: HotKeys
 
     @classmethod
-    def of(cls, extracts: Extracts, only: KeyFilter | None = None) -> "Attachments":
-        """All of them, or with ``only`` at least those of some certificates."""
-        names = ("recovery_scores", "debtor_links")
-        scores, links = (only.narrow(extracts[name]) if only else extracts[name] for name in names)
+    def of(cls, extracts: Extracts, rows: DataFrame, only: KeyFilter | None = None) -> "Attachments":
+        """Those of the stored ``rows``. ``only`` filters by their numbers, so that few rows cost one scan."""
+        scores, links = extracts["recovery_scores"], extracts["debtor_links"]
+        if only:
+            scores, links = map_concurrently(extracts.spark, materialize, map(only.narrow, (scores, links)))
         score = nan_to_null(F.col("probrecuperacao")).alias("prob_recuperacao")
         return cls(
             scores.select("numcda", F.col("src_pos").alias("score_pos"), score),
             links.withColumnRenamed("src_pos", "link_pos"),
-            *map_concurrently(extracts.spark, lambda name: extracts.hot_keys(name, "numcda").without_null(), names),
+            *find_hot_products(rows, [scores, links], "numcda"),
         )
 
-    def pair(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """One row per pairing of a row's scores and links; a side without any gives nulls once.
-
-        ``hot`` holds the overloaded values of ``numcda`` in ``rows``.
-        """
-        left_hot, right_hot = hot.spread("src_pos"), self.hot_in_scores.spread("score_pos")
-        scored = salted_join(rows, self.scores, "numcda", "left", left_hot=left_hot, right_hot=right_hot)
-        left_hot, right_hot = (hot | right_hot).spread("src_pos", "score_pos"), self.hot_in_links.spread("link_pos")
-        return salted_join(scored, self.links, "numcda", "left", left_hot=left_hot, right_hot=right_hot)
+    def pair(self, rows: DataFrame) -> DataFrame:
+        """One row per pairing of a row's scores and links; a side without any gives nulls once."""
+        join = partial(salted_join, on="numcda", how="left", fans_out=True)
+        left_hot, right_hot = self.hot_in_rows.spread("src_pos"), self.hot_in_scores.spread("score_pos")
+        scored = join(rows, self.scores, left_hot=left_hot, right_hot=right_hot)
+        left_hot = (left_hot * right_hot).spread("src_pos", "score_pos")
+        return join(scored, self.links, left_hot=left_hot, right_hot=self.hot_in_links.spread("link_pos"))
 
 
 def build_facts(
@@ -93,22 +94,29 @@ def build_facts(
     certificate without links goes to the null person if some link names one.
     """
     debtors = keys.debtor.select(F.col("id_pessoa_nk").alias("idpessoa"), "id_devedor_sk")
-    attachments, hot_numbers, busy_debtors, null_person, natures, statuses = run_concurrently(
+
+    def attach() -> Attachments:
+        """Debtor keys are attached to the narrow links, so the wide facts are never shuffled by person."""
+        found, persons = Attachments.of(extracts, certificates, only), debtors
+        if only:
+            persons, busy = KeyFilter(found.links, "idpessoa").narrow(debtors), find_hot_keys(found.links, "idpessoa")
+        else:
+            busy = extracts.hot_keys("debtor_links", "idpessoa")
+        links = salted_join(found.links, persons, "idpessoa", "left", left_hot=busy.spread("link_pos"), null_safe=True)
+        return replace(found, links=links.drop("idpessoa"))
+
+    attachments, null_person, natures, statuses = run_concurrently(
         extracts.spark,
-        lambda: Attachments.of(extracts, only),
-        lambda: find_hot_keys(certificates, "numcda"),
-        lambda: extracts.hot_keys("debtor_links", "idpessoa").spread("link_pos"),
-        lambda: debtors.where(F.col("idpessoa").isNull()).agg(F.min("id_devedor_sk")).first()[0],
+        attach,
+        lambda: debtors.where(F.col("idpessoa").isNull()).orderBy("id_devedor_sk").first(),
         lambda: broadcast_if_small(keys.nature.select("id_natureza_nk", "id_natureza_sk")),
         lambda: broadcast_if_small(keys.status.select("cod_situacao_nk", "id_situacao_sk")),
     )
     rows = null_safe_join(_measures(certificates), natures, "id_natureza_nk", "left").drop("id_natureza_nk")
     rows = null_safe_join(rows, statuses, "cod_situacao_nk", "left").drop("cod_situacao_nk")
-
-    # Debtor keys are attached to the narrow links, so the wide facts are never shuffled by person.
-    links = salted_join(attachments.links, debtors, "idpessoa", "left", left_hot=busy_debtors, null_safe=True)
-    facts = replace(attachments, links=links.drop("idpessoa")).pair(rows, hot_numbers)
-    debtor_key = F.when(F.col("link_pos").isNull(), null_person).otherwise(F.col("id_devedor_sk"))
+    facts = attachments.pair(rows)
+    unlinked_key = null_person.id_devedor_sk if null_person else None
+    debtor_key = F.when(F.col("link_pos").isNull(), unlinked_key).otherwise(F.col("id_devedor_sk"))
     return facts.withColumn("id_devedor_sk", debtor_key).withColumnRenamed("numcda", "num_cda_nk")
 
 
