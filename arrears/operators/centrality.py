@@ -20,6 +20,9 @@ from arrears.sources.scratch import materialize
 # The most steps that are chained into one plan before the state is stored and its error checked.
 _STEPS_PER_CHECK = 8
 
+# What a sum belongs to: a node, a large group, or a circle of nodes with the same large groups.
+_NODE, _GROUP, _CIRCLE = range(3)
+
 
 def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each ``node`` with its ``degree`` and its ``rank``, which averages 1 and errs by less than ``tolerance`` of it.
@@ -79,8 +82,9 @@ def _error_growth(max_degree: int, damping: float) -> float:
 class _Neighbourhoods:
     """Sums a value over each node's distinct neighbours, without listing the pairs inside large groups.
 
-    A node in large groups calls the largest its home, and takes that group's total less its own value. Only its
-    neighbours outside the home need an edge each.
+    Nodes in the same large groups have the same neighbours there, and form one circle. A circle takes the total of
+    its largest group, its home, plus the totals of the circles that it meets only elsewhere. Each node then takes its
+    circle's sum less its own value. Only neighbours who share no large group need an edge each.
     """
 
     def __init__(self, memberships: DataFrame, caches: ExitStack):
@@ -95,41 +99,73 @@ class _Neighbourhoods:
 
         if large.isEmpty():
             pairs = with_partners(memberships, memberships, "group", "node")
-            self._outward, self._homeward = cached(["node"], _edges(pairs, "partner", "node").distinct()), None
+            self._outward, self._homeward = cached(["node"], _edges(pairs, "partner", "node").distinct()), []
             return
-        crowd = materialize(look_up(memberships, large, "group", spread_by="node"))
-        largest = keep_first(crowd, ["node"], [F.desc("size"), "group"])
+        sized = materialize(look_up(memberships, large, "group", spread_by="node", how="left"))
+        crowd, small = sized.where(F.col("size").isNotNull()), sized.where(F.col("size").isNull()).drop("size")
+        circles = _circles(crowd)
+        # A circle is named by its lowest node, whose large groups are those of the whole circle.
+        seats = materialize(crowd.join(circles.where(F.col("node") == F.col("circle")), "node", "left_semi"))
+        largest = keep_first(seats, ["node"], [F.desc("size"), "group"])
         homes = materialize(largest.select("node", F.col("group").alias("home")))
-        outside = _edges(_neighbours_outside_home(memberships, crowd, homes), "partner", "node")
-        self._outward = cached(["node"], outside, _edges(crowd, "node", "group", of_group=True))
-        self._homeward = cached(["node", "of_group"], _edges(homes, "home", "node", of_group=True))
+        self._outward = cached(
+            ["node"],
+            _edges(_neighbours_in_small_groups_only(small, circles), "partner", "node"),
+            _edges(crowd, "node", "group", _NODE, _GROUP),
+            _edges(circles, "node", "circle", _NODE, _CIRCLE),
+        )
+        elsewhere = _edges(_circles_outside_home(seats.drop("size"), homes), "partner", "node", _CIRCLE, _CIRCLE)
+        self._homeward = [
+            cached(["node", "kind"], _edges(homes, "home", "node", _GROUP, _CIRCLE), elsewhere),
+            cached(["node", "kind"], _edges(circles, "circle", "node", _CIRCLE, _NODE)),
+        ]
 
     def sum_over_neighbours(self, state: DataFrame, value: Column) -> DataFrame:
         """``state``, which has one row per node, with ``inflow``: the sum of the neighbours' ``value``."""
         columns = state.drop("node").columns
-        is_loop = (F.col("node") == F.col("target")) & ~F.col("of_group")
+        is_loop = (F.col("node") == F.col("target")) & (F.col("target_kind") == _NODE)
         inflow = F.coalesce(F.sum(F.when(~is_loop, value)), F.lit(0)).alias("inflow")
         own = [F.max(F.when(is_loop, F.col(column))).alias(column) for column in columns]
-        sent, target = self._outward.follow(state), F.col("target").alias("node")
-        if self._homeward is None:
+        sent = self._outward.follow(state)
+        if not self._homeward:
             return sent.groupBy("target").agg(inflow, *own).withColumnRenamed("target", "node")
 
-        received = sent.groupBy("target", "of_group").agg(inflow, *own).withColumnRenamed("target", "node")
-        kept = [F.max(column).alias(column) for column in (*columns, "of_group")]
-        totals = self._homeward.follow(received).groupBy(target).agg(F.sum("inflow").alias("inflow"), *kept)
-        counted_itself = F.when(F.col("of_group"), value).otherwise(0)
-        return totals.withColumn("inflow", F.col("inflow") - counted_itself).drop("of_group")
+        arrived = {"target": "node", "target_kind": "kind"}
+        sums = sent.groupBy(*arrived).agg(inflow, *own).withColumnsRenamed(arrived)
+        kept = [F.max("kind").alias("came_from"), *[F.max(column).alias(column) for column in columns]]
+        for edges in self._homeward:
+            sums = edges.follow(sums).groupBy(*arrived).agg(F.sum("inflow").alias("inflow"), *kept)
+            sums = sums.withColumnsRenamed(arrived)
+        counted_itself = F.when(F.col("came_from") == _CIRCLE, value).otherwise(0)
+        return sums.withColumn("inflow", F.col("inflow") - counted_itself).drop("kind", "came_from")
+
+
+def _edges(rows: DataFrame, start: str, end: str, kind: int = _NODE, target_kind: int = _NODE) -> DataFrame:
+    ends = rows.select(F.col(start).alias("node"), F.col(end).alias("target"))
+    return ends.withColumns({"kind": F.lit(kind), "target_kind": F.lit(target_kind)})
+
+
+def _circles(crowd: DataFrame) -> DataFrame:
+    """Each ``node`` in large groups, with those ``groups`` and its ``circle``: the lowest node that has the same."""
+    nodes = crowd.groupBy("node").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+    nodes = materialize(nodes.withColumn("digest", F.sha2(F.col("groups").cast("string"), 256)))
+    lowest = nodes.groupBy("digest").agg(F.min("node").alias("circle"))
+    wide = find_hot_keys(nodes, "digest").spread("node")
+    return materialize(salted_join(nodes, lowest, "digest", left_hot=wide).drop("digest"))
 
 
-def _edges(rows: DataFrame, start: str, end: str, of_group: bool = False) -> DataFrame:
-    """Edges from ``node`` to ``target``. ``of_group`` marks those that lead into a group's total or out of it."""
-    return rows.select(F.col(start).alias("node"), F.col(end).alias("target"), F.lit(of_group).alias("of_group"))
+def _neighbours_in_small_groups_only(small: DataFrame, circles: DataFrame) -> DataFrame:
+    pairs, hubs = with_partners(small, small, "group", "node").drop("group").distinct(), find_hot_keys(small, "node")
+    for end, other in (("node", "partner"), ("partner", "node")):
+        groups = circles.select("node", "groups").toDF(end, f"{end}_groups")
+        pairs = salted_join(pairs, groups, end, "left", left_hot=hubs.named(end).spread(other))
+    return pairs.where(~F.arrays_overlap("node_groups", "partner_groups").eqNullSafe(True))
 
 
-def _neighbours_outside_home(memberships: DataFrame, crowd: DataFrame, homes: DataFrame) -> DataFrame:
-    housed = look_up(memberships, homes, "node", spread_by="group", how="left")
-    elsewhere = materialize(housed.where(~F.col("group").eqNullSafe(F.col("home"))))
-    pairs = with_partners(elsewhere, memberships, "group", "node").drop("group").distinct()
-    residents = crowd.select("node", "group", F.lit(True)).toDF("partner", "home", "at_home")
-    hubs = find_hot_keys(memberships, "node").named("partner").spread("node")
+def _circles_outside_home(seats: DataFrame, homes: DataFrame) -> DataFrame:
+    housed = look_up(seats, homes, "node", spread_by="group")
+    elsewhere = materialize(housed.where(F.col("group") != F.col("home")))
+    pairs = with_partners(elsewhere, seats, "group", "node").drop("group").distinct()
+    residents = seats.select("node", "group", F.lit(True)).toDF("partner", "home", "at_home")
+    hubs = find_hot_keys(seats, "node").named("partner").spread("node")
     return salted_join(pairs, residents, ["partner", "home"], "left", left_hot=hubs).where(F.col("at_home").isNull())

@@ -1,6 +1,6 @@
 """Pairing the members of groups, for results that are defined as pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import ceil_div
@@ -10,6 +10,16 @@ from arrears.settings import PAIR_BLOCK, SHUFFLE_PARTITIONS
 from arrears.sources.scratch import materialize
 
 
+def unordered_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
+    """Each two stored members of a group once, as one's row with the other as ``partner``, in either order.
+
+    Only one triangle of a large group's tiles is formed.
+    """
+    pairs = _tiled_pairs(members, members, group, member, F.col("_row_block") <= F.col("_partner_block"))
+    once = (F.col("_row_block") < F.col("_partner_block")) | (F.col(member) < F.col("partner"))
+    return pairs.where(once).drop("_row_block", "_partner_block")
+
+
 def with_partners(rows: DataFrame, members: DataFrame, group: str, member: str) -> DataFrame:
     """Repeat each row for every other member of its group, named in ``partner``.
 
@@ -17,6 +27,11 @@ def with_partners(rows: DataFrame, members: DataFrame, group: str, member: str)
     result is the product of its two sides, so each large side is cut into blocks, and every block of rows meets
     every block of partners as a unit of work of its own. No pair is left out.
     """
+    pairs = _tiled_pairs(rows, members, group, member, F.lit(True))
+    return pairs.where(F.col(member) != F.col("partner")).drop("_row_block", "_partner_block")
+
+
+def _tiled_pairs(rows: DataFrame, members: DataFrame, group: str, member: str, wanted_tiles: Column) -> DataFrame:
     spark = rows.sparkSession
     sides = {"_row": rows, "_partner": members.select(group, member)}
     mentions = union_all(side.select(group, F.lit(True).alias(name)) for name, side in sides.items())
@@ -31,11 +46,11 @@ def with_partners(rows: DataFrame, members: DataFrame, group: str, member: str)
             .where(F.col(f"{other}_blocks") > 0)
             .withColumn(f"{own}_block", F.pmod(F.hash(member), f"{own}_blocks"))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .where(wanted_tiles)
             .drop("_row_blocks", "_partner_blocks")
             # A stated number of partitions stops Spark from merging tiles that are small only before the join.
             .repartition(SHUFFLE_PARTITIONS.of(spark), *tile)
         )
 
     partners = tiled("_partner", "_row").withColumnRenamed(member, "partner")
-    pairs = tiled("_row", "_partner").join(partners.hint("merge"), tile)
-    return pairs.where(F.col(member) != F.col("partner")).drop("_row_block", "_partner_block")
+    return tiled("_row", "_partner").join(partners.hint("merge"), tile)

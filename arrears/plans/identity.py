@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from arrears.functions.text import normalised_name
 from arrears.operators.components import spanning_edges, with_component_summary
+from arrears.operators.frames import union_all
 from arrears.operators.joins import salted_join
-from arrears.operators.pairs import with_partners
+from arrears.operators.pairs import unordered_pairs, with_partners
 from arrears.operators.similarity import one_edit_pairs
 from arrears.operators.skew import find_hot_keys
 from arrears.plans.ledger import Ledger
@@ -59,10 +60,13 @@ class NameIndex:
 def similar_names(ledger: Ledger) -> DataFrame:
     """Every pair of persons whose names are equal or one typo apart, ignoring case, accents and spacing."""
     index = NameIndex.of(ledger.persons.select("idpessoa", "descnome"))
-    equal = index.bearers.where(F.col("namesakes") > 1).select("idpessoa", "name_id", F.lit(0).alias("edit_distance"))
-    close = index.bearers_of(index.typos.withColumnRenamed("a", "name_id")).select("idpessoa", "b", F.lit(1))
-    pairs = with_partners(materialize(equal.union(close)), index.bearers, "name_id", "idpessoa")
-    return pairs.where((F.col("edit_distance") == 1) | (F.col("idpessoa") < F.col("partner"))).select(
+    namesakes = index.bearers.where(F.col("namesakes") > 1).select("idpessoa", "name_id")
+    close = index.bearers_of(index.typos.withColumnRenamed("a", "name_id")).select("idpessoa", "b")
+    by_distance = [
+        unordered_pairs(namesakes, "name_id", "idpessoa"),
+        with_partners(materialize(close.toDF("idpessoa", "name_id")), index.bearers, "name_id", "idpessoa"),
+    ]
+    return union_all(pairs.withColumn("edit_distance", F.lit(edits)) for edits, pairs in enumerate(by_distance)).select(
         F.least("idpessoa", "partner").alias("person_a"),
         F.greatest("idpessoa", "partner").alias("person_b"),
         "edit_distance",

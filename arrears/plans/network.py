@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arrears.functions.numbers import money_sum
 from arrears.operators.centrality import page_rank
 from arrears.operators.components import with_component_summary
-from arrears.operators.pairs import with_partners
+from arrears.operators.pairs import unordered_pairs
 from arrears.operators.reach import nearest_origins
 from arrears.plans.ledger import Ledger
 from arrears.sources.scratch import materialize
@@ -33,9 +33,8 @@ def codebtor_pairs(ledger: Ledger) -> DataFrame:
     """
     shared = materialize(_shared(_liabilities(ledger)).select("numcda", "idpessoa", "balance"))
     return (
-        with_partners(shared, shared, "numcda", "idpessoa")
-        .where(F.col("idpessoa") < F.col("partner"))
-        .groupBy(F.col("idpessoa").alias("person_a"), F.col("partner").alias("person_b"))
+        unordered_pairs(shared, "numcda", "idpessoa")
+        .groupBy(F.least("idpessoa", "partner").alias("person_a"), F.greatest("idpessoa", "partner").alias("person_b"))
         .agg(F.count("*").alias("shared_count"), money_sum("balance").alias("shared_balance"))
     )
 
