@@ -1,60 +1,107 @@
-"""Absorption probabilities of a Markov chain."""
+"""Absorption probabilities of a Markov chain, exactly, by state elimination."""
+
+import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.operators.adjacency import Adjacency
 from arrears.operators.frames import as_one_group, union_all
+from arrears.operators.joins import salted_join
+from arrears.operators.skew import find_hot_keys
 from arrears.settings import TASK_EDGES
 from arrears.sources.scratch import materialize
 
-_TOLERANCE = 1e-12
-
 
 def absorption_chances(moves: DataFrame, states: DataFrame) -> DataFrame:
     """For each ``state``, the ``chance`` that a walk from it ends in a winning state.
 
     ``states`` is stored and has ``state`` and ``payoff``: 1 where a walk ends and wins, 0 where it ends and loses,
     null where it goes on. ``moves`` has ``source``, ``target`` and ``probability``. A walk that never ends loses.
-    A chain whose matrix fits in one task is solved there; a larger one is summed step by step across the cluster.
+
+    Each round takes some open states, works out where a walk leaves them, and reroutes all moves into them to those
+    exits. That sums loops in closed form, however slowly they leak. A round takes as many states as one task can
+    solve together or, if there are more of those, states with no move between them: a fixed share of a sparse chain.
     """
-    open_states = states.where(F.col("payoff").isNull()).select(F.col("state").alias("source"))
-    moves = moves.join(open_states, "source", "left_semi")
-    if states.count() ** 2 <= TASK_EDGES.of(states.sparkSession):
-        return _solved_in_one_task(moves, states)
-    return _summed_by_steps(materialize(moves), states)
+    block = max(1, math.isqrt(TASK_EDGES.of(states.sparkSession)))
+    pending = states.where(F.col("payoff").isNull()).select(F.col("state").alias("source"))
+    moves = materialize(moves.join(pending, "source", "left_semi"))
+    for seed in count():
+        is_last = pending.count() <= block
+        chosen = pending if is_last else materialize(_unconnected(pending, moves, seed))
+        if chosen.count() > block:
+            visits = _visits_to_itself(chosen, moves)
+        else:
+            chosen = materialize(pending.orderBy("source").limit(block))
+            visits = _visits_within(chosen, moves)
+        moves = materialize(_rerouted(moves, chosen, visits))
+        if is_last:
+            break
+        pending = materialize(pending.join(chosen, "source", "left_anti"))
+
+    won = _with_target(moves, states.where(F.col("payoff") > 0).select("state"), "wins").where("wins")
+    chances = won.groupBy(F.col("source").alias("state")).agg(F.least(F.sum("probability"), F.lit(1.0)).alias("won"))
+    chance = F.coalesce("payoff", "won", F.lit(0.0)).alias("chance")
+    return states.join(chances, "state", "left").select("state", chance)
+
+
+def _with_target(moves: DataFrame, some_states: DataFrame, flag: str) -> DataFrame:
+    """Stored moves, with whether they lead to one of some states."""
+    marked = some_states.toDF("target").withColumn(flag, F.lit(True))
+    hubs = find_hot_keys(moves, "target").spread("source")
+    return salted_join(moves, marked, "target", "left", left_hot=hubs).fillna(False, flag)
+
+
+def _unconnected(pending: DataFrame, moves: DataFrame, seed: int) -> DataFrame:
+    """The open states that come before all their open neighbours in a shuffled order. Hubs rarely do."""
+    inner = _with_target(moves, pending, "is_open").where("is_open AND source != target")
+    source_is_later = F.xxhash64("source", F.lit(seed)) > F.xxhash64("target", F.lit(seed))
+    later = F.when(source_is_later, F.col("source")).otherwise(F.col("target")).alias("source")
+    return pending.join(inner.join(pending, "source", "left_semi").select(later).distinct(), "source", "left_anti")
 
 
-def _solved_in_one_task(moves: DataFrame, states: DataFrame) -> DataFrame:
-    def solve(chain: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(nodes["state"])
+def _visits_to_itself(chosen: DataFrame, moves: DataFrame) -> DataFrame:
+    loops = chosen.join(moves.where("source = target"), "source", "left")
+    visits = F.try_divide(F.lit(1.0), 1 - F.zeroifnull("probability"))
+    return loops.select("source", F.col("source").alias("via"), visits.alias("visits"))
+
+
+def _visits_within(chosen: DataFrame, moves: DataFrame) -> DataFrame:
+    """How often a walk from each ``source`` of a few states is expected in each ``via`` before it leaves them."""
+
+    def invert(chain: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        index, inner = pd.Index(nodes["source"]), chain[chain["stays"].astype(bool)]
         matrix = np.zeros((len(index), len(index)))
-        matrix[index.get_indexer(chain["source"]), index.get_indexer(chain["target"])] = chain["probability"]
-        chance = nodes["payoff"].fillna(0).to_numpy(float, copy=True)
-
-        # States that can't reach a win stay at 0. Without them the linear system has exactly one solution.
-        hopeful = chance > 0
-        while (joining := matrix[:, hopeful].any(axis=1) & ~hopeful).any():
-            hopeful |= joining
-        system = np.eye(hopeful.sum()) - matrix[np.ix_(hopeful, hopeful)]
-        chance[hopeful] = np.linalg.solve(system, chance[hopeful])
-        return pd.DataFrame({"state": index, "chance": chance.clip(0, 1)})
-
-    return as_one_group(moves).cogroup(as_one_group(states)).applyInPandas(solve, "state bigint, chance double")
-
-
-def _summed_by_steps(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Adds up the chances of winning in exactly 0, 1, 2, ... moves, until further terms are negligible."""
-    payoff = F.coalesce(F.col("payoff").cast("double"), F.lit(0.0))
-    current = states.select("state", payoff.alias("chance"), payoff.alias("term"))
-    with Adjacency(moves.withColumnRenamed("target", "state"), ["state"], spread_by="source") as backward:
-        while (current.agg(F.max("term")).first()[0] or 0) > _TOLERANCE:
-            terms = backward.follow(current.where(F.col("term") > 0)).select(
-                F.col("source").alias("state"), (F.col("probability") * F.col("term")).alias("term")
-            )
-            term = F.coalesce(F.sum("term"), F.lit(0.0))
-            grouped = union_all([current.drop("term"), terms]).groupBy("state")
-            current = materialize(grouped.agg((F.max("chance") + term).alias("chance"), term.alias("term")))
-    return current.drop("term")
+        matrix[index.get_indexer(inner["source"]), index.get_indexer(inner["target"])] = inner["probability"]
+
+        # Some states can never be left for good. Without them the linear system has exactly one solution.
+        leaky = index.isin(chain["source"].drop(inner.index))
+        while (joining := matrix[:, leaky].any(axis=1) & ~leaky).any():
+            leaky |= joining
+        visits = np.linalg.inv(np.eye(leaky.sum()) - matrix[np.ix_(leaky, leaky)])
+        source, via = np.nonzero(visits > 0)
+        return pd.DataFrame({"source": index[leaky][source], "via": index[leaky][via], "visits": visits[source, via]})
+
+    own = _with_target(moves, chosen, "stays").join(chosen, "source", "left_semi")
+    # All of a state's moves out of the block become one row, so the task gets at most a square of rows.
+    target = F.when(F.col("stays"), F.col("target")).otherwise(F.col("source")).alias("target")
+    chain = own.groupBy("source", target, "stays").agg(F.sum("probability").alias("probability"))
+    schema = "source bigint, via bigint, visits double"
+    return as_one_group(chain).cogroup(as_one_group(chosen)).applyInPandas(invert, schema)
+
+
+def _rerouted(moves: DataFrame, chosen: DataFrame, visits: DataFrame) -> DataFrame:
+    """The moves with none left into the chosen states, which themselves now move straight to their exits."""
+    leaving = _with_target(moves, chosen, "stays").where("NOT stays").withColumnRenamed("source", "via")
+    chance = F.sum(F.col("visits") * F.col("probability")).alias("probability")
+    exits = materialize(visits.join(leaving, "via").groupBy("source", "target").agg(chance))
+    hubs = find_hot_keys(moves, "target").spread("source")
+    others = moves.join(chosen, "source", "left_anti")
+    others = salted_join(others, exits.toDF("target", "exit", "onward"), "target", "left", left_hot=hubs).select(
+        "source",
+        F.coalesce("exit", "target").alias("target"),
+        (F.col("probability") * F.coalesce("onward", F.lit(1.0))).alias("probability"),
+    )
+    return union_all([exits, others]).groupBy("source", "target").agg(F.sum("probability").alias("probability"))

@@ -1,35 +1,33 @@
 """Shortest paths from several origins, where one hop leads to any member of a shared group."""
 
-import heapq
-from collections import defaultdict
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.adjacency import Adjacency
-from arrears.operators.components import spanning_edges, with_component_summary
 from arrears.operators.frames import union_all
-from arrears.operators.joins import look_up
-from arrears.settings import TASK_EDGES
+from arrears.operators.joins import look_up, salted_join
+from arrears.operators.skew import HotKeys, find_hot_keys
 from arrears.sources.scratch import materialize
 
+# Bypassing a vertex with up to this many neighbours adds no more arcs than it takes away.
+_THIN_DEGREE = 3
 
-def nearest_origins(memberships: DataFrame, origins: DataFrame, levels_per_leg: int = 16) -> DataFrame:
+
+def nearest_origins(memberships: DataFrame, origins: DataFrame, plain_levels: int = 16) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` from any origin, and the lowest ``origin`` that near.
 
     ``memberships`` is stored and has distinct ``node``, ``group`` pairs. The search goes level by level from nodes
-    to groups and back, so a group costs its size and not its pairs. A search that outlasts a leg is crawling along
-    chains. What it can still reach then falls apart into separate components: the small ones are each finished
-    within a task, however deep they are, and only the large ones go on level by level.
+    to groups and back, so a group costs its size and not its pairs. A search that outlasts ``plain_levels`` is
+    crawling along chains. From then on each round also contracts them, so a chain takes a logarithmic number of
+    rounds, whatever the size of the graph.
     """
     levels = [materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
-    tails, fits_in_task = [], F.col("size") <= TASK_EDGES.of(memberships.sparkSession)
-    while not memberships.isEmpty() and _advance(memberships, levels, levels_per_leg):
-        ahead = _still_reachable(memberships, levels)
-        tails.append(_finish_in_tasks(ahead.where(fits_in_task), levels[-1]))
-        memberships = ahead.where(~fits_in_task).select("node", "group")
-    return union_all([*levels, *tails])
+    if _advance(memberships, levels, plain_levels):
+        passed = look_up(memberships, union_all(levels[:-1]), "node", spread_by="group", how="left")
+        levels.append(_contracting_search(passed.where(F.col("hops").isNull()), levels[-1], len(levels) - 1))
+    return union_all(levels)
 
 
 def _advance(memberships: DataFrame, levels: list[DataFrame], steps: int) -> bool:
@@ -48,38 +46,49 @@ def _advance(memberships: DataFrame, levels: list[DataFrame], steps: int) -> boo
     return True
 
 
-def _still_reachable(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The memberships of the frontier and of unvisited nodes connected to it, with ``component`` and its ``size``."""
-    passed = look_up(memberships, union_all(levels[:-1]), "node", spread_by="group", how="left")
-    ahead = materialize(passed.where(F.col("hops").isNull()).select("node", "group"))
-    nodes = ahead.groupBy("node").count().join(levels[-1], "node", "left")
-    summary = [F.min("node").alias("lowest"), F.sum("count").alias("size"), F.count("hops").alias("entrances")]
-    nodes = with_component_summary(nodes, "node", spanning_edges(ahead, "group", "node"), summary)
-    reachable = nodes.where(F.col("entrances") > 0).select("node", F.col("lowest").alias("component"), "size")
-    return materialize(look_up(ahead, materialize(reachable), "node", spread_by="group"))
-
-
-def _finish_in_tasks(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Carry the search on from the frontier through whole, small components."""
-
-    def search(pairs: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of = defaultdict(list), defaultdict(list)
-        for node, group in zip(pairs["node"], pairs["group"]):
-            groups_of[node].append(group)
-            members_of[group].append(node)
-        queue, reached = sorted(zip(starts["hops"], starts["origin"], starts["node"])), []
-        seen = set(starts["node"])
-        while queue:
-            hops, origin, node = heapq.heappop(queue)
-            found = {member for group in groups_of[node] for member in members_of.pop(group, ())} - seen
-            seen |= found
-            for member in found:
-                reached.append((member, hops + 1, origin))
-                heapq.heappush(queue, (hops + 1, origin, member))
-        return pd.DataFrame(reached, columns=["node", "hops", "origin"])
-
-    # Components are packed together, so that a million short chains don't cost a million calls.
-    packs = memberships.count() // TASK_EDGES.of(memberships.sparkSession) + 1
-    packed = memberships.select("node", "group", F.pmod(F.hash("component"), F.lit(packs)).alias("pack"))
-    starts = materialize(frontier.join(packed.select("node", "pack").distinct(), "node")).groupBy("pack")
-    return packed.groupBy("pack").cogroup(starts).applyInPandas(search, "node bigint, hops int, origin bigint")
+def _vertex(kind: str) -> Column:
+    """Nodes and groups are both vertices, told apart by their first letter."""
+    return F.concat(F.lit(kind[0]), kind)
+
+
+def _contracting_search(memberships: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+    """The nodes beyond a frontier at ``hops``, by passing each vertex's ``best`` label on until none improves.
+
+    An arc between a node and its group has length 1, so a hop has length 2.
+    """
+    ends = memberships.select(_vertex("node").alias("source"), _vertex("group").alias("target"))
+    arcs = materialize(ends.union(ends.select("target", "source")).withColumn("length", F.lit(1)))
+    start = F.struct(F.lit(0).alias("length"), "origin").alias("best")
+    labels = frontier.select(_vertex("node").alias("source"), start)
+    hubs = find_hot_keys(arcs, "source")
+    onward = F.struct((F.col("best.length") + F.col("length")).alias("length"), "best.origin").alias("best")
+    for seed in count():
+        reached = salted_join(arcs, labels, "source", left_hot=hubs.spread("target"))
+        offers = [reached.select(F.col("target").alias("source"), onward), labels.withColumn("before", F.col("best"))]
+        least = [F.min(name).alias(name) for name in ("best", "before")]
+        labels = materialize(union_all(offers).groupBy("source").agg(*least))
+        if labels.where(~F.col("best").eqNullSafe(F.col("before"))).isEmpty():
+            break
+        arcs = materialize(_bypassed(arcs, hubs, seed))
+    return labels.where(F.col("source").startswith("n") & (F.col("best.length") > 0)).select(
+        F.substr("source", F.lit(2)).cast("bigint").alias("node"),
+        (hops + F.shiftright("best.length", 1)).alias("hops"),
+        "best.origin",
+    )
+
+
+def _bypassed(arcs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Replace the arcs out of some thin vertices, no two adjacent, by arcs from their neighbours.
+
+    A bypassed vertex keeps the arcs into it, so it still gets its label, but no path has to wait for it.
+    """
+    thin = arcs.groupBy("target").count().where(F.col("count") <= _THIN_DEGREE).select("target")
+    incoming = materialize(salted_join(arcs, thin, "target", left_hot=hubs.named("target").spread("source")))
+    yields = incoming.where(F.xxhash64("source", F.lit(seed)) <= F.xxhash64("target", F.lit(seed)))
+    thin_sources = incoming.select(F.col("target").alias("source")).distinct()
+    blocked = salted_join(yields, thin_sources, "source", left_hot=hubs.spread("target")).select("target")
+    chosen = incoming.join(blocked, "target", "left_anti").select("source", "target", "length")
+    joined = salted_join(arcs, chosen.toDF("start", "source", "lead"), "source", "left", left_hot=hubs.spread("target"))
+    length = (F.col("length") + F.zeroifnull("lead")).alias("length")
+    shortcuts = joined.select(F.coalesce("start", "source").alias("source"), "target", length)
+    return shortcuts.where("source != target").groupBy("source", "target").agg(F.min("length").alias("length"))

@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from arrears.definitions import sql_definition
 from arrears.jobs import history as jobs
+from arrears.operators import markov
 from arrears.plans.current_certificates import CurrentCertificates
 from arrears.sources.extracts import Extracts
 from tests.comparison import assert_same_rows, fetch, query
-from tests.frames import row_set, rows
+from tests.frames import frame, row_set, rows
 from tests.made_up import certificate, statuses, update
 
 
@@ -68,3 +69,40 @@ def test_a_closed_loop_is_never_paid_and_a_reopened_payment_still_counts(spark,
     folder = extracts_dir(certificate_updates=updates, debt_statuses=statuses("Paga", "Cancelada"))
     chances = dict(rows(jobs.status_outlook(spark, folder), "codsituacaocda", "p_paid"))
     assert chances == {1: 1, 2: 0, 3: 0.5, 4: 0, 5: 0}
+
+
+def test_a_long_slowly_leaking_chain_is_solved_exactly_in_few_rounds(spark, configure, calls_of):
+    configure({"spark.arrears.taskEdges": "30"})
+    rounds, size, won, lost, trap = calls_of(markov, "_rerouted"), 60, -1, -2, (-3, -4)
+    ring = [(state, (state + step) % size, 0.33) for state in range(size) for step in (-1, 0, 1)]
+    leaks = [(state, (won, lost, trap[0])[state * 3 // size], 0.01) for state in range(size)]
+    endless = [(*trap, 1.0), (*reversed(trap), 1.0)]
+    moves = frame(spark, "source bigint, target bigint, probability double", ring + leaks + endless)
+    payoffs = [(won, 1.0), (lost, 0.0), *((state, None) for state in [*trap, *range(size)])]
+    chances = dict(rows(markov.absorption_chances(moves, frame(spark, "state bigint, payoff double", payoffs))))
+
+    system = np.eye(size)
+    for source, target, probability in ring:
+        system[source, target] -= probability
+    exact = np.linalg.solve(system, [0.01 * (target == won) for _, target, _ in leaks])
+    assert chances == pytest.approx({won: 1, lost: 0, **dict.fromkeys(trap, 0), **dict(enumerate(exact))}, abs=1e-12)
+    assert len(rounds) <= 10
+
+
+def test_the_audit_trail_has_every_raw_field_and_only_updates(spark, extracts_dir):
+    folder = extracts_dir(
+        certificates=[certificate(1), certificate(2), certificate(3, None), certificate(4)],
+        certificate_updates=[
+            update(11, 1, "2025-01-01"),
+            update(12, 2, "2020-03-01", valsaldo=2e16),
+            update(13, 3, "2020-03-01", valsaldo=2e16),
+            update(14, 4, "2019-01-01", codsituacaocda=2),
+            update(15, 4, "2020-03-01", codfasecobranca=None),
+        ],
+    )
+    assert row_set(jobs.certificate_changes(spark, folder).drop("changed_at")) == {
+        (1, 11, "datsituacao", "2020-03-01", "2025-01-01"),
+        (2, 12, "valsaldo", "100.0", "2.0E16"),
+        (3, 13, "valsaldo", None, "2.0E16"),
+        (4, 15, "codfasecobranca", "1", None),
+    }

@@ -2,9 +2,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from arrears.jobs import debtors as jobs
+from arrears.operators import centrality, reach
 from arrears.operators.components import connected_components
 from arrears.operators.reach import nearest_origins
 from tests import brute_force
@@ -51,18 +53,32 @@ def test_a_long_chain_and_a_star_contract_to_one_component_each(spark, as_if_lar
 
 
 @pytest.mark.parametrize("length", [7, 3001])
-def test_origins_at_both_ends_of_a_chain_meet_in_the_middle(spark, length):
+def test_origins_at_both_ends_of_a_chain_meet_in_the_middle(spark, configure, calls_of, length):
+    configure({"spark.arrears.taskEdges": "30"})
+    rounds = calls_of(reach, "_bypassed")
     memberships = [(link + step, link) for link in range(length - 1) for step in (0, 1)] + [(-1, -1), (-2, -1)]
     origins = frame(spark, "node bigint", [(0,), (length - 1,)])
-    reached = nearest_origins(frame(spark, "node bigint, group bigint", memberships), origins, levels_per_leg=3)
+    reached = nearest_origins(frame(spark, "node bigint, group bigint", memberships), origins, plain_levels=3)
     assert row_set(reached) == {(node, *min((node, 0), (length - 1 - node, length - 1))) for node in range(length)}
+    assert len(rounds) <= 24
 
 
-def test_short_branches_finish_in_tasks_while_a_large_one_goes_on(spark, as_if_large):
+def test_branches_of_any_size_are_contracted_alike(spark, as_if_large):
     branches = [[0, *range(start, start + 12)] for start in range(100, 900, 100)]
     memberships = [(node, link[1]) for branch in branches for link in pairwise(branch) for node in link]
     memberships += [(node, -1) for node in (104, *range(1000, 1040))]
     origins = frame(spark, "node bigint", [(0,)])
-    reached = nearest_origins(frame(spark, "node bigint, group bigint", memberships), origins, levels_per_leg=3)
+    reached = nearest_origins(frame(spark, "node bigint, group bigint", memberships), origins, plain_levels=3)
     expected = brute_force.nearest(brute_force.neighbours((group, node) for node, group in memberships), [0])
     assert row_set(reached) == {(node, *found) for node, found in expected.items()}
+
+
+def test_twin_certificates_cost_no_pairs_and_give_the_exact_ranks(spark, calls_of):
+    pairings, twins = calls_of(centrality, "with_partners"), range(3000)
+    memberships = [*((node, group) for node in twins for group in (1, 2)), (0, 3), (-1, 3)]
+    ranks = row_set(centrality.page_rank(frame(spark, "node bigint, group bigint", memberships)))
+    # The equations of the leaf, of its neighbour, and of each other twin.
+    system = [[1, -0.85 / 3000, 0], [-0.85, 1, -0.85], [0, -0.85 / 3000, 1 - 0.85 * 2998 / 2999]]
+    leaf, gate, twin = (pytest.approx(rank, rel=0.01) for rank in np.linalg.solve(system, [0.15] * 3))
+    assert sorted(ranks) == [(-1, 1, leaf), (0, 3000, gate), *((node, 2999, twin) for node in twins[1:])]
+    assert sum(pairs.count() for pairs in pairings) == 2
