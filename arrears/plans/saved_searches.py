@@ -3,19 +3,31 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import to_cents
 from arrears.functions.text import contains_pattern
+from arrears.operators.frames import union_all
 from arrears.operators.joins import fits_broadcast, look_up
 from arrears.operators.windows import over_large_groups
 from arrears.plans.report_sources import ReportSource
-from arrears.plans.search import MAX_PAGE_SIZE, SORT_COLUMNS, SORT_ORDERS, Search, as_records, searchable_debts
+from arrears.plans.search import (
+    LARGEST,
+    MAX_PAGE_SIZE,
+    SORT_COLUMNS,
+    SORT_ORDERS,
+    Search,
+    as_records,
+    ascending_key,
+    searchable_debts,
+)
+from arrears.session import run_concurrently
 from arrears.sources.scratch import materialize
 
-# Above every year and every balance in cents, so it can stand for null in a sort key.
-_LARGEST = 10**18
+# Debts are filed in two grids of cells, by year and by band of balance, each also by nature and band of position.
+_CELL = ["nature_key", "by_year", "band", "position_band"]
+_BANDS_PER_DOUBLING = 8
 
 # Sampling this many times the square root of the debts makes the sample about as large as what its margin lets in.
 _SAMPLE_SCALE = 4
@@ -31,38 +43,100 @@ def answer_requests(
 ) -> DataFrame:
     """The page of every valid request, as :func:`arrears.plans.search.one_page` would return it.
 
-    Sorting each request's matches would sort the portfolio once per request. Instead a sample shows roughly where
-    each page ends, and one scan keeps only the debts up to ``margin`` standard errors beyond that. The kept debts
-    are counted, and a cutoff that proves too tight is lifted. So the sample decides the cost, never the answer.
+    Sorting each request's matches would sort the portfolio once per request. Instead equal requests are merged, and
+    a sample shows roughly where each page ends. A search is then joined only to the cells of debts that can hold a
+    match up to ``margin`` standard errors beyond that. The kept debts are counted, and a cutoff that proves too tight
+    is widened. So the sample decides the cost, never the answer.
     """
     valid = _parsed(requests).where(F.col("reason").isNull()).drop("reason")
-    debts, targets = searchable_debts(source), materialize(_with_natures(valid, source.natures))
-    fraction = min(1.0, _SAMPLE_SCALE / math.sqrt(source.debts.count() + 1))
-    sample = materialize(debts.sample(fraction, seed=0))
-    cutoffs = materialize(_estimated_cutoffs(_matches(sample, targets), fraction, margin))
-    candidates = _up_to(cutoffs, debts, targets)
-    enough = candidates.groupBy("request_id", "page_end").count().where(F.col("count") >= F.col("page_end"))
-    if not cutoffs.join(enough, "request_id", "left_anti").isEmpty():
-        candidates = _up_to(cutoffs.join(enough, "request_id", "left_semi"), debts, targets)
+    equal = Window.partitionBy(*valid.drop("request_id").columns)
+    valid = materialize(valid.withColumn("search_id", F.min("request_id").over(equal)))
+    searches = valid.where(F.col("request_id") == F.col("search_id")).drop("request_id")
+    candidates = _candidates(source, materialize(_with_natures(searches, source.natures)), margin)
 
     ranked = _ranked(source.facts(candidates, few=True), source.fact_order)
     pages = ranked.where((F.col("row_no") > F.col("page_offset")) & (F.col("row_no") <= F.col("page_end")))
-    return as_records(source, pages, as_of_year, "request_id", "row_no")
+    answers = look_up(valid.select("request_id", "search_id"), materialize(pages), "search_id", spread_by="request_id")
+    return as_records(source, answers, as_of_year, "request_id", "row_no")
+
 
+def _candidates(source: ReportSource, targets: DataFrame, margin: float) -> DataFrame:
+    """For each search, its first ``page_end`` debts and few more."""
+    size, first_position = source.debts.agg(F.count("*"), F.min("src_pos")).first()
+    debts = searchable_debts(source)
+    # A debt meets many searches, so its decimal is turned into machine numbers once, before the join.
+    debts = debts.withColumns({"amount": debts.valor_saldo.cast("double"), "cents": to_cents(debts.valor_saldo)})
+    filed = _filed(debts, first_position or 0)
+    fraction = min(1.0, _SAMPLE_SCALE / math.sqrt(size + 1))
+    sample = materialize(debts.sample(fraction, seed=0))
+    cells, sampled = run_concurrently(
+        debts.sparkSession,
+        lambda: materialize(_cells(filed)),
+        lambda: _ranked(_matches(look_up(sample, _broad(targets), "nature_key", spread_by="src_pos")), ["src_pos"]),
+    )
 
-def _estimated_cutoffs(sampled: DataFrame, fraction: float, margin: float) -> DataFrame:
-    """Per request, the sampled match that most likely lies past its page. One with few matches gets none."""
+    exact = targets.where(F.col("numcda").isNotNull())
+    found = [materialize(_matches(look_up(debts, exact, ["numcda", "nature_key"], spread_by="src_pos")))]
     expected = F.col("page_end") * fraction
-    place = F.ceil(expected + margin * F.sqrt(expected) + margin**2)
-    at_cutoff = _ranked(sampled, ["src_pos"]).where(F.col("row_no") == place)
-    return at_cutoff.select("request_id", F.col("sort_key").alias("last_key"), F.col("src_pos").alias("last_pos"))
+    pending, place = _broad(targets), F.ceil(expected + margin * F.sqrt(expected) + margin**2)
+    while True:
+        # A search with few matches has none at that place of the sample, and gets no cutoff.
+        cutoffs = sampled.where(F.col("row_no") == place).select("search_id", "sort_key", "src_pos")
+        limited = materialize(pending.join(cutoffs.toDF("search_id", "last_key", "last_pos"), "search_id", "left"))
+        leading = _up_to_cutoff(filed, materialize(_cells_to_visit(cells, limited)))
+        enough = leading.groupBy("search_id", "page_end").count().where(F.col("count") >= F.col("page_end"))
+        short = limited.where(F.col("last_key").isNotNull()).join(enough, "search_id", "left_anti")
+        pending, place = materialize(short.drop("last_key", "last_pos")), 4 * place
+        if pending.isEmpty():
+            return union_all([*found, leading])
+        found.append(leading.join(pending, "search_id", "left_anti"))
+
+
+def _broad(targets: DataFrame) -> DataFrame:
+    return targets.where(F.col("numcda").isNull()).drop("numcda")
+
+
+def _filed(debts: DataFrame, first_position: int) -> DataFrame:
+    """Each debt once per grid, with its cell. Ties are broken by position, so early positions get narrow bands."""
+    by_balance = F.floor(F.signum("cents") * F.log2(F.abs("cents") + 1) * _BANDS_PER_DOUBLING)
+    return debts.withColumn("by_year", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "band": F.when(F.col("by_year"), F.col("ano_inscricao")).otherwise(by_balance),
+            "position_band": F.floor(F.log2(F.col("src_pos").cast("double") - first_position + 1)),
+        }
+    )
+
+
+def _cells(filed: DataFrame) -> DataFrame:
+    """What each cell spans. Their number grows only with the logarithm of the number of debts."""
+    spans = {"year": F.coalesce("ano_inscricao", F.lit(LARGEST)), "cents": F.coalesce("cents", F.lit(LARGEST))}
+    spans["amount"] = F.col("amount")
+    return filed.groupBy(*_CELL).agg(
+        F.count("*").alias("debts"),
+        F.min("src_pos").alias("least_pos"),
+        *[F.min(value).alias(f"least_{name}") for name, value in spans.items()],
+        *[F.max(value).alias(f"most_{name}") for name, value in spans.items()],
+    )
 
 
-def _up_to(cutoffs: DataFrame, debts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each request's debts up to its cutoff, or at least the first ``page_end`` of them."""
-    matches = _matches(debts, materialize(targets.join(cutoffs, "request_id", "left")))
-    leading = matches.where("last_key IS NULL OR sort_key < last_key OR (sort_key = last_key AND src_pos <= last_pos)")
-    leading = materialize(leading.drop("last_key", "last_pos"))
+def _cells_to_visit(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """The targets with each cell that may hold a match up to their cutoff, in the grid where those hold fewer debts."""
+    first_key = F.least(*[_sort_key(f"{end}_year", f"{end}_cents") for end in ("least", "most")])
+    possible = look_up(cells, targets, "nature_key", spread_by="least_pos").where(
+        _overlaps("least_amount", "most_amount", "minsaldo", "maxsaldo")
+        & _overlaps("least_year", "most_year", "minano", "maxano")
+        & _before_cutoff(first_key, "least_pos")
+    )
+    surplus = F.sum(F.when(F.col("by_year"), F.col("debts")).otherwise(-F.col("debts")))
+    weighed = possible.withColumn("years_are_cheaper", surplus.over(Window.partitionBy("search_id")) < 0)
+    return weighed.where(F.col("by_year") == F.col("years_are_cheaper")).select(*targets.columns, *_CELL[1:])
+
+
+def _up_to_cutoff(filed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each search's debts up to its cutoff, or at least the first ``page_end`` of them."""
+    matches = _matches(look_up(filed, visits, _CELL, spread_by="src_pos"))
+    leading = matches.where(_before_cutoff(F.col("sort_key"), "src_pos")).drop("last_key", "last_pos", *_CELL[1:])
+    leading = materialize(leading)
     if fits_broadcast(leading):
         return leading
     # Every debt has a fact, so later ones can't be on the page. Trimming them spares scores and links a shuffle.
@@ -107,32 +181,31 @@ def _with_natures(requests: DataFrame, natures: DataFrame) -> DataFrame:
     return pairs.where((text == "") | F.ilike("name", contains_pattern(text))).drop("letter", "name", "natureza")
 
 
-def _matches(debts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Debts with the requests they satisfy, joined by number where a request gives one and otherwise by nature.
-
-    ``sort_key`` is one ascending number that puts a request's matches in the order it asks for.
-    """
-    # A debt meets many requests, so its decimal is turned into machine numbers once, before the join.
-    debts = debts.withColumns({"amount": debts.valor_saldo.cast("double"), "cents": to_cents(debts.valor_saldo)})
-    broad = targets.where(F.col("numcda").isNull()).drop("numcda")
-    exact = targets.where(F.col("numcda").isNotNull())
-    sorted_on = F.when(F.col("sort_by") == "ano", F.col("ano_inscricao")).otherwise(F.col("cents"))
-    direction = F.when(F.col("sort_order") == "asc", 1).otherwise(-1)
+def _matches(pairs: DataFrame) -> DataFrame:
+    """The pairs of a debt and a search in which the debt lies within the search's bounds, with its ``sort_key``."""
     return (
-        look_up(debts, broad, "nature_key", spread_by="src_pos")
-        .unionByName(look_up(debts, exact, ["numcda", "nature_key"], spread_by="src_pos"))
-        .where(_within("amount", "minsaldo", "maxsaldo") & _within("ano_inscricao", "minano", "maxano"))
-        .withColumn("sort_key", F.coalesce(sorted_on, F.lit(_LARGEST)) * direction)
+        pairs.where(_overlaps("amount", "amount", "minsaldo", "maxsaldo"))
+        .where(_overlaps("ano_inscricao", "ano_inscricao", "minano", "maxano"))
+        .withColumn("sort_key", _sort_key("ano_inscricao", "cents"))
         .drop("amount", "cents", "minsaldo", "maxsaldo", "minano", "maxano", "sort_by", "sort_order")
     )
 
 
-def _within(value: str, lowest: str, highest: str) -> Column:
-    above = F.col(lowest).isNull() | (F.col(value) >= F.col(lowest))
-    return above & (F.col(highest).isNull() | (F.col(value) <= F.col(highest)))
+def _sort_key(year: str, cents: str) -> Column:
+    return ascending_key(F.col("sort_by"), F.col("sort_order"), F.col(year), F.col(cents))
+
+
+def _overlaps(least: str, most: str, lower_bound: str, upper_bound: str) -> Column:
+    above = F.col(lower_bound).isNull() | (F.col(most) >= F.col(lower_bound))
+    return above & (F.col(upper_bound).isNull() | (F.col(least) <= F.col(upper_bound)))
+
+
+def _before_cutoff(key: Column, position: str) -> Column:
+    last_key = F.col("last_key")
+    return last_key.isNull() | (key < last_key) | ((key == last_key) & (F.col(position) <= F.col("last_pos")))
 
 
 def _ranked(matches: DataFrame, tie_order: Sequence[str]) -> DataFrame:
     return over_large_groups(
-        matches, ["request_id"], ["sort_key", *tie_order], lambda rows, windows: windows.numbered(rows, "row_no")
+        matches, ["search_id"], ["sort_key", *tie_order], lambda rows, windows: windows.numbered(rows, "row_no")
     )

@@ -3,19 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from arrears.definitions import sql_definition
 from arrears.jobs import catalogue
 from arrears.operators.adjacency import Adjacency
+from arrears.operators.joins import KeyFilter
 from arrears.operators.windows import over_large_groups
-from arrears.plans import debtors, recovery
+from arrears.plans import debtors, recovery, saved_searches
 from arrears.plans.bucketed_ledger import BucketedLedger
 from arrears.plans.ledger import Ledger
-from arrears.plans.report_sources import WarehouseSource
+from arrears.plans.report_sources import ExtractSource, WarehouseSource
 from arrears.plans.search import Search, searchable_debts
 from arrears.sources.extracts import Extracts
-from arrears.warehouse.facts import build_star
+from arrears.warehouse.facts import FACT_ORDER, DimensionKeys, build_facts, build_star
 from arrears.warehouse.store import Warehouse
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, query
+from tests.frames import rows
+from tests.made_up import certificate, links, natures, scores, statuses
 
 
 @pytest.fixture
@@ -81,3 +86,45 @@ def test_following_edges_shuffles_only_the_nodes(spark, plan_of):
     with Adjacency(spark.range(100).selectExpr("id % 7 AS node", "id AS target"), ["node"], "target") as edges:
         plan = plan_of(edges.follow(spark.range(5).toDF("node")))
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
+def test_balance_bounds_reach_the_scan_of_the_extract(spark, sample_dir, plan_of):
+    debts = searchable_debts(ExtractSource.from_parquet(spark, sample_dir), Search(min_balance=100, max_balance=500))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(debts, "formatted")))
+    assert "GreaterThanOrEqual(valsaldo,99.99)" in pushed and "LessThanOrEqual(valsaldo,500.01)" in pushed
+
+
+def test_a_number_that_is_only_hot_as_a_product_is_spread_over_tasks(spark, extracts_dir):
+    ordinary = range(2, 20_002)
+    folder = extracts_dir(
+        certificates=[certificate(number) for number in [*[1] * 200, *ordinary]],
+        recovery_scores=scores(*[(1, 0.5)] * 100),
+        debtor_links=links(*[(1, person) for person in range(100)]),
+    )
+    extracts = Extracts.from_parquet(spark, folder)
+    built = build_facts(extracts["certificates"], extracts, DimensionKeys.assign(extracts))
+    per_task = [count for _, count in rows(built.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == built.select(*FACT_ORDER).distinct().count() == 200 * 100 * 100 + len(ordinary)
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_a_small_batch_meets_only_the_keys_of_its_own_debtors(spark, extracts_dir, calls_of):
+    tables = {"certificates": [certificate(1)], "debtor_links": links(*[(n // 2, n) for n in range(500)])}
+    extracts, narrowed = Extracts.from_parquet(spark, extracts_dir(**tables)), calls_of(KeyFilter, "narrow")
+    batch = extracts["certificates"]
+    built = build_facts(batch, extracts, DimensionKeys.assign(extracts), KeyFilter(batch, "numcda"))
+    (keys,) = (table for table in narrowed if "id_devedor_sk" in table.columns)
+    assert sorted(rows(keys, "id_devedor_sk")) == sorted(rows(built, "id_devedor_sk")) == [(3,), (4,)]
+
+
+def test_a_thousand_broad_searches_do_not_each_meet_every_debt(spark, extracts_dir, calls_of):
+    debts = [certificate(n, 1.0005**n, anoinscricao=2000 + n * 7 % 25) for n in range(20_000)]
+    orders = [{"sort_by": by, "sort_order": order} for by in ("ano", "valor") for order in ("asc", "desc")]
+    requests = [{"request_id": n, "maxsaldo": 30_000.0 - n // 5, "page_limit": 3, **orders[n % 4]} for n in range(1000)]
+    folder = extracts_dir(
+        certificates=debts, search_requests=requests, debt_natures=natures("ISS"), debt_statuses=statuses("Paga")
+    )
+    joins = calls_of(saved_searches, "look_up")
+    answers = catalogue()["search_request_batch"](spark, folder)
+    assert_same_rows(answers, query(folder, sql_definition("search_request_batch")))
+    assert sum(joined.count() for joined in joins) < 0.1 * len(requests) * len(debts)
