@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.jobs import catalogue
+from arrears.plans.bucketed_ledger import BucketedLedger
 from arrears.plans.debtor_lookup import first_debtors
 from arrears.plans.publish import PUBLISHED, load_and_publish
 from arrears.plans.report_sources import WarehouseSource
@@ -21,9 +22,13 @@ from arrears.sources.extracts import CERTIFICATE_FIELDS, Extracts
 from arrears.sources.json_records import json_lines, write_json_records
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import release_scratch
+from arrears.streaming.csv_intake import CsvIntake, landing_files
 from arrears.warehouse.append import AppendRefused, append_new_certificates
+from arrears.warehouse.changes import merge_extracts, reload_changes
 from arrears.warehouse.database import Database, content_totals
+from arrears.warehouse.database_constraints import DatabaseLoadRefused, load_constrained
 from arrears.warehouse.refresh import LoadRefused, refresh, validate
+from arrears.warehouse.schema import Star
 from arrears.warehouse.store import IncompleteLoad, Warehouse
 
 
@@ -45,7 +50,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command. A failure that the user can put right is explained, and gives status 1."""
     try:
         arguments.command(spark, arguments)
-    except (AppendRefused, CommandError, ExtractError, IncompleteLoad, LoadRefused) as failure:
+    except (AppendRefused, CommandError, DatabaseLoadRefused, ExtractError, IncompleteLoad, LoadRefused) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -57,24 +62,40 @@ def parser() -> argparse.ArgumentParser:
     top.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = top.add_subparsers(required=True, metavar="COMMAND")
 
-    def on_warehouse(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
         sub.set_defaults(command=command)
         return sub
 
+    def on_warehouse(name: str, command) -> argparse.ArgumentParser:
+        sub = add(name, command)
+        sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+        return sub
+
+    def on_either(name: str, command) -> argparse.ArgumentParser:
+        sub = add(name, command)
+        place = sub.add_mutually_exclusive_group(required=True)
+        place.add_argument("--warehouse", help="the folder of the stored tables")
+        place.add_argument("--url", help="the JDBC URL of a database that holds them")
+        return sub
+
     load = on_warehouse("load", _load)
     load.add_argument("--input", required=True, help="the folder of the seven CSV extracts")
     load.add_argument("--reports", help="a folder to publish the summary reports to afterwards")
     load.add_argument("--violations", help="a folder to write the offending rows to if the load is refused")
     load.add_argument("--dry-run", action="store_true", help="only validate; store and publish nothing")
 
-    on_warehouse("append", _append).add_argument("--input", required=True, help="the folder of the Parquet extracts")
-    on_warehouse("report", _report).add_argument("name", choices=PUBLISHED)
-    on_warehouse("debtor", _debtor).add_argument("number", type=int, help="the certificate number")
+    for name, command in (("append", _append), ("diff", _diff), ("merge", _merge)):
+        sub = on_warehouse(name, command)
+        sub.add_argument("--input", required=True, help="the folder of the Parquet extracts")
+        if command is _diff:
+            sub.add_argument("--output", help="a folder to store every difference in")
+    on_warehouse("catalog", _catalog).add_argument("--database", default="default", help="where the names go")
+    on_either("report", _report).add_argument("name", choices=PUBLISHED)
+    on_either("debtor", _debtor).add_argument("number", type=int, help="the certificate number")
     on_warehouse("to-database", _to_database).add_argument("--url", required=True, help="a JDBC URL")
 
-    search = on_warehouse("search", _search)
+    search = on_either("search", _search)
     for option in ("--number", "--min-year", "--max-year", "--limit", "--offset", "--as-of-year"):
         search.add_argument(option, type=int)
     for option in ("--min-balance", "--max-balance"):
@@ -83,10 +104,14 @@ def parser() -> argparse.ArgumentParser:
     search.add_argument("--sort-by", choices=SORT_COLUMNS)
     search.add_argument("--sort-order", choices=SORT_ORDERS)
 
-    scan = commands.add_parser("scan-csv", help=_scan_csv.__doc__, description=_scan_csv.__doc__)
-    scan.add_argument("--input", required=True, help="the folder of the CSV files")
-    scan.add_argument("--output", required=True, help="the folder for the records and the rejected lines")
-    scan.set_defaults(command=_scan_csv)
+    for scan in (add("scan-csv", _scan_csv), add("take-csv", _take_csv)):
+        scan.add_argument("--input", required=True, help="the folder of the CSV files")
+        scan.add_argument("--output", required=True, help="the folder for the records and the rejected lines")
+
+    bucket = add("bucket", _bucket)
+    bucket.add_argument("--input", required=True, help="the folder of the Parquet extracts")
+    bucket.add_argument("--output", required=True, help="the folder for the tables")
+    bucket.add_argument("--prefix", default="ledger", help="what the tables' names begin with")
 
     jobs = "\n".join(f"  {name:30}{job.__doc__}" for name, job in catalogue().items())
     run = commands.add_parser(
@@ -138,6 +163,30 @@ def _loaded(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _star(spark: SparkSession, arguments: argparse.Namespace) -> Star:
+    return Database(spark, arguments.url).read() if arguments.url else _loaded(spark, arguments).read()
+
+
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Count what a full reload would add, remove and change, without changing anything."""
+    changes = reload_changes(_loaded(spark, arguments), Extracts.from_parquet(spark, arguments.input))
+    if arguments.output:
+        changes = replace_table(changes, arguments.output, "reload_changes")
+    _print(changes.groupBy("table_name", "change_type").count().orderBy("table_name", "change_type"))
+
+
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring the warehouse up to a new full extract, keeping its keys and unchanged facts."""
+    warehouse = _loaded(spark, arguments)
+    merge_extracts(warehouse, Extracts.from_parquet(spark, arguments.input))
+    _print(content_totals(warehouse.read()))
+
+
+def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Give the five tables lasting names in the catalog, which later loads keep current."""
+    _loaded(spark, arguments).add_to_catalog(arguments.database)
+
+
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Add the update feed's new certificates to the warehouse."""
     appended = append_new_certificates(_loaded(spark, arguments), Extracts.from_parquet(spark, arguments.input))
@@ -146,7 +195,7 @@ def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print one of the summary reports."""
-    _print(PUBLISHED[arguments.name].records(WarehouseSource(_loaded(spark, arguments).read())))
+    _print(PUBLISHED[arguments.name].records(WarehouseSource(_star(spark, arguments))))
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -155,19 +204,19 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
         search = Search(**_given(arguments, [field.name for field in fields(Search)]))
     except ValueError as problem:
         raise CommandError(problem) from problem
-    _print(one_page(WarehouseSource(_loaded(spark, arguments).read()), search, arguments.as_of_year))
+    _print(one_page(WarehouseSource(_star(spark, arguments)), search, arguments.as_of_year))
 
 
 def _debtor(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the first-listed debtor of a certificate."""
-    if not _print(first_debtors(_loaded(spark, arguments).read(), arguments.number)):
+    if not _print(first_debtors(_star(spark, arguments), arguments.number)):
         raise CommandError(f"Certificate {arguments.number} is unknown or has no debtor.")
 
 
 def _to_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Copy the warehouse into a relational database, and print the totals of what arrived."""
+    """Copy the warehouse into a relational database with its keys, and print the totals of what arrived."""
     database = Database(spark, arguments.url)
-    database.replace(_loaded(spark, arguments).read())
+    load_constrained(database, _loaded(spark, arguments).read())
     _print(content_totals(database.read()))
 
 
@@ -178,6 +227,17 @@ def _scan_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _print(records.selectExpr("count(*) AS records", "count_if(rejected) AS rejected"))
 
 
+def _take_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the certificate files that have landed since the last call, exactly once."""
+    lines = CsvIntake(spark, arguments.output).catch_up(landing_files(spark, arguments.input))
+    _print(lines.groupBy("outcome").count().orderBy("outcome"))
+
+
+def _bucket(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the extracts, with their repeats resolved, as catalog tables that join without a shuffle."""
+    BucketedLedger.store(Extracts.from_parquet(spark, arguments.input), arguments.output, arguments.prefix)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job on Parquet extracts; 'run --help' lists the jobs."""
     job = catalogue()[arguments.job]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.plans import quality
+from arrears.plans import drift, quality
 from arrears.sources.extracts import Extracts
 
 
@@ -34,3 +34,9 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who are listed twice, unknown, never linked, or lack a name or tax number."""
     return quality.person_audit(Extracts.from_parquet(spark, data_dir))
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the new extract profiled against the previous one."""
+    extracts = Extracts.from_parquet(spark, data_dir)
+    return drift.column_drift(extracts.prior(), extracts)

@@ -29,3 +29,6 @@ TASK_EDGES = Limit("spark.arrears.taskEdges", 500_000)
 
 # The most members of a group that one task pairs with each other.
 PAIR_BLOCK = Limit("spark.arrears.pairBlock", 256)
+
+# The most tasks that talk to one table of a relational database at a time.
+JDBC_CONNECTIONS = Limit("spark.arrears.jdbc.connections", 8)

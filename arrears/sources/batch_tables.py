@@ -32,9 +32,15 @@ class BatchTable:
         """The numbers of the complete batches, ascending."""
         return self._marked("_SUCCESS")
 
+    def current_batches(self, before: int | None = None) -> list[int]:
+        """The complete batches, or those numbered below ``before``, from the last snapshot among them on."""
+        batches = [n for n in self.batches() if before is None or n < before]
+        start = max(set(self._marked("_SNAPSHOT")) & set(batches), default=0)
+        return [n for n in batches if n >= start]
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        return self._scan([n for n in self.batches() if before is None or n < before]).drop("batch")
+        """The rows of the :meth:`current_batches`."""
+        return self._scan(self.current_batches(before)).drop("batch")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as a batch, matching columns by name, and return them as stored."""
@@ -51,6 +57,14 @@ class BatchTable:
         if not rows.isEmpty():
             self.append(rows)
 
+    def supersede(self, rows: DataFrame) -> None:
+        """Store ``rows`` as a snapshot, which takes the place of all earlier batches once it is complete."""
+        folder = self._folder(max(self.batches(), default=-1) + 1)
+        unmarked = self._options | dict.fromkeys(_MARK_SUCCESS, "false")
+        conform(rows, self.schema).write.mode("overwrite").options(**unmarked).parquet(folder)
+        for marker in ("_SNAPSHOT", "_SUCCESS"):
+            filesystem.touch(self.spark, f"{folder}/{marker}")
+
     def truncate(self) -> None:
         """Overwrite the table with no rows, having made sure that its folder holds nothing else."""
         if self.exists():
@@ -91,9 +105,7 @@ class KeyedTable(BatchTable):
 
     def read(self, before: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, as of the batches below ``before``; ``only`` narrows the scan to some keys."""
-        batches = [n for n in self.batches() if before is None or n < before]
-        start = max(set(self._marked("_SNAPSHOT")) & set(batches), default=0)
-        batches = [n for n in batches if n >= start]
+        batches = self.current_batches(before)
         base, changes = (only.narrow(rows) if only else rows for rows in map(self._scan, (batches[:1], batches[1:])))
         return self._overlaid(base, keep_first(changes, self._keys, [F.desc("batch")])).drop("batch")
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.operators.frames import conform
 from arrears.operators.joins import fits_broadcast
 from arrears.operators.ranking import keep_first
 from arrears.operators.skew import HotKeys, find_hot_keys
@@ -35,8 +36,18 @@ SCHEMAS = {
         "request_id bigint, numcda string, minsaldo double, maxsaldo double, minano int, maxano int, "
         "natureza string, sort_by string, sort_order string, page_limit int, page_offset int"
     ),
+    # An earlier delivery of the seven files of a full load, stacked: each row has the columns of its own table.
+    "prior_extract": (
+        f"src_pos bigint, source_table string, {CERTIFICATE_FIELDS}, probrecuperacao double, idpessoa bigint, "
+        "descnome string, numcpf bigint, numcnpj bigint, nomnaturezadivida string, descnaturezadivida string, "
+        "nomsituacaocda string, codsituacaofiscal int, codexigibilidade int, tiposituacao string"
+    ),
 }
 
+FULL_LOAD = (
+    "certificates", "recovery_scores", "debtor_links", "individuals", "companies", "debt_natures", "debt_statuses"
+)
+
 
 class Extracts:
     """The raw tables by name. Each is opened, and probed for hot keys, once and only if a job asks for it."""
@@ -66,6 +77,11 @@ class Extracts:
         """These extracts, with some tables swapped for others."""
         return Extracts(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def prior(self) -> "Extracts":
+        """The tables of the earlier full extract."""
+        stacked = self["prior_extract"]
+        return Extracts(self.spark, lambda name: conform(stacked.where(F.col("source_table") == name), SCHEMAS[name]))
+
     def code_list(self, name: str, code: str) -> DataFrame:
         """The first row of each code, ready to be joined: it is broadcast if the list's row count allows."""
         first = keep_first(self[name], [code], ["src_pos"])

@@ -15,6 +15,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Everything this process writes lies under one folder with a name that no other run can have.
 _RUN_FOLDER = f"arrears-{uuid.uuid4().hex}"
 
+# The checkpoint folders that this process made itself, for local sessions that named none.
+_own_roots: list[str] = []
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,7 +32,8 @@ def _run_folder(spark: SparkSession) -> str:
     if not shared:
         if not runs_locally(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arrears-"))
+        _own_roots.append(tempfile.mkdtemp(prefix="arrears-"))
+        spark.sparkContext.setCheckpointDir(_own_roots[-1])
         shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
 
@@ -64,4 +68,5 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 def release_scratch(spark: SparkSession) -> None:
     """Delete the scratch tables of this run. DataFrames that read them are unusable afterwards."""
-    filesystem.remove(spark, _run_folder(spark))
+    for folder in (_run_folder(spark), *_own_roots):
+        filesystem.remove(spark, folder)

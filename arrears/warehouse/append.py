@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from arrears.operators.joins import KeyFilter
 from arrears.operators.ranking import keep_first
 from arrears.session import run_concurrently
-from arrears.sources.batch_tables import BatchTable
-from arrears.sources.extracts import SCHEMAS, Extracts
+from arrears.sources.extracts import Extracts
 from arrears.sources.scratch import materialize
 from arrears.warehouse import dimensions
 from arrears.warehouse.constraints import row_violations
@@ -20,12 +19,6 @@ class AppendRefused(Exception):
     """A newly linked debtor breaks a constraint, so nothing was appended."""
 
 
-def quarantined_certificates(warehouse: Warehouse) -> BatchTable:
-    """The new certificates that broke a constraint, whole and with their ``reason``."""
-    schema = f"{SCHEMAS['certificate_updates']}, reason string"
-    return BatchTable(warehouse.spark, f"{warehouse.location}/quarantined_certificates", schema)
-
-
 def append_new_certificates(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
     """Append the facts of the feed's certificates that the warehouse lacks, and return them as stored.
 
@@ -46,25 +39,29 @@ def append_new_certificates(warehouse: Warehouse, extracts: Extracts) -> DataFra
     run_concurrently(
         warehouse.spark,
         lambda: _quarantine(warehouse, unseen.where(F.col("reason").isNotNull())),
-        lambda: _extend_calendar(warehouse, accepted),
+        lambda: extend_calendar(warehouse, dimensions.certificate_days(accepted)),
     )
     if accepted.isEmpty():
+        warehouse.update_catalog()
         return stored.fact.limit(0)
 
     keys = DimensionKeys(warehouse.table(DEBTOR).read(), stored.nature, stored.status)
     facts = build_facts(accepted, extracts, keys, only_accepted)
     last_id = stored.fact.agg(F.max("id_divida_ativa")).first()[0] or 0
-    return warehouse.table(FACT).append(number_facts(facts, after=last_id))
+    appended = warehouse.table(FACT).append(number_facts(facts, after=last_id))
+    warehouse.update_catalog()
+    return appended
 
 
 def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
-    table = quarantined_certificates(warehouse)
+    table = warehouse.quarantine()
     table.append_if_any(refused.join(table.read(), ["numcda", "src_pos"], "left_anti"))
 
 
-def _extend_calendar(warehouse: Warehouse, certificates: DataFrame) -> None:
+def extend_calendar(warehouse: Warehouse, new_days: DataFrame) -> None:
+    """Add just the days that the stored calendar lacks to span the given ``data_completa`` too, without gaps."""
     table = warehouse.table(CALENDAR)
-    days = table.read().select("data_completa").union(dimensions.certificate_days(certificates))
+    days = table.read().select("data_completa").union(new_days.select("data_completa"))
     table.append_if_any(dimensions.calendar_dimension(days).join(table.read(), "id_tempo_sk", "left_anti"))
 
 

@@ -3,17 +3,20 @@
 import math
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.numbers import MONEY, money_sum
 from arrears.operators.frames import empty_frame, sum_or_zero, union_all
 from arrears.session import map_concurrently
+from arrears.settings import JDBC_CONNECTIONS
 from arrears.sources.embedded_database import embedded_database
-from arrears.warehouse.schema import FACT, TABLES, Star, Table
+from arrears.sources.scratch import materialize
+from arrears.warehouse.schema import DIMENSIONS, FACT, TABLES, Star, Table
 
 URL_SETTING = "spark.arrears.jdbc.url"
 
@@ -22,26 +25,25 @@ URL_SETTING = "spark.arrears.jdbc.url"
 class Database:
     """A database named by a JDBC URL. ``options`` are passed to Spark's JDBC source, such as ``user``.
 
-    ``connections`` caps how many tasks talk to one table at a time. For a database whose doubles can't be infinite,
-    set ``has_infinity`` to false, and the largest finite double stands in for infinity there.
+    ``spark.arrears.jdbc.connections`` sets how many tasks talk to one table at a time. For a database whose doubles
+    can't be infinite, set ``has_infinity`` to false, and the largest finite double stands in for infinity there.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
     has_infinity: bool = True
 
     def replace(self, star: Star, attempts: int = 3) -> None:
         """Replace the content of the five tables, creating those that don't exist.
 
-        Existing tables are truncated, which keeps their constraints and grants. The facts are cleared first and
+        Existing tables are emptied, which keeps their constraints and grants. The facts are cleared first and
         loaded last, so that foreign keys hold throughout. An executor that is lost just after its commit has its
         rows inserted twice, so the rows are counted afterwards, and the load starts over if the counts differ.
         """
+        self.create_tables()
         for _ in range(attempts):
-            for table in reversed(TABLES):
-                self._clear(table)
+            self._clear()
             map_concurrently(self.spark, lambda built: self._insert(*built), star.dimensions())
             self._insert(FACT, star.fact)
             if all(map_concurrently(self.spark, lambda built: self._holds_as_many(*built), star)):
@@ -52,17 +54,39 @@ class Database:
         """The five tables, each read in parallel ranges of its primary key."""
         return Star(*map_concurrently(self.spark, self._read, TABLES))
 
+    def snapshot(self) -> Star:
+        """The five tables copied to scratch space, so that several reports burden the database only once."""
+        return Star(*map_concurrently(self.spark, lambda table: materialize(self._read(table)), TABLES))
+
+    @contextmanager
+    def connection(self) -> Iterator[JavaObject]:
+        """A JDBC connection from the application itself, for the statements that Spark's source lacks."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection
+
+    def create_tables(self) -> None:
+        """Create the tables that don't exist, with the column types of Spark's dialect and no constraints."""
+        for table in TABLES:
+            empty_frame(self.spark, table.columns).write.save(format="jdbc", mode="ignore", **self._options(table))
+
     def _options(self, table: Table) -> dict[str, str]:
         return {"batchsize": "10000", "fetchsize": "10000", **self.options, "url": self.url, "dbtable": table.name}
 
-    def _clear(self, table: Table) -> None:
-        writer = empty_frame(self.spark, table.columns).write.format("jdbc").options(**self._options(table))
-        writer.options(truncate=True, cascadeTruncate=True).mode("overwrite").save()
+    def _clear(self) -> None:
+        """Databases refuse to truncate a table that a foreign key points to, even if no row does."""
+        with self.connection() as connection, closing(connection.createStatement()) as statement:
+            statement.execute(f"TRUNCATE TABLE {FACT.name}")
+            for table in DIMENSIONS:
+                statement.execute(f"DELETE FROM {table.name}")
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         rows = self._swap(table.conform(rows), math.inf, sys.float_info.max)
         writer = rows.write.format("jdbc").options(**self._options(table))
-        writer.option("numPartitions", self.connections).mode("append").save()
+        writer.option("numPartitions", JDBC_CONNECTIONS.of(self.spark)).mode("append").save()
 
     def _holds_as_many(self, table: Table, rows: DataFrame) -> bool:
         return self._aggregate(table, "COUNT(*) AS row_count")[0] == rows.count()
@@ -79,7 +103,7 @@ class Database:
             partitionColumn=table.primary_key,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
-            numPartitions=self.connections,
+            numPartitions=JDBC_CONNECTIONS.of(self.spark),
         )
         return self._swap(table.conform(rows), sys.float_info.max, math.inf)
 

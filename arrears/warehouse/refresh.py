@@ -26,15 +26,16 @@ class LoadResult:
 
     def summary(self) -> DataFrame:
         """Per table: the rows built, how many of them are violations, and the rows stored now."""
-        tables = []
+        marks = []
         for (table, built), (_, stored) in zip(self.built, self.warehouse.read()):
-            violating = self.violations.where(F.col("table_name") == table.name)
-            counted = {"row_count": built, "violations": violating, "stored_rows": stored}
-            marks = union_all(rows.select(F.lit(True).alias(name)) for name, rows in counted.items())
-            counts = [F.count(name).alias(name) for name in counted]
-            tables.append(marks.agg(F.lit(table.name).alias("table_name"), *counts))
-        return union_all(tables).select(
-            "table_name", "row_count", "violations", F.lit(self.published).alias("published"), "stored_rows"
+            counted = {"is_listed": built.sparkSession.range(1, numPartitions=1), "built": built, "stored": stored}
+            name = F.lit(table.name).alias("table_name")
+            marks += [rows.select(name, F.lit(True).alias(mark)) for mark, rows in counted.items()]
+        return union_all([*marks, self.violations.select("table_name", "complaints")]).groupBy("table_name").agg(
+            F.count("built").alias("row_count"),
+            F.count("complaints").alias("violations"),
+            F.lit(self.published).alias("published"),
+            F.count("stored").alias("stored_rows"),
         )
 
 

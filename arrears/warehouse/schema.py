@@ -26,6 +26,11 @@ class Table:
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
     looked_up_by: str | None = None
 
+    @property
+    def natural_key(self) -> str:
+        """The column that means the same in every build."""
+        return self.looked_up_by or (*self.unique, self.primary_key)[0]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, in its order and types."""
         return conform(rows, self.columns)
@@ -103,5 +108,8 @@ class Star:
         """Each table with its rows, in load order."""
         return zip(TABLES, (self.debtor, self.nature, self.status, self.calendar, self.fact))
 
+    def rows_of(self, wanted: Table) -> DataFrame:
+        return next(rows for table, rows in self if table is wanted)
+
     def dimensions(self) -> list[tuple[Table, DataFrame]]:
         return [(table, rows) for table, rows in self if table is not FACT]

@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 from arrears.session import map_concurrently
+from arrears.sources import filesystem
 from arrears.sources.batch_tables import BatchTable
+from arrears.sources.extracts import SCHEMAS
 from arrears.warehouse.schema import FACT, TABLES, Star, Table
 
 
@@ -25,6 +27,11 @@ class Warehouse:
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
         return BatchTable(self.spark, f"{self.location}/{table.name}", table.columns, options)
 
+    def quarantine(self) -> BatchTable:
+        """The certificates that appends have refused since the last full load, whole and with their ``reason``."""
+        schema = f"{SCHEMAS['certificate_updates']}, reason string"
+        return BatchTable(self.spark, f"{self.location}/quarantined_certificates", schema)
+
     def is_loaded(self) -> bool:
         return bool(self.table(FACT).batches())
 
@@ -37,14 +44,39 @@ class Warehouse:
 
     def replace(self, star: Star) -> None:
         """Store ``star`` in place of everything loaded before."""
-        for table in TABLES:
-            self.table(table).refuse_foreign_files()
-        for table in reversed(TABLES):
-            self.table(table).truncate()
+        stored = [*map(self.table, reversed(TABLES)), self.quarantine()]
+        for table in stored:
+            table.refuse_foreign_files()
+        for table in stored:
+            table.truncate()
         map_concurrently(self.spark, lambda built: self.table(built[0]).append(built[1]), star.dimensions())
         self.table(FACT).append(star.fact)
+        self.update_catalog()
+
+    def add_to_catalog(self, database: str = "default") -> None:
+        """Give the five tables lasting names in a database of the catalog, now or with the first load.
+
+        The warehouse remembers that, so every later load, append and merge keeps them current, from any session.
+        """
+        filesystem.touch(self.spark, f"{self.location}/_catalog/{database}")
+        self.update_catalog()
+
+    def update_catalog(self) -> None:
+        """Point the lasting names at the current batches. They are views, so no session caches a stale file list."""
+        for marker in filesystem.glob(self.spark, f"{self.location}/_catalog/*") if self.is_loaded() else []:
+            location, _, database = marker.rsplit("/", 2)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+            for table in TABLES:
+                batches = ",".join(map(str, self.table(table).current_batches()))
+                files = _quoted(f"{location}/{table.name}/batch={{{batches}}}")
+                name = f"{_quoted(database)}.{table.name}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{files}")
 
     def register_views(self) -> None:
-        """Make the five tables available to ``spark.sql`` under their names."""
+        """Make the five tables available by name to this session alone, as they are now."""
         for table, rows in self.read():
             rows.createOrReplaceTempView(table.name)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,5 +1,7 @@
 """The star schema flattened into one table, for analysts who would rather not join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ WIDE_COLUMNS = (
 )
 
 
-def flatten(star: Star) -> DataFrame:
+def flatten(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
     """Every fact with its dimensions' attributes; a null key gives nulls."""
     natures = broadcast_if_small(star.nature).withColumn("category", tax_category(F.col("nome_natureza")))
     days = star.calendar.select(
@@ -27,5 +29,5 @@ def flatten(star: Star) -> DataFrame:
         .join(broadcast_if_small(star.status), "id_situacao_sk", "left")
         # The range of valid dates bounds the calendar at about 214,000 rows.
         .join(F.broadcast(days), "id_tempo_cadastro_sk", "left")
-        .select(*WIDE_COLUMNS)
+        .select(*columns)
     )

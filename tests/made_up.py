@@ -163,7 +163,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     nature_names = [
         "IPTU", "iss - Multa", "ITBI Multa", "ITBI", "Taxa de Inspeção", " IPTU", "IPTU", None, "Juros 1%", "a\\b", "",
     ]
-    return {
+    tables = {
         "certificates": positioned(
             [certificate_row(numcda, 2023) for numcda in [*chain, *(number(1, 1, 1, 1, 1, 4) for _ in range(700))]]
         ),
@@ -181,3 +181,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "certificate_csv": [{"file_name": name, "raw_line": line} for name in _CSV_FILES for line in _CSV_FILES[name]],
         "search_requests": [{"request_id": index, **request} for index, request in enumerate(_REQUESTS)],
     }
+    # The earlier extract lacks some rows, repeats a few, and has other or missing values in some.
+    earlier = [
+        {key: mostly(value, None, rng.choice(tables[name]).get(key), chance=0.03) for key, value in row.items()}
+        | {"source_table": name}
+        for name in NUMBERED_FILES
+        for row in tables[name]
+        for _ in range(mostly(1, 0, 0, 2))
+    ]
+    gone = [{"source_table": "debtor_links", "numcda": 5000, "idpessoa": 5000}, {"source_table": "Certificates"}]
+    return tables | {"prior_extract": positioned([*earlier, *gone, certificate(5000, source_table="certificates")])}

@@ -3,6 +3,8 @@ import json
 import pytest
 
 from arrears import cli
+from arrears.streaming.csv_intake import CsvIntake
+from tests.frames import row_set
 from tests.made_up import certificate, individual, links, natures, statuses, update, write_csv_extracts
 
 
@@ -74,3 +76,22 @@ def test_scanning_files_counts_the_rejected_lines(arrears, tmp_path):
     (tmp_path / "cda.csv").write_text("ValSaldo,numCDA\n1.5,10\n2.5,1O\n")
     scanned = arrears("scan-csv", "--input", tmp_path / "cda.csv", "--output", tmp_path / "parsed")
     assert scanned == (0, [{"records": 2, "rejected": 1}])
+
+
+def test_landed_files_are_taken_once_each_by_their_own_header(spark, arrears, tmp_path):
+    # The damaged lines are made up for the test.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    command = ["take-csv", "--input", landing, "--output", tmp_path]
+    (landing / "first [1].csv").write_text('"numCDA","anoInscricao"\n1,2020\n\n1,2020\n2x,2020\n')
+    assert arrears(*command) == (0, [{"outcome": "accepted", "count": 2}, {"outcome": "malformed", "count": 1}])
+
+    (landing / "second.csv").write_text("anoinscricao,numcda\n2021,3\nNA,4\n")
+    assert arrears(*command) == arrears(*command)
+    assert row_set(CsvIntake(spark, str(tmp_path)).result(), "file_name", "record_no", "outcome", "raw_line") == {
+        ("first [1].csv", 1, "accepted", None),
+        ("first [1].csv", 2, "accepted", None),
+        ("first [1].csv", 3, "malformed", "2x,2020"),
+        ("second.csv", 1, "accepted", None),
+        ("second.csv", 2, "no_year", "NA,4"),
+    }

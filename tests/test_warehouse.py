@@ -7,15 +7,20 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from arrears import cli
+from arrears.plans.figures import all_figures
 from arrears.plans.publish import load_and_publish, published_figures
+from arrears.plans.search import Search
 from arrears.sources.batch_tables import BatchTable
 from arrears.sources.csv_extracts import ExtractError
 from arrears.sources.extracts import Extracts
-from arrears.warehouse.append import AppendRefused, append_new_certificates, quarantined_certificates
+from arrears.warehouse.append import AppendRefused, append_new_certificates
+from arrears.warehouse.changes import merge_extracts, reload_changes
 from arrears.warehouse.constraints import find_violations, yearly_integrity
 from arrears.warehouse.database import Database, configured_database
+from arrears.warehouse.database_constraints import DatabaseLoadRefused, describe_constraints, load_constrained
 from arrears.warehouse.refresh import LoadRefused, refresh
-from arrears.warehouse.schema import FACT
+from arrears.warehouse.schema import FACT, TABLES
 from arrears.warehouse.store import IncompleteLoad, Warehouse
 from tests.frames import row_set, rows
 from tests.made_up import certificate, company, individual, links, natures, scores, statuses, update, write_csv_extracts
@@ -190,7 +195,7 @@ def test_appending_extends_the_dimensions_and_is_safe_to_repeat(spark, star, fil
 
     assert append_new_certificates(filled, extracts).isEmpty()
     assert contents(filled.read()) == after
-    assert rows(quarantined_certificates(filled).read(), "numcda", "reason") == [(41, "no_year")]
+    assert rows(filled.quarantine().read(), "numcda", "reason") == [(41, "no_year")]
 
 
 def test_appending_refuses_a_new_debtor_whose_name_does_not_fit(spark, star, filled, extracts_dir):
@@ -223,3 +228,72 @@ def test_a_database_load_starts_over_when_rows_were_inserted_twice(spark, star,
     with configured_database(spark) as database:
         database.replace(star)
         assert repeated and contents(database.read()) == contents(star)
+
+
+def test_a_database_keeps_its_constraints_through_a_reload_and_its_rows_through_a_refusal(spark, star):
+    with configured_database(spark) as database:
+        for _ in range(2):
+            load_constrained(database, star)
+        with pytest.raises(DatabaseLoadRefused, match="id_devedor_sk is not in dim_devedor"):
+            load_constrained(database, replace(star, debtor=star.debtor.limit(0)))
+        described = row_set(describe_constraints(database))
+        assert contents(database.read()) == contents(star)
+    kinds = sorted(row[2] for row in described if row[4])
+    assert kinds == ["foreign_key"] * 4 + ["not_null"] * 6 + ["primary_key"] * 5 + ["unique"] * 3
+    assert ("fact_divida_ativa", "id_devedor_sk", "foreign_key", "dim_devedor", True, 6, 3) in described
+
+
+def test_a_database_answers_through_as_many_connections_as_are_set(spark, star, configure, capsys):
+    configure({"spark.arrears.jdbc.connections": "3"})
+    with configured_database(spark) as database:
+        database.replace(star)
+        assert database.read().fact.select(F.spark_partition_id()).distinct().count() == 3
+        figures = row_set(all_figures(database.snapshot(), Search(number=10), 2025))
+        commands = [["report", "enrolments_by_year"], ["debtor", "30"], ["debtor", "404"]]
+        codes = [cli.execute(spark, cli.parser().parse_args([*words, "--url", database.url])) for words in commands]
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert codes == [0, 0, 1] and printed[0] == {"ano": 2020, "Quantidade": 5} and printed[2]["num_cda_nk"] == 30
+    assert figures >= {
+        ("count_by_nature", None, "quantidade", None, "1"),
+        ("balance_by_nature", "IPTU", "saldo", 400, None),
+        ("search_certificates", "1", "score", None, None),
+        ("debtor_of_certificate", "20", "name", None, "Sem CPF"),
+    }
+
+
+def test_another_session_sees_appends_and_reloads_by_name(spark, star, filled, extracts_dir):
+    reader, feed = spark.newSession(), [update(1, 40, "2020-03-05"), update(2, 41, "2020-03-05", anoinscricao=None)]
+    filled.add_to_catalog("debt")
+    assert reader.table("debt.fact_divida_ativa").dtypes == star.fact.dtypes
+    assert reader.table("debt.fact_divida_ativa").count() == 6
+
+    extracts = Extracts.from_parquet(spark, extracts_dir(certificate_updates=feed))
+    append_new_certificates(Warehouse(spark, filled.location), extracts)
+    assert (reader.table("debt.fact_divida_ativa").count(), filled.quarantine().read().count()) == (7, 1)
+    filled.replace(star)
+    assert (reader.table("debt.fact_divida_ativa").count(), filled.quarantine().read().count()) == (6, 0)
+
+
+def test_a_merge_applies_the_differences_without_renumbering_and_only_once(spark, filled, extracts_dir):
+    unchanged = TABLE_ROWS["certificates"][0]
+    later = {
+        "certificates": [certificate(40, 7.0), unchanged, certificate(30, 5.0, idnaturezadivida=99)],
+        "debtor_links": links((40, 9), (20, 7), (20, 8), (30, 6)),
+        "debt_natures": natures("IPTU", "Named now")[::-1],
+    }
+    extracts = Extracts.from_parquet(spark, extracts_dir(**TABLE_ROWS | later))
+    assert row_set(reload_changes(filled, extracts)) == {
+        ("dim_devedor", 9, "added", 0, 1, None, None, None),
+        ("dim_divida_natureza", 2, "changed", 1, 1, None, None, "nome_natureza"),
+        ("fact_divida_ativa", 10, "removed", 1, 0, 0, None, None),
+        ("fact_divida_ativa", 30, "changed", 1, 1, None, 5, "ano_inscricao,valor_saldo"),
+        ("fact_divida_ativa", 40, "added", 0, 1, None, 7, None),
+    }
+
+    merge_extracts(filled, extracts)
+    merged, batches = filled.read(), [filled.table(table).batches() for table in TABLES]
+    kept = {(1, 20, 1), (2, 20, 2), (3, 20, 1), (4, 20, 2)}
+    assert row_set(merged.fact, "id_divida_ativa", "num_cda_nk", "id_devedor_sk") == kept | {(7, 40, 4), (8, 30, 3)}
+    assert row_set(merged.nature) == {(1, 1, "IPTU"), (2, 2, "Named now")}
+    merge_extracts(filled, extracts)
+    assert [filled.table(table).batches() for table in TABLES] == batches
