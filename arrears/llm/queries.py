@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a folder of Parquet tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,3 +74,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, named by its smallest id."""
     return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def sql_definition(query: str) -> str:
+    """What :func:`repeated_passages` or :func:`near_duplicate_classes` returns, stated plainly in DuckDB SQL."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text("utf-8")

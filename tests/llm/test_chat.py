@@ -25,7 +25,10 @@ def test_each_reply_is_one_example_with_only_itself_trainable(spark):
     first = "<|turn|>user<|text|>\N{ROCKET}<|end|><|turn|>assistant<|text|>hi<|end|>"
     second = first + "<|turn|>user<|text|><\\s><|end|><|turn|>assistant<|text|>né<|end|>"
     examples = prefix_examples(turns(spark, [*values, (1, 4, "user", "bye"), (2, 0, "user", "anyone?")]))
-    assert sorted(rows(examples)) == [(1, 2, first, first.index("hi"), 2, False), (1, 4, second, second.index("né"), 2, False)]
+    assert sorted(rows(examples)) == [
+        (1, 2, first, first.index("hi"), 2, False),
+        (1, 4, second, second.index("né"), 2, False),
+    ]
     assert "Python" not in examples._jdf.queryExecution().executedPlan().toString()
 
 

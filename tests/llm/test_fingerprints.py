@@ -1,4 +1,3 @@
-import math
 from collections import Counter
 
 import pytest
@@ -22,7 +21,7 @@ def lexicon(spark):
 def test_the_lexicon_holds_the_terms_within_the_band(lexicon):
     texts = [(text or "").lower() for _, text in VALUES + ODD_ROWS]
     counts = Counter(term for text in texts for term in set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text)))
-    assert len(lexicon.terms) == sum(1 < count and math.log(len(texts) / count) >= math.log(5) for count in counts.values())
+    assert len(lexicon.terms) == sum(1 < count <= len(texts) / 5 for count in counts.values())
 
 
 def test_likeness_ignores_edits_outside_the_band_and_falls_with_those_inside(spark, lexicon):

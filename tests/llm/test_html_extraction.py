@@ -19,7 +19,8 @@ def templated(number):
     article = [prose(number * 10 + part, 8 + 20 * part) for part in range(2 + number % 3)]
     html = (
         "<div><div>Home World Sport Weather</div>"
-        f"<div><h1>{article[0]}</h1>{''.join(f'<p>{part}' for part in article[1:])}<div>Tell a friend about it</div></div>"
+        f"<div><h1>{article[0]}</h1>{''.join(f'<p>{part}' for part in article[1:])}"
+        "<div>Tell a friend about it</div></div>"
         f"<div>Printed by the Example Gazette, all rights reserved, page {number}</div></div>"
     )
     return html, " ".join(article)
@@ -45,7 +46,8 @@ def test_templates_go_by_entropy_and_furniture_by_its_markup(spark, request, lar
     if large:
         request.getfixturevalue("as_if_large")
     declared = (
-        "<body class='has-sidebar'><header>h</header><nav>n</nav><div class='top-ad'>a</div><div id=cookie-notice>c</div>"
+        "<body class='has-sidebar'><header>h</header><nav>n</nav><div class='top-ad'>a</div>"
+        "<div id=cookie-notice>c</div>"
         "<article><header><h1>Title</h1></header><p>One <a href=x>link</a><button>b</button> on<p hidden>x</p>"
         "<section class=comments><article>r</article></section></article><aside>s</aside><form>f</form><footer>f"
     )

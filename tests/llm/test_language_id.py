@@ -45,7 +45,7 @@ def model(spark):
 
 
 def test_code_lengths_are_those_of_a_plain_coder(model):
-    texts = [prose(50, 30, letters=LETTERS["aa"]), "", "a", "ab жз unseen \N{ROCKET}\0", prose(51, 30, letters="abcж"), ""]
+    texts = [prose(50, 30, letters="abcé"), "", "a", "ab жз unseen \N{ROCKET}\0", prose(51, 30, letters="abcж"), ""]
     assert list(model.trees) == list(LETTERS)
     for lang, lengths in zip(model.trees, model.code_lengths(pa.array(texts))):
         own = [text for text, label in TRAINING if label == lang and text]

@@ -44,8 +44,8 @@ def test_every_token_can_be_read_back_from_the_sequences(spark):
     encoded = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in values]
     expected = [(doc, at, len(ids), tuple(ids[at : at + 64])) for doc, ids in encoded for at in range(0, len(ids), 64)]
     found = [
-        (piece.doc_id, piece.start, piece.doc_tokens, tuple(sequences[piece.sequence_id][piece.offset :][: piece.length]))
-        for piece in placed.collect()
+        (row.doc_id, row.start, row.doc_tokens, tuple(sequences[row.sequence_id][row.offset :][: row.length]))
+        for row in placed.collect()
     ]
     assert Counter(found) == Counter(expected)
     padding = sum(ids.count(70_000) for ids in sequences.values())

@@ -37,10 +37,12 @@ def test_removed_words_are_those_of_a_brute_force_count(spark, window, first_len
     texts = [prose(seed, rng.randint(0, 60), letters="ab", longest=1) for seed in range(30)]
     for seed in range(30):
         start, length = rng.randrange(3 * window), window + rng.choice([-1, -1, 0, 1])
-        texts.append(rng.choice(" \n\t").join([*words(100 + seed, seed), *passage[start : start + length], f"end{seed}"]))
+        quoting = [*words(100 + seed, seed), *passage[start : start + length], f"end{seed}"]
+        texts.append(rng.choice(" \n\t").join(quoting))
     texts += ["ha " * (window + 1), "ho " * window, prose(7, 90_000), prose(8, 50) + " x " + prose(8, 50)]
     values = [*enumerate(texts), *[(-1, prose(9, 40))] * 2, (None, prose(10, 40)), (None, prose(11, 40)), *ODD_ROWS]
-    found = rows(remove_repeats(documents(spark, values), window, first_length), "doc_id", "n_words", "n_removed", "text")
+    cut = remove_repeats(documents(spark, values), window, first_length)
+    found = rows(cut, "doc_id", "n_words", "n_removed", "text")
     assert Counter((*row[:3], tuple(split(row[3]))) for row in found) == Counter(brute_force(values, window))
 
 

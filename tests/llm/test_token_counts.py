@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from arrears.llm import token_counts, tokenizer
+from arrears.llm import tokenizer
 from arrears.llm.token_counts import Chunking, count_tokens
 from arrears.llm.tokenizer import Encoder, tokenizer_path
 from tests.frames import rows
@@ -56,16 +56,15 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts_and_never_truncat
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_spliced_counts_equal_those_of_whole_texts(spark, name, monkeypatch):
+def test_spliced_counts_equal_those_of_whole_texts(spark, name, calls_of):
     texts = ["".join(words(seed, 150, TRICKY)) for seed in range(40)]
     texts += [prose(1, 20_000), "a" * 900, " " * 700, prose(2, 100) + "x" * 400 + prose(3, 100), "日本語、" * 300]
     values = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (2, texts[3]), *ODD_ROWS]
-    attempts, cut = [], token_counts._chunks
-    monkeypatch.setattr(token_counts, "_chunks", lambda rest, chunking: attempts.append(chunking) or cut(rest, chunking))
+    widenings = calls_of(Chunking, "widened")
     counts = count_tokens(documents(spark, values), tokenizer_path(name), Chunking(chars=100, overlap=70))
     expected = [(doc_id, len((text or "").encode()), len(ids_of(name, text))) for doc_id, text in values]
     assert Counter(rows(counts)) == Counter(expected)
-    assert [chunking.overlap for chunking in attempts][:2] == [70, 280]
+    assert [chunking.overlap for chunking in widenings][:2] == [280, 1120]
 
 
 def test_an_empty_table_has_no_counts(spark):

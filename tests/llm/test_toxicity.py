@@ -75,7 +75,8 @@ def test_every_passage_of_a_very_long_text_is_found_with_its_place(model):
 
 
 def test_the_same_passage_is_less_surprising_in_a_longer_text(model):
-    short, long = model.judge(pa.array([text_with(0, 1, length) + " zorblax wärgl" for length in (5, 5000)])).to_pylist()
+    texts = [text_with(0, 1, length) + " zorblax wärgl" for length in (5, 5000)]
+    short, long = model.judge(pa.array(texts)).to_pylist()
     assert short["score"] > long["score"]
 
 
