@@ -196,8 +196,11 @@ def _normalised(words: Words) -> tuple[pa.Array, np.ndarray]:
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text`` and ``toxic`` of the training sample. One much-copied page would otherwise taint all its words."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    # Thinning by the hash first leaves the exact choice little more than the sample to sort.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    known = known.where(draw < 2 * max_examples / max(1, known.count()))
     sample = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample = materialize(sample.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    sample = materialize(docs.join(F.broadcast(sample.orderBy(draw, "doc_id").limit(max_examples)), "doc_id"))
 
     def minimum_hashes(texts: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(texts)
@@ -211,10 +214,10 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     def signature(texts: pa.Array) -> pa.Array:
         return in_slices(minimum_hashes, texts)
 
-    signed = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", F.posexplode_outer(signature("text")))
+    signed = sample.select("doc_id", "toxic", F.posexplode_outer(signature("text")))
     firsts = signed.groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id", "toxic").count().where(F.col("count") >= _COPY_HASHES)
-    return docs.join(F.broadcast(materialize(originals.drop("count"))), "doc_id").select("text", "toxic")
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _COPY_HASHES)
+    return sample.join(F.broadcast(materialize(originals.select("doc_id"))), "doc_id").select("text", "toxic")
 
 
 def _count_words(examples: DataFrame, training: Training) -> WordOdds:
