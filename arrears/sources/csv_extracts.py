@@ -4,7 +4,7 @@ import csv
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -13,7 +13,7 @@ from arrears.session import map_concurrently
 from arrears.sources import filesystem
 from arrears.sources.csv_stitching import UnclosedQuote, is_blank, stitched_records
 from arrears.sources.extracts import SCHEMAS, Extracts
-from arrears.sources.file_order import stage_splits, with_file_order
+from arrears.sources.file_order import list_splits, stage_splits, with_file_order
 from arrears.sources.scratch import materialize
 
 # The numbered file name that the tax system gives each extract, accepted in place of the extract's own name.
@@ -61,27 +61,32 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if absent:
         raise ExtractError(f"{path} has no column {', '.join(sorted(absent))}.")
 
-    def first_problem(records: DataFrame) -> Row | None:
-        other_header = F.when(~F.col("is_header"), "the header differs from that of another part")
-        problem = F.when(F.col("line_no") == 0, other_header).otherwise(F.col("problem"))
-        suspect = records.withColumn("problem", problem).where("runs_on OR problem IS NOT NULL")
-        return suspect.drop(*[field.name for field in fields]).orderBy(F.desc("runs_on"), "src_pos").first()
-
-    flagged = lines.withColumn("runs_on", leaves_quote_open(F.col("value")))
-    table = with_file_order(stage_splits(_parsed(flagged, titles, fields)), header_rows=1)
-    unreadable = first_problem(table)
-    if unreadable and unreadable.runs_on:
+    staged = stage_splits(_parsed(lines.withColumn("runs_on", leaves_quote_open(F.col("value"))), titles, fields))
+    splits = list_splits(staged, _is_sound(), F.max("runs_on").alias("runs_on"))
+    if any(split.runs_on for split in splits):
         try:
-            stitched = stitched_records(spark, path).withColumn("runs_on", F.lit(False))
+            staged = materialize(_parsed(stitched_records(spark, path), titles, fields))
         except UnclosedQuote as error:
             raise ExtractError(error) from error
-        table = with_file_order(materialize(_parsed(stitched, titles, fields)), header_rows=1)
-        unreadable = first_problem(table)
-    if unreadable:
-        raise ExtractError(f"{unreadable.file_path}, record {unreadable.line_no}: {unreadable.problem}.")
+        splits = list_splits(staged, _is_sound())
+
+    table = with_file_order(staged, splits, header_rows=1)
+    if not all(split.is_sound for split in splits):
+        other_header = F.when(~F.col("is_header"), "the header differs from that of another part")
+        problem = F.when(F.col("line_no") == 0, other_header).otherwise(F.col("problem"))
+        unreadable = table.withColumn("problem", problem).dropna(subset="problem").orderBy("src_pos").first()
+        if unreadable:
+            raise ExtractError(f"{unreadable.file_path}, record {unreadable.line_no}: {unreadable.problem}.")
     return table.where(F.col("line_no") > 0).select("src_pos", *[field.name for field in fields])
 
 
+def _is_sound() -> Column:
+    """Whether a split has nothing but readable records, after a header if it begins its file."""
+    is_unusual = F.col("is_header") | F.col("problem").isNotNull()
+    headed = F.min_by("is_header", "_row_id") & (F.count_if(is_unusual) == 1)
+    return F.when(F.col("_start") == 0, headed).otherwise(~F.max(is_unusual)).alias("is_sound")
+
+
 def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
     candidates = (f"{folder}/{name}.csv", f"{folder}/{NUMBERED_FILES[name]}")
     return next((path for path in candidates if filesystem.exists(spark, path)), None)

@@ -9,7 +9,7 @@ from arrears.operators.joins import salted_join
 from arrears.operators.ranking import keep_first
 from arrears.operators.skew import HotKeys, find_hot_keys
 from arrears.operators.windows import over_groups
-from arrears.sources.file_order import stage_splits, with_file_order
+from arrears.sources.file_order import list_splits, stage_splits, with_file_order
 from arrears.sources.parquet_tables import replace_table
 from arrears.sources.scratch import materialize
 
@@ -37,7 +37,8 @@ def named_lines(text: DataFrame) -> DataFrame:
 
 def scan_text(named: DataFrame, schema: str) -> DataFrame:
     """Like :func:`scan_folder`, for the :func:`named_lines` of whole files."""
-    lines = with_file_order(stage_splits(named))
+    staged = stage_splits(named)
+    lines = with_file_order(staged, list_splits(staged))
     return _parse(lines, lines.where(F.col("line_no") == 1), find_hot_keys(lines, "file_name"), schema)
 
 

@@ -1,7 +1,7 @@
 """Recovering the order of rows in files, which a parallel scan loses."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from arrears.sources.scratch import materialize
@@ -21,16 +21,20 @@ def stage_splits(scan: DataFrame) -> DataFrame:
     return materialize(scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id")).drop("_metadata"))
 
 
-def with_file_order(staged: DataFrame, header_rows: int = 0) -> DataFrame:
+def list_splits(staged: DataFrame, *more: Column) -> list[Row]:
+    """One row per split in file order, so about as many as the scan had tasks, with any ``more`` aggregates."""
+    by_split = staged.groupBy("file_path", "_start", "_split")
+    return sorted(by_split.agg(F.count("*"), F.max("_row_id"), *more).collect())
+
+
+def with_file_order(staged: DataFrame, splits: list[Row], header_rows: int = 0) -> DataFrame:
     """Give :func:`stage_splits` a ``line_no`` (from 1 in each file) and a ``src_pos`` (over files in name order).
 
-    Counting starts after each file's ``header_rows``. One offset per split turns row ids into positions without a
-    sort, so only one row per split is collected: about as many as the scan had tasks.
+    Counting starts after each file's ``header_rows``. One offset per split turns row ids into positions without a sort.
     """
-    by_split = staged.groupBy("file_path", "_start", "_split")
     offsets = {"_split": [], "line_no": [], "src_pos": []}
     current, in_file, overall = None, 0, 0
-    for path, _, split, size, last in sorted(by_split.agg(F.count("*"), F.max("_row_id")).collect()):
+    for path, _, split, size, last, *_ in splits:
         if path != current:
             current, in_file, overall = path, -header_rows, overall - header_rows
         in_file, overall = in_file + size, overall + size
@@ -39,7 +43,7 @@ def with_file_order(staged: DataFrame, header_rows: int = 0) -> DataFrame:
 
     positions = ("line_no", "src_pos")
     if len(offsets["_split"]) <= _INLINE_SPLITS:
-        arrays = {name: F.lit(values).cast("array<bigint>") for name, values in offsets.items()}
+        arrays = {name: F.from_json(F.lit(str(values)), "array<bigint>") for name, values in offsets.items()}
         maps = {name: F.map_from_arrays(arrays["_split"], arrays[name]) for name in positions}
         staged = staged.withColumns({name: F.element_at(by_id, F.col("_split")) for name, by_id in maps.items()})
     else:

@@ -97,11 +97,16 @@ def build_facts(
 
     def attach() -> Attachments:
         """Debtor keys are attached to the narrow links, so the wide facts are never shuffled by person."""
-        found, persons = Attachments.of(extracts, certificates, only), debtors
         if only:
+            found = Attachments.of(extracts, certificates, only)
             persons, busy = KeyFilter(found.links, "idpessoa").narrow(debtors), find_hot_keys(found.links, "idpessoa")
         else:
-            busy = extracts.hot_keys("debtor_links", "idpessoa")
+            persons = debtors
+            found, busy = run_concurrently(
+                extracts.spark,
+                lambda: Attachments.of(extracts, certificates),
+                lambda: extracts.hot_keys("debtor_links", "idpessoa"),
+            )
         links = salted_join(found.links, persons, "idpessoa", "left", left_hot=busy.spread("link_pos"), null_safe=True)
         return replace(found, links=links.drop("idpessoa"))
 
