@@ -11,7 +11,8 @@ if it passes all of them:
 3. **Reshuffled orders** are checked pair by pair, on short prefixes, before the whole sets are fetched.
 
 Copies are one set. For classes, near copies aren't paired with each other either: each set is first verified against
-one likely partner, and after that only sets of different components are compared.
+one likely partner, and after that only sets of different components are compared. While that would still be a lot,
+only a share of them is, since one link is enough to spare a set all its other comparisons with a component.
 
 Shingles and sets are identified by 64-bit hashes.
 """
@@ -40,8 +41,8 @@ from arrears.settings import PAIR_BLOCK, SHUFFLE_PARTITIONS
 # The screening prefix is longer by one in this many of the tokens that a link needs, and must share as many more.
 _SCREEN_STEP = 16
 
-# Sets are matched with likely partners until at most this many comparisons per prefix token are left.
-_COMPARISONS_PER_TOKEN = 4
+# Sets are compared in lots only as far as that leaves about this many in each.
+_LEAST_LOT = 8
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every pair of different similar sets ``a`` < ``b``, with their ``jaccard`` similarity."""
-        return self._verified(_cross_component_pairs(_open_buckets(self._postings, _centrality())))
+        return self._verified(_cross_component_pairs(_open_buckets(self._postings)))
 
     def classes(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to from it."""
@@ -128,22 +129,25 @@ class JaccardJoin:
         return salted_join(self._members, keepers.select("set_id", "keeper"), "set_id", "left", left_hot=copies)
 
     def _spanning_links(self) -> DataFrame:
-        """Verified links that connect exactly what all links would."""
-        links, comparisons = empty_frame(self._spark, "a long, b long"), math.inf
-        postings = _open_buckets(self._postings, _centrality())
-        for attempt in itertools.count():
-            before = comparisons
-            to_compare = F.sum(F.when(F.col("component") != F.col("major"), F.col("members")))
-            tokens, comparisons = postings.agg(F.count("*"), to_compare).first()
-            if not tokens:
-                return links
-            few_left = attempt > 0 and (comparisons or 0) <= _COMPARISONS_PER_TOKEN * tokens
-            if few_left or (attempt > 1 and comparisons > before / 2):
-                return links.union(self._verified(_cross_component_pairs(postings)).select("a", "b"))
-            links = links.union(self._verified(_likeliest_pairs(postings)).select("a", "b"))
-            labels = connected_components(links).toDF("set_id", "merged")
+        """Verified links that connect exactly what all links would. Whatever is still open at the end is compared."""
+        postings = _open_buckets(self._postings)
+        budget, before = postings.count(), math.inf
+        if not budget:
+            return empty_frame(self._spark, "a long, b long")
+        links = self._verified(_likeliest_pairs(postings))
+        for seed in itertools.count():
+            labels = connected_components(links.select("a", "b")).toDF("set_id", "merged")
             postings = postings.join(labels, "set_id", "left").withColumn("component", F.coalesce("merged", "set_id"))
-            postings = _open_buckets(store(postings), F.xxhash64("set_id", F.lit(attempt)))
+            postings = _open_buckets(store(postings))
+            outsiders = postings.where("component != major")
+            comparisons, apart = outsiders.agg(F.sum("members"), F.approx_count_distinct("component")).first()
+            if not comparisons:
+                break
+            lots = math.ceil(comparisons / budget) if apart < before / 2 else 1
+            links, before = links.union(self._verified(_cross_component_pairs(postings, lots, seed))), apart
+            if lots == 1:
+                break
+        return links.select("a", "b")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under every reshuffled order, and then prove to be similar."""
@@ -245,16 +249,13 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return prefix.select("token", "set_id", "size", reach.alias("reach"), F.col("set_id").alias("component"))
 
 
-def _centrality() -> Column:
-    """Highest for the set that has the fewest rare tokens of its own: among near copies, the original."""
-    return F.col("reach") / F.col("size") + F.col("set_id") / 2.0**90
-
-
-def _open_buckets(postings: DataFrame, pivot_rank: Column) -> DataFrame:
+def _open_buckets(postings: DataFrame) -> DataFrame:
     """The stored postings that could still join two components, each with a summary of its token's bucket.
 
-    That is the number of ``members``, the ``major`` component, and the highest-ranking member as ``pivot_*``.
+    That is the number of ``members``, the ``major`` component, and as ``pivot_*`` the member with the fewest rare
+    tokens of its own: among near copies, the original.
     """
+    pivot_rank = F.col("reach") / F.col("size") + F.col("set_id") / 2.0**90
     member = ["set_id", "size", "reach", "component"]
     postings = postings.select("token", *member)
     cells = postings.groupBy("token", "component").agg(
@@ -291,24 +292,27 @@ def _likeliest_pairs(postings: DataFrame) -> DataFrame:
     return meetings.groupBy(F.col("set_id").alias("a")).agg(best.alias("b"))
 
 
-def _cross_component_pairs(postings: DataFrame) -> DataFrame:
+def _cross_component_pairs(postings: DataFrame, lots: int = 1, seed: int = 0) -> DataFrame:
     """All candidates between different components. Members of a bucket's major component never meet each other.
 
     The smaller set of a pair must reach its own size, so sets that don't are only compared with sets that do.
-    A large bucket is cut into tiles for different tasks.
+    A large bucket is cut into tiles for different tasks. With several ``lots``, sets meet only within their own.
     """
     spark = postings.sparkSession
-    tiles = ceil_div(F.col("members"), PAIR_BLOCK.of(spark))
+    bucket_lots = F.least(F.lit(lots), ceil_div(F.col("members"), _LEAST_LOT))
+    postings = postings.withColumn("lot", F.pmod(F.xxhash64("set_id", F.lit(seed)), bucket_lots))
+    tiles = ceil_div(F.col("members"), bucket_lots * PAIR_BLOCK.of(spark))
     leads = F.col("reach") >= F.col("size")
     outsiders = postings.where(F.col("component") != F.col("major")).withColumn("leads", leads)
     outsiders = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     partners = postings.select(
         "token",
+        "lot",
         F.pmod("set_id", tiles).alias("tile"),
         F.explode(F.array_distinct(F.array(F.lit(True), ~leads))).alias("leads"),
         *[F.col(name).alias(f"other_{name}") for name in ("set_id", "size", "reach", "component")],
     )
-    keys = ["token", "tile", "leads"]
+    keys = ["token", "lot", "tile", "leads"]
     outsiders, partners = (side.repartition(SHUFFLE_PARTITIONS.of(spark), *keys) for side in (outsiders, partners))
     once = F.expr("other_component = major OR set_id < other_set_id")
     pairs = outsiders.join(partners.hint("merge"), keys).where(once & _may_link("other"))

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from arrears.llm import jaccard_join
 from arrears.llm.jaccard_join import JaccardJoin, Similarity, class_representatives, similarity_classes
 from tests.frames import rows
 from tests.llm.made_up import ODD_ROWS, documents, prose, words
@@ -78,5 +79,14 @@ def test_one_row_stays_of_a_large_group_whose_pairs_are_never_formed(spark, monk
     assert sum(proposed) <= 2 * 400
 
 
+def test_a_group_without_a_good_pivot_is_merged_in_lots(spark, monkeypatch, calls_of):
+    likeliest = jaccard_join._likeliest_pairs
+    monkeypatch.setattr(jaccard_join, "_likeliest_pairs", lambda postings: likeliest(postings).limit(0))
+    proposals, values = calls_of(jaccard_join, "_cross_component_pairs"), [*enumerate(variants(6, 500, 200, 2))]
+    found = rows(JaccardJoin(documents(spark, values)).classes())
+    assert Counter(found) == Counter(brute_force_classes(values, Similarity()))
+    assert sum(pairs.distinct().count() for pairs in proposals) < 500 * 499 / 2 / 3
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert rows(similarity_classes(documents(spark, []))) == []
