@@ -16,6 +16,13 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages of different plans then share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Otherwise executors ask the application for every class that generated code mentions.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Without the web page, nobody reads the long description that each adaptive re-plan writes.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 
