@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.frames import union_all
@@ -117,15 +117,14 @@ def find_hot_products(left: DataFrame, rights: Sequence[DataFrame], column: str)
     mentions = union_all(rows.select(column, F.lit(side).alias("side")) for side, rows in enumerate(tables))
     first, *others = (F.count_if(F.col("side") == side) for side in range(len(tables)))
     output = math.prod((F.greatest(count, F.lit(1)) for count in others), start=first.cast("double"))
-    overall = Observation()
     per_key = mentions.groupBy(column).agg(F.array(first, *others).alias("counts"), output.alias("output"))
-    large = per_key.observe(overall, F.sum("output").alias("total")).where(F.col("output") > floor)
+    large = per_key.where(F.col("output") > floor)
     largest = {key[column]: key for key in large.orderBy(F.desc("output")).take(2 * partitions)}
 
     slices: list[dict] = [{} for _ in tables]
     if largest:
         outputs = {key: row.output for key, row in largest.items()}
-        half_partition = overall.get["total"] / (2 * partitions)
+        half_partition = per_key.agg(F.sum("output")).first()[0] / (2 * partitions)
         for key, needed in _slices_needed(outputs, half_partition=half_partition, floor=floor).items():
             for count, side in sorted(zip(largest[key].counts, range(len(tables))), reverse=True):
                 if min(count, needed) > 1:
