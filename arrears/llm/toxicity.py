@@ -5,6 +5,9 @@ words score a little below zero, so a passage stands out only where toxic words
 finds all maximal passages (Ruzzo and Tompa, 1999). The best score that chance gives a text of ``n`` words follows an
 extreme-value law (Karlin and Altschul, 1990): about ``K n exp(-lambda s)`` passages reach a score ``s``. The two
 constants are fitted to the labels, and make scores comparable between short and long documents.
+
+Inflected and compound insults are each too rare to be learned. A word that is not telling by itself therefore backs
+off to its stem, where it is counted together with the other such words that begin like it.
 """
 
 import math
@@ -43,13 +46,15 @@ class Training:
     """How a model is fitted.
 
     ``max_examples`` bounds the labelled documents that are learned from, chosen by a hash of their id.
-    ``max_words`` bounds the words with a score of their own; all others are pooled as one word.
+    ``max_words`` bounds the words and stems with a score of their own; all others are pooled as one word.
     ``prior`` is each word's Dirichlet pseudo-count, shared between the classes in proportion to their sizes.
+    ``stem_length`` is the number of leading characters that a word backs off to.
     """
 
     max_examples: int = 500_000
     max_words: int = 100_000
     prior: float = 2.0
+    stem_length: int = 5
 
 
 class Segment(NamedTuple):
@@ -89,13 +94,18 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 @dataclass(frozen=True)
 class WordOdds:
-    """In how many toxic and clean documents each telling word occurs. The last count pools all other words."""
+    """In how many toxic and clean documents each telling word occurs, or the other words of a telling stem.
+
+    Each count belongs to one of ``words`` or to one of ``stems``; the other is null. The last pools all other words.
+    """
 
     words: pa.Array
+    stems: pa.Array
     toxic: np.ndarray
     clean: np.ndarray
     prior: float
     min_evidence: float
+    stem_length: int
 
     def scores(self, without_toxic: int = 0, without_clean: int = 0) -> np.ndarray:
         """Each word's log-odds, optionally as if one of the documents that hold it had not been learned from."""
@@ -110,9 +120,11 @@ class WordOdds:
         return np.append(np.where(evidence >= self.min_evidence, odds, background)[:-1], background)
 
     def slots(self, words: Words) -> np.ndarray:
-        """For each word of a batch, its place in :meth:`scores`."""
+        """For each word of a batch, its place in :meth:`scores`, or else that of its stem."""
         distinct, codes = _normalised(words)
-        return pc.index_in(distinct, value_set=self.words).fill_null(len(self.words)).to_numpy()[codes]
+        by_word = pc.index_in(distinct, value_set=self.words)
+        by_stem = pc.index_in(pc.utf8_slice_codeunits(distinct, 0, self.stem_length), value_set=self.stems)
+        return pc.coalesce(by_word, by_stem).fill_null(len(self.words)).to_numpy()[codes]
 
 
 @dataclass(frozen=True)
@@ -242,15 +254,19 @@ def _count_words(examples: DataFrame, training: Training) -> WordOdds:
         seen * F.log(F.greatest(seen, F.lit(1)) / (F.greatest(toxic + clean, F.lit(1)) * expected))
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = counts.where((toxic > share * (toxic + clean)) & (evidence >= min_evidence))
-    table = telling.orderBy(evidence.desc(), "word").limit(training.max_words).toArrow()
+    is_telling = (toxic > share * (toxic + clean)) & (evidence >= min_evidence)
+    stems = counts.where(~is_telling).groupBy(F.substring("word", 1, training.stem_length).alias("stem")).agg(*sums)
+    telling = counts.unionByName(stems, allowMissingColumns=True).where(is_telling)
+    table = telling.orderBy(evidence.desc(), "word", "stem").limit(training.max_words).toArrow()
     in_toxic, in_clean = table["toxic"].to_numpy(), table["clean"].to_numpy()
     return WordOdds(
         table["word"].combine_chunks().cast(pa.large_string()),
+        table["stem"].combine_chunks().cast(pa.large_string()),
         np.append(in_toxic, all_toxic - in_toxic.sum()),
         np.append(in_clean, all_clean - in_clean.sum()),
         training.prior,
         min_evidence,
+        training.stem_length,
     )
 
 

@@ -80,6 +80,23 @@ def test_the_same_passage_is_less_surprising_in_a_longer_text(model):
     assert short["score"] > long["score"]
 
 
+def test_rare_forms_of_an_insult_are_learned_by_their_stem(spark):
+    def with_own_forms(seed):
+        stem = "snärf" if seed % 5 == 0 else "snärt"
+        return f"{text_with(0, seed)} {stem}ish{seed} {stem}ling{seed}"
+
+    values = [(seed, with_own_forms(seed)) for seed in range(200)]
+    known = [(seed, int(seed % 5 == 0)) for seed in range(200)]
+    model = ToxicityModel.fit(documents(spark, values), labels(spark, known))
+    toxic, clean = model.judge(pa.array([with_own_forms(1000), with_own_forms(1001)])).to_pylist()
+    assert toxic["score"] >= 0.5
+    assert clean["score"] == 0
+
+
+def test_a_known_insult_does_not_taint_words_that_begin_like_it(model):
+    assert model.judge(pa.array(["zorblossom grunting zorbl"])).to_pylist() == [{"score": 0.0, "passages": []}]
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, known):
     untrained = ToxicityModel.fit(documents(spark, [(1, "zorblax wärgl")] * len(known)), labels(spark, known))
