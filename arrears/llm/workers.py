@@ -2,15 +2,20 @@
 
 import shutil
 from pathlib import Path
+from threading import Lock
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 
+# A second thread must not take a half-written archive for a shipped one.
+_shipping = Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Hand Spark an archive of the package to distribute, once per application, unless it was loaded from one."""
     archive = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-modules")
-    if _PACKAGE.is_dir() and not archive.with_suffix(".zip").exists():
-        spark.sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", _PACKAGE.parent, _PACKAGE.name))
+    with _shipping:
+        if _PACKAGE.is_dir() and not archive.with_suffix(".zip").exists():
+            spark.sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", _PACKAGE.parent, _PACKAGE.name))
