@@ -1,10 +1,10 @@
 """Finding benchmark text in a corpus despite small edits, by q-gram filtering (Rasmussen, Stoye and Myers, 2006).
 
-Benchmark items are cut into overlapping passages. A passage of ``m`` characters has leaked into a document if some
-stretch of the document is within ``k`` edits of it. One edit spoils at most ``q`` of the passage's q-grams, so by the
-q-gram lemma such a stretch shares at least ``m + 1 - q (k + 1)`` of them, all on ``k + 1`` neighbouring diagonals.
-Shared q-grams are counted in overlapping bands of diagonals, and only a band that meets the bound is aligned. The
-filter loses no leak, and the alignment admits no false one.
+A passage is any ``m`` consecutive characters of a benchmark item, wherever they start. It has leaked into a document if
+some stretch of the document is within ``k`` edits of it. One edit spoils at most ``q`` of the passage's q-grams, so by
+the q-gram lemma such a stretch shares at least ``m + 1 - q (k + 1)`` of them, all on ``k + 1`` neighbouring diagonals.
+An item's shared q-grams are counted in overlapping bands of diagonals, in a window that slides along the item, and only
+a passage that meets the bound is aligned. The filter loses no leak, and the alignment admits no false one.
 
 Letter case is ignored, and any run of white space counts as one space.
 """
@@ -28,9 +28,12 @@ from arrears.operators.frames import empty_frame, union_all
 from arrears.operators.joins import broadcast_if_small
 from arrears.sources.scratch import materialize
 
-# The characters of passages in one broadcast index. A larger benchmark takes several passes over the corpus.
+# The characters of items in one broadcast index. A larger benchmark takes several passes over the corpus.
 BLOCK_CHARS = 4_000_000
 
+# A long item is indexed in sections of this many passages. They overlap, so that each passage lies whole in just one.
+_SECTION_PASSAGES = 2_000
+
 # The most shared q-grams that are counted at once, and the most bands that are aligned at once.
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 1 << 12
@@ -45,9 +48,9 @@ _MATCHES = "key long, item_id long, passage_start long, edits long, start long,
 class Tolerance:
     """What counts as a leak.
 
-    Passages have ``passage_chars`` characters and overlap by half; a shorter item is one passage, and an item under
-    ``min_chars`` is too short to prove anything. A passage may differ by ``error_rate`` edits per character, but by
-    fewer than could spoil all its q-grams.
+    Passages have ``passage_chars`` characters and start at every character; a shorter item is one passage, and an item
+    under ``min_chars`` is too short to prove anything. A passage may differ by ``error_rate`` edits per character, but
+    by fewer than could spoil all its q-grams.
     """
 
     passage_chars: int = 100
@@ -63,9 +66,8 @@ class Tolerance:
         """The edits allowed in passages of the given lengths."""
         return np.minimum((chars * self.error_rate + 1e-9).astype(np.int64), chars // self.q - 1)
 
-    def passage_starts(self, chars: int) -> list[int]:
-        last = max(0, chars - self.passage_chars)
-        return [*range(0, last, math.ceil(self.passage_chars / 2)), last] if chars >= self.min_chars else []
+    def passage_starts(self, chars: int) -> range:
+        return range(max(0, chars - self.passage_chars) + 1 if chars >= self.min_chars else 0)
 
 
 def contamination_report(
@@ -94,13 +96,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
     ship_library(docs.sparkSession)
-    passages = materialize(_passages(benchmark, tolerance))
-    blocks = math.ceil(passages.count() * tolerance.passage_chars / block_chars)
+    sections = materialize(_sections(benchmark, tolerance, _SECTION_PASSAGES))
+    blocks = math.ceil((sections.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     texts = docs.select(document_key().alias("key"), "text")
     matches = [empty_frame(docs.sparkSession, _MATCHES)]
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64("*"), F.lit(blocks)) == block
-        matches.append(_search(texts, PassageIndex(passages.where(in_block).toArrow(), tolerance)))
+        matches.append(_search(texts, PassageIndex(sections.where(in_block).toArrow(), tolerance)))
     summary = {
         "passages": F.count_distinct("passage_start"),
         "edits": F.min("edits"),
@@ -119,16 +121,18 @@ def _search(texts: DataFrame, index: "PassageIndex") -> DataFrame:
     return found
 
 
-def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _sections(benchmark: DataFrame, tolerance: Tolerance, passages: int) -> DataFrame:
+    chars = passages + tolerance.passage_chars - 1
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             items = (" ".join((text or "").split()) for text in batch["text"].to_pylist())
-            passages = [
-                {"item_id": item_id, "start": start, "text": text[start : start + tolerance.passage_chars]}
+            sections = [
+                {"item_id": item_id, "start": start, "text": text[start : start + chars]}
                 for item_id, text in zip(batch["item_id"].to_pylist(), items)
-                for start in tolerance.passage_starts(len(text))
+                for start in tolerance.passage_starts(len(text))[::passages]
             ]
-            yield pa.RecordBatch.from_pylist(passages, batch.schema.append(pa.field("start", pa.int64())))
+            yield pa.RecordBatch.from_pylist(sections, batch.schema.append(pa.field("start", pa.int64())))
 
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     return items.mapInArrow(cut, "item_id long, text string, start long").distinct()
@@ -163,29 +167,31 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of one block of passages, listed by hash."""
+    """The q-grams of one block of sections, listed by hash. Each is listed once, however many passages hold it."""
 
-    def __init__(self, passages: pa.Table, tolerance: Tolerance):
+    def __init__(self, sections: pa.Table, tolerance: Tolerance):
         self._q = tolerance.q
-        self._item_ids, self._item_starts = passages["item_id"].combine_chunks(), passages["start"].to_numpy()
-        codes, places, starts = _folded(passages["text"].combine_chunks(), gap=1)
-        firsts = np.searchsorted(places, starts)
-        self._lengths = np.diff(firsts) - 1
+        self._item_ids, self._item_starts = sections["item_id"].combine_chunks(), sections["start"].to_numpy()
+        self._codes, places, starts = _folded(sections["text"].combine_chunks(), gap=1)
+        self._firsts = np.searchsorted(places, starts)
+        chars = np.diff(self._firsts) - 1
+
+        # All passages of a section have the same length, and so the same budget.
+        self._lengths = np.minimum(chars, tolerance.passage_chars)
+        self._last_starts = chars - self._lengths
         self._budgets = tolerance.budget(self._lengths)
         self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
-        self._codes = np.zeros((len(passages), tolerance.passage_chars), np.uint32)
-        passage, offset = ragged(self._lengths)
-        self._codes[passage, offset] = codes[firsts[passage] + offset]
 
         # A band is two neighbouring strips, so the diagonals of any leak lie within one band.
         self._strip = int(self._budgets.max(initial=0)) + 1
         self._reach = tolerance.passage_chars + self._strip
+        self._longest = int(chars.max(initial=1))
 
-        passage, offset = ragged(self._lengths - self._q + 1)
-        self._shift = 32 - min(len(passage).bit_length() + 3, 23)
-        slots = _gram_hashes(codes, self._q)[firsts[passage] + offset] >> self._shift
+        section, offset = ragged(chars - self._q + 1)
+        self._shift = 32 - min(len(section).bit_length() + 3, 23)
+        slots = _gram_hashes(self._codes, self._q)[self._firsts[section] + offset] >> self._shift
         order = np.argsort(slots)
-        self._passage, self._offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
+        self._section, self._offset = section[order].astype(np.int32), offset[order].astype(np.int32)
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << 32 - self._shift)).astype(np.int32)
         self._is_used = np.diff(self._slot_bounds) > 0
 
@@ -193,30 +199,34 @@ class PassageIndex:
         """The best match of each passage in each text that has one."""
         # No alignment within its budget can bridge the gap between two texts.
         codes, places, starts = _folded(batch["text"], gap=2 * self._strip)
-        found = [np.empty((3, 0), np.int64)]
-        for passages, diagonals in self._promising_bands(codes):
-            for first in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                found.append(self._align(codes, passages[some], diagonals[some]))
-        passage, edits, last = np.concatenate(found, axis=1)
-        row = np.searchsorted(starts, places[last], side="right") - 1
-        order = np.lexsort((last, edits, passage, row))
-        best = order[run_starts((row * len(self._lengths) + passage)[order])]
-        row, passage, edits, last = row[best], passage[best], edits[best], last[best]
-        first = np.maximum(last + 1 - self._lengths[passage], 0)
+        found = [np.empty((5, 0), np.int64)]
+        for candidates in self._promising_passages(codes):
+            for first in range(0, candidates.shape[1], _BANDS_AT_ONCE):
+                aligned = self._align(codes, *candidates[:, first : first + _BANDS_AT_ONCE])
+                found.append(np.vstack([np.searchsorted(starts, places[aligned[-1]], side="right") - 1, aligned]))
+            found = [self._best(np.concatenate(found, axis=1))]
+        row, section, start, edits, last = found[0]
+        first = np.maximum(last + 1 - self._lengths[section], 0)
         return pa.record_batch(
             {
                 "key": batch["key"].take(row),
-                "item_id": self._item_ids.take(passage),
-                "passage_start": self._item_starts[passage],
+                "item_id": self._item_ids.take(section),
+                "passage_start": self._item_starts[section] + start,
                 "edits": edits,
                 "start": np.maximum(places[first] - starts[row], 0),
                 "end": places[last] + 1 - starts[row],
             }
         )
 
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of each band that holds as many shared q-grams as the lemma demands."""
+    def _best(self, matches: np.ndarray) -> np.ndarray:
+        """Of the matches of one passage in one text, the first with the fewest edits."""
+        row, section, start, edits, last = matches
+        pair = row * len(self._codes) + self._firsts[section] + start
+        order = np.lexsort((last, edits, pair))
+        return matches[:, order[run_starts(pair[order])]]
+
+    def _promising_passages(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Each passage's section and start, with the lowest diagonal of each band in which it meets the lemma."""
         slots = _gram_hashes(codes, self._q) >> self._shift
         shared = np.flatnonzero(self._is_used.take(slots))
         slots = slots[shared].astype(np.intp)
@@ -227,27 +237,49 @@ class PassageIndex:
             stop = np.searchsorted(shared, shared[stop - 1] + self._reach)
             gram, rank = ragged(counts[start:stop])
             entry = entries[start:stop][gram] + rank
-            strip = (shared[start:stop][gram] - self._offset[entry] + self._reach) // self._strip
-            hits = np.sort(self._passage[entry].astype(np.int64) << 32 | strip)
-            firsts = run_starts(hits)
-            strips, in_band = hits[firsts], np.diff(firsts, append=len(hits))
-            in_band[:-1] += in_band[1:] * (np.diff(strips) == 1)
-            passage, strip = np.divmod(strips[in_band >= self._needed[strips >> 32]], 1 << 32)
-            yield passage, strip * self._strip - self._reach
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Banded edit distances of all bands side by side: passage, edits and last character of those in budget."""
-        rows, width = self._codes.shape[1], 4 * self._strip
-        lowest = diagonals - self._strip
-        text = codes.take(lowest + np.arange(rows + width)[:, None], mode="clip")
-        pattern, lengths = self._codes[passages].T, self._lengths[passages]
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int32)
-        for row in range(lengths.max()):
-            substituted = costs + (text[row : row + width] != pattern[row])
-            np.minimum(substituted[:-1], costs[1:] + 1, out=substituted[:-1])
-            costs = np.minimum.accumulate(substituted - steps) + steps
+            offsets = self._offset[entry]
+            strip = (shared[start:stop][gram] - offsets + self._longest) // self._strip
+            yield self._slide(*self._full_bands(self._section[entry].astype(np.int64) << 32 | strip, offsets))
+
+    def _full_bands(self, hits: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bands that have enough hits in their whole section, and the band and offset of these hits, in order."""
+        order = np.argsort(hits)
+        hits = hits[order]
+        firsts = run_starts(hits)
+        strips, in_band = hits[firsts], np.diff(firsts, append=len(hits))
+        in_band[:-1] += in_band[1:] * (np.diff(strips) == 1)
+        full = np.flatnonzero(in_band >= self._needed[strips >> 32])
+        band, rank = ragged(in_band[full])
+        places = np.sort(band * self._longest + offsets[order[firsts[full][band] + rank]])
+        return strips[full], band, places % self._longest
+
+    def _slide(self, bands: np.ndarray, band: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Section, start and lowest diagonal of the passages with enough hits in a band, each found by its first."""
+        section, strip = np.divmod(bands[band], 1 << 32)
+        closing = np.arange(len(band)) + self._needed[section] - 1
+        has_enough = np.append(band, -1).take(closing, mode="clip") == band
+        after_previous = np.roll(offsets, 1) + 1
+        after_previous[run_starts(band)] = 0
+        earliest = np.maximum(after_previous, offsets.take(closing, mode="clip") + self._q - self._lengths[section])
+        latest = np.minimum(offsets, self._last_starts[section])
+        hit, step = ragged(np.maximum(latest + 1 - earliest, 0) * has_enough)
+        return np.stack([section[hit], earliest[hit] + step, strip[hit] * self._strip - self._longest])
+
+    def _align(self, codes: np.ndarray, sections: np.ndarray, starts: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Banded edit distances side by side: section, start, edits and last character of the passages in budget."""
+        lengths, lowest = self._lengths[sections], diagonals - self._strip
+        rows, width = int(lengths.max()), 4 * self._strip
+        text = codes.take(lowest + starts + np.arange(rows + width)[:, None], mode="clip")
+        pattern = self._codes.take(self._firsts[sections] + starts + np.arange(rows)[:, None], mode="clip")
+        costs, final = np.zeros((2, width, len(sections)), np.min_scalar_type(rows + width))
+        # A run of insertions within the budget is a sum of these lengths.
+        runs = [1 << power for power in range(self._strip.bit_length())]
+        for row in range(rows):
+            above, costs = costs, costs + (text[row : row + width] != pattern[row])
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for run in runs:
+                np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
             ended = lengths == row + 1
             final[:, ended] = costs[:, ended]
-        edits, last = final.min(axis=0), lowest + lengths - 1 + final.argmin(axis=0)
-        return np.stack([passages, edits, last])[:, edits <= self._budgets[passages]]
+        edits, last = final.min(axis=0), lowest + starts + lengths - 1 + final.argmin(axis=0)
+        return np.stack([sections, starts, edits, last])[:, edits <= self._budgets[sections]]

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -21,6 +22,18 @@ def fewest_edits(passage, text):
     return min(costs)
 
 
+def fewest_edits_by_start(item, text, chars):
+    """:func:`fewest_edits` for all passages of an item side by side, without a filter or a band."""
+    passages = np.lib.stride_tricks.sliding_window_view(np.array(list(item)), min(chars, len(item)))
+    others, steps = np.array(list(text)), np.arange(len(text) + 1)
+    costs = np.zeros((len(passages), len(steps)), int)
+    for letters in passages.T:
+        above, costs = costs, costs + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (letters[:, None] != others))
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+    return costs.min(axis=1).tolist()
+
+
 def garbled(text, edits, rng):
     """Deliberately corrupted for the test."""
     for _ in range(edits):
@@ -54,6 +67,41 @@ def test_the_filter_and_the_alignment_agree_with_full_edit_distances(monkeypatch
     assert 50 < len({key for key, _ in expected}) < 190
 
 
+@pytest.mark.parametrize("hits_at_once", [50, 1 << 18])
+@pytest.mark.parametrize(
+    ("item", "tolerance", "budget"),
+    [(ITEMS[0][1], Tolerance(), 10), (prose(4, 20, letters="ab") + "a" * 40, Tolerance(30, 0.15, 4, 8), 4)],
+    ids=["varied", "repetitive"],
+)
+def test_quotes_at_every_offset_agree_with_full_edit_distances(monkeypatch, hits_at_once, item, tolerance, budget):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    rng, chars = random.Random(2), tolerance.passage_chars
+    quotes = [item[start : start + chars] for start in range(len(item) - chars + 1)]
+    edited = ["x" * rng.randrange(30) + garbled(quote, rng.randint(1, budget + 4), rng) for quote in quotes]
+    texts = quotes + [" ".join(text.split()) for text in edited] + [quotes[7][:15] + "#" * budget + quotes[7][15:]]
+    index = PassageIndex(pa.table({"item_id": [1], "start": [0], "text": [item]}), tolerance)
+    found = index.search(pa.record_batch({"key": range(len(texts)), "text": texts})).to_pylist()
+    expected = [
+        (key, start, edits)
+        for key, text in enumerate(texts)
+        for start, edits in enumerate(fewest_edits_by_start(item, text, chars))
+        if edits <= budget
+    ]
+    assert sorted((match["key"], match["passage_start"], match["edits"]) for match in found) == expected
+
+
+@pytest.mark.parametrize("section_passages", [37, 2_000])
+def test_a_verbatim_quote_is_a_leak_wherever_it_starts(spark, monkeypatch, section_passages):
+    monkeypatch.setattr(decontamination, "_SECTION_PASSAGES", section_passages)
+    item = ITEMS[0][1]
+    quotes = [(start, f"<{item[start : start + 100]}>") for start in range(len(item) - 99)]
+    docs, items = documents(spark, [*quotes, (-1, item), (-2, item[20:109])]), benchmark(spark, ITEMS)
+    leaks = dict(rows(contamination_report(docs, items), "doc_id", "leaks"))
+    assert all([leak.edits for leak in leaks[start]] == [0] for start, _ in quotes)
+    assert [leak.passages for leak in leaks[-1]] == [len(quotes)]
+    assert rows(drop_contaminated(docs, items), "doc_id") == [(-2,)]
+
+
 def test_whole_edited_and_partial_leaks_are_found_in_any_block(spark):
     item, rng = ITEMS[0][1], random.Random(1)
     leaky = [
