@@ -15,6 +15,7 @@ host with one or two pages. What a page's own markup declares to be furniture ha
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,6 @@ from arrears.sources.scratch import materialize
 MIN_IMPORTANCE = 0.3
 PRESENTATION_WEIGHT = 0.1
 
-# A branch is part of a host's template only on at least this share of its pages. A host thus has at most the
-# inverse of it times a mean page's blocks in template branches, which bounds the list that each page is sent.
-MIN_PAGE_SHARE = 0.002
-
 # A short block is compared by its runs of three words, since templates vary in a date or a name; a longer one whole.
 _SHORT_BLOCK_WORDS = 20
 _RUN_WORDS = 3
@@ -55,23 +52,41 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Da
     is one that has nothing but template, like each of many copies. Repeated rows all come back, other columns are
     ignored, and an empty table gives an empty result.
     """
-    tree = style_tree(pages)
-    recurs = F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages")
-    low = materialize(tree.where(recurs & (F.col("importance") < min_importance)).select("host", "node"))
-    templates = low.groupBy("host").agg(F.collect_list("node").alias("template"))
-    pages = pages.select("page_id", "url", _host().alias("host"), text_or_empty("html").alias("html"))
-    if fits_broadcast(low):
-        pages = pages.join(F.broadcast(templates), "host", "left")
-    else:
-        large_hosts = find_hot_keys(pages, "host").spread("page_id", "url")
-        pages = salted_join(pages, templates, "host", "left", left_hot=large_hosts)
+    low = materialize(style_tree(pages).where(F.col("importance") < min_importance).select("node"))
+    pages = pages.select("page_id", "url", F.zeroifnull(_host()).alias("host"), text_or_empty("html").alias("html"))
+    return _texts_by_broadcast(pages, low) if fits_broadcast(low) else _texts_by_join(pages, low)
+
+
+def _texts_by_broadcast(pages: DataFrame, low: DataFrame) -> DataFrame:
+    """All pages look their nodes up in one list. A node's hash starts from its host, so hosts share no nodes."""
+    shared = pages.sparkSession.sparkContext.broadcast(np.sort(low.toArrow()["node"].to_numpy()))
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, hosts: pa.Array, branches: pa.Array) -> pa.Array:
-        rows = zip(htmls, hosts.fill_null(0).to_pylist(), branches)
-        texts = [_main_text(page.as_py(), host, set(template.as_py() or ())) for page, host, template in rows]
-        return pa.array(texts, pa.string())
+    def main_text(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        rows = zip(htmls, hosts.to_pylist())
+        return pa.array([_main_text(page.as_py(), host, shared.value) for page, host in rows], pa.string())
+
+    return pages.select("page_id", "url", main_text("html", "host").alias("text"))
 
+
+def _texts_by_join(pages: DataFrame, low: DataFrame) -> DataFrame:
+    """Each page is sent just those of the ``low`` nodes that it has itself, however many templates its host has."""
+
+    @F.arrow_udf("array<long>")
+    def nodes(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        outlines = (outline(page.as_py(), host) for page, host in zip(htmls, hosts.to_pylist()))
+        return pa.array([list({each.node for each in elements}) for elements, _ in outlines], pa.list_(pa.int64()))
+
+    @F.arrow_udf("string")
+    def main_text(htmls: pa.Array, hosts: pa.Array, branches: pa.Array) -> pa.Array:
+        rows = zip(htmls, hosts.to_pylist(), (np.array(each.as_py() or (), np.int64) for each in branches))
+        return pa.array([_main_text(page.as_py(), host, template) for page, host, template in rows], pa.string())
+
+    pages = pages.withColumn("key", F.xxhash64("page_id", "url", "host", "html"))
+    own = materialize(pages.select("key", F.explode_outer(nodes("html", "host")).alias("node")))
+    own_low = salted_join(own, low, "node", left_hot=find_hot_keys(own, "node").spread("key"))
+    templates = own_low.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("template"))
+    pages = pages.join(templates, "key", "left")
     return pages.select("page_id", "url", main_text("html", "host", "template").alias("text"))
 
 
@@ -147,8 +162,11 @@ def _page_features(page: str, host: int) -> Iterator[tuple[int, int, int, int]]:
             yield paths[element.node][-1], _CONTENT, stable_hash(" ".join(words[start : start + length])), weight
 
 
-def _main_text(page: str, host: int, template: set[int]) -> str:
+def _main_text(page: str, host: int, low: np.ndarray) -> str:
+    """The text of a page without its furniture, and without the branches whose nodes are in the sorted ``low``."""
     elements, blocks = outline(page, host)
+    nodes = np.array([element.node for element in elements], np.int64)
+    template = set(nodes[low.searchsorted(nodes) < low.searchsorted(nodes, side="right")].tolist())
     for element in elements[1:]:
         if element.parent.node in template:
             template.add(element.node)

@@ -65,6 +65,16 @@ def test_templates_go_by_entropy_and_furniture_by_its_markup(spark, request, lar
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_small_section_of_a_large_host_loses_its_own_template(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    section = "<div class=chess><div>Openings Endgames Puzzles</div><div><p>{}</div><div>Run by the club</div></div>"
+    texts = {n: prose(n, 30) for n in range(5_000)}
+    values = [(n, f"//site.example/{n}", (section if n < 8 else "<p>{}").format(text)) for n, text in texts.items()]
+    assert sorted(rows(extract_text(pages(spark, values)), "page_id", "text")) == list(texts.items())
+
+
 def test_importances_follow_the_entropy_of_words_and_layouts(spark):
     htmls = [f"<h1>Same</h1><p>{'<b>' * (n % 2)}own{n}" for n in range(4)]
     tree = style_tree(pages(spark, [(n, "//site.example", html) for n, html in enumerate(htmls)]))
