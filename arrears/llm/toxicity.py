@@ -22,17 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.batches import ALPHANUMERIC, Words, in_slices, mix, run_starts, small_batches
-from arrears.llm.shingles import shingle_sets
+from arrears.llm.batches import ALPHANUMERIC, Words, in_slices, run_starts, small_batches
+from arrears.llm.jaccard_join import class_representatives
 from arrears.llm.workers import ship_library
 from arrears.sources.scratch import materialize, temporary_scratch
 
 # Every distinct word of a slice is normalised once, so slices are larger than usual.
 _SLICE_BYTES = 1 << 22
 
-# Training documents that agree in one of this many minimum hashes count as copies.
-_COPY_HASHES = 3
-
 # A passage is significant if it alone makes its document as likely toxic as not.
 _SIGNIFICANT = -math.log(math.log(2))
 
@@ -148,7 +145,8 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
         """Learn from the texts whose ``doc_id`` has a 0 or 1 in ``labels.toxic``.
 
-        Null ids and labels are ignored, an id with both labels is toxic, and copies and near copies count once.
+        Null ids and labels are ignored, an id with both labels is toxic, and copies and near copies count once:
+        those texts of one label that are linked by a verified Jaccard similarity of at least 0.8.
         Without examples of both classes no word is toxic, and so no document is.
         """
         ship_library(docs.sparkSession)
@@ -214,22 +212,10 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     sample = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = materialize(docs.join(F.broadcast(sample.orderBy(draw, "doc_id").limit(max_examples)), "doc_id"))
 
-    def minimum_hashes(texts: pa.Array) -> pa.Array:
-        shingles, bounds = shingle_sets(texts)
-        filled = np.flatnonzero(np.diff(bounds))
-        least = np.zeros((len(texts), _COPY_HASHES), np.int64)
-        for seed in range(_COPY_HASHES):
-            least[filled, seed] = np.minimum.reduceat(mix(shingles.view(np.uint64) + seed) >> 1, bounds[filled])
-        return pa.array(least.tolist(), pa.list_(pa.int64()))
-
-    @F.arrow_udf("array<long>")
-    def signature(texts: pa.Array) -> pa.Array:
-        return in_slices(minimum_hashes, texts)
-
-    signed = sample.select("doc_id", "toxic", F.posexplode_outer(signature("text")))
-    firsts = signed.groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _COPY_HASHES)
-    return sample.join(F.broadcast(materialize(originals.select("doc_id"))), "doc_id").select("text", "toxic")
+    # With a mark on each of their words, toxic texts share no shingle with clean ones, so one join serves both labels.
+    marked = F.when(F.col("toxic") == 1, F.regexp_replace("text", r"\S+", "$0\x01")).otherwise(F.col("text"))
+    kept = class_representatives(sample.select("doc_id", "toxic", F.col("text").alias("plain"), marked.alias("text")))
+    return kept.select(F.col("plain").alias("text"), "toxic")
 
 
 def _count_words(examples: DataFrame, training: Training) -> WordOdds:

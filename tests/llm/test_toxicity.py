@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arrears.llm.toxicity import ToxicityModel, maximal_segments
+from arrears.llm.toxicity import ToxicityModel, _distinct_examples, maximal_segments
 from tests.frames import frame, rows
-from tests.llm.made_up import ODD_ROWS, documents, with_clashes, words
+from tests.llm.made_up import ODD_ROWS, documents, prose, with_clashes, words
 
 # Made-up words stand in for insults.
 INSULTS = ["zorblax", "grunthos", "wärgl"]
@@ -93,6 +93,15 @@ def test_rare_forms_of_an_insult_are_learned_by_their_stem(spark):
     assert clean["score"] == 0
 
 
+def test_only_near_copies_with_the_same_label_leave_the_examples(spark):
+    distinct = [(f"{prose(0, 60)} {prose(seed, 20)}", seed % 2) for seed in range(1, 31)]
+    distinct += [(distinct[0][0], 0)]
+    copies = [(text + ending, toxic) for text, toxic in distinct[20:24] for ending in ("", " more")]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(distinct + copies)])
+    known = labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(distinct + copies)])
+    assert Counter(rows(_distinct_examples(docs.select("doc_id", "text"), known, 1000))) == Counter(distinct)
+
+
 def test_a_known_insult_does_not_taint_words_that_begin_like_it(model):
     assert model.judge(pa.array(["zorblossom grunting zorbl"])).to_pylist() == [{"score": 0.0, "passages": []}]
 
