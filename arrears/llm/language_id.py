@@ -15,12 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.batches import in_slices, run_starts, slices, struct_of, utf8
+from arrears.llm.batches import in_slices, run_starts, slices, small_batches, struct_of, utf8
+from arrears.llm.corpus import document_key
 from arrears.llm.workers import ship_library
-from arrears.operators.joins import broadcast_if_small
+from arrears.operators.frames import union_all
+from arrears.operators.joins import broadcast_if_small, salted_join
+from arrears.operators.skew import find_hot_keys
 from arrears.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -84,23 +87,28 @@ class ContextTree:
 class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
+    # The stored counts of all n-grams, if the trees can't hold them all.
+    counts: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> "LanguageModel":
         """Count every byte of every ``text`` that has a ``lang``, in contexts of up to ``order`` bytes.
 
         The trees are broadcast, so together they keep at most ``max_nodes`` n-grams: each language the commonest
-        ones that fit into an equal share. Rows with a null text or language add nothing; repeated rows count again.
+        ones that fit into an equal share. If that leaves any out, :meth:`predict` joins to the whole counts instead.
+        Rows with a null text or language add nothing; repeated rows count again.
         """
         if not 0 <= order <= 6:
             raise ValueError("The order must be from 0 to 6.")
         ship_library(docs.sparkSession)
-        nodes = _commonest(materialize(_gram_counts(docs, order)), max_nodes).toArrow()
+        counts = materialize(_gram_counts(docs, order))
+        nodes = _commonest(counts, max_nodes).toArrow()
         languages = sorted(nodes["lang"].unique().to_pylist())
-        return cls(order, {lang: ContextTree(nodes.filter(pc.field("lang") == lang), order) for lang in languages})
+        trees = {lang: ContextTree(nodes.filter(pc.field("lang") == lang), order) for lang in languages}
+        return cls(order, trees, counts if len(nodes) < counts.count() else None)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each language (row) needs for each text (column)."""
+        """The bits that each language (row) needs for each text (column), by the trees alone."""
         grams, offsets = _grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
@@ -117,6 +125,16 @@ class LanguageModel:
         code lengths go to the language that sorts first. Other columns are ignored.
         """
         ship_library(docs.sparkSession)
+        has_letter = F.col("text").rlike(r"\p{L}")
+        find_best = self._best_by_trees if self.counts is None else self._best_by_join
+        return find_best(docs, has_letter).select(
+            "doc_id",
+            F.coalesce("best.lang", F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.coalesce("best.score", F.lit(0.0)).alias("score"),
+            F.col("best.bits").alias("code_bits"),
+        )
+
+    def _best_by_trees(self, docs: DataFrame, has_letter: Column) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def shortest(texts: pa.Array) -> pa.Array:
@@ -129,13 +147,22 @@ class LanguageModel:
         def identify(texts: pa.Array) -> pa.Array:
             return in_slices(shortest, texts, size=_SLICE_BYTES)
 
-        is_decidable = F.col("text").rlike(r"\p{L}") if self.trees else F.lit(False)
-        return docs.select("doc_id", F.when(is_decidable, identify("text")).alias("best")).select(
-            "doc_id",
-            F.coalesce("best.lang", F.lit(UNDETERMINED)).alias("lang_pred"),
-            F.coalesce("best.score", F.lit(0.0)).alias("score"),
-            F.col("best.bits").alias("code_bits"),
-        )
+        is_decidable = has_letter if self.trees else F.lit(False)
+        return docs.select("doc_id", F.when(is_decidable, identify("text")).alias("best"))
+
+    def _best_by_join(self, docs: DataFrame, has_letter: Column) -> DataFrame:
+        docs = docs.select("doc_id", document_key().alias("key"), "text")
+        uses = materialize(_gram_uses(docs.where(has_letter).drop("doc_id").dropDuplicates(["key"]), self.order))
+        prices = _prices(uses.select("gram").distinct(), self.counts, self.order)
+        priced = salted_join(uses, prices, "gram", left_hot=find_hot_keys(uses, "gram").spread("key"))
+        # Decimals add up alike in any order, so equal code lengths stay equal.
+        bits = F.sum((F.col("times") * F.col("bits")).cast("decimal(28, 14)")).cast("double")
+        lengths = priced.groupBy("key", "lang").agg(bits.alias("bits"))
+        ranked = lengths.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("bits", "lang"))).alias("codes"))
+        least = F.col("codes")[0]
+        odds = F.aggregate("codes", F.lit(0.0), lambda total, code: total + F.pow(2.0, least["bits"] - code["bits"]))
+        best = ranked.select("key", least.withField("score", 1 / odds).alias("best"))
+        return docs.join(best, "key", "left").select("doc_id", "best")
 
 
 def _mask(depth: int) -> int:
@@ -174,6 +201,46 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     return nodes.groupBy("lang", "depth", "gram").agg(total)
 
 
+def _gram_uses(texts: DataFrame, order: int) -> DataFrame:
+    """How many ``times`` the text of each ``key`` has each ``gram``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            grams, offsets = _grams(batch["text"], order)
+            uses = pa.table({"key": np.repeat(batch["key"].to_numpy(), np.diff(offsets)), "gram": grams})
+            counted = uses.group_by(["key", "gram"], use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select(["key", "gram", "count_all"]).rename_columns({"count_all": "times"}).to_batches()
+
+    return texts.mapInArrow(count, "key long, gram long, times long")
+
+
+def _prices(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+    """:meth:`ContextTree.bits` by joins: the ``bits`` of each ``gram`` in each ``lang``."""
+
+    def level(depth: int) -> DataFrame:
+        return counts.where(F.col("depth") == depth).select("lang", F.col("gram").alias("suffix"), "count")
+
+    languages = broadcast_if_small(materialize(level(0).select("lang").distinct()))
+    uncoded = grams.crossJoin(languages).withColumns({"bits": F.lit(0.0), "ruled_out": F.lit(0)})
+    context, priced = F.shiftright("suffix", 8).alias("context"), []
+    for depth in range(order, -1, -1):
+        parents = level(depth - 1).toDF("lang", "parent", "in_parent")
+        nodes = level(depth).withColumn("parent", F.col("suffix").bitwiseAND(_mask(depth - 1)))
+        sums = F.sum("count").alias("total"), F.count("*").alias("symbols"), F.sum("in_parent").alias("rules_out")
+        contexts = materialize(nodes.join(parents, ["lang", "parent"], "left").groupBy("lang", context).agg(*sums))
+        suffix = F.col("gram").bitwiseAND(_mask(depth)).alias("suffix")
+        rows = uncoded.select("lang", "gram", "bits", "ruled_out", suffix).select("*", context)
+        rows = rows.join(broadcast_if_small(contexts), ["lang", "context"], "left")
+        rows = rows.join(broadcast_if_small(level(depth)), ["lang", "suffix"], "left")
+        cost = F.log2((F.col("total") - F.col("ruled_out") + F.col("symbols")) / F.coalesce("count", "symbols"))
+        step = {"bits": F.col("bits") + F.zeroifnull(cost), "ruled_out": F.coalesce("rules_out", "ruled_out")}
+        rows = materialize(rows.withColumns(step))
+        priced.append(rows.where(F.col("count").isNotNull()))
+        uncoded = rows.where(F.col("count").isNull())
+    priced.append(uncoded.withColumn("bits", F.col("bits") + F.log2(256 - F.col("symbols"))))
+    return union_all(each.select("lang", "gram", "bits") for each in priced)
+
+
 def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
     """Keep each language's n-grams down to the lowest power of two that fits. A kept n-gram keeps its suffixes."""
     magnitude = F.length(F.bin("count"))

@@ -69,6 +69,17 @@ def test_pruned_trees_are_worse_but_still_tell_languages_apart(spark, model):
     assert (small.code_lengths(texts).min(axis=0) > model.code_lengths(texts).min(axis=0)).all()
 
 
+@pytest.mark.parametrize(("max_nodes", "large"), [(200, False), (0, True)])
+def test_predictions_stay_exact_when_the_counts_outgrow_the_trees(spark, request, model, max_nodes, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    texts = [TRAINING[0][0], prose(50, 30, letters="abcé"), "ab жз unseen \N{ROCKET}\0", "жз ий", "a", "12 + 3"]
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    small = LanguageModel.fit(labelled(spark, TRAINING), max_nodes=max_nodes)
+    found, expected = (rows(each.predict(docs).orderBy("doc_id", "code_bits")) for each in (small, model))
+    assert found == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
 def test_empty_tables_teach_and_give_nothing(spark, model):
     assert rows(LanguageModel.fit(labelled(spark, [])).predict(documents(spark, [(1, "abc")]))) == [(1, "und", 0, None)]
     assert rows(model.predict(documents(spark, []))) == []
