@@ -1,5 +1,6 @@
 """Small helpers for combining DataFrames."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from arrears.settings import TASK_ROWS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -29,6 +32,12 @@ def as_one_group(small: DataFrame) -> GroupedData:
     return small.withColumn("_whole", F.lit(True)).groupBy("_whole")
 
 
+def partitions_for(stored: DataFrame) -> int:
+    """How many partitions keep every core busy and a task's share of a stored table the same at any size."""
+    spark = stored.sparkSession
+    return max(spark.sparkContext.defaultParallelism, math.ceil(stored.count() / TASK_ROWS.of(spark)))
+
+
 def sum_or_zero(count: Column | str) -> Column:
     """The sum of a group's counts; zero without values."""
     return F.coalesce(F.sum(count), F.lit(0))

@@ -72,6 +72,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def shuffle_if_large(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rule out broadcasting the ``rows`` of a long ``stored`` table, as Spark would if it compresses well."""
+    return rows if fits_broadcast(stored) else rows.hint("merge")
+
+
 def look_up(
     rows: DataFrame, stored: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -83,7 +88,7 @@ def look_up(
     if fits_broadcast(stored):
         return null_safe_join(rows, F.broadcast(stored), on, how)
     hot = find_hot_keys(rows, _names(on)[0]).spread(spread_by)
-    return salted_join(rows, stored, on, how, left_hot=hot, null_safe=True)
+    return salted_join(rows, stored.hint("merge"), on, how, left_hot=hot, null_safe=True)
 
 
 class KeyFilter:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.sources.scratch import materialize
+from arrears.sources.scratch import COMPACT, materialize
 
 # monotonically_increasing_id() holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -29,14 +29,17 @@ def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Co
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, drop: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... by ``order``, which must have no ties.
 
     The rows are sorted across the cluster and stored with their place in their partition. Storing them fixes
     the sampled range boundaries, so the numbers hold however often the result is read. Only one count per
-    partition is collected.
+    partition is collected. The columns in ``drop`` only serve the order, and are neither stored nor returned.
     """
-    stamped = materialize(rows.orderBy(*order).withColumn("_stamp", F.monotonically_increasing_id()))
+    in_order = rows.orderBy(*order).withColumn("_stamp", F.monotonically_increasing_id())
+    stamped = materialize(in_order.drop(*drop), COMPACT)
     partition = F.shiftright("_stamp", _PLACE_BITS).cast("int")
     place = F.col("_stamp").bitwiseAND((1 << _PLACE_BITS) - 1)
     sizes = dict(stamped.groupBy(partition).count().collect())

@@ -24,6 +24,9 @@ HOT_KEY_ROWS = Limit("spark.arrears.hotKeyRows", 40_000)
 # The most rows of a narrow, counted table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.arrears.broadcastRows", 1_000_000)
 
+# The rows that one task gets when a table is dealt over as many tasks as its size needs.
+TASK_ROWS = Limit("spark.arrears.taskRows", 500_000)
+
 # The most edges that the remainder of a graph computation may have to be finished in one task.
 TASK_EDGES = Limit("spark.arrears.taskEdges", 500_000)
 

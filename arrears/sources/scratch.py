@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,9 @@ from arrears.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# For tables of keys and positions: Parquet's second format stores integers as differences, so runs take no room.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Everything this process writes lies under one folder with a name that no other run can have.
 _RUN_FOLDER = f"arrears-{uuid.uuid4().hex}"
 
@@ -43,14 +46,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, written with any Parquet ``options``, and return a scan of it.
 
     This cuts the lineage as a checkpoint does, and also gives later joins the table's true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

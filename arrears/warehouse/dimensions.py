@@ -30,10 +30,12 @@ def person_register(persons: DataFrame) -> DataFrame:
     return keep_first(persons, ["idpessoa"], ["is_company", "src_pos"])
 
 
-def describe_debtors(debtors: DataFrame, register: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def describe_debtors(
+    debtors: DataFrame, register: DataFrame, hot: HotKeys | None = None, null_safe: bool = True
+) -> DataFrame:
     """Add ``nome``, ``documento`` and ``tipo_pessoa`` by ``id_pessoa_nk``; ``hot`` is for ids that repeat."""
     details = register.select(F.col("idpessoa").alias("id_pessoa_nk"), "descnome", "numcpf", "numcnpj")
-    return salted_join(debtors, details, "id_pessoa_nk", "left", left_hot=hot, null_safe=True).select(
+    return salted_join(debtors, details, "id_pessoa_nk", "left", left_hot=hot, null_safe=null_safe).select(
         *debtors.columns,
         debtor_name(F.col("descnome")).alias("nome"),
         document_text(F.col("numcpf"), F.col("numcnpj")).alias("documento"),
@@ -48,14 +50,18 @@ def linked_persons(links: DataFrame) -> DataFrame:
 
 def debtor_keys(persons: DataFrame, after: int = 0) -> DataFrame:
     """Give :func:`linked_persons` gap-free keys in order of first appearance."""
-    return number_rows(persons, ["first_link"], "id_devedor_sk", after).select("id_devedor_sk", "id_pessoa_nk")
+    numbered = number_rows(persons, ["first_link"], "id_devedor_sk", after, drop=["first_link"])
+    return numbered.select("id_devedor_sk", "id_pessoa_nk")
 
 
 def debtor_dimension(extracts: Extracts, keys: DataFrame | None = None) -> DataFrame:
     """One row per linked person. Pass ``keys`` to reuse the :func:`debtor_keys` that facts were built with."""
     if keys is None:
         keys = debtor_keys(linked_persons(extracts["debtor_links"]))
-    return describe_debtors(keys, person_register(person_rows(extracts)))
+    register, has_id = person_register(person_rows(extracts)), F.col("id_pessoa_nk").isNotNull()
+    # Only a plain join can reuse the register's shuffle, so the null person is described apart.
+    identified = describe_debtors(keys.where(has_id), register, null_safe=False)
+    return identified.union(describe_debtors(keys.where(~has_id), register.where(F.col("idpessoa").isNull())))
 
 
 def new_debtors(links: DataFrame, stored: DataFrame, persons: DataFrame) -> DataFrame | None:

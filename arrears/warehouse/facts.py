@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from arrears.functions.dates import day_key, parse_day
 from arrears.functions.numbers import nan_to_null, overflows_money, to_money
-from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join
+from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join, shuffle_if_large
 from arrears.operators.ranking import number_rows
 from arrears.operators.skew import HotKeys, find_hot_keys, find_hot_products
 from arrears.session import map_concurrently, run_concurrently
 from arrears.sources.extracts import Extracts
-from arrears.sources.scratch import materialize
+from arrears.sources.scratch import COMPACT, materialize
 from arrears.warehouse import dimensions
 from arrears.warehouse.schema import Star
 
@@ -101,13 +101,16 @@ def build_facts(
             found = Attachments.of(extracts, certificates, only)
             persons, busy = KeyFilter(found.links, "idpessoa").narrow(debtors), find_hot_keys(found.links, "idpessoa")
         else:
-            persons = debtors
-            found, busy = run_concurrently(
+            found, busy, persons = run_concurrently(
                 extracts.spark,
                 lambda: Attachments.of(extracts, certificates),
                 lambda: extracts.hot_keys("debtor_links", "idpessoa"),
+                lambda: shuffle_if_large(debtors, debtors),
             )
         links = salted_join(found.links, persons, "idpessoa", "left", left_hot=busy.spread("link_pos"), null_safe=True)
+        if not only:
+            found = replace(found, scores=shuffle_if_large(found.scores, extracts["recovery_scores"]))
+            links = shuffle_if_large(links, extracts["debtor_links"])
         return replace(found, links=links.drop("idpessoa"))
 
     attachments, null_person, natures, statuses = run_concurrently(
@@ -144,7 +147,7 @@ def _measures(certificates: DataFrame) -> DataFrame:
 
 def number_facts(facts: DataFrame, after: int = 0) -> DataFrame:
     """Replace the facts' file positions by gap-free ids in that order."""
-    return number_rows(facts, FACT_ORDER, "id_divida_ativa", after).drop(*FACT_ORDER)
+    return number_rows(facts, FACT_ORDER, "id_divida_ativa", after, drop=FACT_ORDER)
 
 
 def fact_table(extracts: Extracts, keys: DimensionKeys) -> DataFrame:
@@ -158,7 +161,7 @@ def build_star(extracts: Extracts) -> Star:
     days = dimensions.certificate_days(extracts["certificates"])
     debtor, calendar, fact = run_concurrently(
         extracts.spark,
-        lambda: materialize(dimensions.debtor_dimension(extracts, keys.debtor)),
+        lambda: materialize(dimensions.debtor_dimension(extracts, keys.debtor), COMPACT),
         lambda: materialize(dimensions.calendar_dimension(days)),
         lambda: fact_table(extracts, keys),
     )

@@ -6,6 +6,7 @@ from arrears.session import map_concurrently
 from arrears.sources import filesystem
 from arrears.sources.batch_tables import BatchTable
 from arrears.sources.extracts import SCHEMAS
+from arrears.sources.scratch import COMPACT
 from arrears.warehouse.schema import FACT, TABLES, Star, Table
 
 
@@ -20,7 +21,7 @@ class Warehouse:
         self.spark, self.location = spark, location
 
     def table(self, table: Table) -> BatchTable:
-        options = {}
+        options = dict(COMPACT)
         if table.looked_up_by:
             # Lets the lookup of one value skip the row groups that lack it, however the rows are ordered.
             options[f"parquet.bloom.filter.enabled#{table.looked_up_by}"] = "true"
