@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.skew import HotKeys, find_hot_keys
 from arrears.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS
+from arrears.sources.scratch import materialize
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -91,6 +92,24 @@ def look_up(
     return salted_join(rows, stored.hint("merge"), on, how, left_hot=hot, null_safe=True)
 
 
+def sift(tables: Sequence[DataFrame], stored: DataFrame, column: str) -> list[DataFrame]:
+    """Drop most rows that can't match ``stored`` from those stored tables that have over twice its rows.
+
+    Its keys set the bits of a Bloom filter, which fits a broadcast however many they are. No row with a match is
+    dropped, and the exact selection is left to the join that follows.
+    """
+    size, most_words = stored.count(), BROADCAST_ROWS.of(stored.sparkSession)
+    is_larger = [table.count() > 2 * size for table in tables]
+    if not (size and most_words and any(is_larger)):
+        return list(tables)
+    hashed = F.xxhash64(F.col(column).cast("bigint"))
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(min(size, most_words)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = F.broadcast(materialize(stored.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_word"))))
+    is_set = (place == F.col("_place")) & (F.col("_word").bitwiseAND(bit) != 0)
+    return [table.join(words, is_set, "left_semi") if larger else table for table, larger in zip(tables, is_larger)]
+
+
 class KeyFilter:
     """Spares a large table its shuffle when it is about to be joined to a few stored rows.
 

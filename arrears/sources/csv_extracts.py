@@ -14,7 +14,7 @@ from arrears.sources import filesystem
 from arrears.sources.csv_stitching import UnclosedQuote, is_blank, stitched_records
 from arrears.sources.extracts import SCHEMAS, Extracts
 from arrears.sources.file_order import list_splits, stage_splits, with_file_order
-from arrears.sources.scratch import materialize
+from arrears.sources.scratch import COMPACT, materialize
 
 # The numbered file name that the tax system gives each extract, accepted in place of the extract's own name.
 NUMBERED_FILES = {
@@ -65,7 +65,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     splits = list_splits(staged, _is_sound(), F.max("runs_on").alias("runs_on"))
     if any(split.runs_on for split in splits):
         try:
-            staged = materialize(_parsed(stitched_records(spark, path), titles, fields))
+            staged = materialize(_parsed(stitched_records(spark, path), titles, fields), COMPACT)
         except UnclosedQuote as error:
             raise ExtractError(error) from error
         splits = list_splits(staged, _is_sound())

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from arrears.sources.scratch import materialize
+from arrears.sources.scratch import COMPACT, materialize
 
 # Up to this many offsets are written into the plan, which spares every reader of the result a broadcast.
 _INLINE_SPLITS = 32
@@ -18,7 +18,8 @@ def stage_splits(scan: DataFrame) -> DataFrame:
     """
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     origin = [path.alias("file_path"), start.alias("_start"), F.xxhash64(path, start).alias("_split")]
-    return materialize(scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id")).drop("_metadata"))
+    placed = scan.select("*", *origin, F.monotonically_increasing_id().alias("_row_id"))
+    return materialize(placed.drop("_metadata"), COMPACT)
 
 
 def list_splits(staged: DataFrame, *more: Column) -> list[Row]:

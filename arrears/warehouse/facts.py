@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.dates import day_key, parse_day
 from arrears.functions.numbers import nan_to_null, overflows_money, to_money
-from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join, shuffle_if_large
+from arrears.operators.joins import KeyFilter, broadcast_if_small, null_safe_join, salted_join, shuffle_if_large, sift
 from arrears.operators.ranking import number_rows
 from arrears.operators.skew import HotKeys, find_hot_keys, find_hot_products
 from arrears.session import map_concurrently, run_concurrently
@@ -69,11 +69,16 @@ class Attachments:
         scores, links = extracts["recovery_scores"], extracts["debtor_links"]
         if only:
             scores, links = map_concurrently(extracts.spark, materialize, map(only.narrow, (scores, links)))
+        hot, (scores, links) = run_concurrently(
+            extracts.spark,
+            lambda: find_hot_products(rows, [scores, links], "numcda"),
+            lambda: (scores, links) if only else sift([scores, links], rows, "numcda"),
+        )
         score = nan_to_null(F.col("probrecuperacao")).alias("prob_recuperacao")
         return cls(
             scores.select("numcda", F.col("src_pos").alias("score_pos"), score),
             links.withColumnRenamed("src_pos", "link_pos"),
-            *find_hot_products(rows, [scores, links], "numcda"),
+            *hot,
         )
 
     def pair(self, rows: DataFrame) -> DataFrame:
