@@ -103,56 +103,59 @@ def _marked(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, "differs", (F.col("has_old") & F.col("has_new")).alias("is_shared"))
 
 
-def _by_natural_keys(table: Table, star: Star) -> DataFrame:
-    """A table's rows. A fact holds each member's natural key in a struct, so the null member is not a missing one."""
-    rows = table.conform(star.rows_of(table))
-    for target in _NUMBERED if table is FACT else ():
-        key = target.primary_key
-        members = star.rows_of(target).select(key, F.struct(target.natural_key).alias("member"))
-        rows = look_up(rows, members, key, FACT.primary_key, "left").withColumn(key, F.col("member")).drop("member")
-    return rows
+def _with_built_keys(stored: Star, built: Star) -> DataFrame:
+    """The stored facts, pointing to the same members in a new build. A member that it lacks gets a negative key."""
 
+    def renumbering(table: Table) -> DataFrame:
+        key, natural = table.primary_key, table.natural_key
+        built_keys = built.rows_of(table).select(natural, F.col(key).alias("built_key"))
+        members = null_safe_join(stored.rows_of(table), built_keys, natural, "left")
+        return materialize(members.select(key, F.coalesce("built_key", -F.col(key)).alias("built_key")), COMPACT)
 
-def _variants(table: Table, stored: Star, built: Star) -> DataFrame:
-    """Each distinct row of either side without its own key, with its ``natural_key``, ``old_rows`` and ``new_rows``."""
-    sides = (_by_natural_keys(table, star).withColumn("is_new", F.lit(star is built)) for star in (stored, built))
-    rows = union_all(sides).withColumnRenamed(table.natural_key, "natural_key").drop(table.primary_key)
-    counts = [F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")]
-    return rows.groupBy(*rows.drop("is_new").columns).agg(*counts)
-
-
-def _differing_keys(variants: DataFrame) -> DataFrame:
-    return variants.where("old_rows != new_rows").select("natural_key", F.lit(True).alias("differs")).distinct()
+    facts = stored.fact
+    for table, keys in zip(_NUMBERED, map_concurrently(facts.sparkSession, renumbering, _NUMBERED)):
+        facts = look_up(facts, keys, table.primary_key, FACT.primary_key, "left")
+        facts = facts.withColumn(table.primary_key, F.col("built_key")).drop("built_key")
+    return materialize(facts.drop(FACT.primary_key), COMPACT)
 
 
 def _described(table: Table, stored: Star, built: Star) -> DataFrame:
-    variants = materialize(_variants(table, stored, built))
-    compared = variants.drop("natural_key", "old_rows", "new_rows").columns
-    variants = variants.withColumn("spread", F.hash(*compared))
-    variants = materialize(look_up(variants, materialize(_differing_keys(variants)), "natural_key", "spread"))
+    """Values are kept and compared only for the keys on both sides; the others are just counted."""
+    key, compared, is_new = table.natural_key, _compared(table), F.col("is_new")
+    old = _with_built_keys(stored, built) if table is FACT else stored.rows_of(table)
+    balance = F.col("valor_saldo") if table is FACT else F.lit(None).cast(MONEY)
+    shared_values = [F.when(F.col("is_shared"), value).alias(name) for name, value in compared.items()]
+    rows = _marked(table, old, table.conform(built.rows_of(table))).where("differs")
+    rows = materialize(rows.select(key, "is_new", "is_shared", balance.alias("balance"), *shared_values), COMPACT)
 
+    changed, partitions = rows.where("is_shared"), partitions_for(rows)
+    if not _crowded_keys(table, changed):
+        changed = changed.repartition(partitions, key)
     cells = [F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("value")) for name in compared]
-    values = variants.select("natural_key", "old_rows", "new_rows", F.inline(F.array(*cells)))
-    on_one_side = F.least(F.max("old_rows"), F.max("new_rows")) == 0
-    lopsided = values.groupBy("natural_key", "column", "value").agg(on_one_side.alias("differs")).where("differs")
-
-    balance = F.col("valor_saldo") if table is FACT else F.lit(None).cast(MONEY)
-    counts = {side: F.col(f"{side}_rows") for side in ("old", "new")}
-    keys = union_all([variants, lopsided.select("natural_key", "column")]).groupBy("natural_key").agg(
-        *[F.sum(count).alias(f"{side}_rows") for side, count in counts.items()],
-        *[money_sum(F.when(count > 0, balance * count)).alias(f"{side}_saldo") for side, count in counts.items()],
-        F.array_join(F.sort_array(F.collect_set("column")), ",").alias("changed_columns"),
+    values = changed.select(key, "is_new", F.inline(F.array(*cells))).groupBy(key, "column", "value")
+    lopsided = values.agg((F.min(is_new) == F.max(is_new)).alias("on_one_side")).where("on_one_side")
+    # A bit per column keeps the totals of a key at a fixed width, which Spark aggregates without sorting.
+    bits = {name: 1 << place for place, name in enumerate(sorted(compared))}
+    bit = F.coalesce(*[F.when(F.col("column") == name, value) for name, value in bits.items()])
+
+    sides = {"old": ~is_new, "new": is_new}
+    keys = union_all([rows, lopsided.select(key, bit.alias("bit"))]).repartition(partitions, key).groupBy(key)
+    totals = keys.agg(
+        *[F.count_if(is_side).alias(f"{side}_rows") for side, is_side in sides.items()],
+        *[money_sum(F.when(is_side, F.col("balance"))).alias(f"{side}_saldo") for side, is_side in sides.items()],
+        F.bit_or("bit").alias("bits"),
     )
-    change = F.when(counts["old"] == 0, "added").when(counts["new"] == 0, "removed").otherwise("changed")
-    return keys.select(
+    names = [F.when(F.col("bits").bitwiseAND(value) != 0, name) for name, value in bits.items()]
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return totals.select(
         F.lit(table.name).alias("table_name"),
-        F.col("natural_key").cast("bigint"),
+        F.col(key).cast("bigint").alias("natural_key"),
         change.alias("change_type"),
         "old_rows",
         "new_rows",
         "old_saldo",
         "new_saldo",
-        F.when(change == "changed", F.col("changed_columns")).alias("changed_columns"),
+        F.when(change == "changed", F.concat_ws(",", *names)).alias("changed_columns"),
     )
 
 
