@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.dates import parse_day
 from arrears.functions.numbers import overflows_money
-from arrears.operators.frames import sum_or_zero, union_all
+from arrears.operators.frames import partitions_for, sum_or_zero, union_all
 from arrears.operators.integrity import dangling_values
 from arrears.session import map_concurrently
 from arrears.sources.extracts import Extracts
@@ -80,17 +80,28 @@ def missing_values(extracts: Extracts) -> DataFrame:
 
 
 def repeated_keys(extracts: Extracts) -> DataFrame:
-    """Natural keys held by several rows. One variant means harmless copies; more means that the rows conflict."""
+    """Natural keys held by several rows. One variant means harmless copies; more means that the rows conflict.
+
+    More rows make more tasks rather than larger ones. The copies of a hot key are merged in slices first, and what
+    is left of them is then dealt by variant.
+    """
 
     def repeats(table: str) -> DataFrame:
-        key = NATURAL_KEYS[table]
-        rows = extracts.hot_keys(table, key).without_null().colocate(extracts[table].where(F.col(key).isNotNull()))
-        variants = rows.groupBy(*rows.drop("src_pos").columns).agg(
-            F.count("*").alias("copies"), F.min("src_pos").alias("src_pos")
-        )
-        keys = variants.groupBy(F.col(key).alias("key_value")).agg(
+        key, columns = NATURAL_KEYS[table], extracts[table].drop("src_pos").columns
+        hot, partitions = extracts.hot_keys(table, key).without_null(), partitions_for(extracts[table])
+        rows = extracts[table].where(F.col(key).isNotNull()).withColumn("copies", F.lit(1))
+
+        def merged(part: DataFrame, **within: Column) -> DataFrame:
+            variants = part.withColumns(within).repartition(partitions, key, *within).groupBy(*columns, *within)
+            return variants.agg(F.sum("copies").alias("copies"), F.min("src_pos").alias("src_pos"))
+
+        parts = [merged(rows.where(~hot.matches()))]
+        if hot:
+            parts.append(merged(merged(rows.where(hot.matches()), slice=hot.own_slice()), slice=F.hash(*columns)))
+        figures = [
             F.sum("copies").alias("row_count"), F.count("*").alias("variants"), F.min("src_pos").alias("first_src_pos")
-        )
+        ]
+        keys = union_all(part.groupBy(F.col(key).alias("key_value")).agg(*figures) for part in parts)
         return keys.where(F.col("row_count") > 1).select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map_concurrently(extracts.spark, repeats, NATURAL_KEYS))
