@@ -109,12 +109,14 @@ def repeated_keys(extracts: Extracts) -> DataFrame:
 
 def unmatched_keys(extracts: Extracts) -> DataFrame:
     """Values that point to no nature, status, certificate or person, with the rows that hold each."""
-    found = []
-    for (table, column), targets in FOREIGN_KEYS.items():
-        known = union_all(extracts[target].select(column) for target in targets)
+
+    def unmatched(reference: tuple[str, str]) -> DataFrame:
+        table, column = reference
+        known = union_all(extracts[target].select(column) for target in FOREIGN_KEYS[reference])
         dangling = dangling_values(extracts[table], column, known, column)
-        found.append(dangling.select(*_labels(table, column), F.col("value").alias("missing_value"), "row_count"))
-    return union_all(found)
+        return dangling.select(*_labels(table, column), F.col("value").alias("missing_value"), "row_count")
+
+    return union_all(map_concurrently(extracts.spark, unmatched, FOREIGN_KEYS))
 
 
 def oversized_values(extracts: Extracts) -> DataFrame:

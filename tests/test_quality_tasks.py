@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from arrears.jobs.quality import check_unique
+from arrears.jobs.quality import check_foreign_key, check_unique
 from tests.frames import row_set, rows
-from tests.made_up import scores
+from tests.made_up import certificate, natures, scores, statuses
 
 
 def largest_task(result) -> int:
@@ -17,3 +17,17 @@ def test_repeated_keys_are_dealt_over_tasks_by_size(spark, configure, extracts_d
     found = check_unique(spark, extracts_dir(recovery_scores=scores(*ordinary * 2, *hot * 100)))
     assert row_set(found, "key_value", "row_count", "variants") == {(-1, 400, 3), *[(n, 2, 1) for n in range(1000)]}
     assert largest_task(found) <= 100
+
+
+def test_unmatched_keys_are_dealt_over_tasks_by_size(spark, configure, extracts_dir):
+    configure({"spark.arrears.taskRows": "100", "spark.arrears.hotKeyRows": "100", "spark.arrears.broadcastRows": "0"})
+    numbers = [*range(1000), *range(1000), *[0, -1, None] * 300]
+    folder = extracts_dir(
+        certificates=[certificate(0)],
+        recovery_scores=scores(*[(number, 0.5) for number in numbers]),
+        debt_natures=natures("IPTU"),
+        debt_statuses=statuses("Paga"),
+    )
+    found = check_foreign_key(spark, folder)
+    assert row_set(found, "missing_value", "row_count") == {(-1, 300), *[(n, 2) for n in range(1, 1000)]}
+    assert largest_task(found) <= 100
