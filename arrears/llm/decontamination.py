@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.batches import bounds_of, over_windows, ragged, run_starts, small_batches
-from arrears.llm.corpus import document_key
+from arrears.llm.corpus import document_key, store
 from arrears.llm.workers import ship_library
 from arrears.operators.frames import empty_frame, union_all
 from arrears.operators.joins import broadcast_if_small
@@ -116,7 +116,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_ch
 
 def _search(texts: DataFrame, index: "PassageIndex") -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
-    found = materialize(texts.mapInArrow(lambda batches: map(shared.value.search, small_batches(batches)), _MATCHES))
+    found = store(texts.mapInArrow(lambda batches: map(shared.value.search, small_batches(batches)), _MATCHES))
     shared.unpersist()
     return found
 

@@ -10,14 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from arrears.llm.batches import NOT_SPACE, bounds_of, in_slices, slices, strings_of, utf8
+from arrears.llm.batches import NOT_SPACE, bounds_of, in_slices, strings_of, utf8
 from arrears.llm.workers import ship_library
 
-# The text to encode at once: the more, the fewer times each distinct word is looked up.
-ENCODE_BYTES = 1 << 22
+# The text to encode at once: more of it spares lookups of each distinct word, but takes ten times its size in memory.
+ENCODE_BYTES = 1 << 21
 
-# The most text that a worker remembers the tokens of.
+# The most that a worker remembers: words, their ids and the offsets of both.
 _MEMORY_BYTES = 1 << 24
+_OFFSET_BYTES = 8 + 4
 
 # New words go to the library in calls and lines of these sizes.
 _CALL_BYTES = 1 << 13
@@ -91,15 +92,22 @@ class Encoder:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
         slots = np.full(len(distinct), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        slots[found[known]] = np.arange(len(known))
         new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        words = pa.concat_arrays([self._words, new])
-        ids = pa.concat_arrays([self._ids, in_slices(self._encode_new, new, size=_CALL_BYTES)])
-        remembered = next(slices(words, _MEMORY_BYTES))
-        self._words, self._ids = words[remembered], ids[remembered]
-        return ids.take(slots)
+        slots[slots < 0] = len(known) + np.arange(len(new))
+        new_ids = in_slices(self._encode_new, new, size=_CALL_BYTES)
+        self._remember(new, new_ids)
+        return pa.concat_arrays([self._ids.take(known), new_ids]).take(slots)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Keep as many of the words as still fit. Their ids and offsets take more room than their text."""
+        sizes = pc.binary_length(words).to_numpy() + 4 * ids.value_lengths().to_numpy() + _OFFSET_BYTES
+        room = _MEMORY_BYTES - self._words.nbytes - self._ids.nbytes
+        if fitting := np.searchsorted(np.cumsum(sizes), room, side="right"):
+            self._words = pa.concat_arrays([self._words, words[:fitting]])
+            self._ids = pa.concat_arrays([self._ids, ids[:fitting]])
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """The library has a fixed cost per input, so words are joined into lines wherever they could be cut again."""

@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.batches import ALPHANUMERIC, Words, in_slices, run_starts, small_batches
+from arrears.llm.corpus import store
 from arrears.llm.jaccard_join import class_representatives
 from arrears.llm.workers import ship_library
 from arrears.sources.scratch import materialize, temporary_scratch
 
 # Every distinct word of a slice is normalised once, so slices are larger than usual.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 # A passage is significant if it alone makes its document as likely toxic as not.
 _SIGNIFICANT = -math.log(math.log(2))
@@ -229,7 +230,7 @@ def _count_words(examples: DataFrame, training: Training) -> WordOdds:
             yield pa.record_batch({"word": distinct.cast(pa.string()), "clean": counts[::2], "toxic": counts[1::2]})
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
-    counts = materialize(examples.mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(*sums))
+    counts = store(examples.mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(*sums))
     all_toxic, all_clean, vocabulary = counts.agg(*sums, F.count("*")).first()
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
 
@@ -274,7 +275,7 @@ def _best_scores(examples: DataFrame, odds: WordOdds) -> pa.Table:
 
     scored = examples.mapInArrow(best, "toxic int, score double, words long").where(F.col("score") > 1e-3)
     cells = [F.exp(F.round(steps * F.log(name)) / steps).alias(name) for name, steps in (("score", 32), ("words", 4))]
-    return scored.groupBy("toxic", *cells).count().toArrow()
+    return store(scored.groupBy("toxic", *cells).count()).toArrow()
 
 
 def _fit_law(histogram: pa.Table) -> ExtremeValueLaw:
